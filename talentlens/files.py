@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell a single file from a folder."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a wildcard pattern, in name order."""
     system, location = resolve(spark, pattern)

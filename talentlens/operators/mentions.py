@@ -1,6 +1,6 @@
 """Turning the multi-valued cells of survey responses into skills.
 
-A respondent is a row. None of these functions shuffles, so they also apply to streams.
+A respondent is a row, repeats included. Items are compared with aliases whole, once normalised.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.numbers import finite_number
 from talentlens.functions.text import normalized_items
-from talentlens.operators.sizing import broadcast_if_small
+from talentlens.operators.sizing import BROADCAST_ROWS, broadcast_if_small, has_at_most
 from talentlens.schemas import ALL_QUESTIONS, answer_column
 
 
@@ -56,16 +56,17 @@ def count_answers(responses: DataFrame) -> DataFrame:
     return tokens.groupBy("token").agg(F.count("*").alias("mentions"))
 
 
-def respondent_skills(
+def matched_answers(
     responses: DataFrame,
     aliases: DataFrame,
     keep: Sequence[str],
     questions: Sequence[str] = ALL_QUESTIONS,
 ) -> DataFrame:
-    """Give one row per respondent and distinct ``skill`` named, with the columns in ``keep``.
+    """Give one row per mention of a ``skill``, with the columns in ``keep``.
 
-    Of the spellings that a respondent uses for one skill, only the alphabetically first counts.
-    The respondent's own row shows which that is, so no respondent id and no shuffle are needed.
+    ``is_first`` marks one mention per respondent and skill: the first use of the alphabetically
+    first spelling used. The respondent's own row shows which that is, so counting respondents needs
+    no respondent id and no distinct.
     """
     earlier = (
         Window.partitionBy("canonical").orderBy("alias").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,10 +76,28 @@ def respondent_skills(
         F.col("canonical").alias("skill"),
         F.collect_list("alias").over(earlier).alias("_synonyms"),
     )
+    first_use = F.array_position("_items", F.col("alias")) == F.col("_place") + 1
+    is_first = first_use & ~F.arrays_overlap("_items", "_synonyms")
     return (
-        responses.select(*keep, F.array_distinct(all_items(questions)).alias("_items"))
-        .withColumn("_item", F.explode_outer("_items"))
-        .join(broadcast_if_small(lookup), F.col("_item") == F.col("alias"))
-        .where(~F.arrays_overlap("_items", "_synonyms"))
-        .select(*keep, "skill")
+        responses.select(*keep, all_items(questions).alias("_items"))
+        .select("*", F.posexplode_outer("_items").alias("_place", "alias"))
+        .join(F.broadcast(lookup) if has_at_most(aliases, BROADCAST_ROWS) else lookup, "alias")
+        .select(*keep, "skill", is_first.alias("is_first"))
     )
+
+
+def respondent_skills(
+    responses: DataFrame,
+    aliases: DataFrame,
+    keep: Sequence[str],
+    questions: Sequence[str] = ALL_QUESTIONS,
+) -> DataFrame:
+    """Give one row per respondent and distinct ``skill`` named, with the columns in ``keep``."""
+    return matched_answers(responses, aliases, keep, questions).where("is_first").drop("is_first")
+
+
+def respondent_profiles(responses: DataFrame, aliases: DataFrame, *keep: str) -> DataFrame:
+    """Give each ``row_id`` the sorted array ``skills`` of its distinct skills, possibly empty."""
+    tokens = responses.select("row_id", *keep, F.explode_outer(all_items()).alias("token"))
+    skills = F.sort_array(F.collect_set("skill")).alias("skills")
+    return with_skill(tokens, aliases).groupBy("row_id", *keep).agg(skills)

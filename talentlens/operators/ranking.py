@@ -31,3 +31,8 @@ def most_frequent(value: str, count: str) -> Column:
     """Aggregate counted values into the most frequent non-null one, ties to the lowest."""
     ranked = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
     return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]
+
+
+def ranked_list(value: str) -> Column:
+    """Aggregate the few rows that ``top_per_group`` kept into one text, in the order of rank."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct("rank", value)))[value], ", ")

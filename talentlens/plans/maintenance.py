@@ -73,15 +73,11 @@ def duplicate_skills(skills: DataFrame) -> DataFrame:
 
 
 def _redirected(rows: DataFrame, moves: DataFrame, table: Table) -> DataFrame:
-    """Point rows at the survivors. Where keys then collide, the lowest former skill's row stays.
-
-    Only the rows of skills that take part in a merge are shuffled.
-    """
-    members = moves.union(moves.select("survivor_id", "survivor_id")).distinct()
-    moved = rows.join(members, "skill_id").withColumnsRenamed({"skill_id": "former_id"})
-    moved = moved.withColumnRenamed("survivor_id", "skill_id")
-    merged = first_per_group(moved, table.key, ["former_id"]).drop("former_id")
-    return missing_rows(rows, members, ["skill_id"]).unionByName(merged)
+    """Point rows at the survivors. Where keys then collide, the lowest former skill's row stays."""
+    moved = rows.join(moves, "skill_id", "left").withColumns(
+        {"former_id": F.col("skill_id"), "skill_id": F.coalesce("survivor_id", "skill_id")}
+    )
+    return first_per_group(moved, table.key, ["former_id"])
 
 
 def merge_skills(pending: Transaction, moves: DataFrame) -> None:

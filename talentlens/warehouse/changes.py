@@ -56,14 +56,14 @@ def upsert_rows(
 
 
 def replace_rows(
-    pending: Transaction, table: Table, batch: DataFrame, by: Sequence[str] | None = None
+    pending: Transaction, table: Table, batch: DataFrame, replaced: DataFrame | None = None
 ) -> None:
-    """Put whole rows in place of the stored ones that share their ``by`` columns, or their key."""
-    columns = by or table.key
+    """Put a batch in place of the stored rows with its keys, or of those matching ``replaced``."""
+    keys = batch.select(*table.key) if replaced is None else replaced
     pending.rewrite(
         table,
-        batch.select(*columns),
-        lambda stored: missing_rows(stored, batch, columns).unionByName(table.conform(batch)),
+        keys,
+        lambda stored: missing_rows(stored, keys, keys.columns).unionByName(table.conform(batch)),
     )
 
 
