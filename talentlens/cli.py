@@ -65,7 +65,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 def _categorize(spark: SparkSession, options: Options) -> None:
     """Apply the landed category script to the stored skills."""
-    _run_on_inputs(spark, options).commit(apply_categories)
+    apply_categories(_run_on_inputs(spark, options))
 
 
 def _purge(spark: SparkSession, options: Options) -> None:

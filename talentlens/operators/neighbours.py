@@ -46,10 +46,12 @@ def _sample(vectors: DataFrame, rows: int, of: int) -> DataFrame:
 
 def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     cells = min(math.isqrt(count), _MAX_CELLS)
-    entries = F.map_from_arrays("indices", "values")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)), lambda at: F.coalesce(entries[at], F.lit(0.0))
-    )
+
+    def value_at(index: Column) -> Column:
+        place = F.array_position("indices", index).cast("int") - 1
+        return F.coalesce(F.get("values", place), F.lit(0.0))
+
+    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), value_at)
     training = _sample(vectors, cells * _TRAINING_ROWS_PER_CELL, count)
     means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=6, seed=_SEED)
     model = means.fit(training.select(array_to_vector(dense).alias("features")))

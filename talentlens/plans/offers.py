@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,9 +19,9 @@ from talentlens.jobs import job
 from talentlens.operators.ranking import first_per_group
 from talentlens.operators.sizing import local_frame
 from talentlens.operators.tagging import with_skills
-from talentlens.plans.context import Counts, Run, count_all
+from talentlens.plans.context import PreparedLoad, Run, count_all
 from talentlens.schemas import DEPARTMENTS, JOB_OFFER_SKILLS, JOB_OFFERS, OFFER_COLUMNS
-from talentlens.scratch import materialize, staged
+from talentlens.scratch import materialize
 from talentlens.sources.offers import OFFER_FIELDS, decode_responses
 from talentlens.sources.tables import Tables
 from talentlens.warehouse.changes import log_unmatched, merge_with_skills
@@ -101,26 +102,39 @@ def untagged_entries(batch: DataFrame) -> DataFrame:
     return untagged.select(F.col("external_id").alias("context"), F.col("title").alias("value"))
 
 
-def merge_landed_offers(run: Run, pending: Transaction) -> Counts:
-    """Merge the landed offers, their new skills and their links, and log the untagged ones."""
+def merge_offers(
+    pending: Transaction,
+    batch: DataFrame,
+    now: datetime,
+    update_columns: Sequence[str] = REFRESHED_COLUMNS,
+) -> None:
+    """Upsert tagged offers, register their unseen skills and add their new links."""
+    offers = batch.select(*OFFER_COLUMNS, "skills")
+    merge_with_skills(pending, JOB_OFFER_SKILLS, offers, update_columns, now)
+
+
+def prepare_offers(run: Run) -> PreparedLoad:
+    """Prepare to merge the landed offers with their skills, and to log the untagged ones."""
     departments = available_departments(run.warehouse)
-    with staged(landed_batch(run.inputs.files("offers"), run.aliases, departments)) as batch:
-        known = F.col("external_id").isNotNull()
-        offers = batch.where(known).select(*OFFER_COLUMNS, "skills")
-        merge_with_skills(pending, JOB_OFFER_SKILLS, offers, REFRESHED_COLUMNS, run.now)
-        log_unmatched(pending, "offers", untagged_entries(batch), run.now)
-        counts = count_all(
-            batch,
-            raw=F.sum("sightings"),
-            unique=F.count_if(known),
-            enriched=F.count_if(known & F.col("dept_population").isNotNull()),
-            links=F.sum(F.when(known, F.size("skills"))),
-            untagged=F.count_if(known & (F.size("skills") == 0)),
-            unreadable_files=F.sum("unreadable_files"),
-        )
+    batch = materialize(landed_batch(run.inputs.files("offers"), run.aliases, departments))
+    known = F.col("external_id").isNotNull()
+    counts = count_all(
+        batch,
+        raw=F.sum("sightings"),
+        unique=F.count_if(known),
+        enriched=F.count_if(known & F.col("dept_population").isNotNull()),
+        links=F.sum(F.when(known, F.size("skills"))),
+        untagged=F.count_if(known & (F.size("skills") == 0)),
+        unreadable_files=F.sum("unreadable_files"),
+    )
     if unreadable := counts.pop("unreadable_files"):
         log.warning("Skipped %d offer files that aren't valid JSON", unreadable)
-    return counts
+    offers = batch.where(known)
+    writes = (
+        lambda pending: merge_offers(pending, offers, run.now),
+        lambda pending: log_unmatched(pending, "offers", untagged_entries(batch), run.now),
+    )
+    return PreparedLoad("offers", run.warehouse.market, offers, counts, writes)
 
 
 def collapse_sightings(
@@ -164,7 +178,7 @@ def load_job_offers(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load landed search responses, and return all stored offers with their number of skills."""
-    loaded = Run.on_tables(spark, data_dir, warehouse_dir).commit(merge_landed_offers)
+    loaded = prepare_offers(Run.on_tables(spark, data_dir, warehouse_dir)).commit()
     return with_skill_count(loaded, JOB_OFFER_SKILLS)
 
 
@@ -177,11 +191,10 @@ def backfill_offer_runs(
     Returns all stored offers, with the number of daily runs that held each and of its skills.
     """
     run = Run.on_tables(spark, data_dir, warehouse_dir)
-    raw_offers = Tables(spark, data_dir).raw_offers
-    batch = materialize(backlog_batch(raw_offers, run.aliases, available_departments(run.warehouse)))
+    departments = available_departments(run.warehouse)
+    batch = materialize(backlog_batch(Tables(spark, data_dir).raw_offers, run.aliases, departments))
     with run.warehouse.market.transaction() as pending:
-        offers = batch.select(*OFFER_COLUMNS, "skills")
-        merge_with_skills(pending, JOB_OFFER_SKILLS, offers, REFRESHED_COLUMNS, run.now)
+        merge_offers(pending, batch, run.now)
     run_count = F.coalesce("sightings", F.lit(0)).alias("run_count")
     return (
         with_skill_count(pending, JOB_OFFER_SKILLS)

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +21,31 @@ from talentlens.functions.dates import timestamp
 from talentlens.jobs import job
 from talentlens.operators.sizing import local_frame
 from talentlens.plans import lookups, offers, summary, surveys, trainings
-from talentlens.plans.context import Counts, Load, Run
+from talentlens.plans.context import Counts, PreparedLoad, Run
 from talentlens.schemas import DEPARTMENTS, UNMATCHED_VALUES
 from talentlens.scratch import materialize, new_folder
 from talentlens.sources.pages import course_cards, course_tags
+from talentlens.threads import started
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Store
 from talentlens.warehouse.views import row_counts
 
 log = logging.getLogger(__name__)
 
-# Populations come first so that offers get the new ones. The archive follows the latest survey and
-# so has the last word on a year that both cover.
-SOURCES: dict[str, Load] = {
-    "departments": lookups.merge_populations,
-    "offers": offers.merge_landed_offers,
-    "survey_latest": surveys.merge_latest_survey,
-    "survey_archive": surveys.merge_survey_archive,
-    "trainings": trainings.merge_catalog,
-}
-STEPS: dict[str, Load] = {**SOURCES, "summary": summary.rebuild_summary}
+# The steps, in phases that each need the earlier ones committed: offers take the new populations,
+# and the summary takes everything. A phase's steps are prepared side by side but committed in this
+# order, so the archive has the last word on a year that the latest survey covers too.
+_PHASES: tuple[dict[str, Callable[[Run], PreparedLoad]], ...] = (
+    {"departments": lookups.prepare_populations},
+    {
+        "offers": offers.prepare_offers,
+        "survey_latest": surveys.prepare_latest_survey,
+        "survey_archive": surveys.prepare_survey_archive,
+        "trainings": trainings.prepare_catalog,
+    },
+    {"summary": summary.prepare_summary},
+)
+SOURCES = tuple(step for phase in _PHASES[:-1] for step in phase)
 STAGES = ("extract", "transform", "all")
 
 _RUN_NOTE = "refresh"
@@ -90,14 +95,23 @@ def _open_run(warehouse: Warehouse, steps: list[str]) -> str:
     return pending.notes[_RUN_NOTE]["run"]
 
 
-def _run_step(run: Run, run_id: str, step: str, before_commit: Callable[[StepReport], None]):
-    started = time.monotonic()
-    with _store_of(run.warehouse, step).transaction() as pending:
-        counts = STEPS[step](run, pending)
-        report = StepReport(step, "done", counts, round(time.monotonic() - started, 1))
-        note = {"run": run_id, "counts": counts, "seconds": report.seconds}
-        pending.notes[f"{_RUN_NOTE}/{step}"] = note
+def _timed(prepare: Callable[[Run], PreparedLoad], run: Run) -> tuple[PreparedLoad, float]:
+    began = time.monotonic()
+    return prepare(run), time.monotonic() - began
+
+
+def _commit_step(
+    load: PreparedLoad, preparing: float, run_id: str, before_commit: Callable[[StepReport], None]
+) -> StepReport:
+    began = time.monotonic()
+    with load.store.transaction() as pending:
+        load.write(pending)
+        seconds = round(preparing + time.monotonic() - began, 1)
+        report = StepReport(load.name, "done", load.counts, seconds)
+        note = {"run": run_id, "counts": load.counts, "seconds": seconds}
+        pending.notes[f"{_RUN_NOTE}/{load.name}"] = note
         before_commit(report)
+    log.info("Loaded %s in %.1f s: %s", load.name, seconds, load.counts)
     return report
 
 
@@ -117,18 +131,19 @@ def refresh(
     if dry_run:
         return [StepReport(step, "planned") for step in steps]
     run_id = _open_run(run.warehouse, steps)
-    reports = []
-    for step in steps:
-        earlier = _finished_step(run.warehouse, run_id, step)
-        reports.append(earlier or _run_step(run, run_id, step, before_commit))
-        log.info("%s", reports[-1])
-    return reports
+    reports = {step: _finished_step(run.warehouse, run_id, step) for step in steps}
+    for phase in _PHASES:
+        due = [step for step in phase if step in steps and not reports[step]]
+        with started(run.spark, *(partial(_timed, phase[step], run) for step in due)) as prepared:
+            for step, future in zip(due, prepared, strict=True):
+                reports[step] = _commit_step(*future.result(), run_id, before_commit)
+    return list(reports.values())
 
 
 def unmatched_entries(run: Run) -> DataFrame:
     """Give the ``source``, ``context`` and ``value`` of all that the dictionary misses."""
-    spark, inputs, aliases = run.warehouse.market.spark, run.inputs, run.aliases
-    no_departments = local_frame(spark, [], DEPARTMENTS.ddl)
+    inputs, aliases = run.inputs, run.aliases
+    no_departments = local_frame(run.spark, [], DEPARTMENTS.ddl)
     details = materialize(trainings.tags_per_slug(course_tags(inputs.pages(), aliases, run.site)))
     catalog = trainings.catalog_batch(course_cards(inputs.pages(), run.site), details, run.site)
     entries = {

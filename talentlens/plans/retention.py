@@ -12,7 +12,7 @@ from talentlens.functions.dates import months_before, timestamp, utc_now
 from talentlens.jobs import job
 from talentlens.operators.merging import missing_rows
 from talentlens.plans.context import Run
-from talentlens.plans.summary import rebuild_summary, store_summary, stored_summary, summarize
+from talentlens.plans.summary import prepare_summary, store_summary, stored_summary, summarize
 from talentlens.schemas import JOB_OFFER_SKILLS, JOB_OFFERS, LATEST_SURVEY_YEAR, MARKET_SUMMARY, SKILLS
 from talentlens.scratch import materialize, staged
 from talentlens.warehouse.layout import Warehouse
@@ -100,7 +100,7 @@ def update_summary_after_purge(
     run = Run.on_tables(spark, data_dir, warehouse_dir)
     before = run.warehouse.market.snapshot()
     if not before.paths.get(MARKET_SUMMARY.name):
-        before = run.commit(rebuild_summary)
+        before = prepare_summary(run).commit()
     touched = purge_and_update_summary(run.warehouse, run_time, months)
     return (
         stored_summary(run.warehouse.market.snapshot())

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from talentlens.operators.mentions import (
     stated_pay,
     with_skill,
 )
-from talentlens.plans.context import Counts, Run, count_all
+from talentlens.plans.context import Counts, PreparedLoad, Run
 from talentlens.schemas import (
     ALL_QUESTIONS,
     LATEST_SURVEY_QUESTIONS,
@@ -33,10 +34,11 @@ from talentlens.schemas import (
     SKILLS,
     SURVEY_STATS,
 )
-from talentlens.scratch import materialize, staged
+from talentlens.scratch import materialize
 from talentlens.sources.inputs import MissingInput
 from talentlens.sources.surveys import ARCHIVE, LATEST, PAY_HEADER, without_no_answers
-from talentlens.warehouse.changes import log_unmatched, register_skills, upsert_rows
+from talentlens.threads import concurrently
+from talentlens.warehouse.changes import append_to_log, log_unmatched, register_skills, upsert_rows
 from talentlens.warehouse.store import Transaction
 
 log = logging.getLogger(__name__)
@@ -144,52 +146,54 @@ def review_files(inventory: DataFrame, label: str) -> Counts:
     return {"respondents": total, "years": len(years)}
 
 
-def _merge_survey(run: Run, pending: Transaction, source: SurveySource) -> tuple[DataFrame, Counts]:
-    """Merge one kind of survey files, and return the statistics that they gave."""
-    export = run.inputs.survey(source.kind)
-    with staged(export.records) as records:
-        inventory = file_inventory(export.headers, records, source.questions).withColumns(
-            {"source": F.lit(source.kind), "logged_at": timestamp(run.now)}
-        )
-        counts = review_files(pending.append(LOADED_SURVEY_FILES, inventory), source.kind)
-        unknown = log_unmatched(pending, source.kind, source.unknown(records, run.aliases), run.now)
-        usage = materialize(source.usage(records, run.aliases))
-    batch = usage.join(register_skills(pending, usage, run.now), "skill").drop("skill")
-    upsert_rows(pending, SURVEY_STATS, batch, _MEASURES, run.now)
-    return usage, counts | {"unmatched": unknown.count()}
-
+def merge_statistics(pending: Transaction, usage: DataFrame, now: datetime) -> None:
+    """Register unseen skills, and replace the stored figures of each skill and year in a batch."""
+    batch = usage.join(register_skills(pending, usage, now), "skill").drop("skill")
+    upsert_rows(pending, SURVEY_STATS, batch, _MEASURES, now)
 
-def merge_latest_survey(run: Run, pending: Transaction) -> Counts:
-    """Replace the latest year's statistics of the skills that its survey files name."""
-    return _report_latest(*_merge_survey(run, pending, LATEST_SOURCE))
 
-
-def merge_survey_archive(run: Run, pending: Transaction) -> Counts:
-    """Replace the statistics of each skill and year that the archive's files name."""
-    return _report_archive(*_merge_survey(run, pending, ARCHIVE_SOURCE))
+def _prepare_survey(run: Run, source: SurveySource) -> PreparedLoad:
+    export, kind = run.inputs.survey(source.kind), source.kind
+    records = materialize(export.records)
+    inventory, usage, unknown = concurrently(
+        run.spark,
+        lambda: materialize(file_inventory(export.headers, records, source.questions)),
+        lambda: materialize(source.usage(records, run.aliases)),
+        lambda: materialize(source.unknown(records, run.aliases)),
+    )
+    counts, skill_years, unmatched = concurrently(
+        run.spark, lambda: review_files(inventory, kind), usage.count, unknown.count
+    )
+    writes = (
+        lambda pending: merge_statistics(pending, usage, run.now),
+        lambda pending: log_unmatched(pending, kind, unknown, run.now),
+        lambda pending: append_to_log(pending, LOADED_SURVEY_FILES, kind, inventory, run.now),
+    )
+    counts |= {"skill_years": skill_years, "unmatched": unmatched}
+    return PreparedLoad(kind, run.warehouse.market, usage, counts, writes)
 
 
-def _report_latest(usage: DataFrame, counts: Counts) -> Counts:
-    leaders = usage.orderBy(F.desc("usage_count"), "skill").select("skill", "usage_count").take(5)
-    log.info("Most used skills: %s", dict(leaders))
-    del counts["years"]
-    return counts | count_all(usage, skills=F.count("*"))
+def prepare_latest_survey(run: Run) -> PreparedLoad:
+    """Prepare to replace the latest year's statistics of the skills that its survey names."""
+    load = _prepare_survey(run, LATEST_SOURCE)
+    leaders = load.batch.orderBy(F.desc("usage_count"), "skill").take(5)
+    log.info("Most used skills: %s", {row.skill: row.usage_count for row in leaders})
+    # All of it is one year, so there are as many rows as skills.
+    counts = {name: load.counts[name] for name in ("respondents", "unmatched")}
+    return replace(load, counts=counts | {"skills": load.counts["skill_years"]})
 
 
-def _report_archive(usage: DataFrame, counts: Counts) -> Counts:
-    return counts | count_all(usage, skill_years=F.count("*"))
+def prepare_survey_archive(run: Run) -> PreparedLoad:
+    """Prepare to replace the statistics of each skill and year that the archive's files name."""
+    return _prepare_survey(run, ARCHIVE_SOURCE)
 
 
-def _load_and_list(
-    run: Run, source: SurveySource, report: Callable[[DataFrame, Counts], Counts]
-) -> DataFrame:
-    with run.warehouse.market.transaction() as pending:
-        usage, counts = _merge_survey(run, pending, source)
-    log.info("%s: %s", source.kind, report(usage, counts))
-    loaded = usage.select("skill", "year", F.lit(True).alias("loaded"))
+def _commit_and_list(load: PreparedLoad) -> DataFrame:
+    state = load.commit()
+    loaded = load.batch.select("skill", "year", F.lit(True).alias("loaded"))
     return (
-        pending.read(SURVEY_STATS)
-        .join(skill_names(pending.read(SKILLS)), "skill_id")
+        state.read(SURVEY_STATS)
+        .join(skill_names(state.read(SKILLS)), "skill_id")
         .join(loaded, ["skill", "year"], "left")
         .select("skill", "year", *_MEASURES, F.col("loaded").isNotNull().alias("loaded"))
     )
@@ -203,8 +207,7 @@ def load_latest_survey(
 
     ``loaded`` marks the rows that this run wrote.
     """
-    run = Run.on_tables(spark, data_dir, warehouse_dir)
-    return _load_and_list(run, LATEST_SOURCE, _report_latest)
+    return _commit_and_list(prepare_latest_survey(Run.on_tables(spark, data_dir, warehouse_dir)))
 
 
 @job
@@ -215,5 +218,4 @@ def load_survey_archive(
 
     ``loaded`` marks the rows that this run wrote.
     """
-    run = Run.on_tables(spark, data_dir, warehouse_dir)
-    return _load_and_list(run, ARCHIVE_SOURCE, _report_archive)
+    return _commit_and_list(prepare_survey_archive(Run.on_tables(spark, data_dir, warehouse_dir)))

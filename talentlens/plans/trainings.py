@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from talentlens.functions.courses import url_slug
 from talentlens.jobs import job
 from talentlens.operators.ranking import first_per_group
-from talentlens.plans.context import Counts, Run, count_all
+from talentlens.plans.context import PreparedLoad, Run, count_all
 from talentlens.schemas import TRAINING_COLUMNS, TRAINING_SKILLS
-from talentlens.scratch import staged
+from talentlens.scratch import materialize
 from talentlens.sources.pages import DEFAULT_SITE, CourseSite, course_cards, course_tags
 from talentlens.sources.tables import Tables
+from talentlens.threads import concurrently
 from talentlens.warehouse.changes import log_unmatched, merge_with_skills
-from talentlens.warehouse.store import Transaction
 from talentlens.warehouse.views import with_skill_count
 
 # What a card changes on a stored training, which keeps its provider.
@@ -60,24 +60,28 @@ def unknown_tag_entries(batch: DataFrame) -> DataFrame:
     return batch.select(F.col("slug").alias("context"), F.explode("unknown_tags").alias("value"))
 
 
-def merge_catalog(run: Run, pending: Transaction) -> Counts:
-    """Merge the crawled trainings, their new skills and their links, and log unknown tags."""
-    pages = run.inputs.pages()
-    with (
-        staged(course_cards(pages, run.site)) as cards,
-        staged(tags_per_slug(course_tags(pages, run.aliases, run.site))) as details,
-        staged(catalog_batch(cards, details, run.site)) as batch,
-    ):
-        trainings = batch.select(*TRAINING_COLUMNS, "skills")
-        merge_with_skills(pending, TRAINING_SKILLS, trainings, CARD_COLUMNS, run.now)
-        log_unmatched(pending, "trainings", unknown_tag_entries(batch), run.now)
-        return count_all(
-            batch,
-            kept=F.count("*"),
-            with_skills=F.count_if(F.size("skills") > 0),
-            without_skills=F.count_if(F.size("skills") == 0),
-            links=F.sum(F.size("skills")),
-        ) | count_all(cards, skipped=F.count_if(_has_title() & ~_in_scope(run.site)))
+def prepare_catalog(run: Run) -> PreparedLoad:
+    """Prepare to merge the crawled trainings with their skills, and to log unknown tags."""
+    pages, site = run.inputs.pages(), run.site
+    cards, details = concurrently(
+        run.spark,
+        lambda: materialize(course_cards(pages, site)),
+        lambda: materialize(tags_per_slug(course_tags(pages, run.aliases, site))),
+    )
+    batch = materialize(catalog_batch(cards, details, site))
+    counts = count_all(
+        batch,
+        kept=F.count("*"),
+        with_skills=F.count_if(F.size("skills") > 0),
+        without_skills=F.count_if(F.size("skills") == 0),
+        links=F.sum(F.size("skills")),
+    ) | count_all(cards, skipped=F.count_if(_has_title() & ~_in_scope(site)))
+    tagged = batch.select(*TRAINING_COLUMNS, "skills")
+    writes = (
+        lambda pending: merge_with_skills(pending, TRAINING_SKILLS, tagged, CARD_COLUMNS, run.now),
+        lambda pending: log_unmatched(pending, "trainings", unknown_tag_entries(batch), run.now),
+    )
+    return PreparedLoad("trainings", run.warehouse.market, tagged, counts, writes)
 
 
 def catalog_differences(crawled: DataFrame, stored: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ def load_training_catalog(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load crawled catalogue pages, and return all stored trainings with their number of skills."""
-    loaded = Run.on_tables(spark, data_dir, warehouse_dir).commit(merge_catalog)
+    loaded = prepare_catalog(Run.on_tables(spark, data_dir, warehouse_dir)).commit()
     return with_skill_count(loaded, TRAINING_SKILLS)
 
 

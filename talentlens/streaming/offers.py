@@ -16,12 +16,14 @@ from talentlens.plans.offers import (
     SETTLED_COLUMNS,
     available_departments,
     collapse_sightings,
+    merge_offers,
 )
-from talentlens.schemas import JOB_OFFER_SKILLS, JOB_OFFERS, OFFER_COLUMNS, RAW_OFFERS, Table
+from talentlens.schemas import JOB_OFFER_SKILLS, JOB_OFFERS, RAW_OFFERS, Table
 from talentlens.scratch import staged
 from talentlens.sources.tables import Tables
 from talentlens.streaming.feeds import DEFAULT_BATCHES, backlog_feed, catch_up, into_store
-from talentlens.warehouse.changes import merge_with_skills, replace_rows
+from talentlens.threads import concurrently
+from talentlens.warehouse.changes import replace_rows
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Transaction
 from talentlens.warehouse.views import with_skill_count
@@ -70,9 +72,11 @@ def merge_sightings(pending: Transaction, batch: DataFrame, now: datetime) -> No
     ids = batch.select("external_id")
     stored, positions = (pending.read_around(table, ids) for table in (JOB_OFFERS, FEED_POSITIONS))
     with staged(reconcile(batch, stored, positions)) as current:
-        offers = current.select(*OFFER_COLUMNS, "skills")
-        merge_with_skills(pending, JOB_OFFER_SKILLS, offers, SETTLED_COLUMNS + REFRESHED_COLUMNS, now)
-        replace_rows(pending, FEED_POSITIONS, current)
+        concurrently(
+            batch.sparkSession,
+            lambda: merge_offers(pending, current, now, SETTLED_COLUMNS + REFRESHED_COLUMNS),
+            lambda: replace_rows(pending, FEED_POSITIONS, current),
+        )
 
 
 def offer_upsert_query(feed: DataFrame, aliases: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -13,6 +13,7 @@ from talentlens.functions.dates import timestamp
 from talentlens.operators.merging import missing_rows, upsert, with_new_ids
 from talentlens.operators.sizing import overall
 from talentlens.schemas import MARKET_TABLES, SKILLS, UNKNOWN_CATEGORY, UNMATCHED_VALUES, Table
+from talentlens.threads import concurrently
 from talentlens.warehouse.store import Transaction
 
 
@@ -98,8 +99,11 @@ def merge_with_skills(
     owner_id = link_table.key[0]
     table = link_table.parents[owner_id]
     named = batch.select(*table.key, F.explode("skills").alias("skill"))
-    skill_ids = register_skills(pending, named, now)
-    merged = upsert_rows(pending, table, batch.drop("skills"), update_columns, now)
+    skill_ids, merged = concurrently(
+        batch.sparkSession,
+        lambda: register_skills(pending, named, now),
+        lambda: upsert_rows(pending, table, batch.drop("skills"), update_columns, now),
+    )
     owners = merged.select(*table.key, F.col("id").alias(owner_id))
     links = (
         batch.join(owners, list(table.key))
@@ -109,7 +113,14 @@ def merge_with_skills(
     add_links(pending, link_table, links)
 
 
-def log_unmatched(pending: Transaction, source: str, values: DataFrame, now: datetime) -> DataFrame:
+def append_to_log(
+    pending: Transaction, table: Table, source: str, entries: DataFrame, now: datetime
+) -> None:
+    """Append a load's entries to a log table, marked with their source and the run's time."""
+    marks = {"source": F.lit(source), "logged_at": timestamp(now)}
+    pending.append(table, entries.withColumns(marks))
+
+
+def log_unmatched(pending: Transaction, source: str, values: DataFrame, now: datetime) -> None:
     """Append what the dictionary missed, as ``context`` and ``value``, to the unmatched log."""
-    entries = values.withColumns({"source": F.lit(source), "logged_at": timestamp(now)})
-    return pending.append(UNMATCHED_VALUES, entries)
+    append_to_log(pending, UNMATCHED_VALUES, source, values, now)
