@@ -15,13 +15,20 @@ WHITE_SPACE = f"[{WHITE_SPACE_CLASS}]"
 # What separates the tokens of free text. + # : ' and & belong to names such as C++ or C#.
 TOKEN_SEPARATOR = rf"[\-/;,.()\[\]{WHITE_SPACE_CLASS}]"
 
-# The look-behind starts a match only at the head of a run, which keeps long runs linear.
-_WHOLE_RUN = f"{WHITE_SPACE}(?<!{WHITE_SPACE}{{2}}){WHITE_SPACE}*+"
+# Text without its outer white space, found without testing any character in between.
+_STRIPPED = rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE_CLASS}])"
+
+# A run of white space that opens an item of a cell, or that closes one. The look-behinds let a
+# match start only at the head of a run, which keeps long runs linear.
+_ITEM_PADDING = (
+    rf"{WHITE_SPACE}(?:(?<![^;]{WHITE_SPACE}){WHITE_SPACE}*+"
+    rf"|(?<!{WHITE_SPACE}{{2}}){WHITE_SPACE}*+(?![^;]))"
+)
 
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|{_WHOLE_RUN}\z", "")
+    return F.regexp_extract(text, _STRIPPED, 1)
 
 
 def normalize(text: Column | str) -> Column:
@@ -41,8 +48,17 @@ def tokenize(text: Column | str) -> Column:
 
 def normalized_items(cell: Column | str) -> Column:
     """Split a ``;``-separated cell into its stripped, lowercased items, empty ones included."""
-    padding = rf"{WHITE_SPACE}(?<![^;]{WHITE_SPACE}){WHITE_SPACE}*+|{_WHOLE_RUN}(?![^;])"
-    return F.split(F.lower(F.regexp_replace(cell, padding, "")), ";")
+    return F.split(F.lower(F.regexp_replace(cell, _ITEM_PADDING, "")), ";")
+
+
+def same_text(left: str, right: str) -> Column:
+    """Equality of two text columns, as a join condition whose key is an integer.
+
+    Spark probes a broadcast table several times faster by an integer than by text, which matters
+    once every token of a corpus is looked up. The range test settles hash collisions, and unlike
+    an equals sign it doesn't become part of the key.
+    """
+    return (F.xxhash64(left) == F.xxhash64(right)) & F.col(left).between(F.col(right), F.col(right))
 
 
 def name_matches(name: Column, pattern: str) -> Column:

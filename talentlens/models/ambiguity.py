@@ -8,6 +8,8 @@ themselves what the surroundings of a skill look like.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from talentlens.sources.offers import first_sightings
 from talentlens.sources.tables import Tables
 
 # A piece of text is a word or one punctuation mark, since lists of skills show in their marks.
-_MARKS = r"\-/;,.:()\[\]"
-_PIECE = rf"[^{_MARKS}{WHITE_SPACE_CLASS}]+|[{_MARKS}]"
+_MARKS = "-/;,.:()[]"
+_PIECE = rf"[^{re.escape(_MARKS)}{WHITE_SPACE_CLASS}]+|[{re.escape(_MARKS)}]"
 _CLUES = ("before", "after", "shape")
 
 # An alias is an everyday word if at least this many and this share of its uses aren't a skill.
@@ -51,13 +53,14 @@ def _words_in_context(prose: DataFrame, terms: DataFrame) -> DataFrame:
         "lowered": F.regexp_extract_all(F.lower("prose"), F.lit(_PIECE), 0),
     }
     shape = F.when(F.get("pieces", "place") == F.col("term"), "lower").otherwise("capital")
+    lookup = broadcast_if_small(terms).withColumnRenamed("term", "listed")
     return (
         prose.withColumns(pieces)
         .select("*", F.posexplode_outer("lowered").alias("place", "term"))
         .withColumns({"before": neighbour(-1), "after": neighbour(1), "shape": shape})
-        .where(~F.col("term").rlike(f"[{_MARKS}]"))
+        .where(~F.col("term").isin(*_MARKS))
         .select("external_id", "term", *_CLUES)
-        .join(broadcast_if_small(terms), "term", "left")
+        .join(lookup, same_text("term", "listed"), "left")
     )
 
 

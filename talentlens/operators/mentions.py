@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.numbers import finite_number
-from talentlens.functions.text import normalized_items
+from talentlens.functions.text import normalized_items, same_text
 from talentlens.operators.sizing import BROADCAST_ROWS, broadcast_if_small, has_at_most
 from talentlens.schemas import ALL_QUESTIONS, answer_column
 
@@ -21,12 +21,10 @@ def stated_pay() -> Column:
     return finite_number("converted_comp_yearly")
 
 
-def with_skill(values: DataFrame, aliases: DataFrame, value: str = "token") -> DataFrame:
-    """Add the ``skill`` whose alias equals the whole normalised value; null if none does."""
-    lookup = broadcast_if_small(aliases).select(
-        F.col("alias").alias(value), F.col("canonical").alias("skill")
-    )
-    return values.join(lookup, value, "left")
+def with_skill(values: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the ``skill`` whose alias equals the whole normalised ``token``; null if none does."""
+    lookup = broadcast_if_small(aliases).select("alias", F.col("canonical").alias("skill"))
+    return values.join(lookup, same_text("token", "alias"), "left").drop("alias")
 
 
 def all_items(questions: Sequence[str] = ALL_QUESTIONS) -> Column:
@@ -76,12 +74,14 @@ def matched_answers(
         F.col("canonical").alias("skill"),
         F.collect_list("alias").over(earlier).alias("_synonyms"),
     )
+    if has_at_most(aliases, BROADCAST_ROWS):
+        lookup = F.broadcast(lookup)
     first_use = F.array_position("_items", F.col("alias")) == F.col("_place") + 1
     is_first = first_use & ~F.arrays_overlap("_items", "_synonyms")
     return (
         responses.select(*keep, all_items(questions).alias("_items"))
-        .select("*", F.posexplode_outer("_items").alias("_place", "alias"))
-        .join(F.broadcast(lookup) if has_at_most(aliases, BROADCAST_ROWS) else lookup, "alias")
+        .select("*", F.posexplode_outer("_items").alias("_place", "_item"))
+        .join(lookup, same_text("_item", "alias"))
         .select(*keep, "skill", is_first.alias("is_first"))
     )
 

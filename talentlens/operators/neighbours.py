@@ -16,20 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.operators.ranking import top_per_group
 from talentlens.operators.sizing import broadcast_if_small
-from talentlens.scratch import materialize
+from talentlens.scratch import materialize, staged
 
 _TILE_ROWS = 1024
 _MAX_CELLS = 4096
 _TRAINING_ROWS_PER_CELL = 128
+_TRAINING_PASSES = 2
 _CALIBRATION_ROWS = 400
-_SEED = 1
 
 
 def _dense(vectors: pa.Table, width: int) -> np.ndarray:
@@ -44,20 +42,6 @@ def _sample(vectors: DataFrame, rows: int, of: int) -> DataFrame:
     return vectors.where(F.pmod(F.xxhash64("key", F.lit(rows)), F.lit(of)) < rows)
 
 
-def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
-    cells = min(math.isqrt(count), _MAX_CELLS)
-
-    def value_at(index: Column) -> Column:
-        place = F.array_position("indices", index).cast("int") - 1
-        return F.coalesce(F.get("values", place), F.lit(0.0))
-
-    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), value_at)
-    training = _sample(vectors, cells * _TRAINING_ROWS_PER_CELL, count)
-    means = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=6, seed=_SEED)
-    model = means.fit(training.select(array_to_vector(dense).alias("features")))
-    return np.array(model.clusterCenters())
-
-
 def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
     """Repeat each vector for its nearest cells, with the ``cell`` and its ``probe`` number."""
 
@@ -72,6 +56,26 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> D
     return routed.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
 
 
+def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
+    """Start from some of the vectors, and move each to the mean direction of those nearest to it."""
+    cells = min(math.isqrt(count), _MAX_CELLS)
+    with staged(_sample(vectors, cells * _TRAINING_ROWS_PER_CELL, count)) as training:
+        centres = _dense(training.orderBy(F.xxhash64("key")).limit(cells).toArrow(), width)
+        for _ in range(_TRAINING_PASSES):
+            sums = (
+                _in_nearest_cells(training, centres, 1)
+                .select("cell", F.inline(F.arrays_zip("indices", "values")))
+                .groupBy("cell", "indices")
+                .agg(F.sum("values").alias("total"))
+                .toArrow()
+            )
+            centres = np.zeros_like(centres)
+            centres[sums["cell"], sums["indices"]] = sums["total"]
+            centres = centres[centres.any(axis=1)]
+            centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return centres
+
+
 def _search(queries: DataFrame, members: DataFrame, width: int, limit: int) -> DataFrame:
     """Rank the members of the cells that each query visits."""
 
@@ -94,7 +98,7 @@ def _search(queries: DataFrame, members: DataFrame, width: int, limit: int) -> D
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row in one tile along its own side of the grid, and in all along the other."""
-        every_tile: Column = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         placed = side.join(grid, "cell").withColumn(own, F.pmod(F.xxhash64("key"), F.col(own)))
         return placed.withColumn(other, every_tile)
 
@@ -113,7 +117,7 @@ def _search(queries: DataFrame, members: DataFrame, width: int, limit: int) -> D
 
 
 def nearest_neighbours(
-    vectors: DataFrame, limit: int, recall: float = 0.97, exact_rows: int = 4 * _TILE_ROWS
+    vectors: DataFrame, limit: int, recall: float = 0.97, exact_rows: int = 16 * _TILE_ROWS
 ) -> DataFrame:
     """Give each ``key`` up to ``limit`` others as ``neighbour``, ``rank`` and ``similarity`` > 0.
 
@@ -129,9 +133,8 @@ def nearest_neighbours(
     if count <= exact_rows:
         only_cell = {"probe": F.lit(0), "cell": F.lit(0)}
         queries, members = vectors.withColumns(only_cell), distinct.withColumns(only_cell)
-        queries, members = materialize(queries), materialize(members)
     else:
-        centres = _cell_centres(distinct, count, width)
+        centres = _cell_centres(vectors, count, width)
         members = materialize(_in_nearest_cells(distinct, centres, 1))
         trial = _in_nearest_cells(_sample(vectors, _CALIBRATION_ROWS, count), centres, len(centres))
         truth = _search(materialize(trial), members, width, limit)

@@ -1,7 +1,7 @@
 """Order-dependent calculations per key that still work when one key holds most of the rows.
 
 A plain window sends a whole key to one task. Here the sorted rows are first cut into slices of
-about equal size, wherever the keys fall. Windows then run inside each slice, and what one slice
+bounded size, wherever the keys fall. Windows then run inside each slice, and what one slice
 must know of the earlier ones is carried over in a summary of one row per key and slice.
 
 Keys must not be null, and ``order`` must be unique within a key.
@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 
 from talentlens.scratch import materialize
 
+# A slice has at most 2**14 rows.
+_SLICE_BITS = 14
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a ``slice`` number that never falls along ``order``.
 
-    The cuts come from a sample, so the rows are written down for every reader to see the same ones.
+def with_sort_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique number that rises, with gaps, along ``order``: a cheap stand-in for it.
+
+    The gaps depend on a sample, so the rows are written down for every reader to see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    numbered = with_sort_number(rows, order, "slice")
+    return numbered.withColumn("slice", F.shiftright("slice", _SLICE_BITS))
 
 
 def _sum_before(value: Column | str, window: WindowSpec) -> Column:
@@ -30,12 +39,6 @@ def _sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_sort_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a unique number that rises, with gaps, along ``order``: a cheap stand-in for it."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
-
-
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:

@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.functions.text import TOKEN_SEPARATOR, tokenize
+from talentlens.functions.text import TOKEN_SEPARATOR, same_text, tokenize
 from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most
 
-# The characters on either side of a seam are reduced to this many classes each.
-_CHARACTER_CLASSES = 32
+# The bytes on either side of a seam are hashed into this many classes each.
+_BYTE_CLASSES = 64
 
 
 def is_phrase(alias: Column) -> Column:
@@ -33,16 +33,17 @@ def is_matchable(alias: Column) -> Column:
     return is_phrase(alias) | ~alias.rlike(TOKEN_SEPARATOR)
 
 
-def _character_class(token: str, position: int) -> Column:
-    return F.ascii(F.substring(token, position, 1)) % _CHARACTER_CLASSES
+def _byte_class(token: str, position: int) -> Column:
+    byte = F.substring(F.col(token).cast("binary"), position, 1)
+    return F.pmod(F.hash(byte), F.lit(_BYTE_CLASSES))
 
 
 def _phrase_seams(aliases: DataFrame) -> DataFrame:
     """Key each phrase by its first seam. An empty side fits any token, so it takes every class."""
 
     def classes(token: str, position: int) -> Column:
-        every_class = F.sequence(F.lit(0), F.lit(_CHARACTER_CLASSES - 1))
-        own_class = F.array(_character_class(token, position))
+        every_class = F.sequence(F.lit(0), F.lit(_BYTE_CLASSES - 1))
+        own_class = F.array(_byte_class(token, position))
         return F.explode(F.when(F.col(token) == "", every_class).otherwise(own_class))
 
     tokens = tokenize("alias")
@@ -58,8 +59,8 @@ def _candidates(documents: DataFrame, words: DataFrame, seams: DataFrame) -> Dat
     """Keep the tokens that are a word or open a phrase's seam, and each document's first one."""
     token, following = F.col("_token"), F.col("_following")
     fits_seam = (
-        (_character_class("_token", -1) == F.col("_head_class"))
-        & (_character_class("_following", 1) == F.col("_tail_class"))
+        (_byte_class("_token", -1) == F.col("_head_class"))
+        & (_byte_class("_following", 1) == F.col("_tail_class"))
         & token.endswith(F.col("_head"))
         & following.startswith(F.col("_tail"))
     )
@@ -67,7 +68,7 @@ def _candidates(documents: DataFrame, words: DataFrame, seams: DataFrame) -> Dat
         documents.withColumn("_tokens", tokenize("text"))
         .select("*", F.posexplode_outer("_tokens").alias("_place", "_token"))
         .withColumn("_following", F.get("_tokens", F.col("_place") + 1))
-        .join(words, "_token", "left")
+        .join(words, same_text("_token", "_word.alias"), "left")
         .join(seams, fits_seam, "left")
         .where(F.col("_word").isNotNull() | F.col("_phrase").isNotNull() | (F.col("_place") == 0))
     )
@@ -88,7 +89,7 @@ def find_aliases(
     one the tokens are shuffled without their text, which is joined back by the unique ``key``.
     """
     carried = [name for name in documents.columns if name != "text"]
-    words = aliases.select(F.col("alias").alias("_token"), F.struct("*").alias("_word"))
+    words = aliases.select(F.struct("*").alias("_word"))
     seams = _phrase_seams(aliases)
     if has_at_most(aliases, broadcast_rows):
         candidates = _candidates(documents, F.broadcast(words), F.broadcast(seams))
@@ -97,7 +98,8 @@ def find_aliases(
         candidates = documents.join(found.select(*key, "_word", "_phrase"), list(key))
 
     phrase = F.when(F.col("text").contains(F.col("_phrase.alias")), F.col("_phrase"))
-    return candidates.select(*carried, F.inline_outer(F.array("_word", phrase)))
+    matches = candidates.select(*carried, "_place", F.inline_outer(F.array("_word", phrase)))
+    return matches.where(F.col("alias").isNotNull() | (F.col("_place") == 0)).drop("_place")
 
 
 def tag_documents(documents: DataFrame, aliases: DataFrame, key: Sequence[str]) -> DataFrame:
