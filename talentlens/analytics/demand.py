@@ -38,7 +38,7 @@ def skill_offers_per_month(offers: DataFrame, links: DataFrame, skills: DataFram
 
 
 def without_gaps(counts: DataFrame, months: Column) -> DataFrame:
-    """Give every skill of ``skill_offers_per_month`` a row for each of ``months``, 0 if it has none.
+    """Give every skill of ``skill_offers_per_month`` a count for each of ``months``, 0 if none.
 
     A skill's series passes through one row, which the calendar keeps small.
     """
@@ -84,7 +84,8 @@ def share_shifts(offers: DataFrame, links: DataFrame, skills: DataFrame, months:
     def period_sum(column: str, period: int) -> Column:
         return F.sum(F.when(F.col("period") == period, F.col(column)).otherwise(0))
 
-    totals = in_periods(offers_per_month(offers))
+    period_sizes = F.array(period_sum("all_offers", 0), period_sum("all_offers", 1))
+    totals = overall(in_periods(offers_per_month(offers)), period_sizes)
     recent, earlier = F.col("recent_count"), F.col("earlier_count")
     all_recent, all_earlier = F.col("totals")[0], F.col("totals")[1]
     pooled = (recent + earlier) / (all_recent + all_earlier)
@@ -99,7 +100,7 @@ def share_shifts(offers: DataFrame, links: DataFrame, skills: DataFrame, months:
             period_sum("offer_count", 0).alias("recent_count"),
             period_sum("offer_count", 1).alias("earlier_count"),
         )
-        .withColumn("totals", overall(totals, F.array(*(period_sum("all_offers", n) for n in (0, 1)))))
+        .withColumn("totals", totals)
         .withColumn(
             "z_score", F.when(comparable, (recent / all_recent - earlier / all_earlier) / error)
         )
@@ -150,7 +151,9 @@ def market_cube(offers: DataFrame) -> DataFrame:
             F.sum("salaried").alias("salaried_count"),
             F.try_divide(F.sum("pay"), F.sum("salaried")).alias("avg_salary"),
         )
-        .select("grain", *dimensions, "offer_count", "company_count", "salaried_count", "avg_salary")
+        .select(
+            "grain", *dimensions, "offer_count", "company_count", "salaried_count", "avg_salary"
+        )
     )
 
 

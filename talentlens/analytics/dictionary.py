@@ -1,4 +1,4 @@
-"""Looking after the alias dictionary: what it finds, what it misses and what an edit would change."""
+"""Looking after the alias dictionary: what it finds and misses, and what an edit would change."""
 
 from __future__ import annotations
 
@@ -55,7 +55,10 @@ def alias_contributions(aliases: DataFrame, texts: DataFrame, responses: DataFra
         .agg(F.collect_set("alias").alias("spellings"))
         .withColumn("alias", F.explode("spellings"))
         .groupBy("alias")
-        .agg(F.count("*").alias("offer_hits"), F.count_if(F.size("spellings") == 1).alias("sole_hits"))
+        .agg(
+            F.count("*").alias("offer_hits"),
+            F.count_if(F.size("spellings") == 1).alias("sole_hits"),
+        )
     )
     survey_hits = count_answers(spread(responses)).toDF("alias", "survey_hits")
     return (
@@ -98,7 +101,9 @@ def skill_candidates(
     return (
         _matches(texts, sought)
         .groupBy("external_id")
-        .agg(F.collect_set("token").alias("tokens"), F.every(F.isnotnull("token")).alias("untagged"))
+        .agg(
+            F.collect_set("token").alias("tokens"), F.every(F.isnotnull("token")).alias("untagged")
+        )
         .withColumn("token", F.explode("tokens"))
         .groupBy("token")
         .agg(F.count("*").alias("offer_count"), F.count_if("untagged").alias("untagged_count"))

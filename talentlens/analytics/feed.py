@@ -1,4 +1,4 @@
-"""The life of offers: their versions, their reposts, and the health of the feed that brings them."""
+"""The life of offers: their versions, their reposts, and the health of their feed."""
 
 from __future__ import annotations
 
@@ -145,7 +145,8 @@ def daily_yield(raw_offers: DataFrame) -> DataFrame:
         .count()
         .withColumn("poll_date", poll_date())
     )
-    group, offer_counts = ["keyword", "poll_date"], ["offer_count", "new_offers", "exclusive_offers"]
+    group = ["keyword", "poll_date"]
+    offer_counts = ["offer_count", "new_offers", "exclusive_offers"]
     return (
         _delivery_counts(sightings)
         .join(_offer_counts(sightings), group, "left")

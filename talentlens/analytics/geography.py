@@ -37,7 +37,8 @@ def location_quotients(
     count, of_skill, of_department = F.col("offer_count"), F.col("of_skill"), F.col("of_department")
     total = overall(counts, F.sum("offer_count").cast("double"))
     quotients = (
-        counts.withColumns({"of_skill": links_of("skill_id"), "of_department": links_of("dept_code")})
+        counts.withColumn("of_skill", links_of("skill_id"))
+        .withColumn("of_department", links_of("dept_code"))
         .where(count >= min_offers)
         .withColumn("quotient", count * total / (of_department.cast("double") * of_skill))
     )
@@ -47,7 +48,7 @@ def location_quotients(
 
 
 def town_counts(offers: DataFrame) -> DataFrame:
-    """Count raw offers by town code, with the town's usual label and its share of the department."""
+    """Count raw offers by town code, with each town's usual label and share of its department."""
     towns = (
         offers.select("lieu_travail.commune", F.col("lieu_travail.libelle").alias("label"))
         .where(F.col("commune") != "")

@@ -65,6 +65,12 @@ def best_trainings(
     )
 
 
+def _gain(covered: set[int]) -> Column:
+    """The summed demand of a training's ``lessons`` that teach none of the covered skills."""
+    new = F.filter("lessons", lambda lesson: ~lesson["skill_id"].isin(covered))
+    return F.aggregate(new["demand"], F.lit(0).cast("bigint"), lambda total, more: total + more)
+
+
 def greedy_cover(
     trainings: DataFrame, training_links: DataFrame, demand: DataFrame, limit: int
 ) -> DataFrame:
@@ -82,9 +88,7 @@ def greedy_cover(
     chosen, covered, gained = [], set(), 0
     with staged(candidates) as catalog:
         for step in range(1, limit + 1):
-            new = F.filter("lessons", lambda lesson: ~lesson["skill_id"].isin(covered))
-            gain = F.aggregate(new, F.lit(0).cast("bigint"), lambda sum_, each: sum_ + each["demand"])
-            useful = catalog.withColumn("gain", gain).where(F.col("gain") > 0)
+            useful = catalog.withColumn("gain", _gain(covered)).where(F.col("gain") > 0)
             best = useful.orderBy(F.desc("gain"), *_preferred_first()).first()
             if best is None:
                 break

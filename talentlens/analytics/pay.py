@@ -26,8 +26,9 @@ def advertised_quartiles(offers: DataFrame, links: DataFrame, min_offers: int) -
     """The exact quartiles of the yearly midpoints of each ``skill_id`` with enough such offers."""
     yearly = offers.withColumn("midpoint", salaries.yearly_midpoint()).dropna(subset="midpoint")
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    midpoints = linked_offers(links, yearly, "midpoint")
     return (
-        exact_quantiles(linked_offers(links, yearly, "midpoint"), ["skill_id"], "midpoint", quartiles)
+        exact_quantiles(midpoints, ["skill_id"], "midpoint", quartiles)
         .where(F.col("count") >= min_offers)
         .select("skill_id", F.col("count").alias("offer_count"), *quartiles)
     )
@@ -67,7 +68,8 @@ def experience_band(years_code: Column) -> Column:
 
 def paid_respondent_skills(responses: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per skill of each respondent who states a ``pay`` above 0, with year and ``band``."""
-    paid = responses.withColumns({"pay": stated_pay(), "band": experience_band(F.col("years_code"))})
+    band = experience_band(F.col("years_code"))
+    paid = responses.withColumns({"pay": stated_pay(), "band": band})
     return respondent_skills(paid.where(F.col("pay") > 0), aliases, ["survey_year", "band", "pay"])
 
 

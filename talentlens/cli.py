@@ -17,7 +17,12 @@ from talentlens.jobs import Job, all_jobs
 from talentlens.plans import refresh, retention
 from talentlens.plans.context import Run
 from talentlens.plans.lookups import apply_categories
-from talentlens.schemas import LATEST_SURVEY_YEAR
+from talentlens.schemas import (
+    LATEST_SURVEY_YEAR,
+    LOADED_SURVEY_FILES,
+    MARKET_TABLES,
+    UNMATCHED_VALUES,
+)
 from talentlens.session import build_session
 from talentlens.sources.database import DatabaseUnavailable
 from talentlens.sources.inputs import FolderInputs, MissingInput, TableInputs
@@ -75,6 +80,12 @@ def _purge(spark: SparkSession, options: Options) -> None:
     retention.purge_and_update_summary(warehouse, run_time, options.months, options.year)
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite the tables that many small loads have scattered over many files."""
+    logs = (UNMATCHED_VALUES, LOADED_SURVEY_FILES)
+    Warehouse.at(spark, options.warehouse).market.compact([*MARKET_TABLES, *logs])
+
+
 def _obsolete(spark: SparkSession, options: Options) -> None:
     """List the data files that no table uses any more, for you to remove."""
     warehouse = Warehouse.at(spark, options.warehouse)
@@ -111,9 +122,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("data", help="folder of tables, or root of a warehouse")
     _add_output_options(parser)
     for parameter in _job_parameters(job):
+        option = f"--{parameter.name.replace('_', '-')}"
         kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+        if kind is bool:
+            parser.add_argument(option, action="store_true")
+            continue
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=_TEXT_READERS.get(kind, kind),
             nargs="+" if typing.get_origin(parameter.annotation) is Sequence else None,
             default=parameter.default,
@@ -151,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--months", type=int, default=retention.RETENTION_MONTHS)
     command.add_argument("--year", type=int, default=LATEST_SURVEY_YEAR, help="latest survey year")
 
+    on_warehouse("compact", _compact)
     _add_output_options(on_warehouse("obsolete", _obsolete))
 
     command = commands.add_parser("run", help=_run_job.__doc__, description=_run_job.__doc__)

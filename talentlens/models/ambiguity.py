@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.functions.offers import offer_prose
-from talentlens.functions.text import WHITE_SPACE_CLASS
+from talentlens.functions.text import WHITE_SPACE_CLASS, same_text
 from talentlens.jobs import job
 from talentlens.operators.sizing import broadcast_if_small, overall
 from talentlens.operators.tagging import tag_documents
@@ -77,9 +77,8 @@ def score_uses(prose: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg(F.count_if("is_alias").alias("skills"), F.count("*").alias("uses"))
     )
     rate = overall(counts, (F.sum("skills") + 1) / (F.sum("uses") + 2))
-    smoothed = _log_odds(
-        F.col("skills") + _SMOOTHING * rate, F.col("uses") - F.col("skills") + _SMOOTHING * (1 - rate)
-    )
+    skills, others = F.col("skills"), F.col("uses") - F.col("skills")
+    smoothed = _log_odds(skills + _SMOOTHING * rate, others + _SMOOTHING * (1 - rate))
     prior = _log_odds(rate, 1 - rate)
 
     uses = words.dropna(subset="skill").withColumn("log_odds", prior)
@@ -99,12 +98,12 @@ def judge_ambiguous_terms(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     The ``verdict`` compares this with the dictionary: 'confirmed' or 'wrong' where that tags the
     skill, and 'missed' or 'ignored' where it doesn't.
     """
-    prose = materialize(offers.select(F.col("id").alias("external_id"), offer_prose().alias("prose")))
+    prose = materialize(offers.select("id", offer_prose()).toDF("external_id", "prose"))
     uses = materialize(score_uses(prose, aliases))
-    everyday = F.count_if(F.col("probability") < 0.5)
+    enough = F.greatest(F.lit(_MIN_EVERYDAY_USES), F.count("*") * _MIN_EVERYDAY_SHARE)
     ambiguous = materialize(
         uses.groupBy("term")
-        .agg((everyday >= F.greatest(F.lit(_MIN_EVERYDAY_USES), F.count("*") * _MIN_EVERYDAY_SHARE)).alias("is_everyday"))
+        .agg((F.count_if(F.col("probability") < 0.5) >= enough).alias("is_everyday"))
         .where(F.col("is_everyday") | (F.length("term") == 1))
     )
     context = F.concat_ws(" ", "before", "term", "after").alias("context")

@@ -53,7 +53,7 @@ def usage_clues(
 
 
 def vote_on_categories(skills: DataFrame, clues: DataFrame) -> DataFrame:
-    """Predict every skill's category from the other skills' alone, so known ones test the method."""
+    """Predict each skill's category from the others' alone, so that known ones test the method."""
     known = F.nullif("category", F.lit(UNKNOWN_CATEGORY)).alias("known_category")
     named = skill_names(skills, "category").select("skill_id", "skill", known)
     evidence = materialize(clues.join(named, "skill_id"))

@@ -22,7 +22,8 @@ def forecast_counts(counts: DataFrame, first_month: date, history: int, horizon:
     windows span one row per skill and month.
     """
     start = F.lit(first_month.replace(day=1).isoformat()).cast("date")
-    months = F.sequence(start, F.add_months(start, history + horizon - 1), F.expr("INTERVAL 1 MONTH"))
+    end = F.add_months(start, history + horizon - 1)
+    months = F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))
     step, seen, market = F.col("step"), F.col("seen"), F.col("market")
     series = (
         without_gaps(counts, months)
@@ -38,9 +39,8 @@ def forecast_counts(counts: DataFrame, first_month: date, history: int, horizon:
     # The share's line is fitted with each month weighted by the size of its market.
     offset, share, drift = F.col("offset"), F.col("share"), F.col("drift")
     leverage = total(market * offset * offset)
-    market_line = F.regr_intercept(market, step).over(skill) + step * F.regr_slope(market, step).over(
-        skill
-    )
+    market_growth = F.regr_slope(market, step).over(skill)
+    market_line = F.regr_intercept(market, step).over(skill) + step * market_growth
     fitted = (
         series.withColumns(
             {

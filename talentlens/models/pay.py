@@ -69,7 +69,7 @@ def estimate_salaries(offers: DataFrame, baskets: DataFrame, training_end: datet
 
 
 def pay_factors(responses: DataFrame, aliases: DataFrame, penalty: float) -> DataFrame:
-    """Estimate the factor by which each skill multiplies pay, given year, country and the others."""
+    """Estimate the factor by which each skill multiplies pay, given year, country and the rest."""
     paid = responses.withColumn("pay", stated_pay()).where(F.col("pay").between(*CREDIBLE_PAY))
     circumstances = F.array(_trait("year", "survey_year"), _trait("country", "country"))
     examples = materialize(
@@ -85,11 +85,12 @@ def pay_factors(responses: DataFrame, aliases: DataFrame, penalty: float) -> Dat
         for trait, weight in (model.weights if model else {}).items()
         if trait.startswith("skill=")
     ]
+    estimates = local_frame(responses.sparkSession, factors, "skill string, pay_factor double")
     return (
         examples.select(F.explode("skills").alias("skill"))
         .groupBy("skill")
         .agg(F.count("*").alias("respondents"))
-        .join(local_frame(responses.sparkSession, factors, "skill string, pay_factor double"), "skill")
+        .join(estimates, "skill")
     )
 
 
@@ -104,7 +105,9 @@ def predict_offer_salary(
 
 
 @job
-def skill_salary_premiums(spark: SparkSession, data_dir: str, *, penalty: float = 10.0) -> DataFrame:
+def skill_salary_premiums(
+    spark: SparkSession, data_dir: str, *, penalty: float = 10.0
+) -> DataFrame:
     """Estimate what each skill adds to developer pay, all else being equal."""
     tables = Tables(spark, data_dir)
     return pay_factors(spread(tables.survey_responses), tables.skill_aliases, penalty)

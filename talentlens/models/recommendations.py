@@ -85,7 +85,7 @@ def recommend(model: Recommender, profiles: DataFrame, limit: int) -> DataFrame:
 
 
 def hide_one_skill(profiles: DataFrame) -> DataFrame:
-    """Take a ``hidden_skill``, chosen by the row's id, from each profile with two skills or more."""
+    """Take a ``hidden_skill``, chosen by the row's id, from each profile of two skills or more."""
     place = F.pmod("row_id", F.size("skills")).cast("int")
     return (
         profiles.where(F.size("skills") >= 2)

@@ -25,7 +25,8 @@ class TraitModel:
     @property
     def weights(self) -> dict[str, float]:
         """The weight of each trait."""
-        return dict(zip(self.encoder.vocabulary, self.regression.coefficients.tolist(), strict=True))
+        weights = self.regression.coefficients.toArray().tolist()
+        return dict(zip(self.encoder.vocabulary, weights, strict=True))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` within the range of the labels. Unseen traits count for nothing."""

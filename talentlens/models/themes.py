@@ -27,7 +27,7 @@ _MIN_WORD_SHARE, _MAX_WORD_SHARE = 0.01, 0.35
 
 def describe_offers(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     """Reduce each raw offer to its ``title``, its distinct ``words`` and its ``skills``."""
-    texts = offers.select("id", empty_as_null("intitule").alias("title"), offer_text().alias("text"))
+    texts = offers.select("id", empty_as_null("intitule"), offer_text()).toDF("id", "title", "text")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("words")
     return with_skills(texts, aliases, ["id"]).join(texts.select("id", words), "id")
 
@@ -51,7 +51,8 @@ def assign_themes(described: DataFrame, themes: int) -> DataFrame:
         KMeans(k=themes, predictionCol="theme", maxIter=15, tol=0.01, seed=_SEED),
     ]
     encoded = encoder.transform(described)
-    return Pipeline(stages=stages).fit(encoded).transform(encoded).select(*described.columns, "theme")
+    themed = Pipeline(stages=stages).fit(encoded).transform(encoded)
+    return themed.select(*described.columns, "theme")
 
 
 def _typical(themed: DataFrame, sizes: DataFrame, terms: str, limit: int) -> DataFrame:
@@ -98,5 +99,6 @@ def discover_job_themes(
 ) -> DataFrame:
     """Discover the kinds of job behind offer texts, with the typical words and skills of each."""
     tables = Tables(spark, data_dir)
-    described = materialize(describe_offers(first_sightings(tables.raw_offers), tables.skill_aliases))
+    offers = first_sightings(tables.raw_offers)
+    described = materialize(describe_offers(offers, tables.skill_aliases))
     return describe_themes(materialize(assign_themes(described, themes)), terms)

@@ -16,7 +16,7 @@ _SMALL_GRAPH_ROWS = 1_000_000
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """Tell whether every node either has one edge, to a lower node, or only edges to higher ones."""
+    """Tell whether each node has either one edge, to a lower node, or only edges to higher ones."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")
     nodes = ends.groupBy("node").agg(
         F.count("*").alias("edges"), F.bool_or(F.col("end") == "high").alias("has_lower")
@@ -30,7 +30,9 @@ def _contract(edges: DataFrame) -> DataFrame:
     def lowest_neighbours(graph: DataFrame, node: str) -> DataFrame:
         return graph.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
-    upper = edges.join(lowest_neighbours(edges, "low"), "low", "left").select(
+    # Spark can split a join on a crowded component's centre only if both sides are plain scans.
+    targets = materialize(lowest_neighbours(edges, "low"))
+    upper = edges.join(targets, "low", "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))

@@ -33,7 +33,7 @@ def links_to_matching_skills(links: DataFrame, skills: DataFrame, pattern: str)
     return with_parent(links, skills.where(name_matches(F.col("name"), pattern)), "skill_id")
 
 
-def skill_sets(links: DataFrame, skills: DataFrame, owner_id: str = "job_offer_id") -> DataFrame:
-    """Gather the ids of each offer's or training's existing skills in the sorted array ``items``."""
+def skill_sets(links: DataFrame, skills: DataFrame) -> DataFrame:
+    """Gather the ids of each offer's existing skills in the sorted array ``items``."""
     items = F.sort_array(F.collect_set("skill_id")).alias("items")
-    return with_parent(links, skills, "skill_id").groupBy(owner_id).agg(items)
+    return with_parent(links, skills, "skill_id").groupBy("job_offer_id").agg(items)

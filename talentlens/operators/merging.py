@@ -22,7 +22,9 @@ def update_rows(
     """Replace ``columns`` of the target rows that the batch has, even by null."""
     changes = batch.select(*keys, F.struct(*columns).alias("_change"))
     change = F.col("_change")
-    values = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in columns}
+    values = {
+        name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in columns
+    }
     return target.join(changes, list(keys), "left").withColumns(values).select(*target.columns)
 
 

@@ -57,7 +57,7 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> D
 
 
 def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
-    """Start from some of the vectors, and move each to the mean direction of those nearest to it."""
+    """Start from some of the vectors, and move each to the mean direction of those around it."""
     cells = min(math.isqrt(count), _MAX_CELLS)
     with staged(_sample(vectors, cells * _TRAINING_ROWS_PER_CELL, count)) as training:
         centres = _dense(training.orderBy(F.xxhash64("key")).limit(cells).toArrow(), width)
@@ -132,7 +132,8 @@ def nearest_neighbours(
 
     if count <= exact_rows:
         only_cell = {"probe": F.lit(0), "cell": F.lit(0)}
-        queries, members = vectors.withColumns(only_cell), distinct.withColumns(only_cell)
+        members = materialize(distinct.withColumns(only_cell))
+        queries = vectors.withColumns(only_cell)
     else:
         centres = _cell_centres(vectors, count, width)
         members = materialize(_in_nearest_cells(distinct, centres, 1))

@@ -33,7 +33,7 @@ def one_edit_ties(words: DataFrame) -> DataFrame:
 
 
 def within_distance(values: DataFrame, words: DataFrame, distance: int) -> DataFrame:
-    """Pair each ``value`` with the ``word``s at most ``distance`` edits away, as their ``distance``.
+    """Pair each ``value`` with every ``word`` at most so many edits away, with its ``distance``.
 
     Other columns of both sides are kept, and a pair may come more than once. Cut into one piece
     more than there are edits, a word keeps one piece intact, which is then in the value at nearly

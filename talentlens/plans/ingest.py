@@ -118,9 +118,8 @@ def validate_offer_feed(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the sightings that break the warehouse's limits, and return the rules broken."""
-    checked = (
-        Tables(spark, data_dir).raw_offers.dropDuplicates(["seq"]).withColumn("rules", broken_rules())
-    )
+    sightings = Tables(spark, data_dir).raw_offers.dropDuplicates(["seq"])
+    checked = sightings.withColumn("rules", broken_rules())
     _, quarantined = _write_screened(checked, F.size("rules") == 0, output_dir, "screened-offers")
     findings = quarantined.select("seq", F.explode("rules").alias("rule"))
     log.info("Sightings per broken rule: %s", dict(findings.groupBy("rule").count().collect()))

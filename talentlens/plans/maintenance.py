@@ -119,12 +119,15 @@ def repair_populations(pending: Transaction, departments: DataFrame) -> DataFram
 
 @job
 def init_warehouse(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, reset: bool = False
 ) -> DataFrame:
-    """Create both stores, copy the data folder's tables in, and check each by reading it back."""
+    """Create both stores, copy the data folder's tables in, and check each by reading it back.
+
+    Tables that were written before are left alone, unless ``reset`` first recreates them empty.
+    """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse.at(spark, warehouse_dir or new_folder(spark, "warehouse"))
-    warehouse.create()
+    warehouse.create(reset)
     copy_tables_in(warehouse, tables)
     # Creating again must be harmless, which the comparison below then shows.
     warehouse.create()
@@ -165,7 +168,7 @@ def delete_skills_cascade(
     before = row_counts({table: pending.base.read(table) for table in affected}, "rows_before")
     after = row_counts({table: pending.read(table) for table in affected}, "rows_after")
     deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
-    return before.join(after, "table_name").select("table_name", "rows_before", deleted, "rows_after")
+    return before.join(after, "table_name").select(*before.columns, deleted, "rows_after")
 
 
 @job

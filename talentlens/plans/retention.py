@@ -13,7 +13,13 @@ from talentlens.jobs import job
 from talentlens.operators.merging import missing_rows
 from talentlens.plans.context import Run
 from talentlens.plans.summary import prepare_summary, store_summary, stored_summary, summarize
-from talentlens.schemas import JOB_OFFER_SKILLS, JOB_OFFERS, LATEST_SURVEY_YEAR, MARKET_SUMMARY, SKILLS
+from talentlens.schemas import (
+    JOB_OFFER_SKILLS,
+    JOB_OFFERS,
+    LATEST_SURVEY_YEAR,
+    MARKET_SUMMARY,
+    SKILLS,
+)
 from talentlens.scratch import materialize, staged
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Transaction

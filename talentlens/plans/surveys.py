@@ -14,7 +14,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlens.functions.dates import timestamp
 from talentlens.functions.numbers import decimal_mean
 from talentlens.jobs import job
 from talentlens.operators.links import skill_names
@@ -126,7 +125,10 @@ def file_inventory(headers: DataFrame, records: DataFrame, questions: Sequence[s
 
 
 def review_files(inventory: DataFrame, label: str) -> Counts:
-    """Warn of skipped files and absent columns, and fail if no file is usable."""
+    """Warn of skipped files and absent columns, and fail if no file is usable.
+
+    Files are summed up by year and by what they lack, so there are few warnings for any number.
+    """
     groups = (
         inventory.groupBy("survey_year", "absent_columns")
         .agg(F.count("*").alias("files"), F.min("path").alias("example"), F.sum("respondents"))

@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a cluster, a stream's state outgrows the heap, where Spark keeps it by default.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,7 +32,10 @@ def build_session(
     builder = SparkSession.builder.appName("talentlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -106,7 +106,9 @@ def course_tags(pages: DataFrame, aliases: DataFrame, site: CourseSite = DEFAULT
         details.select("slug", "path", "html"), partial(_paragraph_fields, site), "text", "bold"
     )
     texts = F.transform("found", lambda each: courses.without_lead_in(each["text"], each["bold"]))
-    lists = F.filter(texts, lambda text: text.contains(",") | (F.size(courses.split_tags(text)) > 1))
+    lists = F.filter(
+        texts, lambda text: text.contains(",") | (F.size(courses.split_tags(text)) > 1)
+    )
     tagged = paragraphs.select("slug", "path", courses.split_tags(F.get(lists, 0)).alias("tags"))
     tags = (
         first_per_group(tagged, ["slug"], ["path"])

@@ -17,9 +17,14 @@ from talentlens.functions.offers import department_code, has_offer_id, offer_tex
 from talentlens.jobs import job
 from talentlens.operators.tagging import tag_documents
 from talentlens.schemas import RAW_OFFERS, Table
-from talentlens.scratch import staged
 from talentlens.sources.tables import Tables
-from talentlens.streaming.feeds import DEFAULT_BATCHES, backlog_feed, catch_up, into_store, replacing
+from talentlens.streaming.feeds import (
+    DEFAULT_BATCHES,
+    backlog_feed,
+    catch_up,
+    into_store,
+    replacing,
+)
 from talentlens.warehouse.changes import replace_rows
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Store, Transaction
@@ -124,12 +129,11 @@ def listing_spells_query(feed: DataFrame, store: Store) -> DataStreamWriter:
         )
     )
 
-    def sink(pending: Transaction, batch: DataFrame) -> None:
-        with staged(batch) as updated:
-            replace_rows(pending, LISTING_DAYS, updated)
-            touched = updated.select("external_id")
-            history = pending.read(LISTING_DAYS).join(touched, "external_id", "left_semi")
-            replace_rows(pending, LISTING_SPELLS, spells_from_days(history), replaced=touched)
+    def sink(pending: Transaction, updated: DataFrame) -> None:
+        replace_rows(pending, LISTING_DAYS, updated)
+        touched = updated.select("external_id")
+        history = pending.read(LISTING_DAYS).join(touched, "external_id", "left_semi")
+        replace_rows(pending, LISTING_SPELLS, spells_from_days(history), replaced=touched)
 
     return into_store(days, store, LISTING_SPELLS.name, sink)
 
@@ -161,7 +165,8 @@ def stream_department_activity(
     warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
     feed = backlog_feed(warehouse.market, data_dir, RAW_OFFERS, batches)
     catch_up(department_activity_query(feed, warehouse.market))
-    return relative_to_population(warehouse.market.read(DEPARTMENT_ACTIVITY), warehouse.departments())
+    activity = warehouse.market.read(DEPARTMENT_ACTIVITY)
+    return relative_to_population(activity, warehouse.departments())
 
 
 @job

@@ -1,13 +1,13 @@
 """Reading a folder of Parquet files as a stream, and committing a stream's batches to a store.
 
-Spark's checkpoint remembers which files were read and repeats a batch that may not have been
-committed. Every sink here gives the same tables when it is applied twice, so a restart neither
-loses a row nor counts one again.
+After a stop, Spark's checkpoint repeats the batch that may not have been committed. Each commit
+notes its batch number together with its tables, so a batch is applied exactly once.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from talentlens import files
 from talentlens.schemas import Table
-from talentlens.scratch import staged
 from talentlens.warehouse.changes import replace_rows
 from talentlens.warehouse.layout import export_path
 from talentlens.warehouse.store import Store, Transaction
@@ -31,21 +30,35 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
     return reader.parquet(folder)
 
 
+def _noted_folder(store: Store, name: str, fill: Callable[[str], None] | None = None) -> str:
+    """A folder under the store that is the same on every run, until the store is reset."""
+    with store.transaction() as pending:
+        if name not in pending.notes:
+            pending.notes[name] = f"{store.root}/_{name}-{uuid.uuid4().hex}"
+            if fill:
+                fill(pending.notes[name])
+    return pending.notes[name]
+
+
 def backlog_feed(store: Store, data_dir: str, table: Table, batches: int) -> DataFrame:
     """Stream a data folder's table in about so many batches.
 
     A table that is a folder of files is read in place, so a later run picks up the files added
     since. A single file can't be a feed; it is split into one under the store, once.
     """
-    spark, folder = store.spark, export_path(data_dir, table)
-    backlog = spark.read.schema(table.ddl).parquet(folder)
-    if files.is_file(spark, folder):
-        folder = f"{store.root}/_feeds/{table.name}"
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows_per_file = max(1, math.ceil(backlog.count() / batches))
-            backlog.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-        backlog = spark.read.schema(table.ddl).parquet(folder)
-    return read_feed(spark, folder, table, max(1, math.ceil(len(backlog.inputFiles()) / batches)))
+    spark, path = store.spark, export_path(data_dir, table)
+    reader = spark.read.schema(table.ddl)
+
+    def split(folder: str) -> None:
+        backlog = reader.parquet(path)
+        rows_per_file = math.ceil(backlog.count() / batches)
+        backlog.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+    feed = _noted_folder(
+        store, f"feeds/{table.name}", split
+    ) if files.is_file(spark, path) else path
+    waiting = len(reader.parquet(feed).inputFiles())
+    return read_feed(spark, feed, table, max(1, math.ceil(waiting / batches)))
 
 
 def into_store(updates: DataFrame, store: Store, name: str, sink: Sink) -> DataStreamWriter:
@@ -54,23 +67,27 @@ def into_store(updates: DataFrame, store: Store, name: str, sink: Sink) -> DataS
     Its checkpoint lies in the store, beside the tables that it describes. Call ``start`` on the
     result to follow a live feed, or hand it to ``catch_up``.
     """
-
-    def commit(batch: DataFrame, _batch_id: int) -> None:
-        with store.transaction() as pending:
-            sink(pending, batch)
+    progress = f"streams/{name}/batch"
+
+    def commit(batch: DataFrame, number: int) -> None:
+        # Even a batch that is then skipped has to be computed, for Spark's own state to move on.
+        has_rows = batch.persist().count() > 0
+        try:
+            # Sinks merge by key, and checking that again would add to every batch's delay.
+            with store.transaction(check_keys=False) as pending:
+                if has_rows and number > pending.notes.get(progress, -1):
+                    sink(pending, batch)
+                    pending.notes[progress] = number
+        finally:
+            batch.unpersist()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(commit)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
+    return writer.option("checkpointLocation", _noted_folder(store, f"streams/{name}"))
 
 
 def replacing(table: Table) -> Sink:
     """A sink for running aggregates, whose updated rows take the place of the stored ones."""
-
-    def sink(pending: Transaction, batch: DataFrame) -> None:
-        with staged(batch) as updated:
-            replace_rows(pending, table, updated)
-
-    return sink
+    return lambda pending, updated: replace_rows(pending, table, updated)
 
 
 def catch_up(query: DataStreamWriter) -> None:

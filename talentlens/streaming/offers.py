@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -46,15 +47,9 @@ def reconcile(batch: DataFrame, offers: DataFrame, positions: DataFrame) -> Data
     arrived, stored, seen = F.col("arrived"), F.col("stored"), F.col("seen")
     is_earlier = stored.isNull() | (arrived["first_seen"] < seen["first_seen"])
     is_later = seen.isNull() | (arrived["last_seen"] > seen["last_seen"])
-    choices = [
-        *((name, is_earlier, stored) for name in SETTLED_COLUMNS),
-        *((name, is_later, stored) for name in REFRESHED_COLUMNS),
-        ("first_seen", is_earlier, seen),
-        ("last_seen", is_later, seen),
-    ]
-    columns = [
-        F.when(wins, arrived[name]).otherwise(kept[name]).alias(name) for name, wins, kept in choices
-    ]
+
+    def choose(names: Sequence[str], wins: Column, kept: Column) -> list[Column]:
+        return [F.when(wins, arrived[name]).otherwise(kept[name]).alias(name) for name in names]
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("external_id", F.struct("*").alias(name))
@@ -63,7 +58,14 @@ def reconcile(batch: DataFrame, offers: DataFrame, positions: DataFrame) -> Data
         packed(batch, "arrived")
         .join(packed(offers, "stored"), "external_id", "left")
         .join(packed(positions, "seen"), "external_id", "left")
-        .select("external_id", "arrived.skills", *columns)
+        .select(
+            "external_id",
+            "arrived.skills",
+            *choose(SETTLED_COLUMNS, is_earlier, stored),
+            *choose(REFRESHED_COLUMNS, is_later, stored),
+            *choose(["first_seen"], is_earlier, seen),
+            *choose(["last_seen"], is_later, seen),
+        )
     )
 
 
@@ -79,7 +81,9 @@ def merge_sightings(pending: Transaction, batch: DataFrame, now: datetime) -> No
         )
 
 
-def offer_upsert_query(feed: DataFrame, aliases: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def offer_upsert_query(
+    feed: DataFrame, aliases: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Prepare the query that merges a stream of raw offers into a warehouse."""
 
     def sink(pending: Transaction, sightings: DataFrame) -> None:

@@ -10,6 +10,7 @@ from talentlens.functions.numbers import decimal_mean
 from talentlens.jobs import job
 from talentlens.operators.links import skill_names
 from talentlens.operators.mentions import respondent_skills, stated_pay
+from talentlens.operators.sizing import broadcast_if_small
 from talentlens.plans.summary import TOP_DEPARTMENT, top_departments
 from talentlens.schemas import (
     JOB_OFFER_SKILLS,
@@ -18,9 +19,14 @@ from talentlens.schemas import (
     SURVEY_RESPONSES,
     Table,
 )
-from talentlens.scratch import staged
 from talentlens.sources.tables import Tables
-from talentlens.streaming.feeds import DEFAULT_BATCHES, backlog_feed, catch_up, into_store, replacing
+from talentlens.streaming.feeds import (
+    DEFAULT_BATCHES,
+    backlog_feed,
+    catch_up,
+    into_store,
+    replacing,
+)
 from talentlens.warehouse.changes import replace_rows
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Store, Transaction
@@ -37,8 +43,11 @@ LIVE_DEPARTMENT_LINKS = Table(
 )
 LIVE_SUMMARY = Table(
     "live_market_summary",
-    {"skill": "string"}
-    | {name: MARKET_SUMMARY.columns[name] for name in ("skill_id", "job_offer_count", *TOP_DEPARTMENT)},
+    {
+        "skill_id": "bigint",
+        "skill": "string",
+        **{name: MARKET_SUMMARY.columns[name] for name in ("job_offer_count", *TOP_DEPARTMENT)},
+    },
     key=("skill_id",),
 )
 
@@ -59,33 +68,32 @@ def market_summary_query(
 ) -> DataStreamWriter:
     """Prepare the query that keeps each linked skill's offer count and busiest department.
 
-    Its state is one count per skill and department, whatever the number of links.
+    All that it remembers is one count per skill and department. A small batch picks its offers out
+    of a scan, so the offers are shuffled only for a batch that is large itself.
     """
+    group = ["skill_id", "dept_code"]
     places = offers.select(F.col("id").alias("job_offer_id"), "dept_code")
-    counts = (
-        feed.join(places, "job_offer_id", "left")
-        .groupBy("skill_id", "dept_code")
-        .agg(F.count("*").alias("links"))
-    )
 
-    def sink(pending: Transaction, batch: DataFrame) -> None:
-        with staged(batch) as updated:
-            # A running count only grows, so of two values the greater is the newer.
-            both = pending.read(LIVE_DEPARTMENT_LINKS).unionByName(updated)
-            newest = both.groupBy("skill_id", "dept_code").agg(F.max("links").alias("links"))
-            touched = updated.select("skill_id")
-            current = pending.overwrite(LIVE_DEPARTMENT_LINKS, newest).join(
-                touched, "skill_id", "left_semi"
-            )
-            summary = (
-                current.groupBy("skill_id")
-                .agg(F.sum("links").alias("job_offer_count"))
-                .join(skill_names(skills), "skill_id")
-                .join(top_departments(current, departments), "skill_id", "left")
-            )
-            replace_rows(pending, LIVE_SUMMARY, summary, replaced=touched)
-
-    return into_store(counts, store, LIVE_SUMMARY.name, sink)
+    def sink(pending: Transaction, links: DataFrame) -> None:
+        linked = broadcast_if_small(links.select("job_offer_id"))
+        placed = links.join(
+            places.join(linked, "job_offer_id", "left_semi"), "job_offer_id", "left"
+        )
+        both = pending.read(LIVE_DEPARTMENT_LINKS).union(placed.select(*group, F.lit(1)))
+        counts = pending.overwrite(
+            LIVE_DEPARTMENT_LINKS, both.groupBy(*group).agg(F.sum("links").alias("links"))
+        )
+        touched = links.select("skill_id").distinct()
+        current = counts.join(touched, "skill_id", "left_semi")
+        summary = (
+            current.groupBy("skill_id")
+            .agg(F.sum("links").alias("job_offer_count"))
+            .join(skill_names(skills), "skill_id")
+            .join(top_departments(current, departments), "skill_id", "left")
+        )
+        replace_rows(pending, LIVE_SUMMARY, summary, replaced=touched)
+
+    return into_store(feed, store, LIVE_SUMMARY.name, sink)
 
 
 @job
@@ -114,5 +122,6 @@ def stream_market_summary(
     """Keep each skill's offer count and busiest department current as links arrive."""
     tables, store = Tables(spark, data_dir), Warehouse.open(spark, data_dir, warehouse_dir).market
     feed = backlog_feed(store, data_dir, JOB_OFFER_SKILLS, batches)
-    catch_up(market_summary_query(feed, tables.job_offers, tables.skills, tables.departments, store))
+    query = market_summary_query(feed, tables.job_offers, tables.skills, tables.departments, store)
+    catch_up(query)
     return store.read(LIVE_SUMMARY).drop("skill_id")

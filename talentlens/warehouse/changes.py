@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.dates import timestamp
+from talentlens.operators.links import skill_names
 from talentlens.operators.merging import missing_rows, upsert, with_new_ids
 from talentlens.operators.sizing import overall
 from talentlens.schemas import MARKET_TABLES, SKILLS, UNKNOWN_CATEGORY, UNMATCHED_VALUES, Table
@@ -73,13 +74,13 @@ def register_skills(pending: Transaction, names: DataFrame, now: datetime) -> Da
 
     Returns the ``skill_id`` of every ``skill``, old or new.
     """
-    stored = pending.read(SKILLS)
-    unseen = missing_rows(names.select(F.col("skill").alias("name")).distinct(), stored, ["name"])
-    added = _as_new_rows(pending, SKILLS, unseen, now).withColumn(
-        "category", F.lit(UNKNOWN_CATEGORY)
-    )
-    skills = pending.overwrite(SKILLS, stored.unionByName(added))
-    return skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill"))
+    skills = pending.read(SKILLS)
+    unseen = missing_rows(names.select(F.col("skill").alias("name")).distinct(), skills, ["name"])
+    if not unseen.isEmpty():
+        unclassified = unseen.withColumn("category", F.lit(UNKNOWN_CATEGORY))
+        added = _as_new_rows(pending, SKILLS, unclassified, now)
+        skills = pending.overwrite(SKILLS, skills.unionByName(added))
+    return skill_names(skills)
 
 
 def add_links(pending: Transaction, table: Table, links: DataFrame) -> None:

@@ -30,7 +30,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Warehouse:
         """The warehouse whose two stores lie side by side under ``root``."""
-        return cls(Store(spark, f"{root}/{MARKET_STORE}"), Store(spark, f"{root}/{POPULATION_STORE}"))
+        return cls(*(Store(spark, f"{root}/{name}") for name in (MARKET_STORE, POPULATION_STORE)))
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:

@@ -166,6 +166,13 @@ class Store:
             for table in tables:
                 pending.paths.setdefault(table.name, [])
 
+    def compact(self, tables: Iterable[Table]) -> None:
+        """Rewrite tables that many small commits have scattered into evenly sized files."""
+        with self.transaction(check_keys=False) as pending:
+            for table in tables:
+                if len(pending.paths.get(table.name, [])) > 1:
+                    pending.overwrite(table, pending.read(table).hint("rebalance"))
+
     def obsolete_files(self) -> DataFrame:
         """List the ``path`` of each data file that the newest commit doesn't use.
 

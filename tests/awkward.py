@@ -60,7 +60,10 @@ class _Maker(random.Random):
         return [self.choice([word, word.upper()]) for word in words if word != "jamais"]
 
     def cell(self):
-        items = [self.choice(["", " ", "\u00a0\t"]) + word + self.choice(["", "  "]) for word in self.spellings(4)]
+        items = [
+            self.choice(["", " ", "\u00a0\t"]) + word + self.choice(["", "  "])
+            for word in self.spellings(4)
+        ]
         return ";".join(items) or None
 
     def offer(self):
@@ -68,10 +71,14 @@ class _Maker(random.Random):
         prose = "".join(word + self.choice(joints) for word in self.spellings(7))
         town = {
             "libelle": self.choice([None, "75 - Ville", "75 - VILLE", "", "x" * 256]),
-            "commune": self.often("75001", [None, "", "7", "75002", "2A004", "97411", "01053", "48"]),
+            "commune": self.often(
+                "75001", [None, "", "7", "75002", "2A004", "97411", "01053", "48"]
+            ),
         }
         return {
-            "id": self.often("hot", [None, "", "a", "A", "b", "c", "d", "E1", "E2", "E3", "z" * 51]),
+            "id": self.often(
+                "hot", [None, "", "a", "A", "b", "c", "d", "E1", "E2", "E3", "z" * 51]
+            ),
             "intitule": self.choice([None, "", "Expert QRX", "Dev", "😀" * 255, "t" * 256]),
             "description": self.choice([None, prose, prose, f"server {prose}"]),
             "entreprise": self.choice([None, {"nom": self.often("Duo", COMPANIES)}]),
@@ -96,9 +103,17 @@ class _Maker(random.Random):
         return sightings
 
     def response(self, offers):
-        keys = {"lieu_travail": "lieuTravail", "type_contrat": "typeContrat", "date_creation": "dateCreation"}
+        keys = {
+            "lieu_travail": "lieuTravail",
+            "type_contrat": "typeContrat",
+            "date_creation": "dateCreation",
+        }
         found = [
-            {keys.get(key, key): value for key, value in self.offer().items() if self.random() < 0.9}
+            {
+                keys.get(key, key): value
+                for key, value in self.offer().items()
+                if self.random() < 0.9
+            }
             for _ in range(offers)
         ]
         for offer in found[::2]:
@@ -106,7 +121,13 @@ class _Maker(random.Random):
         return json.dumps({"resultats": found}, indent=self.choice([None, 1]), ensure_ascii=False)
 
     def survey_file(self, records, lacking=()):
-        titles = [*SKILL_QUESTIONS.values(), "ConvertedCompYearly", "Country", "ResponseId", 'A "b",\nc']
+        titles = [
+            *SKILL_QUESTIONS.values(),
+            "ConvertedCompYearly",
+            "Country",
+            "ResponseId",
+            'A "b",\nc',
+        ]
         header = [title for title in self.sample(titles, len(titles)) if title not in lacking]
 
         def value(title):
@@ -114,7 +135,9 @@ class _Maker(random.Random):
                 return self.choice(["NA", self.cell(), self.cell(), self.cell()])
             if title == "ConvertedCompYearly":
                 return self.choice(PAY)
-            return self.choice([None, "NA", " NA", "a,b", 'dit "oui"', "x\r\ny\n", "C:\\", '"', "7"])
+            return self.choice(
+                [None, "NA", " NA", "a,b", 'dit "oui"', "x\r\ny\n", "C:\\", '"', "7"]
+            )
 
         text = io.StringIO()
         quoting = self.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
@@ -137,8 +160,12 @@ class _Maker(random.Random):
             "offers/none.json": '{"message": "Trop de demandes"}',
             "offers/nulls.json": '{"resultats": [null, {}, {"id": "nu", "entreprise": null}]}',
             "survey_latest/one.csv": self.survey_file(30),
-            "survey_latest/2019.csv": self.survey_file(9, ["ConvertedCompYearly", "LanguageHaveWorkedWith"]),
-            "survey_archive/2020/s_2021_1999.csv": self.survey_file(25, ["ToolsTechHaveWorkedWith"]),
+            "survey_latest/2019.csv": self.survey_file(
+                9, ["ConvertedCompYearly", "LanguageHaveWorkedWith"]
+            ),
+            "survey_archive/2020/s_2021_1999.csv": self.survey_file(
+                25, ["ToolsTechHaveWorkedWith"]
+            ),
             "survey_archive/s20210615.csv": self.survey_file(9, ["ConvertedCompYearly"]).rstrip(),
             "survey_archive/s_2022.csv": self.survey_file(0, ["Country"]),
             "survey_archive/s_2025.csv": self.survey_file(1),
@@ -147,14 +174,17 @@ class _Maker(random.Random):
             "aliases/2.json": json.dumps(edition)[:-1] + ', "qrx": "qrx"}',
             "population/1.sql": (
                 "-- ('00', 'Essai', 1),\nINSERT INTO departments VALUES\r\n('75', 'Un', 1),\r\n"
-                "('97', 'Îles d''Or (sud), large', 700009),\n('01', 'Ain', NULL),\n('75', 'Deux', 2)\n"
+                "('97', 'Îles d''Or (sud), large', 700009),\n"
+                "('01', 'Ain', NULL),\n('75', 'Deux', 2)\n"
                 "ON CONFLICT (dep) DO NOTHING;"
             ),
             "population/2.sql": "  ( '75' , 'Trois' , 3000000 );\n('1', '', 0), -- sans nom\n",
             "categories/1.sql": (
-                "UPDATE skills SET category = 'tool' WHERE name IN (\n 'QRX','L''Orbek',\n 'velmora');\n"
+                "UPDATE skills SET category = 'tool' WHERE name IN (\n 'QRX','L''Orbek',\n"
+                " 'velmora');\n"
                 "-- UPDATE skills SET category = 'no' WHERE name IN ('Y');\n"
-                "UPDATE skills SET category = 'ml' WHERE name IN ('QRX', 'a);b', 'Plizo', 'Éverzo');\n"
+                "UPDATE skills SET category = 'ml' WHERE name IN ('QRX', 'a);b', "
+                "'Plizo', 'Éverzo');\n"
             ),
             "categories/2.sql": "UPDATE skills SET category = 'l''art' WHERE name IN ('Plizo');",
         }
@@ -166,9 +196,14 @@ class _Maker(random.Random):
                 "row_id": row_id,
                 "survey_year": self.often(2025, [2021, 2022, 2024]),
                 "country": self.often("Nord", [None, "NA", "", "Sud"]),
-                "years_code": self.choice([None, "NA", "2", "003", "5", "10", "11", " 4", "9" * 30]),
+                "years_code": self.choice(
+                    [None, "NA", "2", "003", "5", "10", "11", " 4", "9" * 30]
+                ),
                 "converted_comp_yearly": self.choice(PAY),
-                **{answer_column(name): self.choice([None, self.cell()]) for name in SKILL_QUESTIONS},
+                **{
+                    answer_column(name): self.choice([None, self.cell()])
+                    for name in SKILL_QUESTIONS
+                },
             }
             for row_id in self.sample(range(-500, 500), 300)
         ]
@@ -182,7 +217,8 @@ class _Maker(random.Random):
             return part(f'<svg data-testid="{icon}"><path/></svg>') + part(caption)
 
         origin = self.choice(["", "", "https://courses.example", "https://other.example"])
-        href = f"{origin}/fr/paths/{self.randrange(14)}{self.choice(['', '', '', '/', '?a=1&amp;b'])}"
+        href = f"{origin}/fr/paths/{self.randrange(14)}"
+        href += self.choice(["", "", "", "/", "?a=1&amp;b"])
         domain = self.choice(["Data", " Data ", "data", "Systèmes &amp; Réseaux", "Marketing"])
         title = self.choice(["Cours", "Cours <em>d&#x27;été</em>", "&nbsp;", "Autre"])
         return (
@@ -195,8 +231,13 @@ class _Maker(random.Random):
         )
 
     def detail_page(self):
-        leads = ["", "<strong>Outils</strong> : ", "<strong>VOUS DÉCOUVRIREZ QRX</strong>, ",
-                 "<strong>Au menu : <em>Vlm</em></strong> ; ", "<strong>Vous maitriseres ceci :</strong>"]
+        leads = [
+            "",
+            "<strong>Outils</strong> : ",
+            "<strong>VOUS DÉCOUVRIREZ QRX</strong>, ",
+            "<strong>Au menu : <em>Vlm</em></strong> ; ",
+            "<strong>Vous maitriseres ceci :</strong>",
+        ]
         tags = self.choice([", ", " ; ", ",&nbsp;"]).join([*self.spellings(5), "Y"])
         before = self.choice(["", "<p> </p>", "<p>Un casque</p>", "<p>R, C</p>"])
         box = self.choice(["warning"] * 5 + ["information"])
@@ -212,7 +253,10 @@ class _Maker(random.Random):
         slugs = [*map(str, range(11)), "1", "2", None]
         return [
             *((f"list/{number}", "listing", None, html) for number, html in enumerate(listings)),
-            *((f"page/{9 - n}", "detail", slug, self.detail_page()) for n, slug in enumerate(slugs)),
+            *(
+                (f"page/{9 - n}", "detail", slug, self.detail_page())
+                for n, slug in enumerate(slugs)
+            ),
             ("a/failed", "detail", "3", None),
         ]
 
@@ -250,7 +294,12 @@ def tables():
     make = _Maker(7)
     categories = [None, "unknown", "tool", "tool", "language", "c" * 51]
     statistics = [
-        (skill_id, year, make.choice([None, 0, 7, 7, 120]), make.choice([None, 0.0, 50000.5, 12.125]))
+        (
+            skill_id,
+            year,
+            make.choice([None, 0, 7, 7, 120]),
+            make.choice([None, 0.0, 50000.5, 12.125]),
+        )
         for skill_id in [*range(0, 36, 2), 998]
         for year in make.sample([2021, 2022, 2024, 2025], 3)
     ]
@@ -272,11 +321,18 @@ def tables():
         "survey_responses": make.survey_responses(),
         "course_pages": make.course_pages(),
         "skill_aliases": list(ALIASES.items()),
-        "departments": [("75", "Capitale", 1600000), ("01", "L'Ain", 1600000), ("2A", "Île", None), ("48", "Vide", 0)],
+        "departments": [
+            ("75", "Capitale", 1600000),
+            ("01", "L'Ain", 1600000),
+            ("2A", "Île", None),
+            ("48", "Vide", 0),
+        ],
         "skills": [(2 * n, name, make.choice(categories)) for n, name in enumerate(SKILL_NAMES)],
         "job_offers": [make.job_offer(number) for number in range(300)],
         "job_offer_skills": make.links(range(0, 930, 3)),
         "survey_stats": [(number, *row) for number, row in enumerate(statistics)],
         "trainings": trainings,
-        "training_skills": [link for link in make.links(range(0, 130, 2)) if link[1] not in (8, 10)],
+        "training_skills": [
+            link for link in make.links(range(0, 130, 2)) if link[1] not in (8, 10)
+        ],
     }

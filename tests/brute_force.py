@@ -104,7 +104,9 @@ def course_cards(data_dir):
 
 def kept_cards(data_dir):
     """Title, domain, level and duration by url."""
-    wanted = [card for card in course_cards(data_dir) if card[3] and card[4] in DEFAULT_SITE.domains]
+    wanted = [
+        card for card in course_cards(data_dir) if card[3] and card[4] in DEFAULT_SITE.domains
+    ]
     return {card[2]: card[3:] for card in sorted(wanted, key=lambda card: card[:2], reverse=True)}
 
 
@@ -162,7 +164,9 @@ def edit_distance(one, other):
     for done, character in enumerate(one, 1):
         above, costs = costs, [done]
         for place, wanted in enumerate(other):
-            costs.append(min(above[place] + (character != wanted), above[place + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(above[place] + (character != wanted), above[place + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 

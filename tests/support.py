@@ -91,7 +91,7 @@ def assert_same_rows(found, expected, ordered=False):
 
 
 def write_landing_folder(data_dir, folder):
-    """Write a data folder's raw inputs as plain files, with the dictionary in use as the only one."""
+    """Write a data folder's raw inputs as plain files, with only the dictionary in use."""
     aliases = {row["alias"]: row["canonical"] for row in read_records(data_dir, "skill_aliases")}
     contents = {("aliases", "aliases.json"): json.dumps(aliases)}
     for file in read_records(data_dir, "landed_files"):

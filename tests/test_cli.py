@@ -30,7 +30,9 @@ def test_a_warehouse_is_built_from_plain_files_and_kept_tidy(spark, command, awk
     command("init", root)
 
     assert command("refresh", root, "--landing", landing).count(" done ") == 6
-    landed_ids = {(row[2],) for row in run_plain_sql("ingest_offer_files", awkward_dir)[1] if row[2]}
+    landed_ids = {
+        (row[2],) for row in run_plain_sql("ingest_offer_files", awkward_dir)[1] if row[2]
+    }
     assert sorted(rows(market.read(JOB_OFFERS), "external_id")) == sorted(landed_ids)
     crawled = brute_force.crawled_training_skills(awkward_dir)
     assert market.read(TRAINING_SKILLS).count() == sum(map(len, crawled.values()))
@@ -43,6 +45,8 @@ def test_a_warehouse_is_built_from_plain_files_and_kept_tidy(spark, command, awk
 
     command("purge", root, "--run-time", "2030-01-01")
     assert set(rows(market.read(JOB_OFFERS), "published_at")) == {(None,)}
+    command("compact", root)
+    assert len(market.snapshot().paths["unmatched_values"]) == 1
     assert "/job_offers/" in command("obsolete", root, "--show", 1000)
 
     command("init", root, "--reset")
@@ -51,16 +55,32 @@ def test_a_warehouse_is_built_from_plain_files_and_kept_tidy(spark, command, awk
 
 def test_a_dry_run_lists_the_steps_and_writes_nothing(command, awkward_dir, tmp_path):
     printed = command("refresh", tmp_path, "--data", awkward_dir, "--source", "offers", "--dry-run")
-    assert [line.split()[:2] for line in printed.splitlines()] == [["offers", "planned"], ["summary", "planned"]]
+    assert [
+        line.split()[:2] for line in printed.splitlines()
+    ] == [["offers", "planned"], ["summary", "planned"]]
     assert list(tmp_path.iterdir()) == []
 
 
 def test_a_missing_input_ends_with_a_message(command, make_data, tmp_path):
-    message = command("refresh", tmp_path, "--data", make_data(), "--source", "survey_latest", code=1)
+    message = command(
+        "refresh", tmp_path, "--data", make_data(), "--source", "survey_latest", code=1
+    )
     assert "no usable survey_latest file" in message
 
 
 def test_job_parameters_become_typed_options():
-    arguments = ["run", "purge_expired_offers", "data", "--months", "3", "--run-time", "2026-01-31T08:00"]
+    arguments = [
+        "run",
+        "purge_expired_offers",
+        "data",
+        "--months",
+        "3",
+        "--run-time",
+        "2026-01-31T08:00",
+    ]
     options = cli.build_parser().parse_args(arguments)
-    assert (options.months, options.run_time, options.warehouse_dir) == (3, datetime(2026, 1, 31, 8), None)
+    assert (
+        options.months,
+        options.run_time,
+        options.warehouse_dir,
+    ) == (3, datetime(2026, 1, 31, 8), None)

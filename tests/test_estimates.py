@@ -24,7 +24,9 @@ def test_employer_estimates_stay_within_their_error(spark, data_dir):
 
     found = rows(employers.approx_employers_per_skill(spark, data_dir))
 
-    assert sorted(row[:3] for row in found) == sorted((*key, len(names)) for key, names in companies.items())
+    assert sorted(row[:3] for row in found) == sorted(
+        (*key, len(names)) for key, names in companies.items()
+    )
     for skill, period, _, estimate in found:
         assert estimate == pytest.approx(len(set(companies[skill, period])), rel=0.03)
 
@@ -38,7 +40,9 @@ def test_estimated_pay_quantiles_are_values_near_the_right_place(spark, data_dir
 
     found = rows(pay.approx_survey_salary_quantiles(spark, data_dir))
 
-    assert sorted(row[:3] for row in found) == sorted((*key, len(paid)) for key, paid in groups.items())
+    assert sorted(row[:3] for row in found) == sorted(
+        (*key, len(paid)) for key, paid in groups.items()
+    )
     for skill, year, count, *estimates in found:
         for share, estimate in zip((0.1, 0.5, 0.9), estimates):
             places = [at for at, amount in enumerate(groups[skill, year], 1) if amount == estimate]
@@ -53,7 +57,9 @@ def test_centrality_is_the_fixed_point(spark, data_dir):
     np.fill_diagonal(shared, 0)
     passing = np.where(shared.any(axis=0), shared, 1.0)
     passing /= passing.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * passing, np.full(len(names), 0.15 / len(names)))
+    scores = np.linalg.solve(
+        np.eye(len(names)) - 0.85 * passing, np.full(len(names), 0.15 / len(names))
+    )
 
     expected = zip(names, np.count_nonzero(shared, axis=0).tolist(), scores.tolist())
     assert_same_rows(rows(network.skill_centrality(spark, data_dir)), list(expected))
@@ -85,7 +91,9 @@ def share_of_ideal_neighbours(data_dir, found):
 
 
 def test_few_employers_get_exactly_their_nearest(spark, data_dir):
-    assert share_of_ideal_neighbours(data_dir, rows(employers.similar_employers(spark, data_dir))) == 1
+    assert share_of_ideal_neighbours(
+        data_dir, rows(employers.similar_employers(spark, data_dir))
+    ) == 1
 
 
 def test_searching_by_cells_finds_nine_in_ten_of_the_nearest_employers(spark, large_sample_dir):

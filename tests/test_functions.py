@@ -69,7 +69,12 @@ def test_only_finite_decimal_notation_is_a_number(spark):
 
 
 def test_decimal_mean_rounds_ties_exactly_and_survives_huge_amounts(spark):
-    groups = {"up": [100.01, 100.02], "down": [0.1, 0.15, None], "huge": [1e300, 3e300], "no": [None]}
+    groups = {
+        "up": [100.01, 100.02],
+        "down": [0.1, 0.15, None],
+        "huge": [1e300, 3e300],
+        "no": [None],
+    }
     amounts = [(name, amount) for name, members in groups.items() for amount in members]
     mean = F.bround(numbers.decimal_mean(F.col("amount")), 2)
     found = local_frame(spark, amounts, "name string, amount double").groupBy("name").agg(mean)
@@ -117,7 +122,16 @@ def test_timestamps_are_read_as_written(spark):
         "2025-10-03T11:54:30.593Z": datetime(2025, 10, 3, 11, 54, 30, 593000),
         "2025-10-03T23:59:59.1234567-11:00": datetime(2025, 10, 3, 23, 59, 59, 123456),
     }
-    bad = [None, "", "hier", "2025", "2025-02-29", "2025-1-3", "2025-10-03T24:00:01", "2025-10-03\n"]
+    bad = [
+        None,
+        "",
+        "hier",
+        "2025",
+        "2025-02-29",
+        "2025-1-3",
+        "2025-10-03T24:00:01",
+        "2025-10-03\n",
+    ]
     assert_maps(spark, dates.iso_timestamp, good | dict.fromkeys(bad))
 
 

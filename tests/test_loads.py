@@ -79,7 +79,9 @@ def test_new_rows_never_inherit_the_links_of_deleted_ones(spark, make_data):
 
 
 def test_offers_load_without_populations_if_their_store_is_unreadable(spark, make_data, caplog):
-    data_dir = make_data(landed_files=[response("a", {"id": "E1", "lieuTravail": {"commune": "75"}})])
+    data_dir = make_data(
+        landed_files=[response("a", {"id": "E1", "lieuTravail": {"commune": "75"}})]
+    )
     # The file is corrupted on purpose.
     Path(data_dir, "departments.parquet").write_text("not a table")
     loaded = offers.load_job_offers(spark, data_dir)
@@ -100,12 +102,24 @@ def test_a_repeated_backfill_changes_nothing(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("prepare", "kind", "velmora", "unknown"),
     [
-        (surveys.prepare_latest_survey, "survey_latest", (3, 70.0), [("LanguageHaveWorkedWith", "go")]),
-        (surveys.prepare_survey_archive, "survey_archive", (4, 80.0), [("2025", ""), ("2025", "go"), ("2025", "na")]),
+        (
+            surveys.prepare_latest_survey,
+            "survey_latest",
+            (3, 70.0),
+            [("LanguageHaveWorkedWith", "go")],
+        ),
+        (
+            surveys.prepare_survey_archive,
+            "survey_archive",
+            (4, 80.0),
+            [("2025", ""), ("2025", "go"), ("2025", "na")],
+        ),
     ],
     ids=["respondents", "mentions"],
 )
-def test_surveys_count_respondents_or_mentions(spark, make_data, caplog, prepare, kind, velmora, unknown):
+def test_surveys_count_respondents_or_mentions(
+    spark, make_data, caplog, prepare, kind, velmora, unknown
+):
     data_dir = make_data(
         skill_aliases=ALIASES,
         skills=[(1, "Velmora")],
@@ -164,7 +178,12 @@ def small_market(make_data):
         departments=[("75", "Capitale", 100), ("01", "Ain", None)],
         skills=[(1, "Velmora", "unknown"), (2, "Plizo", "tool"), (3, "plizo", None)],
         job_offers=[
-            {"id": number, "external_id": f"E{number}", "dept_code": code, "published_at": published}
+            {
+                "id": number,
+                "external_id": f"E{number}",
+                "dept_code": code,
+                "published_at": published,
+            }
             for number, (code, published) in enumerate(offer_places)
         ],
         job_offer_skills=[(0, 1), (1, 1), (2, 1), (3, 2), (4, 2), (99, 2), (2, 3), (3, 3)],
@@ -180,7 +199,9 @@ def test_an_unknown_busiest_department_is_not_replaced_by_the_runner_up(spark, s
     ]
 
 
-def test_a_purge_rewrites_only_the_summary_rows_that_it_touches(spark, small_market, tmp_path, caplog):
+def test_a_purge_rewrites_only_the_summary_rows_that_it_touches(
+    spark, small_market, tmp_path, caplog
+):
     caplog.set_level(logging.INFO, "talentlens")
     run = Run.on_tables(spark, small_market, str(tmp_path))
     summary.prepare_summary(run).commit()
@@ -199,7 +220,9 @@ def test_a_purge_rewrites_only_the_summary_rows_that_it_touches(spark, small_mar
 
 
 def test_the_run_time_and_the_months_move_the_cutoff(spark, small_market):
-    kept = retention.purge_expired_offers(spark, small_market, run_time=datetime(2025, 8, 1), months=1)
+    kept = retention.purge_expired_offers(
+        spark, small_market, run_time=datetime(2025, 8, 1), months=1
+    )
     assert sorted(rows(kept, "external_id")) == [("E3",), ("E4",)]
     with pytest.raises(ValueError, match="negative"):
         retention.purge_expired_offers(spark, small_market, months=-1)
@@ -208,7 +231,9 @@ def test_the_run_time_and_the_months_move_the_cutoff(spark, small_market):
 def test_deleting_skills_leaves_no_orphan_in_any_table(spark, small_market, tmp_path):
     root = str(tmp_path)
     summary.build_market_summary(spark, small_market, warehouse_dir=root)
-    maintenance.delete_skills_cascade(spark, small_market, warehouse_dir=root, where="category = 'tool'")
+    maintenance.delete_skills_cascade(
+        spark, small_market, warehouse_dir=root, where="category = 'tool'"
+    )
 
     tables = Warehouse.at(spark, root).read_all()
     assert rows(count_violations(tables).where("violations > 0")) == []
@@ -229,7 +254,9 @@ def test_merged_skills_keep_the_statistics_of_their_lowest_member(spark, small_m
 
 def test_repaired_populations_stay_repaired(spark, small_market, tmp_path):
     def repair():
-        changed = maintenance.refresh_offer_populations(spark, small_market, warehouse_dir=str(tmp_path))
+        changed = maintenance.refresh_offer_populations(
+            spark, small_market, warehouse_dir=str(tmp_path)
+        )
         return sorted(rows(changed))
 
     assert repair() == [("E2", "75", None, 100), ("E3", "75", None, 100)]

@@ -10,7 +10,15 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from talentlens.models import ambiguity, categories, forecast, pay, profiles, recommendations, themes
+from talentlens.models import (
+    ambiguity,
+    categories,
+    forecast,
+    pay,
+    profiles,
+    recommendations,
+    themes,
+)
 from talentlens.models.ridge import fit_ridge
 from talentlens.operators.sizing import local_frame
 from tests import awkward, brute_force
@@ -32,7 +40,10 @@ def ridge_weights(examples, penalty):
 @pytest.mark.parametrize("max_direct_traits", [100, 0], ids=["direct", "iterative"])
 def test_both_ridge_solvers_minimise_the_stated_loss(spark, max_direct_traits):
     chance = random.Random(1)
-    examples = [(["all", *chance.sample("abcd", chance.randint(0, 3))], chance.gauss(9, 3)) for _ in range(40)]
+    examples = [
+        (["all", *chance.sample("abcd", chance.randint(0, 3))], chance.gauss(9, 3))
+        for _ in range(40)
+    ]
     frame = local_frame(spark, examples, "traits array<string>, label double").coalesce(1)
     model = fit_ridge(frame, 10, max_direct_traits=max_direct_traits)
     assert model.weights == pytest.approx(ridge_weights(examples, 10), abs=1e-6)
@@ -66,12 +77,18 @@ def test_salary_estimates_beat_the_median_on_newer_offers(spark, sample_dir):
     found = rows(pay.predict_offer_salary(spark, sample_dir))
 
     others = itertools.filterfalse(is_salary_example, offers)
-    assert_same_rows([row[:2] for row in found], [(row["external_id"], salary_label(row)) for row in others])
-    errors = [(abs(actual - estimate), abs(actual - median)) for _, actual, estimate in found if actual]
+    assert_same_rows(
+        [row[:2] for row in found], [(row["external_id"], salary_label(row)) for row in others]
+    )
+    errors = [
+        (abs(actual - estimate), abs(actual - median)) for _, actual, estimate in found if actual
+    ]
     assert sum(own for own, _ in errors) <= 0.8 * sum(plain for _, plain in errors)
 
 
-def test_salary_estimates_ignore_the_pay_of_the_offers_being_estimated(spark, awkward_dir, make_data):
+def test_salary_estimates_ignore_the_pay_of_the_offers_being_estimated(
+    spark, awkward_dir, make_data
+):
     tables = awkward.tables()
     for offer in itertools.filterfalse(is_salary_example, tables["job_offers"]):
         offer.update(salary_min=None, salary_max=None)
@@ -83,7 +100,9 @@ def test_salary_estimates_ignore_the_pay_of_the_offers_being_estimated(spark, aw
     assert hidden == pytest.approx(stated)
 
 
-@pytest.mark.parametrize(("published_at", "estimate"), [(JULY, None), (datetime(2025, 1, 1), 40000.0)])
+@pytest.mark.parametrize(
+    ("published_at", "estimate"), [(JULY, None), (datetime(2025, 1, 1), 40000.0)]
+)
 def test_salary_estimates_with_no_example_or_a_single_one(spark, make_data, published_at, estimate):
     example = {"id": 1, "external_id": "E1", "salary_min": 40000, "salary_max": 40000}
     data_dir = make_data(job_offers=[example | {"published_at": published_at}, (2, "E2")])
@@ -107,12 +126,18 @@ def test_a_skills_own_category_is_no_evidence(spark, make_data):
 
 
 def test_profiles_are_measured_against_the_mean_of_their_cluster(spark, data_dir):
-    people = {row["row_id"]: row["skills"] for row in brute_force.respondents(data_dir) if row["skills"]}
+    people = {
+        row["row_id"]: row["skills"] for row in brute_force.respondents(data_dir) if row["skills"]
+    }
     names = sorted(set().union(*people.values()))
 
-    row_ids, counts, clusters, distances = zip(*rows(profiles.cluster_developer_profiles(spark, data_dir)))
+    row_ids, counts, clusters, distances = zip(
+        *rows(profiles.cluster_developer_profiles(spark, data_dir))
+    )
 
-    vectors = np.array([[name in people[row_id] for name in names] for row_id in row_ids], dtype=float)
+    vectors = np.array(
+        [[name in people[row_id] for name in names] for row_id in row_ids], dtype=float
+    )
     means = np.array([vectors[np.equal(clusters, cluster)].mean(axis=0) for cluster in range(8)])
     assert sorted(row_ids) == sorted(people)
     assert list(counts) == vectors.sum(axis=1).tolist()
@@ -128,7 +153,9 @@ def test_recommendations_find_the_hidden_skill_more_often_than_popularity(spark,
     tested = [row for row in people if row["survey_year"] == 2025 and len(row["skills"]) > 1]
 
     found = defaultdict(dict)
-    for row_id, hidden, rank, skill in rows(recommendations.recommend_next_skills(spark, sample_dir)):
+    for row_id, hidden, rank, skill in rows(
+        recommendations.recommend_next_skills(spark, sample_dir)
+    ):
         found[row_id, hidden][skill] = rank
 
     hits = popular_hits = 0
@@ -168,12 +195,16 @@ def test_forecasts_beat_each_skills_mean(spark, large_sample_dir):
     wanted = itertools.product(history, [date(2025, month, 1) for month in (7, 8, 9)])
     assert sorted(row[:3] for row in found) == sorted((*key, counts[key]) for key in wanted)
     own_error = sum(abs(actual - expected) for _, _, actual, expected in found)
-    assert own_error <= 0.7 * sum(abs(actual - history[skill] / 18) for skill, _, actual, _ in found)
+    assert own_error <= 0.7 * sum(
+        abs(actual - history[skill] / 18) for skill, _, actual, _ in found
+    )
 
 
 def test_forecasts_ignore_the_months_being_forecast(spark, awkward_dir, make_data):
     tables = awkward.tables()
-    tables["job_offers"] = [row for row in tables["job_offers"] if (row["published_at"] or JULY) < JULY]
+    tables["job_offers"] = [
+        row for row in tables["job_offers"] if (row["published_at"] or JULY) < JULY
+    ]
     with_future, without = (
         rows(forecast.forecast_skill_demand(spark, folder).drop("actual_count"))
         for folder in (awkward_dir, make_data(**tables))
@@ -199,7 +230,9 @@ def test_themes_recover_planted_kinds_of_job(spark, make_data):
         (f"Poste {skill}", f"Vous aimez {' et '.join(chance.sample(words.split(), 4))}.")
         for skill, words in list(kinds.items()) * 30
     ]
-    data_dir = make_data(raw_offers=sightings(texts), skill_aliases=[(name.lower(), name) for name in kinds])
+    data_dir = make_data(
+        raw_offers=sightings(texts), skill_aliases=[(name.lower(), name) for name in kinds]
+    )
 
     found = themes.discover_job_themes(spark, data_dir, themes=4, terms=6).collect()
 

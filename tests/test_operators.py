@@ -47,7 +47,9 @@ def test_aliases_are_found_as_tokens_or_substrings(spark, chance, configured, br
     documents = local_frame(spark, enumerate(texts), "id int, text string")
     dictionary = table_frame(spark, SKILL_ALIASES, [(alias, "any") for alias in aliases])
 
-    found = set(rows(tagging.find_aliases(documents, dictionary, ["id"], broadcast_rows), "id", "alias"))
+    found = set(
+        rows(tagging.find_aliases(documents, dictionary, ["id"], broadcast_rows), "id", "alias")
+    )
 
     expected = {
         (number, alias)
@@ -109,7 +111,9 @@ def test_runs_continue_across_the_slices_of_a_hot_key(spark, chance):
     states = {"hot": [0] * 400 + chance.choices([0, 0, 0, 1], k=400), "alone": [1]}
     states |= {f"key{number}": chance.choices([0, 1], k=20) for number in range(10)}
     records = [(key, *step) for key, series in states.items() for step in enumerate(series)]
-    frame = local_frame(spark, chance.sample(records, len(records)), "key string, time int, state int")
+    frame = local_frame(
+        spark, chance.sample(records, len(records)), "key string, time int, state int"
+    )
 
     runs = sequences.with_runs(frame, ["key"], ["time"], "state", lambda a, b: a == b)
 
@@ -137,7 +141,12 @@ def test_quantiles_are_exact(spark, chance):
     found = exact_quantiles(frame, ["name"], "value", shares)
 
     expected = [
-        (name, len(values), float(np.mean(values)), *np.quantile(values, [*shares.values()]).tolist())
+        (
+            name,
+            len(values),
+            float(np.mean(values)),
+            *np.quantile(values, [*shares.values()]).tolist(),
+        )
         for name, values in groups.items()
     ]
     assert_same_rows(rows(found), expected)
@@ -145,7 +154,10 @@ def test_quantiles_are_exact(spark, chance):
 
 @pytest.mark.parametrize("items", [12, 6000], ids=["few items", "more items than fit a block"])
 def test_pair_counts_weigh_every_basket(spark, chance, items):
-    baskets = [(chance.sample(range(items), chance.randint(0, 4)), chance.randint(1, 3)) for _ in range(5000)]
+    baskets = [
+        (chance.sample(range(items), chance.randint(0, 4)), chance.randint(1, 3))
+        for _ in range(5000)
+    ]
     expected = Counter()
     for basket, weight in baskets:
         expected.update(dict.fromkeys(itertools.product(basket, repeat=2), weight))
@@ -189,7 +201,12 @@ def test_best_overlaps_are_exact_however_groups_are_split(spark, chance, group_s
 
 def test_components_span_long_chains_and_wide_stars(spark, chance):
     chain = chance.sample(range(60), 60)
-    edges = [*itertools.pairwise(chain), *((150, leaf) for leaf in range(100, 200)), (300, 301), (7, 7)]
+    edges = [
+        *itertools.pairwise(chain),
+        *((150, leaf) for leaf in range(100, 200)),
+        (300, 301),
+        (7, 7),
+    ]
     found = graphs.connected_components(local_frame(spark, edges, "one int, other int"))
     lowest = brute_force.components(edges)
     assert_same_rows(rows(found), [pair for pair in lowest.items() if pair[0] != pair[1]])
@@ -210,7 +227,9 @@ def test_pagerank_is_the_same_in_memory_and_with_joins(spark):
 def test_one_edit_ties_connect_exactly_the_near_words(spark, chance):
     words = random_words(chance, "abcé😀", 250, 7)
     ties = rows(spelling.one_edit_ties(local_frame(spark, zip(words), "word string")))
-    near = [pair for pair in itertools.combinations(words, 2) if brute_force.edit_distance(*pair) == 1]
+    near = [
+        pair for pair in itertools.combinations(words, 2) if brute_force.edit_distance(*pair) == 1
+    ]
     assert brute_force.components(ties) == brute_force.components(near)
 
 
@@ -222,11 +241,15 @@ def test_within_distance_misses_no_pair(spark, chance, distance):
         local_frame(spark, zip(words), "word string"),
         distance,
     )
-    measured = {(*pair, brute_force.edit_distance(*pair)) for pair in itertools.product(values, words)}
+    measured = {
+        (*pair, brute_force.edit_distance(*pair)) for pair in itertools.product(values, words)
+    }
     assert set(rows(found)) == {row for row in measured if row[2] <= distance}
 
 
-@pytest.mark.parametrize(("exact_rows", "recall"), [(10_000, 1.0), (100, 0.9)], ids=["one cell", "cells"])
+@pytest.mark.parametrize(
+    ("exact_rows", "recall"), [(10_000, 1.0), (100, 0.9)], ids=["one cell", "cells"]
+)
 def test_nearest_neighbours_reach_their_recall(spark, exact_rows, recall):
     generator = np.random.default_rng(5)
     tastes = generator.dirichlet(np.full(60, 0.1), 12)
@@ -239,7 +262,9 @@ def test_nearest_neighbours_reach_their_recall(spark, exact_rows, recall):
     ]
     frame = local_frame(spark, records, "key string, indices array<int>, values array<double>")
 
-    found = rows(nearest_neighbours(frame, 5, exact_rows=exact_rows), "key", "neighbour", "similarity")
+    found = rows(
+        nearest_neighbours(frame, 5, exact_rows=exact_rows), "key", "neighbour", "similarity"
+    )
 
     cosines = vectors @ vectors.T - 2 * np.eye(len(vectors))
     fifth_best = np.sort(cosines, axis=1)[:, -5]

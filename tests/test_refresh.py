@@ -25,14 +25,19 @@ def _landed_batch(data_dir, folder):
     """The number of landed offers, the first title of each id, and the id and skill of each tag."""
     landed = sorted(run_plain_sql("ingest_offer_files", data_dir)[1], key=lambda row: row[:2])
     first = {row[2]: (0, None, None, *row[2:5]) for row in reversed(landed) if row[2]}
-    inputs = {RAW_OFFERS.name: first.values(), "skill_aliases": read_records(data_dir, "skill_aliases")}
+    inputs = {
+        RAW_OFFERS.name: first.values(),
+        "skill_aliases": read_records(data_dir, "skill_aliases"),
+    }
     tags = run_plain_sql("tag_offer_skills", write_tables(folder, **inputs))[1]
     return len(landed), {key: row[4] or "" for key, row in first.items()}, tags
 
 
 def _unknown_answers(data_dir, kind, questions):
     """The year, header, cell and value of each unknown answer, in the order of the questions."""
-    aliases, files = brute_force.dictionary(data_dir), list(brute_force.survey_records(data_dir, kind))
+    aliases, files = brute_force.dictionary(data_dir), list(
+        brute_force.survey_records(data_dir, kind)
+    )
     return [
         (year, title, record[title], item)
         for title in map(SKILL_QUESTIONS.get, questions)
@@ -47,13 +52,20 @@ def _unmatched_log(data_dir, titles, tags):
     aliases, tagged = brute_force.dictionary(data_dir), dict(tags)
     latest = _unknown_answers(data_dir, "survey_latest", LATEST_SURVEY_QUESTIONS)
     archive = _unknown_answers(data_dir, "survey_archive", SKILL_QUESTIONS)
-    first_titles = {item: title for _, title, cell, item in reversed(latest) if item and cell != "NA"}
+    first_titles = {
+        item: title for _, title, cell, item in reversed(latest) if item and cell != "NA"
+    }
     pages = brute_force.tags_by_url(data_dir).values()
     return [
         *(("offers", key, title) for key, title in titles.items() if key not in tagged),
         *(("survey_latest", title, item) for item, title in first_titles.items()),
         *{("survey_archive", str(year), item) for year, _, _, item in archive},
-        *(("trainings", slug, tag) for slug, found in pages for tag in found if tag.lower() not in aliases),
+        *(
+            ("trainings", slug, tag)
+            for slug, found in pages
+            for tag in found
+            if tag.lower() not in aliases
+        ),
     ]
 
 
@@ -63,7 +75,9 @@ class _Model:
     def __init__(self, data_dir, folder):
         self.data_dir, self.folder = data_dir, folder
         self.skills = {row["name"]: row for row in self.given("skills")}
-        self.statistics = {(row["skill_id"], row["year"]): row for row in self.given("survey_stats")}
+        self.statistics = {
+            (row["skill_id"], row["year"]): row for row in self.given("survey_stats")
+        }
         self.ids = defaultdict(lambda: -len(self.ids) - 1)
         self.ids.update((row["external_id"], row["id"]) for row in self.given("job_offers"))
         self.ids.update((row["url"], row["id"]) for row in self.given("trainings"))
@@ -74,7 +88,9 @@ class _Model:
         }
         self.departments = [row[:3] for row in run_plain_sql("load_departments", data_dir)[1]]
         inputs = {name: self.given(name) for name in ("landed_files", "job_offers")}
-        merged = run_plain_sql("load_job_offers", write_tables(folder, departments=self.departments, **inputs))
+        merged = run_plain_sql(
+            "load_job_offers", write_tables(folder, departments=self.departments, **inputs)
+        )
         self.offers = [(self.ids[row[0]], *row[:-1]) for row in merged[1]]
 
     def given(self, name):
@@ -125,11 +141,15 @@ def expected(spark, data_dir, tmp_path_factory):
     stopped = model.sizes("stopped", 0)
     skill_years = model.load_survey("load_survey_archive")
     model.urls |= crawled.keys()
-    model.link("training_skills", [(url, skill) for url, found in crawled.items() for skill in found])
+    model.link(
+        "training_skills", [(url, skill) for url, found in crawled.items() for skill in found]
+    )
     summary = model.summary()
 
     latest, archive = (
-        list(brute_force.survey_records(data_dir, kind)) for kind in ("survey_latest", "survey_archive")
+        list(
+            brute_force.survey_records(data_dir, kind)
+        ) for kind in ("survey_latest", "survey_archive")
     )
     cards = brute_force.course_cards(data_dir)
     metrics = {
@@ -158,30 +178,41 @@ def expected(spark, data_dir, tmp_path_factory):
             "without_skills": sum(not found for found in crawled.values()),
             "links": sum(map(len, crawled.values())),
         },
-        "summary": {"skills": len(summary), "with_top_dept": sum(row[6] is not None for row in summary)},
+        "summary": {
+            "skills": len(summary),
+            "with_top_dept": sum(row[6] is not None for row in summary),
+        },
     }
     sizes = stopped + model.sizes("finished", len(summary))
     return SimpleNamespace(summary=summary, log=log, metrics=metrics, sizes=sizes)
 
 
-def test_a_refresh_applies_every_load_and_a_second_changes_nothing(spark, data_dir, expected, tmp_path):
+def test_a_refresh_applies_every_load_and_a_second_changes_nothing(
+    spark, data_dir, expected, tmp_path
+):
     root = str(tmp_path)
     warehouse = Warehouse.at(spark, root)
 
     def contents():
         return [rows(frame.drop("computed_at")) for frame in warehouse.read_all().values()]
 
-    assert_same_rows(rows(refresh.refresh_warehouse(spark, data_dir, warehouse_dir=root)), expected.summary)
+    assert_same_rows(
+        rows(refresh.refresh_warehouse(spark, data_dir, warehouse_dir=root)), expected.summary
+    )
     assert list_skills(spark, root).count() == len(expected.summary)
     after_first = contents()
 
     metrics = rows(refresh.load_metrics(spark, data_dir, warehouse_dir=root))
 
-    counted = [(source, *item) for source, counts in expected.metrics.items() for item in counts.items()]
+    counted = [
+        (source, *item) for source, counts in expected.metrics.items() for item in counts.items()
+    ]
     assert_same_rows(metrics, counted)
     for first, second in zip(after_first, contents()):
         assert_same_rows(first, second)
-    assert_same_rows(rows(warehouse.market.read(UNMATCHED_VALUES).drop("logged_at")), expected.log * 2)
+    assert_same_rows(
+        rows(warehouse.market.read(UNMATCHED_VALUES).drop("logged_at")), expected.log * 2
+    )
 
 
 def test_the_unmatched_log_can_be_written_without_loading(spark, data_dir, expected):
@@ -194,7 +225,9 @@ def test_a_restarted_refresh_ends_where_an_unbroken_one_does(spark, data_dir, ex
 
 def test_a_restart_skips_the_sources_that_were_committed(spark, make_data, tmp_path):
     offer_file = ("a", "offers", '{"resultats": [{"id": "E1"}]}')
-    survey_files = [(f"{kind}_2025", kind, "Country\nSud") for kind in ("survey_latest", "survey_archive")]
+    survey_files = [
+        (f"{kind}_2025", kind, "Country\nSud") for kind in ("survey_latest", "survey_archive")
+    ]
     with pytest.raises(MissingInput):
         refresh.refresh(Run.on_tables(spark, make_data(landed_files=[offer_file]), str(tmp_path)))
 

@@ -47,7 +47,9 @@ def test_departments_are_limited_before_unknown_ones_are_dropped(spark, make_dat
     codes = ["97", "97", "97", "75", "75", "01"]
     data_dir = make_data(
         departments=[("75", "Capitale", 3_200_000), ("01", "Ain", 1)],
-        job_offers=[{"id": n, "external_id": f"E{n}", "dept_code": code} for n, code in enumerate(codes)],
+        job_offers=[
+            {"id": n, "external_id": f"E{n}", "dept_code": code} for n, code in enumerate(codes)
+        ],
     )
     found = places.market_by_department(spark, data_dir, limit=2)
     assert rows(found) == [("75", "Capitale", 3_200_000, 2, 0.62)]

@@ -1,4 +1,4 @@
-"""Decoding of landed files and saved pages. All contents are made up, the broken ones on purpose."""
+"""Decoding of landed files and saved pages. All contents are made up, some broken on purpose."""
 
 from pathlib import Path
 
@@ -28,14 +28,20 @@ def test_a_response_is_readable_only_if_it_is_one_valid_document(spark):
 
     found = rows(decode_responses(files_frame(spark, contents)), "path", "readable", "id")
 
-    expected = [(text, text in readable, "a" if text.strip() == offer else None) for text in contents]
+    expected = [
+        (text, text in readable, "a" if text.strip() == offer else None) for text in contents
+    ]
     assert_same_rows(found, expected)
 
 
 def test_a_value_of_the_wrong_type_costs_only_itself(spark):
     content = '{"resultats": [{"id": 7, "entreprise": "x"}, 5, {"entreprise": {"nom": "Duo"}}]}'
     decoded = decode_responses(files_frame(spark, {"f": content}))
-    assert rows(decoded, "pos", "id", "entreprise.nom") == [(0, "7", None), (1, None, None), (2, None, "Duo")]
+    assert rows(decoded, "pos", "id", "entreprise.nom") == [
+        (0, "7", None),
+        (1, None, None),
+        (2, None, "Duo"),
+    ]
 
 
 def test_survey_cells_are_found_by_name_in_untidy_records(spark):
@@ -62,7 +68,9 @@ def test_survey_cells_are_found_by_name_in_untidy_records(spark):
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     cell = 'mot, "dit"\n' * 50_000
     content = 'Country\n"' + cell.replace('"', '""') + '"\n'
-    export = surveys.decode_survey(table_frame(spark, LANDED_FILES, [("s", surveys.LATEST, content)]))
+    export = surveys.decode_survey(
+        table_frame(spark, LANDED_FILES, [("s", surveys.LATEST, content)])
+    )
     assert rows(export.records, "country") == [(cell,)]
 
 
@@ -82,7 +90,8 @@ def test_both_survey_readers_agree_with_the_standard_library(spark, data_dir, tm
 def test_the_last_population_tuple_wins(spark):
     dumps = {
         "2": "('01', 'Val-d''Or (sud), large', NULL);",
-        "1": "-- ('00', 'x', 1),\n('01', 'Un', 1),\n('1', 'Un', 1),\r\n('1', 'Deux', 2), -- revu\n(3)",
+        "1": "-- ('00', 'x', 1),\n('01', 'Un', 1),\n(3)",
+        "3": "('1', 'Un', 1),\r\n('1', 'Deux', 2), -- revu",
     }
     found = rows(lookups.read_populations(files_frame(spark, dumps)))
     assert sorted(found) == [("01", "Val-d'Or (sud), large", None), ("1", "Deux", 2)]
@@ -90,7 +99,8 @@ def test_the_last_population_tuple_wins(spark):
 
 def test_category_rules_skip_comments_but_not_dashes_in_names(spark):
     script = (
-        "UPDATE skills SET category = 'a' WHERE name IN ('x--y', -- l'ancien 'z'\n 'L''O);', 'w');\n"
+        "UPDATE skills SET category = 'a' WHERE name IN ('x--y', -- l'ancien 'z'\n"
+        " 'L''O);', 'w');\n"
         "-- UPDATE skills SET category = 'b' WHERE name IN ('x--y');\n"
         "update skills set category='c' where name in('w')"
     )
@@ -109,8 +119,8 @@ def test_cards_survive_broken_markup(spark):
         "</div><![odd><style>a { content: '<a href=\"/fr/paths/no\">' }</style>"
         '<A HREF=/fr/paths/1><h3 class="a MuiTypography-h6"> 1 < 2 <b>et</i>&nbsp;<!-- x -->3<br>'
         '<i data-testid="SchoolIcon"/></a>'
-        f'<a href="https://other/fr/paths/2"><h3 class="MuiTypography-h66">Non</h3>{caption}Palier&nbsp;5'
-        f'</span><p data-testid="TodayIcon">{caption}6 mois'
+        '<a href="https://other/fr/paths/2"><h3 class="MuiTypography-h66">Non</h3>'
+        f'{caption}Palier&nbsp;5</span><p data-testid="TodayIcon">{caption}6 mois'
     )
     cards = pages.course_cards(table_frame(spark, COURSE_PAGES, [("p", "listing", None, html)]))
     assert rows(cards) == [
@@ -121,7 +131,11 @@ def test_cards_survive_broken_markup(spark):
 
 def test_tags_come_from_the_first_paragraph_that_reads_like_a_list(spark):
     expected = {
-        "<p>Un casque</p><p><strong>Vous maîtriserez : Qrx</strong>, Vlm; R, Qrx</p>": ["Qrx", "Vlm", "Qrx"],
+        "<p>Un casque</p><p><strong>Vous maîtriserez : Qrx</strong>, Vlm; R, Qrx</p>": [
+            "Qrx",
+            "Vlm",
+            "Qrx",
+        ],
         "<p><strong>VOUS DÉCOUVRIREZ Qrx</strong>, Vlm</p>": ["Qrx", "Vlm"],
         "<p><strong>Outils</strong> : Qrx ; Vlm": ["Qrx", "Vlm"],
         "<p><strong>Outils : <em>Qrx</em></strong>, Vlm</p>": ["Qrx", "Outils : Qrx", "Vlm"],
@@ -129,7 +143,9 @@ def test_tags_come_from_the_first_paragraph_that_reads_like_a_list(spark):
         "<p>R, C</p><p>Qrx, Vlm</p>": [],
         "<p>Qrx</p></aside><p>Qrx, Vlm</p>": [],
     }
-    saved = [(box, "detail", box, f'<aside data-claire-semantic="warning">{box}') for box in expected]
+    saved = [
+        (box, "detail", box, f'<aside data-claire-semantic="warning">{box}') for box in expected
+    ]
     aliases = table_frame(spark, SKILL_ALIASES, [("qrx", "QRX")])
     found = sorted(rows(pages.course_tags(table_frame(spark, COURSE_PAGES, saved), aliases)))
     assert {box: [tag for slug, _, tag, _ in found if slug == box] for box in expected} == expected
@@ -153,11 +169,15 @@ def test_course_tags_agree_with_brute_force(spark, data_dir):
 def test_catalog_changes_agree_with_brute_force(spark, data_dir):
     fields = trainings.CARD_COLUMNS
     crawled = brute_force.kept_cards(data_dir)
-    stored = {row["url"]: [row[name] for name in fields] for row in read_records(data_dir, "trainings")}
+    stored = {
+        row["url"]: [row[name] for name in fields] for row in read_records(data_dir, "trainings")
+    }
     expected = [(url, "new", None, None, crawled[url][0]) for url in crawled.keys() - stored]
     expected += [(url, "unlisted", None, stored[url][0], None) for url in stored.keys() - crawled]
     for url in stored.keys() & crawled:
-        if changed := [name for name, old, new in zip(fields, stored[url], crawled[url]) if old != new]:
+        if changed := [
+            name for name, old, new in zip(fields, stored[url], crawled[url]) if old != new
+        ]:
             expected.append((url, "changed", ",".join(changed), stored[url][0], crawled[url][0]))
     assert_same_rows(rows(trainings.training_catalog_changes(spark, data_dir)), expected)
 

@@ -95,7 +95,9 @@ def test_only_the_files_with_a_matching_row_are_rewritten(spark, store, by_keys)
 
 
 def test_links_spread_over_many_files_are_not_added_again(spark, store):
-    stored = spark.range(400, numPartitions=FEW_FILES + 8).selectExpr("id job_offer_id", "1 skill_id")
+    stored = spark.range(
+        400, numPartitions=FEW_FILES + 8
+    ).selectExpr("id job_offer_id", "1 skill_id")
     with store.transaction() as pending:
         pending.append(JOB_OFFER_SKILLS, stored)
         add_links(pending, JOB_OFFER_SKILLS, table_frame(spark, JOB_OFFER_SKILLS, [(7, 1), (7, 2)]))
@@ -112,6 +114,10 @@ def test_a_partitioned_log_keeps_every_append(spark, store):
     assert all("/source=" in address for address in log.inputFiles())
     assert rows(store.obsolete_files()) == []
 
+    store.compact([UNMATCHED_VALUES])
+    assert sorted(rows(store.read(UNMATCHED_VALUES))) == sorted(rows(log))
+    assert len(store.read(UNMATCHED_VALUES).inputFiles()) == 2
+
 
 def test_creating_again_is_harmless_and_a_reset_empties(spark, store):
     store.create([SKILLS])

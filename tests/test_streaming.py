@@ -22,7 +22,9 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_stream_fed_newest_first_survives_a_crash(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_stream_fed_newest_first_survives_a_crash(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     table = f"{FEEDS[name]}.parquet"
     data_dir = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(table))
     feed = data_dir / table
