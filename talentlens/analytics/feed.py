@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from talentlens.functions.offers import has_offer_id, poll_date
 from talentlens.functions.text import empty_as_null, normalize
 from talentlens.jobs import job
+from talentlens.operators.links import linked_offers, skill_names
 from talentlens.operators.sequences import with_runs
 from talentlens.scratch import materialize
 from talentlens.sources.tables import Tables, write_table
@@ -90,6 +91,23 @@ def repost_chains(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataF
     return chained.union(alone)
 
 
+def demand_by_vacancy(offers: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
+    """Count each skill's existing offers, and the distinct repost chains that they belong to."""
+    chains = materialize(repost_chains(offers).select("external_id", "first_external_id"))
+    vacancies = F.count_distinct("first_external_id")
+    return (
+        linked_offers(links, offers.join(chains, "external_id"), "first_external_id")
+        .groupBy("skill_id")
+        .agg(
+            F.count("*").alias("offer_count"),
+            vacancies.alias("vacancy_count"),
+            (1 - vacancies / F.count("*")).alias("repost_share"),
+        )
+        .join(skill_names(skills), "skill_id")
+        .select("skill", "offer_count", "vacancy_count", "repost_share")
+    )
+
+
 def _delivery_counts(sightings: DataFrame) -> DataFrame:
     """Count sightings, copies and late rows per keyword and day.
 
@@ -170,6 +188,13 @@ def offer_repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return repost_chains(Tables(spark, data_dir).job_offers)
 
 
+@job
+def vacancy_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each skill's demand by vacancy, to show how much of it is only reposts."""
+    tables = Tables(spark, data_dir)
+    return demand_by_vacancy(tables.job_offers, tables.job_offer_skills, tables.skills)
+
+
 @job
 def offer_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each keyword's daily yield: new and exclusive offers, repeated and late deliveries."""

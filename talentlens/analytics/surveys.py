@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talentlens.jobs import job
 from talentlens.operators.mentions import matched_answers
 from talentlens.operators.sizing import overall, spread
+from talentlens.scratch import materialize
 from talentlens.sources import surveys
 from talentlens.sources.inputs import TableInputs
 from talentlens.sources.tables import Tables
@@ -78,12 +79,37 @@ def respondent_shares(responses: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def resent_responses(responses: DataFrame) -> DataFrame:
+    """Give the responses that equal an earlier one in all but ``row_id``, with the first's id."""
+    answers = F.struct(*(name for name in responses.columns if name != "row_id"))
+    # A digest stands in for the answers, so that the long cells are never shuffled.
+    digests = materialize(
+        responses.select("row_id", "survey_year", F.sha2(F.to_json(answers), 256).alias("digest"))
+    )
+    repeated = (
+        digests.groupBy("digest")
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        digests.join(materialize(repeated), "digest")
+        .where(F.col("row_id") != F.col("first_row_id"))
+        .select("row_id", "survey_year", "first_row_id")
+    )
+
+
 @job
 def survey_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which survey questions exist in which years, and how often they are answered."""
     return column_coverage(TableInputs(spark, data_dir).files(surveys.LATEST, surveys.ARCHIVE))
 
 
+@job
+def resent_survey_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find survey responses that were sent more than once, which every count takes as people."""
+    return resent_responses(Tables(spark, data_dir).survey_responses)
+
+
 @job
 def survey_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each skill's share of respondents, which changing panel sizes don't distort."""

@@ -25,7 +25,10 @@ from talentlens.sources.tables import Tables
 # A piece of text is a word or one punctuation mark, since lists of skills show in their marks.
 _MARKS = "-/;,.:()[]"
 _PIECE = rf"[^{re.escape(_MARKS)}{WHITE_SPACE_CLASS}]+|[{re.escape(_MARKS)}]"
-_CLUES = ("before", "after", "shape")
+
+# The clues to a word are the pieces at these distances from it, and whether it has a capital.
+_NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
+_CLUES = (*_NEIGHBOURS, "shape")
 
 # An alias is an everyday word if at least this many and this share of its uses aren't a skill.
 _MIN_EVERYDAY_USES, _MIN_EVERYDAY_SHARE = 3, 0.15
@@ -57,7 +60,8 @@ def _words_in_context(prose: DataFrame, terms: DataFrame) -> DataFrame:
     return (
         prose.withColumns(pieces)
         .select("*", F.posexplode_outer("lowered").alias("place", "term"))
-        .withColumns({"before": neighbour(-1), "after": neighbour(1), "shape": shape})
+        .withColumns({clue: neighbour(offset) for clue, offset in _NEIGHBOURS.items()})
+        .withColumn("shape", shape)
         .where(~F.col("term").isin(*_MARKS))
         .select("external_id", "term", *_CLUES)
         .join(lookup, same_text("term", "listed"), "left")
@@ -106,11 +110,11 @@ def judge_ambiguous_terms(offers: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg((F.count_if(F.col("probability") < 0.5) >= enough).alias("is_everyday"))
         .where(F.col("is_everyday") | (F.length("term") == 1))
     )
-    context = F.concat_ws(" ", "before", "term", "after").alias("context")
+    context = F.concat_ws(" ", "second_before", "before", "term", "after", "second_after")
     judged = (
         uses.join(ambiguous, "term", "left_semi")
         .groupBy("external_id", "term", "skill")
-        .agg(F.max(F.struct("probability", context)).alias("best"))
+        .agg(F.max(F.struct("probability", F.trim(context).alias("context"))).alias("best"))
         .select("external_id", "term", "skill", "best.context", "best.probability")
     )
     texts = prose.join(judged, "external_id", "left_semi").select(

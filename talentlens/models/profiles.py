@@ -27,7 +27,7 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(0))
     encoder = CountVectorizer(inputCol="skills", outputCol="features").fit(profiles)
     vectors = encoder.transform(profiles)
-    means = KMeans(k=clusters, predictionCol="cluster", maxIter=15, tol=0.01, seed=_SEED)
+    means = KMeans(k=clusters, predictionCol="cluster", maxIter=10, tol=0.01, seed=_SEED)
     return means.fit(vectors).transform(vectors).drop("features")
 
 

@@ -57,7 +57,9 @@ def fit_recommender(profiles: DataFrame) -> Recommender:
     together[rows, columns] = among_known["count"].to_numpy()
     most_users = together.max(initial=1)
     penalty = _PENALTY_FLOOR + _PENALTY_SHARE * most_users
-    precision = np.linalg.inv(together + penalty * np.eye(len(skills)))
+    # Not linalg.inv: some OpenBLAS builds deadlock in it after a fork, such as the JVM's launch.
+    scales, axes = np.linalg.eigh(together)
+    precision = axes / (scales + penalty) @ axes.T
     return Recommender(skills, -precision / precision.diagonal(), together.diagonal() / most_users)
 
 

@@ -48,7 +48,7 @@ def assign_themes(described: DataFrame, themes: int) -> DataFrame:
     stages = [
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, predictionCol="theme", maxIter=15, tol=0.01, seed=_SEED),
+        KMeans(k=themes, predictionCol="theme", maxIter=10, tol=0.01, seed=_SEED),
     ]
     encoded = encoder.transform(described)
     themed = Pipeline(stages=stages).fit(encoded).transform(encoded)

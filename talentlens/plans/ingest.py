@@ -13,12 +13,13 @@ from talentlens.functions.text import empty_as_null
 from talentlens.jobs import job
 from talentlens.operators.mentions import explode_answers, stated_pay, with_skill
 from talentlens.operators.sizing import spread
-from talentlens.operators.tagging import tag_documents
+from talentlens.operators.tagging import tag_documents, with_skills
+from talentlens.plans.offers import flatten_offers, with_population
 from talentlens.plans.surveys import file_inventory, review_files
-from talentlens.schemas import ALL_QUESTIONS, JOB_OFFERS
+from talentlens.schemas import ALL_QUESTIONS, JOB_OFFERS, OFFER_COLUMNS
 from talentlens.scratch import new_folder
 from talentlens.sources.inputs import TableInputs
-from talentlens.sources.offers import decode_responses, offer_texts
+from talentlens.sources.offers import decode_responses, first_sightings, offer_texts
 from talentlens.sources.pages import course_cards, course_tags
 from talentlens.sources.surveys import ARCHIVE, LATEST, decode_survey, without_no_answers
 from talentlens.sources.tables import Tables, write_table
@@ -126,6 +127,14 @@ def validate_offer_feed(
     return findings
 
 
+@job
+def preview_offer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the columns that each offer's first sighting would be stored with, without loading."""
+    tables = Tables(spark, data_dir)
+    offers = flatten_offers(first_sightings(tables.raw_offers))
+    return with_population(offers, tables.departments).select(*OFFER_COLUMNS)
+
+
 @job
 def tag_offer_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the skills that each offer's title and description name."""
@@ -133,6 +142,17 @@ def tag_offer_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_documents(offer_texts(tables.raw_offers), tables.skill_aliases, ["external_id"])
 
 
+@job
+def list_untagged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the offers that match no alias, whose titles hint at what the dictionary lacks."""
+    tables = Tables(spark, data_dir)
+    offers = flatten_offers(
+        first_sightings(tables.raw_offers)
+    ).select("external_id", "title", "text")
+    tagged = with_skills(offers, tables.skill_aliases, ["external_id"])
+    return tagged.where(F.size("skills") == 0).drop("skills")
+
+
 @job
 def extract_course_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every course card from the saved listing pages."""

@@ -11,6 +11,7 @@ from talentlens.jobs import job
 from talentlens.operators.links import link_counts, skill_names
 from talentlens.operators.merging import missing_rows, with_parent
 from talentlens.operators.ranking import first_per_group
+from talentlens.plans.offers import with_population
 from talentlens.schemas import (
     DEPARTMENTS,
     JOB_OFFER_SKILLS,
@@ -94,24 +95,19 @@ def merge_skills(pending: Transaction, moves: DataFrame) -> None:
         pending.overwrite(MARKET_SUMMARY, summary)
 
 
-def _with_right_population(offers: DataFrame, departments: DataFrame) -> DataFrame:
-    populations = departments.select("dep", "population").toDF("dept_code", "new_population")
-    return offers.join(populations, "dept_code", "left")
-
-
 def repair_populations(pending: Transaction, departments: DataFrame) -> DataFrame:
     """Set each offer's population to its department's, and return the offers that this changes."""
+
+    def repaired(offers: DataFrame) -> DataFrame:
+        outdated = offers.withColumnRenamed("dept_population", "old_population")
+        return with_population(outdated, departments)
+
     stale = materialize(
-        _with_right_population(pending.read(JOB_OFFERS), departments)
-        .withColumnRenamed("dept_population", "old_population")
+        repaired(pending.read(JOB_OFFERS))
+        .withColumnRenamed("dept_population", "new_population")
         .where(~F.col("old_population").eqNullSafe(F.col("new_population")))
         .select("external_id", "dept_code", "old_population", "new_population")
     )
-
-    def repaired(offers: DataFrame) -> DataFrame:
-        compared = _with_right_population(offers, departments)
-        return compared.withColumn("dept_population", F.col("new_population"))
-
     if not stale.isEmpty():
         pending.rewrite(JOB_OFFERS, stale.select("external_id"), repaired)
     return stale

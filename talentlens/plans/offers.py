@@ -52,13 +52,10 @@ def available_departments(warehouse: Warehouse) -> DataFrame:
     return departments
 
 
-def flatten_offers(raw: DataFrame, departments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn raw offers into the stored columns, plus the ``text`` to tag and those in ``keep``."""
+def flatten_offers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn raw fields into stored columns, plus the ``text`` to tag and those in ``keep``."""
     salary_min, salary_max = salary_bounds(F.col("salaire.libelle"))
-    populations = departments.select(
-        F.col("dep").alias("dept_code"), F.col("population").alias("dept_population")
-    )
-    flat = raw.select(
+    return raw.select(
         F.col("id").alias("external_id"),
         F.coalesce("intitule", F.lit("")).alias("title"),
         F.col("entreprise.nom").alias("company"),
@@ -72,10 +69,15 @@ def flatten_offers(raw: DataFrame, departments: DataFrame, keep: Sequence[str] =
         offer_text().alias("text"),
         *keep,
     )
-    return flat.join(populations, "dept_code", "left").select(*OFFER_COLUMNS, "text", *keep)
 
 
-def landed_batch(files: DataFrame, aliases: DataFrame, departments: DataFrame) -> DataFrame:
+def with_population(offers: DataFrame, departments: DataFrame) -> DataFrame:
+    """Add the ``dept_population`` of each offer's department; null if the code is unknown."""
+    populations = departments.select("dep", "population").toDF("dept_code", "dept_population")
+    return offers.join(populations, "dept_code", "left")
+
+
+def landed_batch(files: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give the first landed sighting of each offer, with its ``skills`` and ``sightings``.
 
     Everything without an id is pooled into one row with a null ``external_id``, which also counts
@@ -92,7 +94,7 @@ def landed_batch(files: DataFrame, aliases: DataFrame, departments: DataFrame) -
         )
     )
     counts = ["sightings", "unreadable_files"]
-    flat = flatten_offers(per_id.select("id", "first.*", *counts), departments, keep=counts)
+    flat = flatten_offers(per_id.select("id", "first.*", *counts), keep=counts)
     return with_skills(flat, aliases, JOB_OFFERS.key)
 
 
@@ -115,8 +117,8 @@ def merge_offers(
 
 def prepare_offers(run: Run) -> PreparedLoad:
     """Prepare to merge the landed offers with their skills, and to log the untagged ones."""
-    departments = available_departments(run.warehouse)
-    batch = materialize(landed_batch(run.inputs.files("offers"), run.aliases, departments))
+    tagged = landed_batch(run.inputs.files("offers"), run.aliases)
+    batch = materialize(with_population(tagged, available_departments(run.warehouse)))
     known = F.col("external_id").isNotNull()
     counts = count_all(
         batch,
@@ -152,7 +154,7 @@ def collapse_sightings(
         F.max(order).alias("last_seen"),
         F.count("*").alias("sightings"),
     )
-    flat = flatten_offers(versions, departments, keep=seen)
+    flat = with_population(flatten_offers(versions, keep=seen), departments)
     return (
         with_skills(flat, aliases, ["external_id", "first_seen"])
         .select("*", F.posexplode_outer("skills").alias("place", "skill"))

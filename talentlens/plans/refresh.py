@@ -22,7 +22,7 @@ from talentlens.jobs import job
 from talentlens.operators.sizing import local_frame
 from talentlens.plans import lookups, offers, summary, surveys, trainings
 from talentlens.plans.context import Counts, PreparedLoad, Run
-from talentlens.schemas import DEPARTMENTS, UNMATCHED_VALUES
+from talentlens.schemas import UNMATCHED_VALUES
 from talentlens.scratch import materialize, new_folder
 from talentlens.sources.pages import course_cards, course_tags
 from talentlens.threads import started
@@ -143,13 +143,10 @@ def refresh(
 def unmatched_entries(run: Run) -> DataFrame:
     """Give the ``source``, ``context`` and ``value`` of all that the dictionary misses."""
     inputs, aliases = run.inputs, run.aliases
-    no_departments = local_frame(run.spark, [], DEPARTMENTS.ddl)
     details = materialize(trainings.tags_per_slug(course_tags(inputs.pages(), aliases, run.site)))
     catalog = trainings.catalog_batch(course_cards(inputs.pages(), run.site), details, run.site)
     entries = {
-        "offers": offers.untagged_entries(
-            offers.landed_batch(inputs.files("offers"), aliases, no_departments)
-        ),
+        "offers": offers.untagged_entries(offers.landed_batch(inputs.files("offers"), aliases)),
         **{
             source.kind: source.unknown(inputs.survey(source.kind).records, aliases)
             for source in (surveys.LATEST_SOURCE, surveys.ARCHIVE_SOURCE)

@@ -57,9 +57,8 @@ def test_centrality_is_the_fixed_point(spark, data_dir):
     np.fill_diagonal(shared, 0)
     passing = np.where(shared.any(axis=0), shared, 1.0)
     passing /= passing.sum(axis=0)
-    scores = np.linalg.solve(
-        np.eye(len(names)) - 0.85 * passing, np.full(len(names), 0.15 / len(names))
-    )
+    teleport = np.full(len(names), 0.15 / len(names))
+    scores = np.linalg.pinv(np.eye(len(names)) - 0.85 * passing) @ teleport
 
     expected = zip(names, np.count_nonzero(shared, axis=0).tolist(), scores.tolist())
     assert_same_rows(rows(network.skill_centrality(spark, data_dir)), list(expected))

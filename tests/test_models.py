@@ -33,7 +33,7 @@ def ridge_weights(examples, penalty):
     design = np.array([[trait in found for trait in traits] for found, _ in examples], dtype=float)
     design -= design.mean(axis=0)
     labels = np.array([label for _, label in examples])
-    weights = np.linalg.solve(design.T @ design + penalty * np.eye(len(traits)), design.T @ labels)
+    weights = np.linalg.pinv(design.T @ design + penalty * np.eye(len(traits))) @ design.T @ labels
     return dict(zip(traits, weights.tolist()))
 
 
