@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.offers import has_offer_id, poll_date
-from talentlens.functions.text import empty_as_null, normalize
+from talentlens.functions.text import digest, normalize
 from talentlens.jobs import job
 from talentlens.operators.links import linked_offers, skill_names
 from talentlens.operators.sequences import with_runs
@@ -56,39 +56,34 @@ def repost_chains(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataF
 
     An offer that lacks any of these, or a date, is a chain of its own.
     """
-    vacancy = ["dept_code", "company", "title"]
-    described = offers.select(
-        "external_id",
-        "published_at",
-        "dept_code",
-        *(empty_as_null(normalize(name)).alias(name) for name in ("company", "title")),
+    complete = F.col("dept_code").isNotNull() & (F.col("company") != "") & (F.col("title") != "")
+    vacancy = F.when(complete, F.array("dept_code", "company", "title")).otherwise(
+        F.array(F.col("id").cast("string"))
     )
-    incomplete = F.concat(*vacancy).isNull() | F.col("published_at").isNull()
-    alone = described.where(incomplete).select("external_id", "external_id", F.lit(0), F.lit(1))
-
+    order = ["published_at", "external_id"]
+    described = offers.withColumns({name: normalize(name) for name in ("company", "title")})
     posts = materialize(
         with_runs(
-            described.where(~incomplete),
-            vacancy,
-            ["published_at", "external_id"],
-            "published_at",
-            lambda previous, own: own <= previous + F.lit(window),
+            described.select(digest(vacancy).alias("vacancy"), *order),
+            keys=["vacancy"],
+            order=order,
+            state="published_at",
+            continues=lambda previous, own: own <= previous + F.lit(window),
         )
     )
     # A chain is summed up slice by slice and joined back by slice, however long it is.
-    part, chain = [*vacancy, "run", "slice"], Window.partitionBy(*vacancy, "run")
+    part, chain = ["vacancy", "run", "slice"], Window.partitionBy("vacancy", "run")
     chains = (
         posts.groupBy(*part)
         .agg(F.min(F.struct("place", "external_id")).alias("first"), F.count("*").alias("size"))
         .withColumns({"first": F.min("first").over(chain), "size": F.sum("size").over(chain)})
     )
-    chained = posts.join(chains, part).select(
+    return posts.join(chains, part).select(
         "external_id",
         F.col("first.external_id").alias("first_external_id"),
         (F.col("place") - F.col("first.place")).alias("repost_number"),
         F.col("size").alias("chain_size"),
     )
-    return chained.union(alone)
 
 
 def demand_by_vacancy(offers: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talentlens.functions.text import digest
 from talentlens.jobs import job
 from talentlens.operators.mentions import matched_answers
 from talentlens.operators.sizing import overall, spread
@@ -82,17 +83,14 @@ def respondent_shares(responses: DataFrame, aliases: DataFrame) -> DataFrame:
 def resent_responses(responses: DataFrame) -> DataFrame:
     """Give the responses that equal an earlier one in all but ``row_id``, with the first's id."""
     answers = F.struct(*(name for name in responses.columns if name != "row_id"))
-    # A digest stands in for the answers, so that the long cells are never shuffled.
-    digests = materialize(
-        responses.select("row_id", "survey_year", F.sha2(F.to_json(answers), 256).alias("digest"))
-    )
+    digests = materialize(responses.select("row_id", "survey_year", digest(answers).alias("key")))
     repeated = (
-        digests.groupBy("digest")
+        digests.groupBy("key")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (
-        digests.join(materialize(repeated), "digest")
+        digests.join(materialize(repeated), "key")
         .where(F.col("row_id") != F.col("first_row_id"))
         .select("row_id", "survey_year", "first_row_id")
     )

@@ -47,12 +47,12 @@ def _run_on_inputs(spark: SparkSession, options: Options) -> Run:
         inputs = FolderInputs(spark, options.landing, options.year)
     else:
         inputs = TableInputs(spark, options.data, options.year)
-    return Run(Warehouse.at(spark, options.warehouse), inputs)
+    return Run(Warehouse.open(spark, options.data or options.warehouse, options.warehouse), inputs)
 
 
 def _init(spark: SparkSession, options: Options) -> None:
-    """Create the tables that are absent."""
-    Warehouse.at(spark, options.warehouse).create(options.reset)
+    """Create the tables that are absent, keeping any that lie in the folder as plain Parquet."""
+    Warehouse.open(spark, options.warehouse, options.warehouse).create(options.reset)
 
 
 def _tables(spark: SparkSession, options: Options) -> None:
@@ -62,8 +62,11 @@ def _tables(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Load the sources and rebuild the summary, or take up a refresh that stopped."""
-    run = _run_on_inputs(spark, options)
-    for report in refresh.refresh(run, options.step, options.source, options.dry_run):
+    if options.dry_run:
+        for step in refresh.planned_steps(options.step, options.source):
+            print(f"{step:<15} planned")
+        return
+    for report in refresh.refresh(_run_on_inputs(spark, options), options.step, options.source):
         counts = " ".join(f"{name}={value}" for name, value in report.counts.items())
         print(f"{report.step:<15} {report.status:<12} {report.seconds:>7.1f}s  {counts}".rstrip())
 
@@ -75,7 +78,7 @@ def _categorize(spark: SparkSession, options: Options) -> None:
 
 def _purge(spark: SparkSession, options: Options) -> None:
     """Delete expired offers with their links, and update the summary of the skills concerned."""
-    warehouse = Warehouse.at(spark, options.warehouse)
+    warehouse = Warehouse.open(spark, options.warehouse, options.warehouse)
     run_time = options.run_time or utc_now()
     retention.purge_and_update_summary(warehouse, run_time, options.months, options.year)
 

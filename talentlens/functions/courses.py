@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from talentlens.functions.text import WHITE_SPACE, empty_as_null, strip
+from talentlens.functions.text import WHITE_SPACE, empty_as_null, extract, strip
 
 # 'You will master / discover / learn', with the spellings found on the course site.
 _LEAD_IN = rf"vous{WHITE_SPACE}+(?:ma[îi]trisere[zs]|d[ée]couvrirez|apprendrez){WHITE_SPACE}*"
@@ -29,7 +29,7 @@ def level_label(text: Column | str) -> Column:
 
 def duration_months(text: Column | str) -> Column:
     """The first number of months that a text states; else null."""
-    return F.regexp_extract(text, rf"(\d+){WHITE_SPACE}*mois", 1).try_cast("int")
+    return extract(text, rf"(\d+){WHITE_SPACE}*mois").try_cast("int")
 
 
 def without_lead_in(text: Column, bold: Column) -> Column:

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from talentlens.functions.text import extract
+
 # An ISO date, optionally with a time, a fraction and a zone. The group leaves the zone out.
 _ISO_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\d(?:\z|T\d\d:\d\d:\d\d(?:\.\d+)?))"
@@ -26,7 +28,7 @@ def timestamp(moment: datetime) -> Column:
 
 def iso_timestamp(text: Column | str) -> Column:
     """Read an ISO date or date-time as written, ignoring its zone; null if it isn't a real one."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return extract(text, _ISO_TIME).try_cast("timestamp_ntz")
 
 
 def month_of(moment: Column) -> Column:
@@ -41,4 +43,4 @@ def months_before(moment: Column, months: int) -> Column:
 
 def year_in_file_name(path: Column | str) -> Column:
     """The first four consecutive digits of a file's name, not of its folders; else null."""
-    return F.regexp_extract(F.substring_index(path, "/", -1), r"(\d{4})", 1).try_cast("int")
+    return extract(F.substring_index(path, "/", -1), r"(\d{4})").try_cast("int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from talentlens.functions.text import WHITE_SPACE
+from talentlens.functions.text import WHITE_SPACE, extract
 
 EUR_PER_USD = 0.92
 
@@ -25,7 +25,7 @@ _NUMBER = r"(\d+(?:\.\d+)?)"
 
 
 def _range_digits(label: Column) -> list[Column]:
-    return [F.regexp_extract(label, _RANGE, group) for group in (1, 2)]
+    return [extract(label, _RANGE, group) for group in (1, 2)]
 
 
 def salary_bounds(label: Column) -> tuple[Column, Column]:
@@ -40,7 +40,7 @@ def salary_bounds(label: Column) -> tuple[Column, Column]:
 
 def salary_overflows(label: Column) -> Column:
     """Tell whether a label's first range has an amount too large to store."""
-    low, high = ((text != "") & text.try_cast("int").isNull() for text in _range_digits(label))
+    low, high = (text.isNotNull() & text.try_cast("int").isNull() for text in _range_digits(label))
     return low | high
 
 
@@ -76,7 +76,7 @@ def yearly_range(compact: Column, period: Column) -> tuple[Column, Column]:
     """The smaller and larger amount of a compact label, brought to a year."""
 
     def number(pattern: str) -> Column:
-        return F.regexp_extract(compact, pattern, 1).try_cast("double")
+        return extract(compact, pattern).try_cast("double")
 
     first = number(f"{_NUMBER}euro")
     second = F.coalesce(number(f"euros?à{_NUMBER}"), first)

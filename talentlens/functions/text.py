@@ -41,6 +41,11 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """A group of a pattern's first match; null without one, which casts far faster than ''."""
+    return empty_as_null(F.regexp_extract(text, pattern, group))
+
+
 def tokenize(text: Column | str) -> Column:
     """Split at every separator. Neighbouring separators leave an empty token between them."""
     return F.split(text, TOKEN_SEPARATOR)
@@ -61,6 +66,11 @@ def same_text(left: str, right: str) -> Column:
     return (F.xxhash64(left) == F.xxhash64(right)) & F.col(left).between(F.col(right), F.col(right))
 
 
+def digest(values: Column) -> Column:
+    """32 bytes that stand in for a struct or array as a key, so that its texts aren't shuffled."""
+    return F.unhex(F.sha2(F.to_json(values), 256))
+
+
 def name_matches(name: Column, pattern: str) -> Column:
     """Match a whole name, ignoring case but not accents.
 

@@ -95,7 +95,7 @@ def find_aliases(
         candidates = _candidates(documents, F.broadcast(words), F.broadcast(seams))
     else:
         found = _candidates(documents.select(*key, "text"), words, seams)
-        candidates = documents.join(found.select(*key, "_word", "_phrase"), list(key))
+        candidates = documents.join(found.select(*key, "_place", "_word", "_phrase"), list(key))
 
     phrase = F.when(F.col("text").contains(F.col("_phrase.alias")), F.col("_phrase"))
     matches = candidates.select(*carried, "_place", F.inline_outer(F.array("_word", phrase)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,8 @@ from talentlens.operators.merging import missing_rows, with_parent
 from talentlens.operators.ranking import first_per_group
 from talentlens.plans.offers import with_population
 from talentlens.schemas import (
-    DEPARTMENTS,
     JOB_OFFER_SKILLS,
     JOB_OFFERS,
-    LOADED_TABLES,
     MARKET_SUMMARY,
     MARKET_TABLES,
     SKILLS,
@@ -27,19 +26,23 @@ from talentlens.schemas import (
 )
 from talentlens.scratch import materialize, new_folder
 from talentlens.sources.tables import Tables
+from talentlens.threads import concurrently
 from talentlens.warehouse.constraints import count_violations
 from talentlens.warehouse.layout import STORE_TABLES, Warehouse
 from talentlens.warehouse.store import Transaction
 from talentlens.warehouse.views import row_counts
 
 
-def copy_tables_in(warehouse: Warehouse, tables: Tables) -> None:
-    """Copy a data folder's stored tables, as they are, into those of a warehouse that are empty."""
+def copy_tables_in(warehouse: Warehouse, given: Mapping[Table, DataFrame]) -> None:
+    """Copy tables, exactly as they are, into those of a warehouse that were never written."""
     for name, store in warehouse.stores.items():
         with store.transaction(check_keys=False) as pending:
-            for table in STORE_TABLES[name]:
-                if table is not MARKET_SUMMARY and not pending.paths.get(table.name):
-                    pending.append(table, tables.read(table))
+            copies = [
+                partial(pending.append, table, given[table])
+                for table in STORE_TABLES[name]
+                if table in given and not pending.paths.get(table.name)
+            ]
+            concurrently(store.spark, *copies)
 
 
 def compare_copies(given: DataFrame, written: DataFrame) -> DataFrame:
@@ -121,10 +124,10 @@ def init_warehouse(
 
     Tables that were written before are left alone, unless ``reset`` first recreates them empty.
     """
-    tables = Tables(spark, data_dir)
+    given = Tables(spark, data_dir).stored()
     warehouse = Warehouse.at(spark, warehouse_dir or new_folder(spark, "warehouse"))
     warehouse.create(reset)
-    copy_tables_in(warehouse, tables)
+    copy_tables_in(warehouse, given)
     # Creating again must be harmless, which the comparison below then shows.
     warehouse.create()
 
@@ -132,17 +135,16 @@ def init_warehouse(
     reports = []
     for store, declared in STORE_TABLES.items():
         for table in declared:
-            given = written[table] if table is MARKET_SUMMARY else tables.read(table)
+            compared = compare_copies(given.get(table, written[table]), written[table])
             names = F.lit(store).alias("store"), F.lit(table.name).alias("table_name")
-            reports.append(compare_copies(given, written[table]).select(*names, "*"))
+            reports.append(compared.select(*names, "*"))
     return reduce(DataFrame.unionByName, reports)
 
 
 @job
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the stored tables against their unique, not-null, foreign-key and length rules."""
-    tables = Tables(spark, data_dir)
-    return count_violations({table: tables.read(table) for table in (DEPARTMENTS, *LOADED_TABLES)})
+    return count_violations(Tables(spark, data_dir).stored())
 
 
 @job

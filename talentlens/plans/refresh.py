@@ -11,7 +11,7 @@ import time
 import uuid
 from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +53,12 @@ _RUN_NOTE = "refresh"
 
 @dataclass(frozen=True)
 class StepReport:
-    """What became of one step: 'planned' in a dry run, 'done', or 'done earlier' on a restart."""
+    """What became of one step. Its ``status`` is 'done', or 'done earlier' on a restart."""
 
     step: str
     status: str
-    counts: Counts = field(default_factory=dict)
-    seconds: float = 0.0
+    counts: Counts
+    seconds: float
 
 
 class RefreshStopped(Exception):
@@ -119,17 +119,14 @@ def refresh(
     run: Run,
     stage: str = "all",
     source: str = "all",
-    dry_run: bool = False,
     before_commit: Callable[[StepReport], None] = lambda report: None,
 ) -> list[StepReport]:
     """Run the chosen steps, or the rest of them if the last such refresh stopped midway.
 
     ``before_commit`` sees each step's counts once it has written everything. If it raises, that
-    step leaves no trace. A ``dry_run`` only lists the steps.
+    step leaves no trace. For a dry run, see ``planned_steps``.
     """
     steps = planned_steps(stage, source)
-    if dry_run:
-        return [StepReport(step, "planned") for step in steps]
     run_id = _open_run(run.warehouse, steps)
     reports = {step: _finished_step(run.warehouse, run_id, step) for step in steps}
     for phase in _PHASES:

@@ -1,4 +1,8 @@
-"""Lists, lookups and rankings of skills. Ties always go to the lowest name by code point."""
+"""Lists, lookups and rankings of skills. Ties always go to the lowest name by code point.
+
+With ``stored``, a job reads a warehouse's summary as it was last built instead of computing it.
+That takes the same short time for any number of offers, but misses what was loaded since.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from talentlens.jobs import job
 from talentlens.operators.links import linked_offers, skill_names
 from talentlens.operators.ranking import first_per_group
 from talentlens.plans.summary import (
+    SKILL_COUNTS,
     SKILL_MEASURES,
     SUMMARY_MEASURES,
     skill_measures,
@@ -31,6 +36,12 @@ def current_measures(tables: Tables, year: int = LATEST_SURVEY_YEAR) -> DataFram
     )
 
 
+def stored_measures(tables: Tables) -> DataFrame:
+    """Every skill's row of the stored summary. A skill that came since has counts of 0."""
+    summary = skill_names(tables.skills, "category").join(tables.market_summary, "skill_id", "left")
+    return summary.fillna(0, list(SKILL_COUNTS))
+
+
 def _by_demand(name: str) -> list[Column]:
     return [F.desc("job_offer_count"), F.asc(name)]
 
@@ -93,23 +104,33 @@ def top_by_pay(
 
 
 @job
-def list_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_skills(spark: SparkSession, data_dir: str, *, stored: bool = False) -> DataFrame:
     """List every skill with its demand, usage, pay and number of trainings, most demanded first."""
-    return skill_cards(current_measures(Tables(spark, data_dir))).orderBy(*_by_demand("name"))
+    measures = (stored_measures if stored else current_measures)(Tables(spark, data_dir))
+    return skill_cards(measures).orderBy(*_by_demand("name"))
 
 
 @job
 def get_skill(
-    spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = EXAMPLE_LOOKUPS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    patterns: Sequence[str] = EXAMPLE_LOOKUPS,
+    stored: bool = False,
 ) -> DataFrame:
     """Look skills up by name or pattern, giving the most demanded match of each request."""
-    return look_up_skills(skill_cards(current_measures(Tables(spark, data_dir))), patterns)
+    measures = (stored_measures if stored else current_measures)(Tables(spark, data_dir))
+    return look_up_skills(skill_cards(measures), patterns)
 
 
 @job
-def market_top_skills(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
+def market_top_skills(
+    spark: SparkSession, data_dir: str, *, limit: int = 20, stored: bool = False
+) -> DataFrame:
     """Show the most demanded skills with their full market summary."""
     tables = Tables(spark, data_dir)
+    if stored:
+        return top_by_demand(stored_measures(tables), limit)
     summary = with_top_department(
         current_measures(tables), tables.job_offer_skills, tables.job_offers, tables.departments
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from talentlens import files
 from talentlens.functions.dates import year_in_file_name
-from talentlens.functions.text import empty_as_null
+from talentlens.functions.text import empty_as_null, extract
 from talentlens.operators.sizing import local_frame, spread
 from talentlens.schemas import LATEST_SURVEY_YEAR, SKILL_QUESTIONS, answer_column
 
@@ -73,7 +73,7 @@ def unquote(cell: Column) -> Column:
 
 def with_header(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> DataFrame:
     """Add the ``survey_year`` and the array ``header`` to files of path, kind and content."""
-    first_record = empty_as_null(F.regexp_extract("content", _RECORD, 1))
+    first_record = extract("content", _RECORD)
     header = F.transform(split_cells(first_record), lambda cell: unquote(cell))
     return landed.withColumns(
         {"survey_year": survey_year(F.col("kind"), latest_year), "header": header}

@@ -35,6 +35,7 @@ class Tables:
     survey_stats = _table_property(schemas.SURVEY_STATS)
     trainings = _table_property(schemas.TRAININGS)
     training_skills = _table_property(schemas.TRAINING_SKILLS)
+    market_summary = _table_property(schemas.MARKET_SUMMARY)
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -48,6 +49,10 @@ class Tables:
                 return self._snapshot(store).read(table)
         return self.spark.read.schema(table.ddl).parquet(export_path(self.data_dir, table))
 
+    def stored(self) -> dict[Table, DataFrame]:
+        """Scan the populations and every table that the loads fill."""
+        return {table: self.read(table) for table in (schemas.DEPARTMENTS, *schemas.LOADED_TABLES)}
+
     def _snapshot(self, store: str) -> Snapshot:
         if store not in self._snapshots:
             self._snapshots[store] = Store(self.spark, f"{self.data_dir}/{store}").snapshot()

@@ -149,7 +149,7 @@ def stream_daily_skill_demand(
     """Tag offers as they arrive, and keep a daily count of listed offers per skill."""
     store = Warehouse.open(spark, data_dir, warehouse_dir).market
     feed = backlog_feed(store, data_dir, RAW_OFFERS, batches)
-    catch_up(daily_demand_query(feed, Tables(spark, data_dir).skill_aliases, store))
+    catch_up(spark, daily_demand_query(feed, Tables(spark, data_dir).skill_aliases, store))
     return store.read(DAILY_SKILL_DEMAND)
 
 
@@ -164,7 +164,7 @@ def stream_department_activity(
     """Track offer sightings per department over a sliding week, relative to population."""
     warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
     feed = backlog_feed(warehouse.market, data_dir, RAW_OFFERS, batches)
-    catch_up(department_activity_query(feed, warehouse.market))
+    catch_up(spark, department_activity_query(feed, warehouse.market))
     activity = warehouse.market.read(DEPARTMENT_ACTIVITY)
     return relative_to_population(activity, warehouse.departments())
 
@@ -179,5 +179,5 @@ def stream_offer_listing_spells(
 ) -> DataFrame:
     """Measure from the feed how long each offer stays listed, and when it returns after a pause."""
     store = Warehouse.open(spark, data_dir, warehouse_dir).market
-    catch_up(listing_spells_query(backlog_feed(store, data_dir, RAW_OFFERS, batches), store))
+    catch_up(spark, listing_spells_query(backlog_feed(store, data_dir, RAW_OFFERS, batches), store))
     return store.read(LISTING_SPELLS)

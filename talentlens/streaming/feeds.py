@@ -15,12 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from talentlens import files
 from talentlens.schemas import Table
+from talentlens.session import is_local
 from talentlens.warehouse.changes import replace_rows
 from talentlens.warehouse.layout import export_path
 from talentlens.warehouse.store import Store, Transaction
 
 DEFAULT_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 Sink = Callable[[Transaction, DataFrame], None]
 
 
@@ -90,6 +93,15 @@ def replacing(table: Table) -> Sink:
     return lambda pending, updated: replace_rows(pending, table, updated)
 
 
-def catch_up(query: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, query: DataStreamWriter) -> None:
     """Process everything that has arrived so far, batch by batch, and stop."""
-    query.trigger(availableNow=True).start().awaitTermination()
+    # Spark never coalesces state partitions, and its default number of them swamps one machine.
+    fit_to_machine = is_local(spark) and spark.conf.get(_PARTITIONS, None) is None
+    if fit_to_machine:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        running = query.trigger(availableNow=True).start()
+    finally:
+        if fit_to_machine:
+            spark.conf.unset(_PARTITIONS)
+    running.awaitTermination()

@@ -105,5 +105,5 @@ def stream_offer_upserts(
     """Merge the offer feed batch by batch, and return all offers with their number of skills."""
     warehouse = Warehouse.open(spark, data_dir, warehouse_dir)
     feed = backlog_feed(warehouse.market, data_dir, RAW_OFFERS, batches)
-    catch_up(offer_upsert_query(feed, Tables(spark, data_dir).skill_aliases, warehouse))
+    catch_up(spark, offer_upsert_query(feed, Tables(spark, data_dir).skill_aliases, warehouse))
     return with_skill_count(warehouse.market.snapshot(), JOB_OFFER_SKILLS)

@@ -107,7 +107,7 @@ def stream_survey_stats(
     """Keep per-skill usage and mean pay up to date while survey responses come in."""
     store = Warehouse.open(spark, data_dir, warehouse_dir).market
     feed = backlog_feed(store, data_dir, SURVEY_RESPONSES, batches)
-    catch_up(survey_stats_query(feed, Tables(spark, data_dir).skill_aliases, store))
+    catch_up(spark, survey_stats_query(feed, Tables(spark, data_dir).skill_aliases, store))
     return store.read(LIVE_SURVEY_STATS)
 
 
@@ -123,5 +123,5 @@ def stream_market_summary(
     tables, store = Tables(spark, data_dir), Warehouse.open(spark, data_dir, warehouse_dir).market
     feed = backlog_feed(store, data_dir, JOB_OFFER_SKILLS, batches)
     query = market_summary_query(feed, tables.job_offers, tables.skills, tables.departments, store)
-    catch_up(query)
+    catch_up(spark, query)
     return store.read(LIVE_SUMMARY).drop("skill_id")

@@ -191,7 +191,7 @@ class _Maker(random.Random):
         return [(path, path.split("/")[0], content) for path, content in files.items()]
 
     def survey_responses(self):
-        return [
+        responses = [
             {
                 "row_id": row_id,
                 "survey_year": self.often(2025, [2021, 2022, 2024]),
@@ -207,6 +207,7 @@ class _Maker(random.Random):
             }
             for row_id in self.sample(range(-500, 500), 300)
         ]
+        return responses + [responses[0] | {"row_id": row_id} for row_id in (-900, 900)]
 
     def card(self):
         def part(markup):

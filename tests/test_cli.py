@@ -43,6 +43,10 @@ def test_a_warehouse_is_built_from_plain_files_and_kept_tidy(spark, command, awk
     command("run", "list_skills", root, "--save", tmp_path / "list")
     assert spark.read.parquet(str(tmp_path / "list")).count() == market.read(MARKET_SUMMARY).count()
 
+    assert command(
+        "run", "market_top_skills", root, "--stored"
+    ) == command("run", "market_top_skills", root)
+
     command("purge", root, "--run-time", "2030-01-01")
     assert set(rows(market.read(JOB_OFFERS), "published_at")) == {(None,)}
     command("compact", root)

@@ -182,7 +182,8 @@ def test_frequent_itemsets_stop_at_the_largest_size(spark, chance):
 def test_best_overlaps_are_exact_however_groups_are_split(spark, chance, group_size, max_depth):
     wide = list(range(5, 45))
     requests = [*random_sets(chance, 120, 20, 9), wide, [99]]
-    candidates = [*random_sets(chance, 120, 20, 6), wide[3:]]
+    nearly_alike = [sorted(chance.sample(wide, 38)) for _ in range(20)]
+    candidates = [*random_sets(chance, 120, 20, 6), wide[3:], *nearly_alike]
 
     found = itemsets.best_overlaps(
         local_frame(spark, [(items,) for items in requests], "items array<int>"),

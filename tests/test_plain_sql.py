@@ -1,5 +1,7 @@
 """Every job whose result plain SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from talentlens.jobs import all_jobs, plain_sql
@@ -21,13 +23,28 @@ SORTED_JOBS = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, data_dir, request):
+    """The selected jobs' results. Each is mostly waiting on tiny stages, so several run at once."""
+
+    def run(name):
+        result = all_jobs()[name](spark, data_dir)
+        return result, rows(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in all_jobs() if plain_sql(name)])
-def test_job_agrees_with_its_plain_sql(spark, data_dir, name):
+def test_job_agrees_with_its_plain_sql(outcomes, data_dir, name):
     columns, expected = run_plain_sql(name, data_dir)
-    result = all_jobs()[name](spark, data_dir)
+    result, found = outcomes[name].result()
 
     assert expected
     assert result.columns == columns
-    assert_same_rows(rows(result), expected, ordered=name in SORTED_JOBS)
+    assert_same_rows(found, expected, ordered=name in SORTED_JOBS)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
