@@ -39,8 +39,3 @@ def month_of(moment: Column) -> Column:
 def months_before(moment: Column, months: int) -> Column:
     """Go back by calendar months, keeping the time of day and stopping at the month's last day."""
     return moment - F.make_ym_interval(F.lit(0), F.lit(months))
-
-
-def year_in_file_name(path: Column | str) -> Column:
-    """The first four consecutive digits of a file's name, not of its folders; else null."""
-    return extract(F.substring_index(path, "/", -1), r"(\d{4})").try_cast("int")

@@ -137,10 +137,10 @@ def review_files(inventory: DataFrame, label: str) -> Counts:
     years, total = set(), 0
     for year, absent, files, example, respondents in groups:
         if year is None:
-            log.warning("Skipped %d files without a year in their name, such as %s", files, example)
+            log.warning("Skipped %d file(s) without a year in the name, such as %s", files, example)
             continue
         if absent:
-            log.warning("%d files, such as %s, lack %s", files, example, ", ".join(absent))
+            log.warning("%d file(s), such as %s, lack %s", files, example, ", ".join(absent))
         years.add(year)
         total += respondents
     if not years:

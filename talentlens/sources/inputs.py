@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens import files, scratch
+from talentlens.functions.paths import scanned_path
 from talentlens.operators.sizing import local_frame
 from talentlens.schemas import LANDED_FILES, LATEST_SURVEY_YEAR
 from talentlens.sources.lookups import read_aliases
@@ -79,15 +80,14 @@ class FolderInputs:
             folder = f"{self.root}/{kind}"
             if files.exists(self.spark, folder):
                 texts = self.spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-                landed = landed.union(texts.select("_metadata.file_path", F.lit(kind), "value"))
+                landed = landed.union(texts.select(scanned_path(), F.lit(kind), "value"))
         return landed
 
     def survey(self, kind: str) -> SurveyExport:
         return read_survey_folder(self.spark, f"{self.root}/{kind}", kind, self.latest_year)
 
     def pages(self) -> DataFrame:
-        name = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-        slug = F.when(F.col("kind") == "detail", F.regexp_extract(name, r"([^/]*)\.html\z", 1))
+        slug = F.when(F.col("kind") == "detail", F.regexp_extract("path", r"([^/]*)\.html\z", 1))
         return self.files("listing", "detail").select(
             "path", "kind", slug.alias("slug"), F.col("content").alias("html")
         )

@@ -7,7 +7,7 @@ silently mix them up. Both readers here find cells by header name instead, and g
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -15,9 +15,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from talentlens import files
-from talentlens.functions.dates import year_in_file_name
+from talentlens.functions.paths import scanned_path, year_in_file_name
 from talentlens.functions.text import empty_as_null, extract
 from talentlens.operators.sizing import local_frame, spread
 from talentlens.schemas import LATEST_SURVEY_YEAR, SKILL_QUESTIONS, answer_column
@@ -57,7 +58,7 @@ class SurveyExport:
 
 def survey_year(kind: Column, latest_year: int = LATEST_SURVEY_YEAR) -> Column:
     """The year of the file at ``path``: archive files carry theirs in their name."""
-    return F.when(kind == LATEST, latest_year).otherwise(year_in_file_name("path"))
+    return F.when(kind.isin(LATEST), latest_year).otherwise(year_in_file_name("path"))
 
 
 def split_cells(record: Column) -> Column:
@@ -120,21 +121,20 @@ def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def _read_alike(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-    cells = spark.read.csv(
-        list(paths),
-        schema=", ".join(f"cell_{place} string" for place in range(len(header))),
-        header=True,
-        multiLine=True,
-        escape='"',
-    )
-    # File addresses are percent-encoded, and a plus sign in them is no space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # Spark wants names that differ by more than case, and warns of any that isn't the header's.
+    uses = Counter(title.lower() for title in header)
+    names = [
+        title if title and uses[title.lower()] == 1 else f"cell_{place}"
+        for place, title in enumerate(header)
+    ]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    cells = spark.read.csv(list(paths), schema, header=True, multiLine=True, escape='"')
     absent = F.lit(None).cast("string")
     columns = [
-        (empty_as_null(f"cell_{header.index(title)}") if title in header else absent).alias(name)
+        (empty_as_null(names[header.index(title)]) if title in header else absent).alias(name)
         for name, title in HEADERS.items()
     ]
-    return cells.select(path.alias("path"), *columns)
+    return cells.select(scanned_path().alias("path"), *columns)
 
 
 def read_survey_folder(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talentlens.analytics.employers import company_key
 from talentlens.analytics.pay import experience_band
-from talentlens.functions import courses, dates, numbers, offers, salaries, text
+from talentlens.functions import courses, dates, numbers, offers, paths, salaries, text
 from talentlens.operators.sizing import local_frame
 from tests.support import evaluate, rows
 
@@ -145,7 +145,7 @@ def test_going_back_by_months_keeps_the_time_and_stops_at_the_months_end(spark):
 
 def test_a_files_year_comes_from_its_name(spark):
     expected = {"2020/survey_20210615_2025.csv": 2021, "2020/draft_123.csv": None}
-    assert_maps(spark, dates.year_in_file_name, expected)
+    assert_maps(spark, paths.year_in_file_name, expected)
 
 
 def test_department_codes_are_text(spark):
