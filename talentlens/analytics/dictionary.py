@@ -82,7 +82,7 @@ def skill_candidates(
 ) -> DataFrame:
     """Find unknown tokens that enough offers and enough respondents both use.
 
-    The survey's few candidates are found first, so that the offers' everyday words are dropped
+    The respondents' few candidates are found first, so that the offers' everyday words are dropped
     before anything is shuffled.
     """
     answers = spread(responses).select(F.explode(F.array_distinct(all_items())).alias("token"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from talentlens.jobs import job
 from talentlens.operators.graphs import connected_components
-from talentlens.operators.links import linked_offers, skill_names
-from talentlens.operators.merging import with_parent
+from talentlens.operators.links import linked_offers, skill_names, skill_sets
 from talentlens.operators.neighbours import nearest_neighbours
 from talentlens.operators.ranking import most_frequent
 from talentlens.operators.spelling import one_edit_ties
@@ -25,20 +24,13 @@ SHORTEST_NAME_WITH_TYPO = 8
 _SKETCH_PRECISION = 14
 
 
-def company_skill_counts(offers: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
-    """Count each named ``company``'s offers per existing skill."""
-    return (
-        linked_offers(links, offers.dropna(subset="company"), "company")
-        .join(skill_names(skills), "skill_id")
-        .groupBy("company", "skill_id", "skill")
-        .count()
-    )
-
-
 def hiring_profiles(offers: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
     """Tell how much, where and when each company hires, and the skill that it asks for most."""
     asked = (
-        company_skill_counts(offers, links, skills)
+        linked_offers(links, offers.dropna(subset="company"), "company")
+        .groupBy("company", "skill_id")
+        .count()
+        .join(skill_names(skills), "skill_id")
         .groupBy("company")
         .agg(F.count("*").alias("skill_count"), most_frequent("skill", "count").alias("top_skill"))
     )
@@ -94,24 +86,22 @@ def skill_vectors(
     offers: DataFrame, links: DataFrame, skills: DataFrame, min_offers: int
 ) -> DataFrame:
     """Describe each company with enough linked offers by its offers per skill, at unit length."""
-    linked = with_parent(links, skills, "skill_id").select(F.col("job_offer_id").alias("id"))
-    active = (
-        offers.join(linked, "id", "left_semi")
-        .groupBy("company")
-        .count()
-        .where(F.col("count") >= min_offers)
-    )
     index = (F.row_number().over(Window.orderBy("id")) - 1).alias("index")
     length = F.col("length")
+    # Each offer has exactly one skill in first place, so counting those counts the offers.
     return (
-        company_skill_counts(offers, links, skills)
-        .join(skills.select(F.col("id").alias("skill_id"), index), "skill_id")
-        .join(active, "company", "left_semi")
+        linked_offers(skill_sets(links, skills), offers.dropna(subset="company"), "company")
+        .select("company", F.posexplode("items").alias("place", "id"))
+        .groupBy("company", "id")
+        .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("first_places"))
+        .join(skills.select("id", index), "id")
         .groupBy(F.col("company").alias("key"))
         .agg(
             F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries"),
             F.sqrt(F.sum(F.pow("count", 2))).alias("length"),
+            F.sum("first_places").alias("offers"),
         )
+        .where(F.col("offers") >= min_offers)
         .select(
             "key",
             F.col("entries.index").alias("indices"),

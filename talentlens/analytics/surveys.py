@@ -16,7 +16,7 @@ from talentlens.sources.tables import Tables
 
 
 def column_coverage(landed: DataFrame) -> DataFrame:
-    """Describe, for each header name of the survey files, where it exists and how it is filled."""
+    """Describe, for each header name of landed survey files, where it is and how it is filled."""
     years = landed.select(surveys.survey_year(F.col("kind")).alias("survey_year"))
     is_header = F.col("record_number") == 0
     answered = ~surveys.unquote(F.get("cells", "place")).isin("", surveys.NO_ANSWER)

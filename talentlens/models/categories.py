@@ -1,6 +1,6 @@
 """Suggesting a skill's category from the company that it keeps.
 
-A skill has *clues*: the survey questions under which it is named, and the skills that offers ask
+A skill has *clues*: the questions under which developers name it, and the skills that offers ask
 for along with it. Each clue votes for the categories of the other skills that have it too.
 """
 

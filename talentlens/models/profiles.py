@@ -67,7 +67,7 @@ def describe_clusters(means: DataFrame, limit: int = 5) -> DataFrame:
 def cluster_developer_profiles(
     spark: SparkSession, data_dir: str, *, clusters: int = 8
 ) -> DataFrame:
-    """Segment the surveyed developers who name a skill into profiles, and log what each is like."""
+    """Segment surveyed developers who name a skill into profiles, and log what each is like."""
     tables = Tables(spark, data_dir)
     profiles = respondent_profiles(spread(tables.survey_responses), tables.skill_aliases)
     skilled = materialize(profiles.where(F.size("skills") > 0))

@@ -15,7 +15,7 @@ from talentlens.operators.mentions import explode_answers, stated_pay, with_skil
 from talentlens.operators.sizing import spread
 from talentlens.operators.tagging import tag_documents, with_skills
 from talentlens.plans.offers import flatten_offers, with_population
-from talentlens.plans.surveys import file_inventory, review_files
+from talentlens.plans.surveys import check_files, file_inventory
 from talentlens.schemas import ALL_QUESTIONS, JOB_OFFERS, OFFER_COLUMNS
 from talentlens.scratch import new_folder
 from talentlens.sources.inputs import TableInputs
@@ -110,7 +110,7 @@ def ingest_survey_files(
         cleaned.drop("converted_comp_yearly"), f"{folder}/responses", "responses", "survey_year"
     )
     inventory = file_inventory(export.headers, responses, ALL_QUESTIONS)
-    review_files(write_table(inventory, f"{folder}/files", "files"), "survey")
+    check_files(write_table(inventory, f"{folder}/files", "files"), "survey")
     return responses
 
 

@@ -1,4 +1,4 @@
--- The survey files whose year is known.
+-- Landed CSV exports whose year is known.
 SELECT * FROM (
     SELECT path, kind, ltrim(content, chr(65279)) AS content,
         if(

@@ -124,7 +124,7 @@ def file_inventory(headers: DataFrame, records: DataFrame, questions: Sequence[s
     )
 
 
-def review_files(inventory: DataFrame, label: str) -> Counts:
+def check_files(inventory: DataFrame, label: str) -> Counts:
     """Warn of skipped files and absent columns, and fail if no file is usable.
 
     Files are summed up by year and by what they lack, so there are few warnings for any number.
@@ -164,7 +164,7 @@ def _prepare_survey(run: Run, source: SurveySource) -> PreparedLoad:
         lambda: materialize(source.unknown(records, run.aliases)),
     )
     counts, skill_years, unmatched = concurrently(
-        run.spark, lambda: review_files(inventory, kind), usage.count, unknown.count
+        run.spark, lambda: check_files(inventory, kind), usage.count, unknown.count
     )
     writes = (
         lambda pending: merge_statistics(pending, usage, run.now),

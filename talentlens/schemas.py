@@ -35,7 +35,7 @@ class Table:
         return rows.selectExpr(*casts)
 
 
-# The survey questions that list skills, and the CSV header of each, in questionnaire order.
+# The questions in which developers list their skills, in order, and the CSV header of each.
 SKILL_QUESTIONS = {
     "language": "LanguageHaveWorkedWith",
     "database": "DatabaseHaveWorkedWith",

@@ -22,6 +22,9 @@ from talentlens.warehouse.store import Store, Transaction
 
 DEFAULT_BATCHES = 3
 
+# Bounds what a restart repeats, and how many copies of one row can meet in a task.
+MAX_FILES_PER_BATCH = 1000
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 Sink = Callable[[Transaction, DataFrame], None]
@@ -44,7 +47,7 @@ def _noted_folder(store: Store, name: str, fill: Callable[[str], None] | None =
 
 
 def backlog_feed(store: Store, data_dir: str, table: Table, batches: int) -> DataFrame:
-    """Stream a data folder's table in about so many batches.
+    """Stream a data folder's table in about so many batches, or more if it is very large.
 
     A table that is a folder of files is read in place, so a later run picks up the files added
     since. A single file can't be a feed; it is split into one under the store, once.
@@ -60,21 +63,24 @@ def backlog_feed(store: Store, data_dir: str, table: Table, batches: int) -> Dat
     feed = _noted_folder(
         store, f"feeds/{table.name}", split
     ) if files.is_file(spark, path) else path
-    waiting = len(reader.parquet(feed).inputFiles())
-    return read_feed(spark, feed, table, max(1, math.ceil(waiting / batches)))
+    share = math.ceil(len(reader.parquet(feed).inputFiles()) / batches)
+    return read_feed(spark, feed, table, min(max(share, 1), MAX_FILES_PER_BATCH))
 
 
-def into_store(updates: DataFrame, store: Store, name: str, sink: Sink) -> DataStreamWriter:
+def into_store(
+    updates: DataFrame, store: Store, name: str, sink: Sink, cache: bool = True
+) -> DataStreamWriter:
     """Prepare a query that commits each batch of new or updated rows through ``sink``.
 
     Its checkpoint lies in the store, beside the tables that it describes. Call ``start`` on the
-    result to follow a live feed, or hand it to ``catch_up``.
+    result to follow a live feed, or hand it to ``catch_up``. Turn ``cache`` off only if the stream
+    has no state and the sink reads its batch once.
     """
     progress = f"streams/{name}/batch"
 
     def commit(batch: DataFrame, number: int) -> None:
         # Even a batch that is then skipped has to be computed, for Spark's own state to move on.
-        has_rows = batch.persist().count() > 0
+        has_rows = (batch.persist() if cache else batch).count() > 0
         try:
             # Sinks merge by key, and checking that again would add to every batch's delay.
             with store.transaction(check_keys=False) as pending:

@@ -91,7 +91,8 @@ def offer_upsert_query(
         with staged(collapse_sightings(sightings, F.col("seq"), aliases, departments)) as batch:
             merge_sightings(pending, batch, utc_now())
 
-    return into_store(feed.where(has_offer_id()), warehouse.market, "offer_upserts", sink)
+    identified = feed.where(has_offer_id())
+    return into_store(identified, warehouse.market, "offer_upserts", sink, cache=False)
 
 
 @job

@@ -213,6 +213,46 @@ def test_forecasts_ignore_the_months_being_forecast(spark, awkward_dir, make_dat
     assert_same_rows(with_future, without)
 
 
+def test_text_models_account_for_every_untidy_offer(spark, awkward_dir):
+    offer_ids = {row["id"] for row in read_records(awkward_dir, "raw_offers") if row["id"]}
+    found = themes.discover_job_themes(spark, awkward_dir).collect()
+    assert sum(row.offer_count for row in found) == len(offer_ids)
+
+    judged = ambiguity.tag_ambiguous_skills(spark, awkward_dir).collect()
+    assert len({(row.external_id, row.term) for row in judged}) == len(judged) > 0
+    assert all(row.external_id in offer_ids and 0 <= row.probability <= 1 for row in judged)
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        ambiguity.tag_ambiguous_skills,
+        forecast.forecast_skill_demand,
+        pay.skill_salary_premiums,
+        profiles.cluster_developer_profiles,
+        recommendations.recommend_next_skills,
+        themes.discover_job_themes,
+    ],
+)
+def test_nothing_to_learn_from_gives_no_rows(spark, make_data, model):
+    assert rows(model(spark, make_data())) == []
+
+
+def test_a_single_profile_or_text_makes_a_single_group(spark, make_data):
+    data_dir = make_data(
+        skill_aliases=[("a", "A")],
+        survey_responses=[
+            {"row_id": row_id, "language_have_worked_with": "a"} for row_id in (1, 2)
+        ],
+        raw_offers=sightings([("Analyste", None)]),
+    )
+    found = rows(profiles.cluster_developer_profiles(spark, data_dir))
+    assert sorted(found) == [(1, 1, 0, 0.0), (2, 1, 0, 0.0)]
+    assert rows(
+        themes.discover_job_themes(spark, data_dir)
+    ) == [(0, 1, 1.0, "Analyste", "analyste", None)]
+
+
 def sightings(texts):
     """Raw offers from made-up pairs of title and description."""
     return [(seq, JULY, "k", f"E{seq}", *text) for seq, text in enumerate(texts)]
