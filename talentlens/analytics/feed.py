@@ -60,7 +60,7 @@ def repost_chains(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataF
     vacancy = F.when(complete, F.array("dept_code", "company", "title")).otherwise(
         F.array(F.col("id").cast("string"))
     )
-    order = ["published_at", "external_id"]
+    order = ["published_at", "external_id", "id"]
     described = offers.withColumns({name: normalize(name) for name in ("company", "title")})
     posts = materialize(
         with_runs(
@@ -79,6 +79,7 @@ def repost_chains(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataF
         .withColumns({"first": F.min("first").over(chain), "size": F.sum("size").over(chain)})
     )
     return posts.join(chains, part).select(
+        "id",
         "external_id",
         F.col("first.external_id").alias("first_external_id"),
         (F.col("place") - F.col("first.place")).alias("repost_number"),
@@ -88,10 +89,10 @@ def repost_chains(offers: DataFrame, window: timedelta = REPOST_WINDOW) -> DataF
 
 def demand_by_vacancy(offers: DataFrame, links: DataFrame, skills: DataFrame) -> DataFrame:
     """Count each skill's existing offers, and the distinct repost chains that they belong to."""
-    chains = materialize(repost_chains(offers).select("external_id", "first_external_id"))
+    chains = materialize(repost_chains(offers).select("id", "first_external_id"))
     vacancies = F.count_distinct("first_external_id")
     return (
-        linked_offers(links, offers.join(chains, "external_id"), "first_external_id")
+        linked_offers(links, chains, "first_external_id")
         .groupBy("skill_id")
         .agg(
             F.count("*").alias("offer_count"),
@@ -180,7 +181,7 @@ def offer_change_history(
 @job
 def offer_repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link offers that repost one vacancy under new ids, so that demand can count vacancies."""
-    return repost_chains(Tables(spark, data_dir).job_offers)
+    return repost_chains(Tables(spark, data_dir).job_offers).drop("id")
 
 
 @job

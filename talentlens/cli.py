@@ -25,7 +25,7 @@ from talentlens.schemas import (
 )
 from talentlens.session import build_session
 from talentlens.sources.database import DatabaseUnavailable
-from talentlens.sources.inputs import FolderInputs, MissingInput, TableInputs
+from talentlens.sources.inputs import FolderInputs, TableInputs
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.views import row_counts
 
@@ -187,7 +187,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.action(build_session(options.master), options)
-    except (MissingInput, DatabaseUnavailable, ValueError) as error:
+    except (FileNotFoundError, DatabaseUnavailable, ValueError) as error:
         print(f"talentlens: {error}", file=sys.stderr)
         return 1
     return 0

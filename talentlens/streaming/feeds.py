@@ -25,6 +25,7 @@ DEFAULT_BATCHES = 3
 # Bounds what a restart repeats, and how many copies of one row can meet in a task.
 MAX_FILES_PER_BATCH = 1000
 
+_ROWS_WORTH_A_TASK = 1000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 Sink = Callable[[Transaction, DataFrame], None]
@@ -57,7 +58,9 @@ def backlog_feed(store: Store, data_dir: str, table: Table, batches: int) -> Dat
 
     def split(folder: str) -> None:
         backlog = reader.parquet(path)
-        rows_per_file = math.ceil(backlog.count() / batches)
+        per_batch = math.ceil(backlog.count() / batches)
+        tasks = min(max(per_batch // _ROWS_WORTH_A_TASK, 1), spark.sparkContext.defaultParallelism)
+        rows_per_file = math.ceil(per_batch / tasks)
         backlog.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
     feed = _noted_folder(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentlens import files, scratch
 from talentlens.schemas import DEPARTMENTS, MARKET_TABLES, Table
-from talentlens.warehouse.store import Store
+from talentlens.warehouse.store import Paths, Store
 
 MARKET_STORE = "warehouse"
 POPULATION_STORE = "demographics"
@@ -39,6 +39,8 @@ class Warehouse:
         A new store only points at those tables: they are neither copied nor ever changed. Without
         a ``root`` this gives a trial warehouse in the shared scratch folder.
         """
+        if root != data_dir and not files.exists(spark, data_dir):
+            raise FileNotFoundError(f"There is no data folder at {data_dir}")
         warehouse = cls.at(spark, root or scratch.new_folder(spark, "warehouse"))
         for name, store in warehouse.stores.items():
             with store.transaction() as pending:
@@ -66,10 +68,11 @@ class Warehouse:
         return {table: states[name].read(table) for name in states for table in STORE_TABLES[name]}
 
 
-def _stored_paths(spark: SparkSession, data_dir: str, store: str) -> dict[str, list[str]]:
+def _stored_paths(spark: SparkSession, data_dir: str, store: str) -> Paths:
+    """Where a data folder keeps a store's declared tables. Logs and streams' tables stay behind."""
     committed = Store(spark, f"{data_dir}/{store}").snapshot()
     if committed.version:
-        return committed.paths
+        return {table.name: committed.paths.get(table.name, []) for table in STORE_TABLES[store]}
     folder = files.absolute(spark, data_dir)
     exports = {table.name: export_path(folder, table) for table in STORE_TABLES[store]}
     return {name: [path] for name, path in exports.items() if files.exists(spark, path)}

@@ -27,13 +27,21 @@ from talentlens.warehouse.constraints import ConstraintViolation, count_key_faul
 # A table of no more files than this is rewritten whole: finding the affected ones would cost more.
 FEW_FILES = 32
 
+# The folders and files that make up each table, by its name.
+Paths = dict[str, list[str]]
+
+
+def _rebased(paths: Paths, old: str, new: str) -> Paths:
+    def rebase(path: str) -> str:
+        return new + path.removeprefix(old) if path.startswith(old) else path
+
+    return {name: [rebase(path) for path in listed] for name, listed in paths.items()}
+
 
 class Snapshot:
     """The tables of a store at one commit, and the ``notes`` that jobs committed with them."""
 
-    def __init__(
-        self, store: Store, version: int, paths: dict[str, list[str]], notes: dict[str, Any]
-    ) -> None:
+    def __init__(self, store: Store, version: int, paths: Paths, notes: dict[str, Any]) -> None:
         self.store = store
         self.version = version
         self.paths = paths
@@ -139,7 +147,8 @@ class Store:
         if newest is None:
             return Snapshot(self, 0, {}, {})
         state = json.loads("".join(files.read_lines(self.spark, newest)))
-        return Snapshot(self, state["version"], state["paths"], state["notes"])
+        paths = _rebased(state["paths"], "./", f"{self.root}/")
+        return Snapshot(self, state["version"], paths, state["notes"])
 
     def read(self, table: Table) -> DataFrame:
         """Read one table as of now. Take a ``snapshot`` to read several that must agree."""
@@ -153,7 +162,9 @@ class Store:
         if check_keys:
             pending.check_keys()
         if (pending.paths, pending.notes) != (pending.base.paths, pending.base.notes):
-            state = {"version": pending.version, "paths": pending.paths, "notes": pending.notes}
+            # Paths are listed relative to the root, so that a store can be moved or copied whole.
+            paths = _rebased(pending.paths, f"{self.root}/", "./")
+            state = {"version": pending.version, "paths": paths, "notes": pending.notes}
             commit = f"{self.root}/commits/{pending.version:012d}.json"
             files.publish_text(self.spark, commit, json.dumps(state))
 

@@ -71,6 +71,11 @@ def run_plain_sql(name, data_dir):
         return list(result.columns), result.fetchall()
 
 
+def physical_plan(frame):
+    """A DataFrame's plan as text: the final one if it has run, else the initial one."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row):
     return [f"{value:.6e}" if isinstance(value, float) else repr(value) for value in row]
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from talentlens.jobs import all_jobs, plain_sql
-from tests.support import assert_same_rows, rows, run_plain_sql
+from tests.support import assert_same_rows, physical_plan, rows, run_plain_sql
 
 SORTED_JOBS = {
     "best_paid_skills",
@@ -46,5 +46,5 @@ def test_job_agrees_with_its_plain_sql(outcomes, data_dir, name):
     assert expected
     assert result.columns == columns
     assert_same_rows(found, expected, ordered=name in SORTED_JOBS)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]

@@ -1,5 +1,6 @@
 """Commits, partial rewrites and key checks of a store, and the shared scratch folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlsplit
@@ -11,6 +12,7 @@ from talentlens import scratch
 from talentlens.schemas import JOB_OFFER_SKILLS, SKILLS, UNMATCHED_VALUES
 from talentlens.warehouse.changes import add_links
 from talentlens.warehouse.constraints import ConstraintViolation
+from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import FEW_FILES, Store
 from tests.support import rows, table_frame
 
@@ -130,6 +132,30 @@ def test_creating_again_is_harmless_and_a_reset_empties(spark, store):
     assert store.read(SKILLS).dtypes == list(SKILLS.columns.items())
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    with store.transaction() as pending:
+        pending.append(SKILLS, skills(spark, "a"))
+    copy = Store(spark, str(shutil.copytree(store.root.removeprefix("file:"), tmp_path / "copy")))
+    assert names_in(copy) == ["a"]
+    assert all("/copy/" in address for address in copy.read(SKILLS).inputFiles())
+
+
+def test_a_trial_warehouse_starts_from_another_and_leaves_it_alone(spark, tmp_path):
+    original = Warehouse.at(spark, str(tmp_path)).market
+    with original.transaction() as pending:
+        pending.append(SKILLS, skills(spark, "a"))
+        pending.append(UNMATCHED_VALUES, table_frame(spark, UNMATCHED_VALUES, [("offers", "1")]))
+
+    trial = Warehouse.open(spark, str(tmp_path)).market
+    with trial.transaction() as pending:
+        pending.append(SKILLS, skills(spark, "b"))
+
+    assert (names_in(original), names_in(trial)) == (["a"], ["a", "b"])
+    assert rows(trial.read(UNMATCHED_VALUES)) == []
+    with pytest.raises(FileNotFoundError, match="no data folder"):
+        Warehouse.open(spark, str(tmp_path / "nowhere"))
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with scratch.staged(spark.range(3).coalesce(1)) as staged:
         (path,) = local_paths(staged.inputFiles())
