@@ -11,7 +11,9 @@ counts AS (
     GROUP BY skill, month
 ),
 calendar AS (SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM totals),
-grid AS (SELECT skill, unnest((FROM calendar))::DATE AS month FROM (SELECT DISTINCT skill FROM counts)),
+grid AS (
+    SELECT skill, unnest((FROM calendar))::DATE AS month FROM (SELECT DISTINCT skill FROM counts)
+),
 series AS (
     SELECT skill, month, coalesce(offers, 0) AS offer_count, offer_count / all_offers AS share
     FROM grid

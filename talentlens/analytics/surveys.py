@@ -28,12 +28,10 @@ def column_coverage(landed: DataFrame) -> DataFrame:
             (F.array_position("header", name) - 1).cast("int").alias("place"),
         ),
     )
+    dated = surveys.with_header(landed).dropna(subset="survey_year")
+    described = dated.select("path", "survey_year", "content", columns.alias("columns"))
     per_year = (
-        surveys.with_header(spread(landed))
-        .dropna(subset="survey_year")
-        .select("survey_year", "content", columns.alias("columns"))
-        .select("survey_year", "columns", surveys.explode_records())
-        .withColumn("cells", surveys.split_cells(F.col("record")))
+        surveys.explode_records(described)
         .select("survey_year", "record_number", "cells", F.inline_outer("columns"))
         .groupBy("column_name", "survey_year")
         .agg(

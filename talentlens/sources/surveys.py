@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from talentlens import files
 from talentlens.functions.paths import scanned_path, year_in_file_name
 from talentlens.functions.text import empty_as_null, extract
-from talentlens.operators.sizing import local_frame, spread
+from talentlens.operators.sizing import local_frame
 from talentlens.schemas import LATEST_SURVEY_YEAR, SKILL_QUESTIONS, answer_column
 
 LATEST, ARCHIVE = "survey_latest", "survey_archive"
@@ -81,10 +81,19 @@ def with_header(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> Dat
     )
 
 
-def explode_records() -> Column:
-    """Generate a file's ``record_number`` and ``record`` rows. Number 0 is the header."""
-    records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
-    return F.posexplode(records).alias("record_number", "record")
+def explode_records(landed: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by rows of ``record_number`` and ``cells``. 0 is the header.
+
+    Exports are few and large, so a file's records are dealt out before their cells are split.
+    """
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    return (
+        landed.select("*", records.alias("record_number", "record"))
+        .drop("content")
+        .repartition("path", "record_number")
+        .withColumn("cells", split_cells(F.col("record")))
+        .drop("record")
+    )
 
 
 def decode_survey(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> SurveyExport:
@@ -97,21 +106,12 @@ def decode_survey(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> S
         (F.array_position("header", header) - 1).cast("int").alias(name)
         for name, header in HEADERS.items()
     ]
-    records = (
-        with_header(spread(landed), latest_year)
-        .where(F.col("survey_year").isNotNull())
-        .select("path", "survey_year", "content", *places)
-        .select("path", "survey_year", *HEADERS, explode_records())
-        .where(F.col("record_number") > 0)
-        .withColumn("cells", split_cells(F.col("record")))
-        .select(
-            "path",
-            "survey_year",
-            *(empty_as_null(unquote(F.get("cells", name))).alias(name) for name in HEADERS),
-        )
-    )
-    headers = with_header(landed, latest_year).select("path", "survey_year", "header")
-    return SurveyExport(headers, records)
+    described = with_header(landed, latest_year)
+    dated = described.dropna(subset="survey_year").select("path", "survey_year", "content", *places)
+    cells = [empty_as_null(unquote(F.get("cells", name))).alias(name) for name in HEADERS]
+    records = explode_records(dated).where(F.col("record_number") > 0)
+    headers = described.select("path", "survey_year", "header")
+    return SurveyExport(headers, records.select("path", "survey_year", *cells))
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:

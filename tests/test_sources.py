@@ -56,13 +56,14 @@ def test_survey_cells_are_found_by_name_in_untidy_records(spark):
     )
     landed = [("2020/s_2024.csv", surveys.ARCHIVE, content), ("e_2023.csv", surveys.ARCHIVE, "")]
     export = surveys.decode_survey(table_frame(spark, LANDED_FILES, landed))
-    assert rows(export.records, "survey_year", "country", "response_id") == [
+    expected = [
         (2024, 'a "b", c\r\nd', "1"),
         (2024, '5" disk', "2"),
         (2024, "short", None),
         (2024, None, "NA"),
         (2024, "never closed,3", None),
     ]
+    assert_same_rows(rows(export.records, "survey_year", "country", "response_id"), expected)
 
 
 def test_a_very_long_quoted_cell_is_read_whole(spark):
