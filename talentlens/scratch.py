@@ -36,6 +36,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/talentlens-{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, label)
+    system, own_folder = files.resolve(spark, folder)
+    system.mkdirs(own_folder)
+    system.deleteOnExit(own_folder)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
