@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Kernels need some tens of bytes of working memory for each byte of text.
 _CHUNK_BYTES = 2 << 20
@@ -78,6 +79,12 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[is_new]
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """Give each non-null text an unsigned 64-bit hash."""
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values one to one, with the constants of SplitMix64's finaliser."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

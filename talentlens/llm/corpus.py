@@ -11,6 +11,11 @@ from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most
 # A crowded key is dealt out to lanes of about this many rows, and to at most this many lanes.
 _LANE_ROWS = 10_000
 _MAX_LANES = 1 << 16
+_CROWDED_KEYS = 100_000
+
+_BROADCAST_BYTES = 32 << 20
+
+DOCUMENT_KEY_DDL = "doc_key struct<id: bigint, text_hash: bigint>"
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -18,6 +23,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The ``text`` for code that decodes it: never null, and with broken UTF-8 replaced."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def document_key() -> Column:
     """A narrow join key that is never null and tells apart different texts under one id."""
     return F.struct(
@@ -25,7 +35,9 @@ def document_key() -> Column:
     ).alias("doc_key")
 
 
-DOCUMENT_KEY_DDL = "doc_key struct<id: bigint, text_hash: bigint>"
+def lowest_key(column: str = "doc_key") -> Column:
+    """Aggregate document keys into the one with the lowest id, where null counts as highest."""
+    return F.min(F.struct(F.col(column)["id"].isNull(), F.col(column).alias("key")))["key"]
 
 
 def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -38,9 +50,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hinted(narrow: DataFrame) -> DataFrame:
-    """Ask for a broadcast of fixed-width rows if they are counted to be few."""
-    return F.broadcast(narrow) if has_at_most(narrow, BROADCAST_ROWS) else narrow
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Check the number of rows and, if their width can vary, their bytes too."""
+    if not has_at_most(table, BROADCAST_ROWS):
+        return False
+    if not any(kind in table.schema.simpleString() for kind in ("string", "binary", "array")):
+        return True
+    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (size or 0) <= _BROADCAST_BYTES
+
+
+def hinted(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast of a written table if it is measured to be small."""
+    return F.broadcast(table) if _fits_broadcast(table) else table
 
 
 def join_groups(
@@ -48,25 +70,29 @@ def join_groups(
 ) -> DataFrame:
     """Join rows to the one row of their group, even if a group holds most of them.
 
-    ``groups`` is a written table of fixed-width rows, with each key's number of ``members``. If it
-    is too large to broadcast, the rows of crowded keys are dealt out to lanes by their ``member``
-    value. Only a bounded list of the most crowded keys is broadcast for that, so any key outside
-    it holds a negligible share of the rows.
+    ``groups`` is a written table with each key's number of ``members``. If it is too large to
+    broadcast, the rows of crowded keys are dealt out to lanes by their ``member`` value. Only the
+    hashes of a bounded number of the most crowded keys are broadcast for that; any key outside them
+    holds a negligible share of the rows.
     """
-    if has_at_most(groups, BROADCAST_ROWS):
+    if _fits_broadcast(groups):
         return rows.join(F.broadcast(groups), key, how)
-    crowded = F.broadcast(
+    crowded = (
         groups.where(F.col("members") > _LANE_ROWS)
-        .orderBy(F.desc("members"), key)
-        .limit(BROADCAST_ROWS)
-        .select(key, F.least(F.ceil(F.col("members") / _LANE_ROWS), F.lit(_MAX_LANES)).alias("_lane"))
-    )
-    lanes = F.coalesce("_lane", F.lit(1))
-    dealt = rows.join(crowded, key, "left").withColumn("_lane", F.pmod(F.xxhash64(member), lanes))
-    repeated = groups.join(crowded, key, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
+        .groupBy(F.xxhash64(key).alias("_hash"))
+        .agg(F.ceil(F.max("members") / _LANE_ROWS).alias("_lane"))
+        .orderBy(F.desc("_lane"), "_hash")
+        .limit(_CROWDED_KEYS)
     )
-    return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(key))
+        return hashed.join(F.broadcast(crowded), "_hash", "left").withColumn("_lane", lane)
+
+    lanes = F.least(F.coalesce("_lane", F.lit(1)), F.lit(_MAX_LANES))
+    dealt = with_lane(rows, F.pmod(F.xxhash64(member), lanes))
+    repeated = with_lane(groups, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [key, "_lane"], how).drop("_hash", "_lane")
 
 
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:

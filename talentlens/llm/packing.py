@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.llm.batches import from_bytes, offsets_of, text_chunks
-from talentlens.llm.corpus import hinted, text_or_empty
+from talentlens.llm.corpus import decodable_text, hinted
 from talentlens.llm.tokenizing import Encoder
 from talentlens.operators.sequences import with_running_total
 from talentlens.operators.sizing import local_frame
@@ -113,7 +113,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), decodable_text())
     return texts.mapInArrow(cut, _PIECES)
 
 

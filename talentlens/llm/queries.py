@@ -6,6 +6,7 @@ The results are reports: texts and ids appear as digests, which are enough to au
 from __future__ import annotations
 
 import zlib
+from importlib import resources
 from itertools import pairwise
 
 import pyarrow as pa
@@ -14,11 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from talentlens import scratch
-from talentlens.llm import mixing, packing, sharding, token_files
+from talentlens.llm import (
+    embedding_dedup,
+    exact_dedup,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    sharding,
+    token_files,
+    toxicity,
+)
 from talentlens.llm.corpus import text_or_empty
 from talentlens.llm.tokenizing import read_definition
 from talentlens.operators.sizing import spread
 
+TOXICITY_THRESHOLD = 0.7
 MIX = mixing.Recipe(weights=(1, 2, 3), share=1.0, max_epochs=3)
 PACKING_TOKENIZER, PACKING_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 0, 1024
 
@@ -28,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def plain_sql(name: str) -> str:
+    """Return the DuckDB statement of what the query of this name computes."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _ids_crc32(ids: str) -> Column:
     """The CRC-32 of a list of ids, taken as little-endian unsigned 32-bit integers."""
 
@@ -87,3 +104,45 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return packing.place_pieces(digests, SEQUENCE_TOKENS)
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the lines that ten or more documents share, and describe what is left of each."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = line_dedup.drop_common_lines(docs, min_documents=10, min_length=1, keep_first=False)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document which of the documents with the very same text stays."""
+    return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
+
+
+def dedup_near(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 85% of their three-word shingles."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return near_dedup.mark_near_copies(docs, near_dedup.Similarity(shingle_words=3, threshold=0.85))
+
+
+def dedup_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is at least 0.98."""
+    return embedding_dedup.mark_near_vectors(read_table(spark, data_dir, "embeddings"), 0.98)
+
+
+def _held_out() -> Column:
+    """Marks the third of all documents whose labels are kept back to measure the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
+def train_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit the toxicity model on a data folder's documents and the labels that aren't held out."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and tell whose label the model could not have seen."""
+    score = toxicity.toxicity_score(train_toxicity(spark, data_dir))
+    docs = spread(read_table(spark, data_dir, "documents"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))

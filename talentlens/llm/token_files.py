@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from talentlens.llm.batches import text_chunks, to_lists
-from talentlens.llm.corpus import hinted, text_or_empty
+from talentlens.llm.corpus import decodable_text, hinted
 from talentlens.llm.tokenizing import Encoder
 
 _TOKEN_COLUMNS = "part_offset bigint, n_tokens bigint, ids array<int>"
@@ -67,7 +67,7 @@ def write_tokens(
     """
     spark = docs.sparkSession
     kept = [F.struct(*metadata).alias("metadata")] if metadata else []
-    texts = docs.select(F.col("doc_id").cast("bigint"), *kept, text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), *kept, decodable_text())
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_TOKEN_COLUMNS)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
