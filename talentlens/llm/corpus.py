@@ -1,4 +1,4 @@
-"""What the operators share about frames of documents: identity, and joins that survive hot keys."""
+"""What the operators share about frames of documents: their texts and their identity."""
 
 from __future__ import annotations
 
@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.operators.ranking import first_per_group
-from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most
-
-# A crowded key is dealt out to lanes of about this many rows, and to at most this many lanes.
-_LANE_ROWS = 10_000
-_MAX_LANES = 1 << 16
-_CROWDED_KEYS = 100_000
-
-_BROADCAST_BYTES = 32 << 20
+from talentlens.operators.skew import hinted
 
 DOCUMENT_KEY_DDL = "doc_key struct<id: bigint, text_hash: bigint>"
 
@@ -50,51 +43,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Check the number of rows and, if their width can vary, their bytes too."""
-    if not has_at_most(table, BROADCAST_ROWS):
-        return False
-    if not any(kind in table.schema.simpleString() for kind in ("string", "binary", "array")):
-        return True
-    size = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return (size or 0) <= _BROADCAST_BYTES
-
-
-def hinted(table: DataFrame) -> DataFrame:
-    """Ask for a broadcast of a written table if it is measured to be small."""
-    return F.broadcast(table) if _fits_broadcast(table) else table
-
-
-def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, member: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to the one row of their group, even if a group holds most of them.
-
-    ``groups`` is a written table with each key's number of ``members``. If it is too large to
-    broadcast, the rows of crowded keys are dealt out to lanes by their ``member`` value. Only the
-    hashes of a bounded number of the most crowded keys are broadcast for that; any key outside them
-    holds a negligible share of the rows.
-    """
-    if _fits_broadcast(groups):
-        return rows.join(F.broadcast(groups), key, how)
-    crowded = (
-        groups.where(F.col("members") > _LANE_ROWS)
-        .groupBy(F.xxhash64(key).alias("_hash"))
-        .agg(F.ceil(F.max("members") / _LANE_ROWS).alias("_lane"))
-        .orderBy(F.desc("_lane"), "_hash")
-        .limit(_CROWDED_KEYS)
-    )
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        hashed = side.withColumn("_hash", F.xxhash64(key))
-        return hashed.join(F.broadcast(crowded), "_hash", "left").withColumn("_lane", lane)
-
-    lanes = F.least(F.coalesce("_lane", F.lit(1)), F.lit(_MAX_LANES))
-    dealt = with_lane(rows, F.pmod(F.xxhash64(member), lanes))
-    repeated = with_lane(groups, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated, [key, "_lane"], how).drop("_hash", "_lane")
-
-
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Keep one row of every group of documents, with all its columns.
 

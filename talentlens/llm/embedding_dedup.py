@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.llm.corpus import join_groups
 from talentlens.llm.tiles import Tile, group_sizes, link_components, map_tiles, shared_lists
+from talentlens.operators.skew import join_groups
 from talentlens.scratch import materialize
 
 # With this many bits more than it takes to number the vectors, most buckets hold just one.

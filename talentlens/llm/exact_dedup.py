@@ -22,6 +22,7 @@ from talentlens import files
 from talentlens.llm import corpus
 from talentlens.llm.filters import FuseFilter
 from talentlens.operators.sizing import local_frame
+from talentlens.operators.skew import hinted, join_groups
 from talentlens.scratch import materialize, temporary_folder
 
 _STORED = f"digest binary, {corpus.DOCUMENT_KEY_DDL}, text string"
@@ -107,7 +108,7 @@ class Snapshot:
             return local_frame(spark, [], _STORED)
         folders = [f"{self.folder}/texts/bucket={row.bucket}" for row in buckets]
         stored = spark.read.schema(_STORED).parquet(*folders)
-        return stored.join(corpus.hinted(positives.select("digest")), "digest", "left_semi")
+        return stored.join(hinted(positives.select("digest")), "digest", "left_semi")
 
 
 def _digest_counts(batch: DataFrame) -> DataFrame:
@@ -139,11 +140,11 @@ def _decide(batch: DataFrame, counts: DataFrame, snapshots: Sequence[Snapshot])
     doubts = reduce(DataFrame.unionByName, suspected, digests.where("members > 1")).distinct()
 
     # Only a row in doubt keeps its text.
-    rows = corpus.join_groups(_digested(batch), materialize(doubts), "digest", "doc_key", "left")
+    rows = join_groups(_digested(batch), materialize(doubts), "digest", "doc_key", "left")
     text = F.when(F.isnotnull("members"), F.col("text")).alias("text")
     rows = materialize(rows.select("digest", "doc_key", text))
     contested = rows.where(F.isnotnull("text"))
-    checked = corpus.join_groups(contested, materialize(_keepers(contested, stored)), "text", "doc_key")
+    checked = join_groups(contested, materialize(_keepers(contested, stored)), "text", "doc_key")
     unique = rows.where(F.isnull("text")).withColumns({"keeper": F.col("doc_key"), "known": F.lit(False)})
     return materialize(unique.unionByName(checked.drop("members")).drop("text"))
 
@@ -159,7 +160,7 @@ def find_copies(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
 
 def _with_group_size(decisions: DataFrame) -> DataFrame:
     sizes = decisions.groupBy("keeper").agg(F.count("*").alias("members")).where("members > 1")
-    sized = corpus.join_groups(decisions, materialize(sizes), "keeper", "doc_key", "left")
+    sized = join_groups(decisions, materialize(sizes), "keeper", "doc_key", "left")
     kept = (F.col("doc_key") == F.col("keeper")) & ~F.col("known")
     return sized.fillna({"members": 1}).withColumn("kept", kept)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from talentlens.llm import corpus
 from talentlens.llm.batches import from_bytes, hash_texts, offsets_of, text_chunks, to_lists
 from talentlens.llm.filters import BloomFilter, bloom_cells
+from talentlens.operators.skew import hinted, join_groups
 from talentlens.scratch import materialize
 
 # The filters are split by hash into segments, each built by one task.
@@ -119,7 +120,7 @@ def _lines_to_drop(suspects: DataFrame, min_documents: int, keep_first: bool) ->
     if keep_first:
         later = F.slice(lines, 2, F.size(lines))
         lines = F.when(F.col("doc_key") == F.col("first"), later).otherwise(lines)
-    confirmed = corpus.join_groups(suspects, common, "key", "doc_key")
+    confirmed = join_groups(suspects, common, "key", "doc_key")
     return confirmed.groupBy("doc_key").agg(F.flatten(F.collect_set(lines)).alias("dropped"))
 
 
@@ -146,7 +147,7 @@ def drop_common_lines(
     drops = materialize(_lines_to_drop(suspects, min_documents, keep_first))
 
     text = corpus.text_or_empty("row.text")
-    rows = corpus.keyed(docs).join(corpus.hinted(drops), "doc_key", "left")
+    rows = corpus.keyed(docs).join(hinted(drops), "doc_key", "left")
     rows = rows.withColumn("lines", F.split(text, "\n"))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(remaining, lambda line: F.get("lines", line)), "\n")

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.llm.corpus import document_key, join_groups, keyed, text_or_empty
+from talentlens.llm.corpus import document_key, keyed, text_or_empty
 from talentlens.operators.sequences import with_running_total
 from talentlens.operators.sizing import local_frame, overall
+from talentlens.operators.skew import join_groups
 from talentlens.scratch import materialize
 
 _UNIT = ["origin", "doc_key"]
