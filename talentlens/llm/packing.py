@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.llm.batches import from_bytes, offsets_of, text_chunks
-from talentlens.llm.corpus import decodable_text, hinted
-from talentlens.llm.tokenizing import Encoder
+from talentlens.llm.corpus import decodable_text
+from talentlens.llm.tokenizing import worker_encoder
 from talentlens.operators.sequences import with_running_total
 from talentlens.operators.sizing import local_frame
+from talentlens.operators.skew import hinted
 from talentlens.scratch import materialize
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -91,12 +92,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_chunks(batches):
-            encoder = encoder or Encoder(tokenizer)
-            ids, offsets = encoder.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             totals = np.diff(offsets)
             counts = -(-totals // capacity)
             rows = np.repeat(np.arange(len(batch)), counts)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from talentlens.llm.batches import chunk_bounds, to_lists
-from talentlens.llm.tokenizing import Encoder
+from talentlens.llm.tokenizing import Encoder, worker_encoder
 
 _PARTS = ("prompt", "chosen", "rejected")
 _TOKEN_COLUMNS = (
@@ -138,15 +138,14 @@ def format_preferences(
     turns = [f"{part}_turns" for part in _PARTS]
     rendered = split.select("pair_id", _status(template).alias("status"), "n_prompt_turns", *texts, *turns)
     schema = StructType([*rendered.drop(*turns).schema, *StructType.fromDDL(_TOKEN_COLUMNS)])
+    encoder = worker_encoder(pairs.sparkSession, tokenizer, plain_specials=True)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer, plain_specials=True)
             sizes = sum(pc.binary_length(batch[part]).to_numpy() for part in _PARTS)
             for chunk in (batch.slice(*bounds) for bounds in chunk_bounds(sizes)):
                 prompt, chosen, rejected = (
-                    _tokenize(chunk[name], encoder, template.trained_role) for name in turns
+                    _tokenize(chunk[name], encoder(), template.trained_role) for name in turns
                 )
                 columns = [*chunk.drop_columns(turns).columns, prompt[0], *chosen, *rejected]
                 yield pa.record_batch(columns, schema.names)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from talentlens.llm.batches import text_chunks, to_lists
-from talentlens.llm.corpus import decodable_text, hinted
-from talentlens.llm.tokenizing import Encoder
+from talentlens.llm.corpus import decodable_text
+from talentlens.llm.tokenizing import worker_encoder
+from talentlens.operators.skew import hinted
 
 _TOKEN_COLUMNS = "part_offset bigint, n_tokens bigint, ids array<int>"
 
@@ -69,12 +70,12 @@ def write_tokens(
     kept = [F.struct(*metadata).alias("metadata")] if metadata else []
     texts = docs.select(F.col("doc_id").cast("bigint"), *kept, decodable_text())
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_TOKEN_COLUMNS)])
+    encoder = worker_encoder(spark, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        written = 0
         for batch in text_chunks(batches):
-            encoder = encoder or Encoder(tokenizer)
-            ids, offsets = encoder.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             tokens = [written + offsets[:-1], np.diff(offsets), to_lists(ids, offsets)]
             yield pa.record_batch([*batch.drop_columns("text").columns, *tokens], schema.names)
             written += len(ids)

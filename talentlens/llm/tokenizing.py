@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from talentlens.llm.batches import cut_texts, offsets_of, to_bytes, to_lists
+from talentlens.llm.batches import cut_texts, from_bytes, offsets_of, to_bytes, to_lists
 
 # The splitting rule and the normalisers that are known not to look across a word's end.
 _WORD_RULE = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -26,9 +29,10 @@ _LOCAL_NORMALIZERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-_CACHE_BYTES = 128 << 20
-_ENTRY_OVERHEAD_BYTES = 128
-_WORDS_PER_CALL = 128
+# A space, then letters whose size in UTF-8 none of those normalisers changes.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÿ]+$"
+_WORDS_PER_LINE = 100
+_CACHE_BYTES = 24 << 20
 
 
 def read_definition(name: str, folder: str | None = None) -> str:
@@ -44,15 +48,16 @@ def _steps(component: dict | None, key: str) -> list[dict]:
 
 
 def _splits_at_word_ends(config: dict) -> bool:
-    splitters = _steps(config["pre_tokenizer"], "pretokenizers")
-    if not splitters or config["model"].get("dropout"):
-        return False
+    """Recognise a byte-level byte-pair tokenizer with one of the two usual splitting rules."""
+    model, splitters = config["model"], _steps(config["pre_tokenizer"], "pretokenizers")
     return (
-        (splitters[0].get("use_regex", False) or splitters[0].get("pattern") == _WORD_RULE)
-        and all(step["type"] in ("ByteLevel", "Split") for step in splitters)
-        and not any(step.get("add_prefix_space") for step in splitters)
+        [step["type"] for step in splitters] in (["ByteLevel"], ["Split", "ByteLevel"])
+        and (splitters[0].get("use_regex", False) or splitters[0].get("pattern") == _WORD_RULE)
+        and not splitters[-1]["add_prefix_space"]
+        and model["type"] == "BPE"
+        and not (model["dropout"] or model["continuing_subword_prefix"])
         and all(step in _LOCAL_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
-        and not (config["normalizer"] and any(t["normalized"] for t in config["added_tokens"]))
+        and not any(t["normalized"] or t["content"].strip().isalpha() for t in config["added_tokens"])
     )
 
 
@@ -67,6 +72,14 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
+def _token_widths(config: dict) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level token has a character for each."""
+    vocabulary, suffix = config["model"]["vocab"], config["model"]["end_of_word_suffix"] or ""
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    widths[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+    return widths
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole arrays.
 
@@ -76,56 +89,93 @@ class Encoder:
     def __init__(self, definition: str, plain_specials: bool = False) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        config = json.loads(definition)
-        self._by_word = _splits_at_word_ends(config)
-        self._added_tokens = [token["content"] for token in config["added_tokens"]]
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
 
-    @property
-    def vocabulary_size(self) -> int:
-        """The lowest id that the tokenizer doesn't use."""
-        return self._tokenizer.get_vocab_size()
+        config = json.loads(definition)
+        self.works_by_word = _splits_at_word_ends(config)
+        if self.works_by_word:
+            self._added_tokens = [token["content"] for token in config["added_tokens"]]
+            self._widths = _token_widths(config)
+            self._dropped_spaces = 2 - self._widths[self._ask([" a"]).flatten().to_numpy()].sum()
+            self._known_words = pa.array([], pa.large_string())
+            self._known_ids = self._ask([])
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of non-null texts in one array, and the offsets of each text's ids.
 
         ``end_id`` is appended to every text, including an empty one.
         """
-        data, offsets = to_bytes(texts)
-        words, first_words = cut_texts(data, offsets, self._cuts(texts, data, offsets))
-        encoded = self._encode_words(words.dictionary).take(words.indices)
+        if self.works_by_word:
+            words, first_words = self._cut(texts)
+            encoded = self._look_up(words.dictionary).take(words.indices)
+        else:
+            encoded, first_words = self._ask(texts.to_pylist()), np.arange(len(texts) + 1)
         ids = encoded.flatten().to_numpy()
         offsets = encoded.offsets.to_numpy()[first_words].astype(np.int64)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        if not self._by_word:
-            return np.zeros(len(data), bool)
-        cuts = _word_ends(data)
-        for token in self._added_tokens:
+    def _ask(self, texts: list[str]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([encode([text])[0].ids for text in texts], pa.list_(pa.int32()))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        data, offsets = to_bytes(texts)
+        cuts, whole = _word_ends(data), data.tobytes()
+        for token in (token for token in self._added_tokens if token.encode() in whole):
             for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 cuts[offsets[row] : offsets[row + 1]] = False
-        return cuts
-
-    def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            for place, word, encoding in zip(places, new_words, encodings, strict=True):
-                packed[place] = self._known[word] = np.array(encoding.ids, np.int32).tobytes()
-                self._known_bytes += len(word) + len(packed[place]) + _ENTRY_OVERHEAD_BYTES
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return to_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes // 4))
+        return cut_texts(data, offsets, cuts)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """Return the ids of distinct words, remembering the new ones."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            # Common words were met early, so the older half is the one worth keeping.
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        found = pc.index_in(self._known_words, words)
+        entries = np.full(len(words), -1)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+
+        missing = np.flatnonzero(entries < 0)
+        is_plain = pc.match_substring_regex(words.take(missing), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, others = words.take(missing[is_plain]), words.take(missing[~is_plain])
+        added = np.concatenate([missing[is_plain], missing[~is_plain]])
+        entries[added] = len(self._known_words) + np.arange(len(added))
+        self._known_words = pa.concat_arrays([self._known_words, plain, others])
+        self._known_ids = pa.concat_arrays(
+            [self._known_ids, self._ask_in_lines(plain), self._ask(others.to_pylist())]
+        )
+        return self._known_ids.take(entries)
+
+    def _ask_in_lines(self, plain: pa.Array) -> pa.ListArray:
+        """Encode many plain words per call, which halves the cost, and part the ids by width."""
+        data, offsets = to_bytes(plain)
+        lines = from_bytes(data, np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1]))
+        ids = self._ask(lines.to_pylist()).flatten().to_numpy()
+        word_bounds = offsets - self._dropped_spaces * np.arange(len(offsets))
+        return to_lists(ids, np.searchsorted(offsets_of(self._widths[ids]), word_bounds))
+
+
+def worker_encoder(
+    spark: SparkSession, definition: str, plain_specials: bool = False
+) -> Callable[[], Encoder]:
+    """Return a function that gives a task its worker's encoder.
+
+    A worker keeps a broadcast value while its tasks use it, and with it the words met so far.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        state = shared.value
+        if "encoder" not in state:
+            state["encoder"] = Encoder(state["definition"], plain_specials)
+        return state["encoder"]
+
+    return encoder
