@@ -35,7 +35,7 @@ SPACERS = string.whitespace + ".-_*,/~'\N{NO-BREAK SPACE}\N{SOFT HYPHEN}\N{ZERO
 
 _KEEP_SIGN_COST = 2.0
 _LOOKALIKE_COST = 3.0
-_SPACER_COST, _SPACER_BETWEEN_SINGLES_COST = 5.0, 0.5
+_SPACER_COST, _SPACER_BETWEEN_SINGLES_COST = 5.0, 0.125
 _DOUBLED_COST, _STRETCHED_COST = 7.0, 0.25
 
 # Symbol 0 is the word boundary, 1 to 26 are a to z, and all other letters share the rest.
@@ -172,7 +172,8 @@ def _lattice(points: np.ndarray, dropping_costs: np.ndarray) -> tuple[np.ndarray
     shape = (len(points), 2 + max(map(len, LOOKALIKES.values())))
     readings, costs = np.full(shape, _NOTHING, np.int32), np.full(shape, np.inf, np.float32)
     is_sign = (_look_up(_SYMBOL_OF, points) == 0) & ~_look_up(_IS_SPACE, points)
-    readings[:, 0], costs[:, 0], costs[:, 1] = points, _KEEP_SIGN_COST * is_sign, dropping_costs
+    suspect = is_sign | (dropping_costs == _SPACER_BETWEEN_SINGLES_COST)
+    readings[:, 0], costs[:, 0], costs[:, 1] = points, _KEEP_SIGN_COST * suspect, dropping_costs
     signs = np.flatnonzero(_look_up(_IS_LOOKALIKE, points))
     for sign, letters in LOOKALIKES.items():
         cells = signs[points[signs] == ord(sign)], slice(2, 2 + len(letters))

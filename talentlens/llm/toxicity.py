@@ -20,12 +20,13 @@ from pyspark.sql.types import DoubleType, StringType
 
 from talentlens.llm import deobfuscation
 from talentlens.llm.batches import offsets_of, sorted_distinct, text_chunks, text_slices, to_lists
-from talentlens.llm.corpus import decodable_text, hinted
+from talentlens.llm.corpus import decodable_text
+from talentlens.operators.skew import hinted
 from talentlens.scratch import materialize
 
-_STEM_LENGTHS = (4, 6)
-# Each cue is taken to have also appeared in this many clean texts.
-_PRIOR_CLEAN_USES = 0.25
+_STEM_LENGTHS = range(4, 9)
+# The odds against any feature being a cue, before its counts are seen and at the very least after.
+_PRIOR_DOUBT, _LEAST_DOUBT = 1000.0, 0.002
 _EM_STEPS = 300
 
 
@@ -109,14 +110,26 @@ def _cue_lists(examples: DataFrame, cues: pa.Array) -> pa.ListArray:
     return listed.toArrow()["cues"].combine_chunks()
 
 
+def _doubts(toxic: np.ndarray, uses: np.ndarray, base_rate: float) -> np.ndarray:
+    """The odds that a feature is in so many toxic texts by mere chance, as some rare words are."""
+    clean, rate = uses - toxic, toxic / uses
+    evidence = toxic * np.log(rate / base_rate)
+    evidence += clean * np.log(np.maximum(clean, 1) / uses / (1 - base_rate))
+    return _LEAST_DOUBT + _PRIOR_DOUBT * np.exp(-evidence)
+
+
 def _fit_noisy_or(toxic: pa.ListArray, uses: np.ndarray, examples: int) -> tuple[np.ndarray, float]:
-    """Expectation-maximisation. Clean examples enter only through the counts, as no cue fired."""
+    """Expectation-maximisation, in which the doubt about a cue counts as so many clean uses.
+
+    Clean examples enter only through ``uses``, as no cue fired in them.
+    """
     rows, codes = toxic.value_parent_indices().to_numpy(), toxic.flatten().to_numpy()
+    doubts = _doubts(np.bincount(codes, minlength=len(uses)), uses, len(toxic) / (examples + 1))
     chances, leak = np.full(len(uses), 1e-3), 1e-3
     for _ in range(_EM_STEPS):
         explained = _scores(rows, np.log1p(-chances)[codes], leak, len(toxic))
         fired = chances * np.bincount(codes, (1 / explained)[rows], len(uses))
-        chances = fired / (uses + _PRIOR_CLEAN_USES)
+        chances = fired / (uses + doubts)
         leak = leak * (1 / explained).sum() / (examples + 1)
     return chances, float(leak)
 
