@@ -43,6 +43,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """List a folder's files and folders, without those that Spark's readers pass over."""
+    system, location = resolve(spark, folder)
+    paths = (status.getPath().toString() for status in system.listStatus(location))
+    return sorted(path for path in paths if not path.rpartition("/")[2].startswith(("_", ".")))
+
+
+def rename(spark: SparkSession, draft: str, target: str) -> None:
+    """Make a finished folder appear whole under a name that is still free."""
+    system, location = resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(resolve(spark, draft)[1], location):
+        raise FileExistsError(target)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Return the greatest path that matches a wildcard pattern, if there is one."""
     system, location = resolve(spark, pattern)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +14,24 @@ from pyspark.sql.types import StructType
 # Narrow rows, such as keys or aliases, that every executor can comfortably hold in memory.
 BROADCAST_ROWS = 200_000
 
+_KNOWN_SMALL: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
+
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Check a row count without reading past the limit."""
     return rows.select().offset(limit).isEmpty()
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether rows are few enough to broadcast. A frame that is used again isn't recounted."""
+    if rows not in _KNOWN_SMALL:
+        _KNOWN_SMALL[rows] = has_at_most(rows, BROADCAST_ROWS)
+    return _KNOWN_SMALL[rows]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast if the rows are counted to be few. Otherwise the join shuffles."""
-    return F.broadcast(rows) if has_at_most(rows, limit) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most
+from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most, is_small
 
 _BROADCAST_BYTES = 32 << 20
 
@@ -50,6 +50,20 @@ def join_salted(
     return dealt.join(repeated, on & (dealt["_lane"] == repeated["_lane"]), how).drop("_lane")
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Column | str,
+    member: Column | str,
+    how: str = "inner",
+    small: bool | None = None,
+) -> DataFrame:
+    """Broadcast a lookup that is known or counted to be ``small``; otherwise use ``join_salted``."""
+    if is_small(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), on, how)
+    return join_salted(rows, lookup, on, member, how)
+
+
 def join_in_lanes(
     rows: DataFrame, groups: DataFrame, key: str, member: Column | str, how: str = "inner"
 ) -> DataFrame:

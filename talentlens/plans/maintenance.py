@@ -27,9 +27,10 @@ from talentlens.schemas import (
 from talentlens.scratch import materialize, new_folder
 from talentlens.sources.tables import Tables
 from talentlens.threads import concurrently
+from talentlens.warehouse.changes import LAST_IDS_NOTE
 from talentlens.warehouse.constraints import count_violations
 from talentlens.warehouse.layout import STORE_TABLES, Warehouse
-from talentlens.warehouse.store import Transaction
+from talentlens.warehouse.store import Transaction, with_parents_cluster
 from talentlens.warehouse.views import row_counts
 
 
@@ -38,10 +39,12 @@ def copy_tables_in(warehouse: Warehouse, given: Mapping[Table, DataFrame]) -> No
     for name, store in warehouse.stores.items():
         with store.transaction(check_keys=False) as pending:
             copies = [
-                partial(pending.append, table, given[table])
+                partial(pending.append, table, with_parents_cluster(given[table], table, given.get))
                 for table in STORE_TABLES[name]
                 if table in given and not pending.paths.get(table.name)
             ]
+            if copies:
+                pending.notes.pop(LAST_IDS_NOTE, None)
             concurrently(store.spark, *copies)
 
 

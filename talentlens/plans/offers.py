@@ -19,12 +19,12 @@ from talentlens.jobs import job
 from talentlens.operators.ranking import first_per_group
 from talentlens.operators.sizing import local_frame
 from talentlens.operators.tagging import with_skills
-from talentlens.plans.context import PreparedLoad, Run, count_all
+from talentlens.plans.context import PreparedLoad, Run, materialize_counting
 from talentlens.schemas import DEPARTMENTS, JOB_OFFER_SKILLS, JOB_OFFERS, OFFER_COLUMNS
 from talentlens.scratch import materialize
 from talentlens.sources.offers import OFFER_FIELDS, decode_responses
 from talentlens.sources.tables import Tables
-from talentlens.warehouse.changes import log_unmatched, merge_with_skills
+from talentlens.warehouse.changes import Merged, log_unmatched, merge_with_skills
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Transaction
 from talentlens.warehouse.views import with_skill_count
@@ -95,7 +95,7 @@ def landed_batch(files: DataFrame, aliases: DataFrame) -> DataFrame:
     )
     counts = ["sightings", "unreadable_files"]
     flat = flatten_offers(per_id.select("id", "first.*", *counts), keep=counts)
-    return with_skills(flat, aliases, JOB_OFFERS.key)
+    return with_skills(flat, aliases)
 
 
 def untagged_entries(batch: DataFrame) -> DataFrame:
@@ -109,19 +109,19 @@ def merge_offers(
     batch: DataFrame,
     now: datetime,
     update_columns: Sequence[str] = REFRESHED_COLUMNS,
-) -> None:
+    stored: DataFrame | None = None,
+) -> Merged:
     """Upsert tagged offers, register their unseen skills and add their new links."""
     offers = batch.select(*OFFER_COLUMNS, "skills")
-    merge_with_skills(pending, JOB_OFFER_SKILLS, offers, update_columns, now)
+    return merge_with_skills(pending, JOB_OFFER_SKILLS, offers, update_columns, now, stored)
 
 
-def prepare_offers(run: Run) -> PreparedLoad:
-    """Prepare to merge the landed offers with their skills, and to log the untagged ones."""
-    tagged = landed_batch(run.inputs.files("offers"), run.aliases)
-    batch = materialize(with_population(tagged, available_departments(run.warehouse)))
+def prepare_offers(run: Run, files: DataFrame | None = None) -> PreparedLoad:
+    """Prepare to merge the offers of some or all landed files, and to log the untagged ones."""
+    tagged = landed_batch(run.inputs.files("offers") if files is None else files, run.aliases)
     known = F.col("external_id").isNotNull()
-    counts = count_all(
-        batch,
+    batch, counts = materialize_counting(
+        with_population(tagged, available_departments(run.warehouse)),
         raw=F.sum("sightings"),
         unique=F.count_if(known),
         enriched=F.count_if(known & F.col("dept_population").isNotNull()),
@@ -156,7 +156,7 @@ def collapse_sightings(
     )
     flat = with_population(flatten_offers(versions, keep=seen), departments)
     return (
-        with_skills(flat, aliases, ["external_id", "first_seen"])
+        with_skills(flat, aliases)
         .select("*", F.posexplode_outer("skills").alias("place", "skill"))
         .groupBy("external_id")
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,10 @@ from talentlens.schemas import (
     LATEST_SURVEY_YEAR,
     MARKET_SUMMARY,
     SKILLS,
+    Table,
 )
-from talentlens.scratch import materialize, staged
+from talentlens.scratch import materialize, materialize_measuring, staged
+from talentlens.threads import concurrently
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Transaction
 
@@ -45,13 +48,26 @@ def purge_offers(
 ) -> DataFrame:
     """Delete expired offers with their links, and return those links."""
     expired = is_expired(run_time, months)
-    ids = materialize(pending.read(JOB_OFFERS).where(expired).select("id").toDF("job_offer_id"))
-    lost_links = pending.read(JOB_OFFER_SKILLS).join(ids, "job_offer_id", "left_semi")
-    count = ids.count()
-    log.info("Deleting %d expired offers", count)
-    if count:
-        pending.rewrite(JOB_OFFERS, expired, lambda offers: offers.where(~expired))
-        pending.rewrite(JOB_OFFER_SKILLS, ids, lambda links: missing_rows(links, ids, ids.columns))
+    doomed, seen = materialize_measuring(
+        pending.look_up(JOB_OFFERS, expired).select(F.col("id").alias("job_offer_id"), "_file"),
+        offers=F.count("*"),
+    )
+    ids = doomed.select("job_offer_id")
+    lost_links = materialize(pending.look_up(JOB_OFFER_SKILLS, ids))
+    log.info("Deleting %d expired offers", seen["offers"])
+
+    def delete(table: Table, found: DataFrame, rest: Callable[[DataFrame], DataFrame]) -> None:
+        pending.rewrite(table, pending.part_with(table, found), rest, checked=True)
+
+    if seen["offers"]:
+        # Parquet statistics let the scan skip the files of months that have wholly expired.
+        concurrently(
+            pending.store.spark,
+            lambda: delete(JOB_OFFERS, doomed, lambda offers: offers.where(~expired)),
+            lambda: delete(
+                JOB_OFFER_SKILLS, lost_links, lambda links: missing_rows(links, ids, ids.columns)
+            ),
+        )
     return lost_links
 
 

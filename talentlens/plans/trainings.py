@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from talentlens.functions.courses import url_slug
 from talentlens.jobs import job
 from talentlens.operators.ranking import first_per_group
-from talentlens.plans.context import PreparedLoad, Run, count_all
+from talentlens.plans.context import PreparedLoad, Run, materialize_counting
 from talentlens.schemas import TRAINING_COLUMNS, TRAINING_SKILLS
 from talentlens.scratch import materialize
 from talentlens.sources.pages import DEFAULT_SITE, CourseSite, course_cards, course_tags
@@ -63,25 +63,25 @@ def unknown_tag_entries(batch: DataFrame) -> DataFrame:
 def prepare_catalog(run: Run) -> PreparedLoad:
     """Prepare to merge the crawled trainings with their skills, and to log unknown tags."""
     pages, site = run.inputs.pages(), run.site
-    cards, details = concurrently(
+    skipped = F.count_if(_has_title() & ~_in_scope(site))
+    (cards, card_counts), details = concurrently(
         run.spark,
-        lambda: materialize(course_cards(pages, site)),
+        lambda: materialize_counting(course_cards(pages, site), skipped=skipped),
         lambda: materialize(tags_per_slug(course_tags(pages, run.aliases, site))),
     )
-    batch = materialize(catalog_batch(cards, details, site))
-    counts = count_all(
-        batch,
+    batch, counts = materialize_counting(
+        catalog_batch(cards, details, site),
         kept=F.count("*"),
         with_skills=F.count_if(F.size("skills") > 0),
         without_skills=F.count_if(F.size("skills") == 0),
         links=F.sum(F.size("skills")),
-    ) | count_all(cards, skipped=F.count_if(_has_title() & ~_in_scope(site)))
+    )
     tagged = batch.select(*TRAINING_COLUMNS, "skills")
     writes = (
         lambda pending: merge_with_skills(pending, TRAINING_SKILLS, tagged, CARD_COLUMNS, run.now),
         lambda pending: log_unmatched(pending, "trainings", unknown_tag_entries(batch), run.now),
     )
-    return PreparedLoad("trainings", run.warehouse.market, tagged, counts, writes)
+    return PreparedLoad("trainings", run.warehouse.market, tagged, counts | card_counts, writes)
 
 
 def catalog_differences(crawled: DataFrame, stored: DataFrame) -> DataFrame:

@@ -14,6 +14,10 @@ class Table:
 
     ``key`` is the natural key. ``parents`` maps a column to the table whose ``id`` it points at.
     ``max_lengths`` holds the text limits, in code points, of the database that serves the table.
+
+    ``cluster_by`` is SQL for a label that keeps rows which change together in files of their own.
+    A table with ``versioned_by`` is only ever appended to: of the rows that agree in those columns,
+    the ones with the highest ``version`` are current.
     """
 
     name: str
@@ -23,16 +27,18 @@ class Table:
     parents: Mapping[str, Table] = field(default_factory=dict)
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
+    versioned_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Keep exactly the declared columns, in their order and with their types."""
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Keep the declared columns, in their order and with their types, and the ``extra`` ones."""
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *extra)
 
 
 # The questions in which developers list their skills, in order, and the CSV header of each.
@@ -119,6 +125,9 @@ SKILLS = Table(
     max_lengths={"name": 100, "category": 50},
 )
 
+# A load mostly touches recent offers and a purge old ones, so offers and links are stored by month.
+OFFER_MONTH = "coalesce(substring_index(string(date(published_at)), '-', 2), 'undated')"
+
 JOB_OFFERS = Table(
     "job_offers",
     {
@@ -146,6 +155,7 @@ JOB_OFFERS = Table(
         "contract_type": 50,
         "source": 50,
     },
+    cluster_by=OFFER_MONTH,
 )
 
 JOB_OFFER_SKILLS = Table(

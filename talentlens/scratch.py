@@ -10,8 +10,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from talentlens import files
 from talentlens.session import is_local
@@ -59,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and take named aggregates on the way instead of in jobs of their own."""
+    seen = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(seen, *named)), seen.get
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once, into a table that lasts until the ``with`` block ends."""

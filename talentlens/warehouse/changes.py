@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,31 @@ from pyspark.sql import functions as F
 from talentlens.functions.dates import timestamp
 from talentlens.operators.links import skill_names
 from talentlens.operators.merging import missing_rows, upsert, with_new_ids
-from talentlens.operators.sizing import overall
+from talentlens.operators.sizing import broadcast_if_small, overall
 from talentlens.schemas import MARKET_TABLES, SKILLS, UNKNOWN_CATEGORY, UNMATCHED_VALUES, Table
+from talentlens.scratch import materialize_measuring
 from talentlens.threads import concurrently
-from talentlens.warehouse.store import Transaction
+from talentlens.warehouse.constraints import check_batch
+from talentlens.warehouse.store import CLUSTER, Transaction
+
+# The highest id given out so far, by table name, so that a load needn't scan for it.
+LAST_IDS_NOTE = "last_ids"
+
+
+class Merged(NamedTuple):
+    """A batch's ``rows`` as stored, each with its ``action``, and the ``links`` that were new.
+
+    The action is 'inserted', 'updated' or 'same'.
+    """
+
+    rows: DataFrame
+    links: DataFrame
 
 
 def _last_id(pending: Transaction, table: Table) -> Column:
     """The highest id in use, counting links to deleted rows, which no new row may inherit."""
+    if table.name in pending.notes.get(LAST_IDS_NOTE, {}):
+        return F.lit(pending.notes[LAST_IDS_NOTE][table.name]).cast("bigint")
     used = [pending.read(table).select("id")] + [
         pending.read(child).select(F.col(column).alias("id"))
         for child in MARKET_TABLES
@@ -41,32 +60,38 @@ def upsert_rows(
     batch: DataFrame,
     update_columns: Sequence[str],
     now: datetime,
-) -> DataFrame:
-    """Merge a batch by the table's key. Known rows keep their ``id`` and ``created_at``.
-
-    Returns the rewritten part of the table, which includes every row of the batch.
-    """
+) -> None:
+    """Merge a batch into a table that doesn't grow. Known rows keep ``id`` and ``created_at``."""
 
     def complete(rows: DataFrame) -> DataFrame:
         return _as_new_rows(pending, table, rows, now)
 
-    return pending.rewrite(
-        table,
-        batch.select(*table.key),
-        lambda stored: upsert(stored, batch, table.key, update_columns, complete),
-    )
+    check_batch(table, batch)
+    merged = upsert(pending.read(table), batch, table.key, update_columns, complete)
+    pending.overwrite(table, merged, checked=True)
 
 
 def replace_rows(
     pending: Transaction, table: Table, batch: DataFrame, replaced: DataFrame | None = None
 ) -> None:
-    """Put a batch in place of the stored rows with its keys, or of those matching ``replaced``."""
+    """Put a batch in place of the stored rows with its keys, or of those matching ``replaced``.
+
+    A table without clusters is one that doesn't grow, and is rewritten whole.
+    """
     keys = batch.select(*table.key) if replaced is None else replaced
-    pending.rewrite(
-        table,
-        keys,
-        lambda stored: missing_rows(stored, keys, keys.columns).unionByName(table.conform(batch)),
-    )
+
+    def replace(stored: DataFrame) -> DataFrame:
+        return missing_rows(stored, keys, keys.columns).unionByName(table.conform(batch))
+
+    if table.cluster_by:
+        pending.rewrite(table, keys, replace, checked=True)
+    else:
+        pending.overwrite(table, replace(pending.read(table)), checked=True)
+
+
+def supersede_rows(pending: Transaction, table: Table, rows: DataFrame) -> None:
+    """Append new versions of rows to a versioned table, which rewrites nothing."""
+    pending.append(table, rows.withColumn("version", F.lit(pending.version)), checked=True)
 
 
 def register_skills(pending: Transaction, names: DataFrame, now: datetime) -> DataFrame:
@@ -75,18 +100,53 @@ def register_skills(pending: Transaction, names: DataFrame, now: datetime) -> Da
     Returns the ``skill_id`` of every ``skill``, old or new.
     """
     skills = pending.read(SKILLS)
-    unseen = missing_rows(names.select(F.col("skill").alias("name")).distinct(), skills, ["name"])
+    named = names.select(F.col("skill").alias("name")).dropna()
+    unseen = missing_rows(named, skills, ["name"])
     if not unseen.isEmpty():
-        unclassified = unseen.withColumn("category", F.lit(UNKNOWN_CATEGORY))
+        unclassified = unseen.distinct().withColumn("category", F.lit(UNKNOWN_CATEGORY))
         added = _as_new_rows(pending, SKILLS, unclassified, now)
-        skills = pending.overwrite(SKILLS, skills.unionByName(added))
+        skills = pending.overwrite(SKILLS, skills.unionByName(added), checked=True)
     return skill_names(skills)
 
 
-def add_links(pending: Transaction, table: Table, links: DataFrame) -> None:
-    """Append those of the distinct ``links`` that aren't stored yet. None is ever removed."""
-    links = links.select(*table.key)
-    pending.append(table, missing_rows(links, pending.read_around(table, links), table.key))
+def add_links(
+    pending: Transaction, table: Table, links: DataFrame, among: Column | None = None
+) -> DataFrame:
+    """Append those of the distinct ``links`` that aren't stored yet, and return them.
+
+    ``among`` is a condition that all stored links of these owners meet. It lets the scan skip the
+    row groups of other owners. No link is ever removed, and nothing is written if none is new.
+    """
+    owners = links.select(table.key[0]).distinct()
+    stored = pending.read(table).where(F.lit(True) if among is None else among)
+    stored = stored.join(broadcast_if_small(owners), owners.columns, "left_semi")
+    new, seen = materialize_measuring(missing_rows(links, stored, table.key), links=F.count("*"))
+    if seen["links"]:
+        pending.append(table, new, checked=True)
+    return new
+
+
+def _as_merged(
+    pending: Transaction,
+    table: Table,
+    batch: DataFrame,
+    stored: DataFrame,
+    update_columns: Sequence[str],
+    now: datetime,
+) -> DataFrame:
+    """Give each batch row the values to store, its ``action`` and the ``_file`` that holds it."""
+    old = F.col("_old")
+    packed = stored.select(*table.key, F.struct("*").alias("_old"))
+    paired = _as_new_rows(pending, table, batch, now).join(packed, list(table.key), "left")
+    same = reduce(and_, (F.col(name).eqNullSafe(old[name]) for name in update_columns))
+    action = F.when(old.isNull(), "inserted").when(same, "same").otherwise("updated")
+    settled = {
+        name: F.when(old.isNull(), F.col(name)).otherwise(old[name])
+        for name in table.columns
+        if name not in update_columns
+    }
+    merged = paired.withColumns(settled | {"action": action})
+    return merged.select(*table.columns, "skills", "action", "_old._file")
 
 
 def merge_with_skills(
@@ -95,23 +155,52 @@ def merge_with_skills(
     batch: DataFrame,
     update_columns: Sequence[str],
     now: datetime,
-) -> None:
-    """Upsert offers or trainings, and link each to the names in its array ``skills``."""
-    owner_id = link_table.key[0]
+    stored: DataFrame | None = None,
+) -> Merged:
+    """Upsert offers or trainings, and link each to the names in its array ``skills``.
+
+    The table is searched once, unless the caller already has the batch's ``stored`` rows from
+    ``look_up``. Only files with a row that really changes are rewritten, so a batch that was merged
+    before writes nothing.
+    """
+    spark, owner_id = batch.sparkSession, link_table.key[0]
     table = link_table.parents[owner_id]
-    named = batch.select(*table.key, F.explode("skills").alias("skill"))
-    skill_ids, merged = concurrently(
-        batch.sparkSession,
-        lambda: register_skills(pending, named, now),
-        lambda: upsert_rows(pending, table, batch.drop("skills"), update_columns, now),
-    )
-    owners = merged.select(*table.key, F.col("id").alias(owner_id))
-    links = (
-        batch.join(owners, list(table.key))
-        .select(owner_id, F.explode("skills").alias("skill"))
-        .join(skill_ids, "skill")
+    if stored is None:
+        stored = pending.look_up(table, batch.select(*table.key))
+    is_new, row_id = F.col("action") == "inserted", F.col("id")
+    _, (merged, seen) = concurrently(
+        spark,
+        lambda: check_batch(table, batch),
+        lambda: materialize_measuring(
+            _as_merged(pending, table, batch, stored, update_columns, now),
+            changed=F.count_if(F.col("action") != "same"),
+            last_new=F.max(F.when(is_new, row_id)),
+            first_known=F.min(F.when(~is_new, row_id)),
+            last_known=F.max(F.when(~is_new, row_id)),
+        ),
     )
-    add_links(pending, link_table, links)
+    if seen["last_new"] is not None:
+        pending.notes.setdefault(LAST_IDS_NOTE, {})[table.name] = seen["last_new"]
+
+    def write_rows() -> None:
+        updated = merged.where("action = 'updated'")
+        changed = table.conform(merged.where("action != 'same'"))
+        pending.rewrite(
+            table,
+            pending.part_with(table, updated),
+            lambda rows: missing_rows(rows, updated, ["id"]).unionByName(changed),
+            checked=True,
+        )
+
+    def write_links() -> DataFrame:
+        cluster = [F.expr(table.cluster_by).alias(CLUSTER)] if table.cluster_by else []
+        named = merged.select(row_id.alias(owner_id), F.explode("skills").alias("skill"), *cluster)
+        links = named.join(register_skills(pending, named, now), "skill").drop("skill")
+        known = F.col(owner_id).between(F.lit(seen["first_known"]), F.lit(seen["last_known"]))
+        return add_links(pending, link_table, links, known)
+
+    writes = [write_links, write_rows] if seen["changed"] else [write_links]
+    return Merged(merged, concurrently(spark, *writes)[0])
 
 
 def append_to_log(

@@ -80,3 +80,9 @@ def count_key_faults(frames: Mapping[Table, DataFrame]) -> dict[str, int]:
     if not parts:
         return {}
     return dict(reduce(DataFrame.unionByName, parts).groupBy("table").sum("faults").collect())
+
+
+def check_batch(table: Table, batch: DataFrame) -> None:
+    """Refuse a batch with a repeated key or a missing value, before any of it is written."""
+    if count_key_faults({table: batch}):
+        raise ConstraintViolation(f"Repeated keys or missing values in a batch for {table.name}")

@@ -10,22 +10,23 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
-from urllib.parse import unquote, urlsplit
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlens import files
+from talentlens.functions.paths import scanned_path
 from talentlens.operators.sizing import broadcast_if_small, local_frame
 from talentlens.schemas import Table
 from talentlens.warehouse.constraints import ConstraintViolation, count_key_faults
 
-# A table of no more files than this is rewritten whole: finding the affected ones would cost more.
-FEW_FILES = 32
+# Rows are written to one folder for each value of this column, which is no column of the table.
+CLUSTER = "cluster"
 
 # The folders and files that make up each table, by its name.
 Paths = dict[str, list[str]]
@@ -38,6 +39,37 @@ def _rebased(paths: Paths, old: str, new: str) -> Paths:
     return {name: [rebase(path) for path in listed] for name, listed in paths.items()}
 
 
+def _location(address: str) -> str:
+    """A path without its scheme and host, which Spark and Hadoop spell differently."""
+    return re.sub(r"^[^/]+:(//[^/]*)?", "", address)
+
+
+def current_versions(rows: DataFrame, table: Table) -> DataFrame:
+    """Leave out the rows of a versioned table that later ones have superseded."""
+    if not table.versioned_by:
+        return rows
+    newest_first = Window.partitionBy(*table.versioned_by).orderBy(F.desc("version"))
+    return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def with_parents_cluster(
+    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Label rows with the cluster of the parent that they point at, if that table has clusters."""
+    for column, parent in table.parents.items():
+        if parent.cluster_by:
+            labels = read(parent).groupBy("id").agg(F.min(F.expr(parent.cluster_by)))
+            return rows.join(labels.toDF(column, CLUSTER), column, "left")
+    return rows
+
+
+class Part(NamedTuple):
+    """Some ``files`` of a table, and the ``other_paths`` that hold the rest of it."""
+
+    files: list[str]
+    other_paths: list[str]
+
+
 class Snapshot:
     """The tables of a store at one commit, and the ``notes`` that jobs committed with them."""
 
@@ -49,9 +81,38 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema. One that was never written is empty."""
-        return self._scan(table, self.paths.get(table.name, []))
+        return current_versions(self.scan(table, self.paths.get(table.name, [])), table)
+
+    def look_up(self, table: Table, matching: DataFrame | Column) -> DataFrame:
+        """Read the rows that meet a condition or have one of some keys, each with its ``_file``.
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        A few keys are picked out of the scan, so the table is shuffled only for many.
+        """
+        paths = self.paths.get(table.name, [])
+        file = scanned_path() if paths else F.lit(None).cast("string")
+        rows = self.scan(table, paths).withColumn("_file", file)
+        if isinstance(matching, DataFrame):
+            found = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
+        else:
+            found = rows.where(matching)
+        return current_versions(found, table)
+
+    def part_with(self, table: Table, found: DataFrame) -> Part:
+        """Set apart the files that rows of ``look_up`` came from. Only their folders are listed."""
+        hits = {_location(row[0]) for row in found.select("_file").distinct().collect()}
+        folders = {hit[: slash.start()] for hit in hits for slash in re.finditer("/", hit)}
+        part, waiting = Part([], []), list(self.paths.get(table.name, []))
+        for path in waiting:
+            if _location(path) in folders:
+                waiting.extend(files.children(self.store.spark, path))
+            else:
+                (part.files if _location(path) in hits else part.other_paths).append(path)
+        if len(part.files) != len(hits):
+            raise FileNotFoundError(f"Files of {table.name} have moved since they were read")
+        return part
+
+    def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Read some of a table's paths."""
         spark = self.store.spark
         if not paths:
             return local_frame(spark, [], table.ddl)
@@ -59,7 +120,7 @@ class Snapshot:
         if table.partition_by:
             reader = reader.option("basePath", self.store.folder(table))
             return reader.parquet(*paths).select(*table.columns)
-        return reader.parquet(*paths)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 class Transaction(Snapshot):
@@ -71,56 +132,60 @@ class Transaction(Snapshot):
         )
         self.base = base
         self._written: dict[Table, list[str]] = {}
+        self._unchecked: dict[Table, list[str]] = {}
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        return self._write(table, rows, kept=self.paths.get(table.name, []))
+    def append(self, table: Table, rows: DataFrame, checked: bool = False) -> DataFrame:
+        """Add rows to a table, and return them as written.
+
+        Here and below, ``checked`` says that the caller has already made sure of their keys.
+        """
+        return self._write(table, rows, self.paths.get(table.name, []), checked)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
+    def overwrite(self, table: Table, rows: DataFrame, checked: bool = False) -> DataFrame:
         """Replace a table by rows that may be derived from it, and return them as written."""
-        return self._write(table, rows, kept=[])
+        return self._write(table, rows, [], checked)
 
     def rewrite(
-        self, table: Table, matching: DataFrame | Column, change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        matching: DataFrame | Column | Part,
+        change: Callable[[DataFrame], DataFrame],
+        checked: bool = False,
     ) -> DataFrame:
         """Replace only the files that hold a matching row, and return their rows as written.
 
-        ``matching`` is a condition or a frame of key values. ``change`` gets all rows of those
-        files and must hand back the ones that it has no business with.
+        ``matching`` is a condition, a frame of key values, or those files if they are known.
+        ``change`` gets all their rows and must hand back the ones that it has no business with.
         """
-        affected, kept = self._split(table, matching)
-        return self._write(table, change(self._scan(table, affected)), kept)
-
-    def read_around(self, table: Table, matching: DataFrame | Column) -> DataFrame:
-        """Read only the files that hold a matching row, to spare a join the rest of the table."""
-        return self._scan(table, self._split(table, matching)[0])
-
-    def _split(self, table: Table, matching: DataFrame | Column) -> tuple[list[str], list[str]]:
-        stored = self.read(table)
-        addresses = stored.inputFiles()
-        if len(addresses) <= FEW_FILES:
-            return self.paths.get(table.name, []), []
-        located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        if isinstance(matching, DataFrame):
-            matches = located.join(broadcast_if_small(matching), matching.columns, "left_semi")
-        else:
-            matches = located.where(matching)
-        hits = {urlsplit(row[0]).path for row in matches.select("_file").distinct().collect()}
-        affected, kept = [], []
-        for address in addresses:
-            (affected if urlsplit(address).path in hits else kept).append(unquote(address))
-        return affected, kept
-
-    def _write(self, table: Table, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        if not isinstance(matching, Part):
+            matching = self.part_with(table, self.look_up(table, matching))
+        changed = change(self.scan(table, matching.files))
+        return self._write(table, changed, matching.other_paths, checked)
+
+    def written(self, table: Table) -> DataFrame:
+        """Read back all rows that this transaction has written to a table."""
+        return self.scan(table, self._written.get(table, []))
+
+    def _write(self, table: Table, rows: DataFrame, kept: Sequence[str], checked: bool) -> DataFrame:
         folder = f"{self.store.folder(table)}/write={self.version}-{uuid.uuid4().hex}"
-        table.conform(rows).write.partitionBy(*table.partition_by).parquet(folder)
+        if table.cluster_by:
+            rows = rows.withColumn(CLUSTER, F.expr(table.cluster_by))
+        if CLUSTER in rows.columns:
+            # Rebalancing splits a crowded cluster over many tasks and gathers each small one.
+            clustered = table.conform(rows, CLUSTER).hint("rebalance", CLUSTER)
+            clustered.write.partitionBy(CLUSTER).parquet(folder)
+        else:
+            table.conform(rows).write.partitionBy(*table.partition_by).parquet(folder)
         self.paths[table.name] = [*kept, folder]
-        self._written[table] = [*(p for p in self._written.get(table, []) if p in kept), folder]
-        return self._scan(table, [folder])
+        self._written.setdefault(table, []).append(folder)
+        earlier = self._unchecked.pop(table, [])
+        if earlier or not checked:
+            self._unchecked[table] = [*(path for path in earlier if path in kept), folder]
+        return self.scan(table, [folder])
 
     def check_keys(self) -> None:
         """Refuse written rows with repeated keys or missing values, unless they came that way."""
-        written = {table: self._scan(table, paths) for table, paths in self._written.items()}
+        written = {table: self.scan(table, paths) for table, paths in self._unchecked.items()}
         faults = count_key_faults(written)
         suspects = [table for table in written if table.name in faults]
         before = count_key_faults({table: self.base.read(table) for table in suspects})
@@ -182,7 +247,9 @@ class Store:
         with self.transaction(check_keys=False) as pending:
             for table in tables:
                 if len(pending.paths.get(table.name, [])) > 1:
-                    pending.overwrite(table, pending.read(table).hint("rebalance"))
+                    rows = with_parents_cluster(pending.read(table), table, pending.read)
+                    spread = table.cluster_by or CLUSTER in rows.columns
+                    pending.overwrite(table, rows if spread else rows.hint("rebalance"))
 
     def obsolete_files(self) -> DataFrame:
         """List the ``path`` of each data file that the newest commit doesn't use.
@@ -196,6 +263,7 @@ class Store:
         listed = self.spark.read.load(
             self.root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
         ).select("path")
-        folder = F.regexp_extract("path", "^(.*/write=[^/]+)/", 1)
-        unlisted = listed.join(in_use, F.col("path") == F.col("location"), "left_anti")
-        return unlisted.join(in_use, folder == F.col("location"), "left_anti")
+        for enclosing in ("(.*)", "(.*)/", "(.*/write=[^/]+)/"):
+            is_used = F.regexp_extract("path", enclosing, 1) == F.col("location")
+            listed = listed.join(in_use, is_used, "left_anti")
+        return listed

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.operators.links import skill_names
+from talentlens.operators.merging import with_parent
 from talentlens.schemas import SKILLS, Table
 from talentlens.warehouse.store import Snapshot
 
@@ -17,11 +17,9 @@ def with_skill_count(state: Snapshot, link_table: Table) -> DataFrame:
     """All offers, or all trainings, with the number of existing skills linked to each."""
     owner_id = link_table.key[0]
     counts = (
-        state.read(link_table)
-        .join(skill_names(state.read(SKILLS)), "skill_id")
-        .repartition(owner_id)
+        with_parent(state.read(link_table), state.read(SKILLS), "skill_id")
         .groupBy(F.col(owner_id).alias("id"))
-        .agg(F.count_distinct("skill").alias("skill_count"))
+        .agg(F.size(F.collect_set("skill_id")).cast("bigint").alias("skill_count"))
     )
     owners = state.read(link_table.parents[owner_id])
     return owners.join(counts, "id", "left").fillna(0, "skill_count").drop("id", "created_at")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from talentlens.operators import sizing, skew
 from talentlens.session import build_session
 from tests import awkward
 from tests.support import write_tables
@@ -47,6 +48,15 @@ def many_partitions(configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def nothing_fits(monkeypatch, configured):
+    """No table counts as small, and any key of more than two rows as crowded."""
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "_LANE_ROWS", 2)
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -13,7 +13,7 @@ from talentlens.schemas import JOB_OFFER_SKILLS, SKILLS, UNMATCHED_VALUES
 from talentlens.warehouse.changes import add_links
 from talentlens.warehouse.constraints import ConstraintViolation
 from talentlens.warehouse.layout import Warehouse
-from talentlens.warehouse.store import FEW_FILES, Store
+from talentlens.warehouse.store import Store
 from tests.support import rows, table_frame
 
 
@@ -79,7 +79,7 @@ def test_faults_that_were_already_stored_do_not_block_other_changes(spark, store
 
 @pytest.mark.parametrize("by_keys", [True, False], ids=["by keys", "by condition"])
 def test_only_the_files_with_a_matching_row_are_rewritten(spark, store, by_keys):
-    links = spark.range(400, numPartitions=FEW_FILES + 8).toDF("job_offer_id")
+    links = spark.range(400, numPartitions=40).toDF("job_offer_id")
     with store.transaction() as pending:
         pending.append(JOB_OFFER_SKILLS, links.withColumn("skill_id", F.lit(1)))
     before = local_paths(store.read(JOB_OFFER_SKILLS).inputFiles())
@@ -97,9 +97,7 @@ def test_only_the_files_with_a_matching_row_are_rewritten(spark, store, by_keys)
 
 
 def test_links_spread_over_many_files_are_not_added_again(spark, store):
-    stored = spark.range(
-        400, numPartitions=FEW_FILES + 8
-    ).selectExpr("id job_offer_id", "1 skill_id")
+    stored = spark.range(400, numPartitions=40).selectExpr("id job_offer_id", "1 skill_id")
     with store.transaction() as pending:
         pending.append(JOB_OFFER_SKILLS, stored)
         add_links(pending, JOB_OFFER_SKILLS, table_frame(spark, JOB_OFFER_SKILLS, [(7, 1), (7, 2)]))
