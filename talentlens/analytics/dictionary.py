@@ -19,15 +19,13 @@ from talentlens.sources.offers import offer_texts
 from talentlens.sources.surveys import NO_ANSWER
 from talentlens.sources.tables import Tables
 
-_OFFER_KEY = ["external_id"]
-
 
 def _unknown(tokens: DataFrame, aliases: DataFrame) -> DataFrame:
     return tokens.join(aliases.select(F.col("alias").alias("token")), "token", "left_anti")
 
 
 def _matches(texts: DataFrame, aliases: DataFrame) -> DataFrame:
-    return find_aliases(texts, aliases, _OFFER_KEY).dropna(subset="alias")
+    return find_aliases(texts, aliases).dropna(subset="alias")
 
 
 def unknown_answers(responses: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -82,8 +80,7 @@ def skill_candidates(
 ) -> DataFrame:
     """Find unknown tokens that enough offers and enough respondents both use.
 
-    The respondents' few candidates are found first, so that the offers' everyday words are dropped
-    before anything is shuffled.
+    Both sides are counted by word before they are joined, so any number of candidates is fine.
     """
     answers = spread(responses).select(F.explode(F.array_distinct(all_items())).alias("token"))
     counted = (
@@ -92,23 +89,21 @@ def skill_candidates(
         .agg(F.count("*").alias("respondent_count"))
         .where(F.col("respondent_count") >= min_count)
     )
-    named = materialize(_unknown(counted, aliases).where(F.size(tokenize("token")) == 1))
 
-    # Candidates are looked for along with the aliases, in one pass over each text.
-    sought = aliases.select("alias").unionByName(
-        named.select(F.col("token").alias("alias"), "token"), allowMissingColumns=True
-    )
+    # The offers' words are counted on each partition first, so the commonest cost a row or two each.
+    texts = materialize(texts)
+    untagged = texts.join(_matches(texts, aliases).select("external_id"), "external_id", "left_anti")
+    both = texts.withColumn("untagged", F.lit(False)).union(untagged.withColumn("untagged", F.lit(True)))
     return (
-        _matches(texts, sought)
-        .groupBy("external_id")
+        both.select("untagged", F.explode(F.array_distinct(tokenize("text"))).alias("token"))
+        .where(F.length("token") >= min_length)
+        .groupBy("token")
         .agg(
-            F.collect_set("token").alias("tokens"), F.every(F.isnotnull("token")).alias("untagged")
+            F.count_if(~F.col("untagged")).alias("offer_count"),
+            F.count_if("untagged").alias("untagged_count"),
         )
-        .withColumn("token", F.explode("tokens"))
-        .groupBy("token")
-        .agg(F.count("*").alias("offer_count"), F.count_if("untagged").alias("untagged_count"))
         .where(F.col("offer_count") >= min_count)
-        .join(named, "token")
+        .join(_unknown(counted, aliases), "token")
     )
 
 

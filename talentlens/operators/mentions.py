@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.numbers import finite_number
 from talentlens.functions.text import normalized_items, same_text
-from talentlens.operators.sizing import BROADCAST_ROWS, broadcast_if_small, has_at_most
+from talentlens.operators.sizing import broadcast_if_small, is_small
+from talentlens.operators.skew import join_lookup
 from talentlens.schemas import ALL_QUESTIONS, answer_column
 
 
@@ -74,16 +75,13 @@ def matched_answers(
         F.col("canonical").alias("skill"),
         F.collect_list("alias").over(earlier).alias("_synonyms"),
     )
-    if has_at_most(aliases, BROADCAST_ROWS):
-        lookup = F.broadcast(lookup)
     first_use = F.array_position("_items", F.col("alias")) == F.col("_place") + 1
     is_first = first_use & ~F.arrays_overlap("_items", "_synonyms")
-    return (
-        responses.select(*keep, all_items(questions).alias("_items"))
-        .select("*", F.posexplode_outer("_items").alias("_place", "_item"))
-        .join(lookup, same_text("_item", "alias"))
-        .select(*keep, "skill", is_first.alias("is_first"))
+    items = responses.select(*keep, all_items(questions).alias("_items")).select(
+        "*", F.posexplode_outer("_items").alias("_place", "_item")
     )
+    matched = join_lookup(items, lookup, same_text("_item", "alias"), "_items", small=is_small(aliases))
+    return matched.select(*keep, "skill", is_first.alias("is_first"))
 
 
 def respondent_skills(

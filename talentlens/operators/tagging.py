@@ -11,13 +11,12 @@ follows the length of the text rather than text times dictionary.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.functions.text import TOKEN_SEPARATOR, same_text, tokenize
-from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most
+from talentlens.operators.sizing import is_small
+from talentlens.operators.skew import join_lookup
 
 # The bytes on either side of a seam are hashed into this many classes each.
 _BYTE_CLASSES = 64
@@ -55,65 +54,56 @@ def _phrase_seams(aliases: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(documents: DataFrame, words: DataFrame, seams: DataFrame) -> DataFrame:
-    """Keep the tokens that are a word or open a phrase's seam, and each document's first one."""
-    token, following = F.col("_token"), F.col("_following")
-    fits_seam = (
-        (_byte_class("_token", -1) == F.col("_head_class"))
-        & (_byte_class("_following", 1) == F.col("_tail_class"))
-        & token.endswith(F.col("_head"))
-        & following.startswith(F.col("_tail"))
-    )
-    return (
-        documents.withColumn("_tokens", tokenize("text"))
-        .select("*", F.posexplode_outer("_tokens").alias("_place", "_token"))
-        .withColumn("_following", F.get("_tokens", F.col("_place") + 1))
-        .join(words, same_text("_token", "_word.alias"), "left")
-        .join(seams, fits_seam, "left")
-        .where(F.col("_word").isNotNull() | F.col("_phrase").isNotNull() | (F.col("_place") == 0))
-    )
+def _surroundings(aliases: DataFrame) -> Column:
+    """The stretch of text from a token on that is long enough for any phrase to fit in."""
+    longest = aliases.agg(F.max(F.size(tokenize("alias")))).first()[0] or 0
+    return F.array_join(F.slice("_pieces", F.col("_place") + 1, longest), "")
 
 
-def find_aliases(
-    documents: DataFrame,
-    aliases: DataFrame,
-    key: Sequence[str],
-    broadcast_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
+def find_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     """Pair documents with the dictionary rows whose ``alias`` their lowercase ``text`` names.
 
     The result has the documents' other columns and the dictionary's. A pair may come more than
     once, and rows with a null ``alias`` come too, so that documents without a match aren't lost.
 
-    A dictionary of at most ``broadcast_rows`` is broadcast and nothing is shuffled. With a larger
-    one the tokens are shuffled without their text, which is joined back by the unique ``key``.
+    A small dictionary is broadcast and nothing is shuffled. With a larger one each token is shuffled
+    with only its surroundings, salted so that common tokens spread. Documents may be a stream.
     """
     carried = [name for name in documents.columns if name != "text"]
+    small = is_small(aliases)
+    pieces = {"_tokens": tokenize("text"), "_pieces": F.split("text", f"(?<={TOKEN_SEPARATOR})")}
+    tokens = (
+        documents.withColumns(pieces | {"_document": F.xxhash64("text")})
+        .select("*", F.posexplode_outer("_tokens").alias("_place", "_token"))
+        .withColumn("_following", F.get("_tokens", F.col("_place") + 1))
+        .withColumn("text", F.col("text") if small else _surroundings(aliases))
+    )
+
+    fits_seam = (
+        (_byte_class("_token", -1) == F.col("_head_class"))
+        & (_byte_class("_following", 1) == F.col("_tail_class"))
+        & F.col("_token").endswith(F.col("_head"))
+        & F.col("_following").startswith(F.col("_tail"))
+    )
     words = aliases.select(F.struct("*").alias("_word"))
-    seams = _phrase_seams(aliases)
-    if has_at_most(aliases, broadcast_rows):
-        candidates = _candidates(documents, F.broadcast(words), F.broadcast(seams))
-    else:
-        found = _candidates(documents.select(*key, "text"), words, seams)
-        candidates = documents.join(found.select(*key, "_place", "_word", "_phrase"), list(key))
+    for lookup, on in (words, same_text("_token", "_word.alias")), (_phrase_seams(aliases), fits_seam):
+        tokens = join_lookup(tokens, lookup, on, F.struct("_document", "_place"), "left", small)
 
+    candidates = tokens.where("_word IS NOT NULL OR _phrase IS NOT NULL OR _place = 0")
     phrase = F.when(F.col("text").contains(F.col("_phrase.alias")), F.col("_phrase"))
     matches = candidates.select(*carried, "_place", F.inline_outer(F.array("_word", phrase)))
     return matches.where(F.col("alias").isNotNull() | (F.col("_place") == 0)).drop("_place")
 
 
-def tag_documents(documents: DataFrame, aliases: DataFrame, key: Sequence[str]) -> DataFrame:
+def tag_documents(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give one row per document and distinct ``skill`` that its text names."""
-    return (
-        find_aliases(documents, aliases.select("alias", F.col("canonical").alias("skill")), key)
-        .where(F.col("skill").isNotNull())
-        .drop("alias")
-        .distinct()
-    )
+    carried = [name for name in documents.columns if name != "text"]
+    matches = find_aliases(documents, aliases).dropna(subset="canonical")
+    return matches.select(*carried, F.col("canonical").alias("skill")).distinct()
 
 
-def with_skills(documents: DataFrame, aliases: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_skills(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace each document's text by the array ``skills`` of the distinct skills it names."""
     carried = [name for name in documents.columns if name != "text"]
-    matches = find_aliases(documents, aliases.select("alias", "canonical"), key)
+    matches = find_aliases(documents, aliases)
     return matches.groupBy(*carried).agg(F.collect_set("canonical").alias("skills"))

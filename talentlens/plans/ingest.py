@@ -139,7 +139,7 @@ def preview_offer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_offer_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the skills that each offer's title and description name."""
     tables = Tables(spark, data_dir)
-    return tag_documents(offer_texts(tables.raw_offers), tables.skill_aliases, ["external_id"])
+    return tag_documents(offer_texts(tables.raw_offers), tables.skill_aliases)
 
 
 @job
@@ -149,7 +149,7 @@ def list_untagged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = flatten_offers(
         first_sightings(tables.raw_offers)
     ).select("external_id", "title", "text")
-    tagged = with_skills(offers, tables.skill_aliases, ["external_id"])
+    tagged = with_skills(offers, tables.skill_aliases)
     return tagged.where(F.size("skills") == 0).drop("skills")
 
 
