@@ -26,6 +26,8 @@ from talentlens.schemas import (
 from talentlens.session import build_session
 from talentlens.sources.database import DatabaseUnavailable
 from talentlens.sources.inputs import FolderInputs, TableInputs
+from talentlens.streaming.activity import LISTING_SPELLS
+from talentlens.streaming.offers import FEED_POSITIONS
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.views import row_counts
 
@@ -84,7 +86,7 @@ def _purge(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the tables that many small loads have scattered over many files."""
-    logs = (UNMATCHED_VALUES, LOADED_SURVEY_FILES)
+    logs = (UNMATCHED_VALUES, LOADED_SURVEY_FILES, FEED_POSITIONS, LISTING_SPELLS)
     Warehouse.at(spark, options.warehouse).market.compact([*MARKET_TABLES, *logs])
 
 

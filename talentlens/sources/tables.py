@@ -44,10 +44,16 @@ class Tables:
 
     def read(self, table: Table) -> DataFrame:
         """Scan one table."""
+        if commit := self.commit_of(table):
+            return commit.read(table)
+        return self.spark.read.schema(table.ddl).parquet(export_path(self.data_dir, table))
+
+    def commit_of(self, table: Table) -> Snapshot | None:
+        """The commit that a table is read from, or None if it is plain Parquet."""
         for store, tables in STORE_TABLES.items():
             if table in tables and self._snapshot(store).version:
-                return self._snapshot(store).read(table)
-        return self.spark.read.schema(table.ddl).parquet(export_path(self.data_dir, table))
+                return self._snapshot(store)
+        return None
 
     def stored(self) -> dict[Table, DataFrame]:
         """Scan the populations and every table that the loads fill."""

@@ -1,7 +1,7 @@
 """Running counts over the offer feed: by skill, by department and by listing spell.
 
 No row is ever too late, so these queries have no watermark and their state grows with the feed.
-It is keyed by sighting or by offer, and so spreads evenly; on a cluster keep it in RocksDB.
+It is keyed by sighting or by offer, and so spreads evenly; on a cluster it is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from talentlens.streaming.feeds import (
     into_store,
     replacing,
 )
-from talentlens.warehouse.changes import replace_rows
+from talentlens.warehouse.changes import supersede_rows
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Store, Transaction
 
@@ -41,16 +41,18 @@ DEPARTMENT_ACTIVITY = Table(
     {"window_start": "date", "dept_code": "string", "sightings": "bigint"},
     key=("window_start", "dept_code"),
 )
-_SPAN = {"first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "sightings": "bigint"}
-LISTING_DAYS = Table(
-    "offer_listing_days",
-    {"external_id": "string", "poll_date": "date", "keyword": "string", **_SPAN},
-    key=("external_id", "poll_date", "keyword"),
-)
 LISTING_SPELLS = Table(
-    "offer_listing_spells",
-    {"external_id": "string", **_SPAN, "keyword_count": "bigint"},
+    "listing_spells",
+    {
+        "external_id": "string",
+        "first_seen": "timestamp_ntz",
+        "last_seen": "timestamp_ntz",
+        "sightings": "bigint",
+        "keywords": "array<string>",
+        "version": "bigint",
+    },
     key=("external_id", "first_seen"),
+    versioned_by=("external_id",),
 )
 
 
@@ -60,7 +62,7 @@ def daily_demand_query(feed: DataFrame, aliases: DataFrame, store: Store) -> Dat
         poll_date().alias("poll_date"), "id", offer_text().alias("text")
     )
     counts = (
-        tag_documents(texts, aliases, ["poll_date", "id"])
+        tag_documents(texts, aliases)
         .groupBy(*DAILY_SKILL_DEMAND.key)
         .agg(F.count("*").alias("offer_count"))
     )
@@ -89,23 +91,19 @@ def relative_to_population(activity: DataFrame, departments: DataFrame) -> DataF
     return placed.select(*activity.columns, density)
 
 
-def spells_from_days(days: DataFrame) -> DataFrame:
-    """Join each offer's daily spans into spells, wherever the pause between them is short enough.
-
-    No day holds a pause that long. So the window over an offer has one row per day and keyword,
-    however often it was sighted.
-    """
-    in_order = Window.partitionBy("external_id").orderBy("first_seen", "keyword")
+def join_spans(spans: DataFrame) -> DataFrame:
+    """Join each offer's spans into spells, wherever the pause between them is short enough."""
+    in_order = Window.partitionBy("external_id").orderBy("first_seen", "last_seen")
     seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        days.withColumn("returns", F.col("first_seen") > seen_until + F.lit(LONGEST_PAUSE))
+        spans.withColumn("returns", F.col("first_seen") > seen_until + F.lit(LONGEST_PAUSE))
         .withColumn("spell", F.count_if("returns").over(in_order))
         .groupBy("external_id", "spell")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("sightings").alias("sightings"),
-            F.count_distinct("keyword").alias("keyword_count"),
+            F.array_distinct(F.flatten(F.collect_set("keywords"))).alias("keywords"),
         )
         .drop("spell")
     )
@@ -115,27 +113,25 @@ def listing_spells_query(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Prepare the query that keeps the spells during which each offer stays listed.
 
     Without a watermark, Spark's session windows could only re-emit all spells after every batch.
-    Here just the offers that a batch touches are worked out again, which lets a late row join two.
+    Here just the offers that a batch touches get a new version of their spells, in which a late row
+    may join two. No day holds a long pause, so a batch is first reduced to one span per offer and day.
     """
-    days = (
-        feed.where(has_offer_id())
-        .select("seq", F.col("id").alias("external_id"), "keyword", "fetched_at")
-        .dropDuplicates(["seq"])
-        .groupBy("external_id", poll_date().alias("poll_date"), "keyword")
-        .agg(
+
+    def sink(pending: Transaction, sightings: DataFrame) -> None:
+        days = sightings.groupBy("external_id", poll_date().alias("day")).agg(
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
             F.count("*").alias("sightings"),
+            F.collect_set("keyword").alias("keywords"),
         )
-    )
+        known = pending.look_up(LISTING_SPELLS, sightings.select("external_id"))
+        spans = days.drop("day").unionByName(known.drop("version", "_file"))
+        supersede_rows(pending, LISTING_SPELLS, join_spans(spans))
 
-    def sink(pending: Transaction, updated: DataFrame) -> None:
-        replace_rows(pending, LISTING_DAYS, updated)
-        touched = updated.select("external_id")
-        history = pending.read(LISTING_DAYS).join(touched, "external_id", "left_semi")
-        replace_rows(pending, LISTING_SPELLS, spells_from_days(history), replaced=touched)
-
-    return into_store(days, store, LISTING_SPELLS.name, sink)
+    sightings = feed.where(has_offer_id()).select(
+        "seq", F.col("id").alias("external_id"), "keyword", "fetched_at"
+    )
+    return into_store(sightings.dropDuplicates(["seq"]), store, LISTING_SPELLS.name, sink)
 
 
 @job
@@ -180,4 +176,5 @@ def stream_offer_listing_spells(
     """Measure from the feed how long each offer stays listed, and when it returns after a pause."""
     store = Warehouse.open(spark, data_dir, warehouse_dir).market
     catch_up(spark, listing_spells_query(backlog_feed(store, data_dir, RAW_OFFERS, batches), store))
-    return store.read(LISTING_SPELLS)
+    spells = store.read(LISTING_SPELLS).withColumn("keyword_count", F.size("keywords").cast("bigint"))
+    return spells.drop("keywords", "version")

@@ -6,9 +6,10 @@ notes its batch number together with its tables, so a batch is applied exactly o
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,7 +19,7 @@ from talentlens.schemas import Table
 from talentlens.session import is_local
 from talentlens.warehouse.changes import replace_rows
 from talentlens.warehouse.layout import export_path
-from talentlens.warehouse.store import Store, Transaction
+from talentlens.warehouse.store import Snapshot, Store, Transaction
 
 DEFAULT_BATCHES = 3
 
@@ -28,6 +29,10 @@ MAX_FILES_PER_BATCH = 1000
 _ROWS_WORTH_A_TASK = 1000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# On a cluster, a stream's state outgrows the heap, where Spark keeps it by default.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Sink = Callable[[Transaction, DataFrame], None]
 
 
@@ -47,6 +52,18 @@ def _noted_folder(store: Store, name: str, fill: Callable[[str], None] | None =
     return pending.notes[name]
 
 
+def _write_in_batches(backlog: DataFrame, folder: str, batches: int) -> None:
+    per_batch = math.ceil(backlog.count() / batches)
+    cores = backlog.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(per_batch // _ROWS_WORTH_A_TASK, 1), cores)
+    backlog.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(folder)
+
+
+def _read_in_batches(spark: SparkSession, feed: str, table: Table, batches: int) -> DataFrame:
+    share = math.ceil(len(spark.read.schema(table.ddl).parquet(feed).inputFiles()) / batches)
+    return read_feed(spark, feed, table, min(max(share, 1), MAX_FILES_PER_BATCH))
+
+
 def backlog_feed(store: Store, data_dir: str, table: Table, batches: int) -> DataFrame:
     """Stream a data folder's table in about so many batches, or more if it is very large.
 
@@ -54,20 +71,41 @@ def backlog_feed(store: Store, data_dir: str, table: Table, batches: int) -> Dat
     since. A single file can't be a feed; it is split into one under the store, once.
     """
     spark, path = store.spark, export_path(data_dir, table)
-    reader = spark.read.schema(table.ddl)
 
     def split(folder: str) -> None:
-        backlog = reader.parquet(path)
-        per_batch = math.ceil(backlog.count() / batches)
-        tasks = min(max(per_batch // _ROWS_WORTH_A_TASK, 1), spark.sparkContext.defaultParallelism)
-        rows_per_file = math.ceil(per_batch / tasks)
-        backlog.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-
-    feed = _noted_folder(
-        store, f"feeds/{table.name}", split
-    ) if files.is_file(spark, path) else path
-    share = math.ceil(len(reader.parquet(feed).inputFiles()) / batches)
-    return read_feed(spark, feed, table, min(max(share, 1), MAX_FILES_PER_BATCH))
+        _write_in_batches(spark.read.schema(table.ddl).parquet(path), folder, batches)
+
+    is_file = files.is_file(spark, path)
+    feed = _noted_folder(store, f"feeds/{table.name}", split) if is_file else path
+    return _read_in_batches(spark, feed, table, batches)
+
+
+def committed_feed(
+    store: Store, name: str, outputs: Sequence[Table], source: Snapshot, table: Table, batches: int
+) -> DataFrame:
+    """Stream a warehouse's table for the query ``name``. Later runs bring what was appended since.
+
+    A stream can't take rows back. So if rows that were already fed have been rewritten, as by a
+    purge, the query starts afresh and its ``outputs`` are emptied.
+    """
+    spark, note = store.spark, f"feeds/{name}"
+    paths = {path.removeprefix(source.store.root): [path] for path in source.paths.get(table.name, [])}
+    with store.transaction() as pending:
+        fed = pending.notes.get(f"{note}/paths")
+        if fed is None or not paths.keys() >= set(fed):
+            for outdated in (note, f"streams/{name}", f"streams/{name}/batch"):
+                pending.notes.pop(outdated, None)
+            pending.paths.update({output.name: [] for output in outputs})
+        pending.notes[f"{note}/paths"] = list(paths)
+
+    feed = _noted_folder(store, note)
+    for label, part in (paths or {"nothing": []}).items():
+        target = f"{feed}/{hashlib.sha256(label.encode()).hexdigest()}"
+        if not files.exists(spark, target):
+            draft = f"{feed}-draft-{uuid.uuid4().hex}"
+            _write_in_batches(source.scan(table, part), draft, batches)
+            files.rename(spark, draft, target)
+    return _read_in_batches(spark, f"{feed}/*", table, batches)
 
 
 def into_store(
@@ -77,9 +115,12 @@ def into_store(
 
     Its checkpoint lies in the store, beside the tables that it describes. Call ``start`` on the
     result to follow a live feed, or hand it to ``catch_up``. Turn ``cache`` off only if the stream
-    has no state and the sink reads its batch once.
+    has no state and the sink reads its batch once. On a cluster, state is kept in RocksDB unless the
+    session names another provider.
     """
-    progress = f"streams/{name}/batch"
+    progress, spark = f"streams/{name}/batch", updates.sparkSession
+    if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
 
     def commit(batch: DataFrame, number: int) -> None:
         # Even a batch that is then skipped has to be computed, for Spark's own state to move on.

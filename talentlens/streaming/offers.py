@@ -24,7 +24,7 @@ from talentlens.scratch import staged
 from talentlens.sources.tables import Tables
 from talentlens.streaming.feeds import DEFAULT_BATCHES, backlog_feed, catch_up, into_store
 from talentlens.threads import concurrently
-from talentlens.warehouse.changes import replace_rows
+from talentlens.warehouse.changes import supersede_rows
 from talentlens.warehouse.layout import Warehouse
 from talentlens.warehouse.store import Transaction
 from talentlens.warehouse.views import with_skill_count
@@ -33,8 +33,9 @@ from talentlens.warehouse.views import with_skill_count
 # was stored before the feed brought it, whose settled columns no sighting may change.
 FEED_POSITIONS = Table(
     "offer_feed_positions",
-    {"external_id": "string", "first_seen": "bigint", "last_seen": "bigint"},
+    {"external_id": "string", "first_seen": "bigint", "last_seen": "bigint", "version": "bigint"},
     key=("external_id",),
+    versioned_by=("external_id",),
 )
 
 
@@ -42,7 +43,8 @@ def reconcile(batch: DataFrame, offers: DataFrame, positions: DataFrame) -> Data
     """Decide for each offer of a collapsed batch which columns it may change.
 
     Settled columns yield only to an earlier sighting and refreshed ones only to a later one, so the
-    outcome is the same in whatever order, and however often, sightings arrive.
+    outcome is the same in whatever order, and however often, sightings arrive. Each row also has
+    the offer as ``stored``, and tells whether its position ``moves``.
     """
     arrived, stored, seen = F.col("arrived"), F.col("stored"), F.col("seen")
     is_earlier = stored.isNull() | (arrived["first_seen"] < seen["first_seen"])
@@ -61,6 +63,8 @@ def reconcile(batch: DataFrame, offers: DataFrame, positions: DataFrame) -> Data
         .select(
             "external_id",
             "arrived.skills",
+            "stored",
+            (F.coalesce(is_earlier, F.lit(False)) | is_later).alias("moves"),
             *choose(SETTLED_COLUMNS, is_earlier, stored),
             *choose(REFRESHED_COLUMNS, is_later, stored),
             *choose(["first_seen"], is_earlier, seen),
@@ -72,12 +76,13 @@ def reconcile(batch: DataFrame, offers: DataFrame, positions: DataFrame) -> Data
 def merge_sightings(pending: Transaction, batch: DataFrame, now: datetime) -> None:
     """Merge a batch from ``collapse_sightings`` into offers, skills and links."""
     ids = batch.select("external_id")
-    stored, positions = (pending.read_around(table, ids) for table in (JOB_OFFERS, FEED_POSITIONS))
+    stored, positions = (pending.look_up(table, ids) for table in (JOB_OFFERS, FEED_POSITIONS))
     with staged(reconcile(batch, stored, positions)) as current:
+        found = current.where(F.isnotnull("stored")).select("stored.*")
         concurrently(
             batch.sparkSession,
-            lambda: merge_offers(pending, current, now, SETTLED_COLUMNS + REFRESHED_COLUMNS),
-            lambda: replace_rows(pending, FEED_POSITIONS, current),
+            lambda: merge_offers(pending, current, now, SETTLED_COLUMNS + REFRESHED_COLUMNS, found),
+            lambda: supersede_rows(pending, FEED_POSITIONS, current.where("moves")),
         )
 
 

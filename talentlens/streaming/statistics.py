@@ -24,6 +24,7 @@ from talentlens.streaming.feeds import (
     DEFAULT_BATCHES,
     backlog_feed,
     catch_up,
+    committed_feed,
     into_store,
     replacing,
 )
@@ -68,17 +69,17 @@ def market_summary_query(
 ) -> DataStreamWriter:
     """Prepare the query that keeps each linked skill's offer count and busiest department.
 
-    All that it remembers is one count per skill and department. A small batch picks its offers out
-    of a scan, so the offers are shuffled only for a batch that is large itself.
+    All that it remembers is one count per skill and department. Ids rise with every load, so a
+    batch reads only the row groups within its range of ids, and shuffles them only if it is large.
     """
     group = ["skill_id", "dept_code"]
     places = offers.select(F.col("id").alias("job_offer_id"), "dept_code")
 
     def sink(pending: Transaction, links: DataFrame) -> None:
+        first, last = links.agg(F.min("job_offer_id"), F.max("job_offer_id")).first()
+        nearby = places.where(F.col("job_offer_id").between(F.lit(first), F.lit(last)))
         linked = broadcast_if_small(links.select("job_offer_id"))
-        placed = links.join(
-            places.join(linked, "job_offer_id", "left_semi"), "job_offer_id", "left"
-        )
+        placed = links.join(nearby.join(linked, "job_offer_id", "left_semi"), "job_offer_id", "left")
         both = pending.read(LIVE_DEPARTMENT_LINKS).union(placed.select(*group, F.lit(1)))
         counts = pending.overwrite(
             LIVE_DEPARTMENT_LINKS, both.groupBy(*group).agg(F.sum("links").alias("links"))
@@ -121,7 +122,11 @@ def stream_market_summary(
 ) -> DataFrame:
     """Keep each skill's offer count and busiest department current as links arrive."""
     tables, store = Tables(spark, data_dir), Warehouse.open(spark, data_dir, warehouse_dir).market
-    feed = backlog_feed(store, data_dir, JOB_OFFER_SKILLS, batches)
+    if source := tables.commit_of(JOB_OFFER_SKILLS):
+        outputs = (LIVE_SUMMARY, LIVE_DEPARTMENT_LINKS)
+        feed = committed_feed(store, LIVE_SUMMARY.name, outputs, source, JOB_OFFER_SKILLS, batches)
+    else:
+        feed = backlog_feed(store, data_dir, JOB_OFFER_SKILLS, batches)
     query = market_summary_query(feed, tables.job_offers, tables.skills, tables.departments, store)
     catch_up(spark, query)
     return store.read(LIVE_SUMMARY).drop("skill_id")

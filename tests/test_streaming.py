@@ -9,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from talentlens import files
 from talentlens.jobs import all_jobs
+from talentlens.streaming.activity import LISTING_SPELLS
+from talentlens.streaming.offers import FEED_POSITIONS
+from talentlens.warehouse.layout import Warehouse
 from tests.support import assert_same_rows, rows, run_plain_sql
 
 FEEDS = {
@@ -60,3 +63,33 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_d
     assert_same_rows(run(), run())
     batches = tmp_path.glob("warehouse/_streams/*/commits/[0-9]*")
     assert sorted(batch.name for batch in batches) == ["0", "1", "2", "3"]
+
+
+def test_daily_demand_needs_no_broadcast_of_the_dictionary(spark, awkward_dir, nothing_fits):
+    name = "stream_daily_skill_demand"
+    found = rows(all_jobs()[name](spark, awkward_dir, batches=2))
+    assert_same_rows(found, run_plain_sql(name, awkward_dir)[1])
+
+
+def test_the_live_summary_follows_a_warehouse_through_a_load_and_a_purge(spark, awkward_dir, tmp_path):
+    jobs, root = all_jobs(), str(tmp_path)
+    for change in ("init_warehouse", "load_job_offers", "purge_expired_offers"):
+        jobs[change](spark, awkward_dir, warehouse_dir=root)
+        live = jobs["stream_market_summary"](spark, root, warehouse_dir=root, batches=1)
+        built = jobs["build_market_summary"](spark, root).where("job_offer_count > 0")
+        assert_same_rows(rows(live), rows(built, *live.columns))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_offer_listing_spells", LISTING_SPELLS), ("stream_offer_upserts", FEED_POSITIONS)],
+)
+def test_batches_only_append_to_a_streams_history(spark, awkward_dir, tmp_path, name, table):
+    all_jobs()[name](spark, awkward_dir, warehouse_dir=str(tmp_path), batches=2)
+    store = Warehouse.at(spark, str(tmp_path)).market
+    assert not any(f"/{table.name}/" in path for (path,) in rows(store.obsolete_files()))
+
+    current = rows(store.read(table))
+    store.compact([table])
+    state = store.snapshot()
+    assert_same_rows(rows(state.scan(table, state.paths[table.name])), current)
