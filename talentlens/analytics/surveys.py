@@ -18,26 +18,35 @@ from talentlens.sources.tables import Tables
 def column_coverage(landed: DataFrame) -> DataFrame:
     """Describe, for each header name of landed survey files, where it is and how it is filled."""
     years = landed.select(surveys.survey_year(F.col("kind")).alias("survey_year"))
-    is_header = F.col("record_number") == 0
-    answered = ~surveys.unquote(F.get("cells", "place")).isin("", surveys.NO_ANSWER)
     # A name that a header has twice is judged by its first column.
-    columns = F.transform(
-        F.array_distinct("header"),
-        lambda name: F.struct(
-            name.alias("column_name"),
-            (F.array_position("header", name) - 1).cast("int").alias("place"),
-        ),
-    )
     dated = surveys.with_header(landed).dropna(subset="survey_year")
-    described = dated.select("path", "survey_year", "content", columns.alias("columns"))
+    columns = (
+        dated.select("path", "survey_year", F.posexplode("header").alias("place", "column_name"))
+        .groupBy("path", "survey_year", "column_name")
+        .agg(F.min("place").alias("place"))
+    )
+    # Cells are counted by their place, so that no header travels with the records.
+    cells = (
+        surveys.explode_records(dated.select("path", "content"))
+        .where(F.col("record_number") > 0)
+        .select("path", F.posexplode_outer("cells").alias("place", "cell"))
+        .groupBy("path", "place")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(~surveys.unquote(F.col("cell")).isin("", surveys.NO_ANSWER)).alias("answers"),
+        )
+    )
+    # Every record has a first cell, and every header a first name.
+    records = F.max("records").over(Window.partitionBy("path"))
     per_year = (
-        surveys.explode_records(described)
-        .select("survey_year", "record_number", "cells", F.inline_outer("columns"))
+        columns.join(cells, ["path", "place"], "left")
+        .withColumn("records", records)
+        .fillna(0, ["records", "answers"])
         .groupBy("column_name", "survey_year")
         .agg(
-            F.count_if(is_header).alias("files"),
-            F.count_if(~is_header).alias("records"),
-            F.count_if(~is_header & answered).alias("answers"),
+            F.count("*").alias("files"),
+            F.sum("records").alias("records"),
+            F.sum("answers").alias("answers"),
         )
     )
     return (

@@ -1,7 +1,7 @@
 """The whole refresh: every source in order, each committed on its own, and then the summary.
 
-Each step commits a note of its run together with its tables. A refresh that finds the last run
-unfinished takes it up at the first step without such a note.
+Each step commits a note of its run, and a fingerprint of its inputs, together with its tables. A
+refresh that finds the last run unfinished skips the steps with such a note whose inputs are the same.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.dates import timestamp
 from talentlens.jobs import job
-from talentlens.operators.sizing import local_frame
+from talentlens.operators.sizing import is_small, local_frame
 from talentlens.plans import lookups, offers, summary, surveys, trainings
 from talentlens.plans.context import Counts, PreparedLoad, Run
 from talentlens.schemas import UNMATCHED_VALUES
@@ -48,8 +48,21 @@ _PHASES: tuple[dict[str, Callable[[Run], PreparedLoad]], ...] = (
 SOURCES = tuple(step for phase in _PHASES[:-1] for step in phase)
 STAGES = ("extract", "transform", "all")
 
+# The inputs that decide what each step stores. The archive has to follow any new latest survey.
+_INPUTS = {
+    "departments": ("population",),
+    "offers": ("offers", "population", "dictionary"),
+    "survey_latest": ("survey_latest", "dictionary"),
+    "survey_archive": ("survey_archive", "survey_latest", "dictionary"),
+    "trainings": ("listing", "detail", "dictionary"),
+    "summary": (),
+}
+
 _RUN_NOTE = "refresh"
 
+# A run's id, and the fingerprint of each input of a step.
+Stamp = dict[str, str | None]
+
 
 @dataclass(frozen=True)
 class StepReport:
@@ -79,9 +92,13 @@ def _store_of(warehouse: Warehouse, step: str) -> Store:
     return warehouse.population if step == "departments" else warehouse.market
 
 
-def _finished_step(warehouse: Warehouse, run_id: str, step: str) -> StepReport | None:
-    note = _store_of(warehouse, step).snapshot().notes.get(f"{_RUN_NOTE}/{step}")
-    if note and note["run"] == run_id:
+def _note_of(warehouse: Warehouse, step: str) -> dict:
+    return _store_of(warehouse, step).snapshot().notes.get(f"{_RUN_NOTE}/{step}", {})
+
+
+def _finished_step(warehouse: Warehouse, step: str, stamp: Stamp) -> StepReport | None:
+    note = _note_of(warehouse, step)
+    if note.get("stamp") == stamp:
         return StepReport(step, "done earlier", note["counts"], note["seconds"])
     return None
 
@@ -90,7 +107,8 @@ def _open_run(warehouse: Warehouse, steps: list[str]) -> str:
     """Return the id of the unfinished run of these steps, starting a new run if there is none."""
     with warehouse.market.transaction() as pending:
         last = pending.notes.get(_RUN_NOTE)
-        if not last or last["steps"] != steps or _finished_step(warehouse, last["run"], steps[-1]):
+        final = _note_of(warehouse, steps[-1]).get("stamp", {})
+        if not last or last["steps"] != steps or final.get("run") == last["run"]:
             pending.notes[_RUN_NOTE] = {"run": uuid.uuid4().hex, "steps": steps}
     return pending.notes[_RUN_NOTE]["run"]
 
@@ -101,14 +119,14 @@ def _timed(prepare: Callable[[Run], PreparedLoad], run: Run) -> tuple[PreparedLo
 
 
 def _commit_step(
-    load: PreparedLoad, preparing: float, run_id: str, before_commit: Callable[[StepReport], None]
+    load: PreparedLoad, preparing: float, stamp: Stamp, before_commit: Callable[[StepReport], None]
 ) -> StepReport:
     began = time.monotonic()
     with load.store.transaction() as pending:
         load.write(pending)
         seconds = round(preparing + time.monotonic() - began, 1)
         report = StepReport(load.name, "done", load.counts, seconds)
-        note = {"run": run_id, "counts": load.counts, "seconds": seconds}
+        note = {"stamp": stamp, "counts": load.counts, "seconds": seconds}
         pending.notes[f"{_RUN_NOTE}/{load.name}"] = note
         before_commit(report)
     log.info("Loaded %s in %.1f s: %s", load.name, seconds, load.counts)
@@ -127,13 +145,20 @@ def refresh(
     step leaves no trace. For a dry run, see ``planned_steps``.
     """
     steps = planned_steps(stage, source)
+    if any("dictionary" in _INPUTS[step] for step in steps):
+        # A broken dictionary has to stop the run before any step writes.
+        log.info("The dictionary is %s", "broadcast" if is_small(run.aliases) else "shuffled")
     run_id = _open_run(run.warehouse, steps)
-    reports = {step: _finished_step(run.warehouse, run_id, step) for step in steps}
+    prints = run.inputs.fingerprints({kind for step in steps for kind in _INPUTS[step]})
+    stamps = {
+        step: {"run": run_id} | {kind: prints.get(kind) for kind in _INPUTS[step]} for step in steps
+    }
+    reports = {step: _finished_step(run.warehouse, step, stamps[step]) for step in steps}
     for phase in _PHASES:
         due = [step for step in phase if step in steps and not reports[step]]
         with started(run.spark, *(partial(_timed, phase[step], run) for step in due)) as prepared:
             for step, future in zip(due, prepared, strict=True):
-                reports[step] = _commit_step(*future.result(), run_id, before_commit)
+                reports[step] = _commit_step(*future.result(), stamps[step], before_commit)
     return list(reports.values())
 
 

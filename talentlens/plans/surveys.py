@@ -24,7 +24,7 @@ from talentlens.operators.mentions import (
     stated_pay,
     with_skill,
 )
-from talentlens.plans.context import Counts, PreparedLoad, Run
+from talentlens.plans.context import Counts, PreparedLoad, Run, materialize_counting
 from talentlens.schemas import (
     ALL_QUESTIONS,
     LATEST_SURVEY_QUESTIONS,
@@ -119,6 +119,7 @@ def file_inventory(headers: DataFrame, records: DataFrame, questions: Sequence[s
     return headers.join(records.groupBy("path").count(), "path", "left").select(
         "path",
         "survey_year",
+        "readable",
         F.coalesce("count", F.lit(0)).alias("respondents"),
         F.coalesce(F.array_except(expected, "header"), expected).alias("absent_columns"),
     )
@@ -130,15 +131,20 @@ def check_files(inventory: DataFrame, label: str) -> Counts:
     Files are summed up by year and by what they lack, so there are few warnings for any number.
     """
     groups = (
-        inventory.groupBy("survey_year", "absent_columns")
+        inventory.groupBy("survey_year", "readable", "absent_columns")
         .agg(F.count("*").alias("files"), F.min("path").alias("example"), F.sum("respondents"))
         .collect()
     )
     years, total = set(), 0
-    for year, absent, files, example, respondents in groups:
+    for year, readable, absent, files, example, respondents in groups:
         if year is None:
             log.warning("Skipped %d file(s) without a year in the name, such as %s", files, example)
             continue
+        if not readable:
+            if label == LATEST:
+                raise MissingInput(f"The latest survey would be incomplete: {example} can't be read")
+            log.warning("Skipped %d file(s) that can't be read, such as %s", files, example)
+            continue
         if absent:
             log.warning("%d file(s), such as %s, lack %s", files, example, ", ".join(absent))
         years.add(year)
@@ -157,21 +163,24 @@ def merge_statistics(pending: Transaction, usage: DataFrame, now: datetime) -> N
 def _prepare_survey(run: Run, source: SurveySource) -> PreparedLoad:
     export, kind = run.inputs.survey(source.kind), source.kind
     records = materialize(export.records)
-    inventory, usage, unknown = concurrently(
+    rows = F.count("*")
+
+    def checked_inventory() -> tuple[DataFrame, Counts]:
+        inventory = materialize(file_inventory(export.headers, records, source.questions))
+        return inventory.where("readable"), check_files(inventory, kind)
+
+    (inventory, counts), (usage, usage_counts), (unknown, unknown_counts) = concurrently(
         run.spark,
-        lambda: materialize(file_inventory(export.headers, records, source.questions)),
-        lambda: materialize(source.usage(records, run.aliases)),
-        lambda: materialize(source.unknown(records, run.aliases)),
-    )
-    counts, skill_years, unmatched = concurrently(
-        run.spark, lambda: check_files(inventory, kind), usage.count, unknown.count
+        checked_inventory,
+        lambda: materialize_counting(source.usage(records, run.aliases), skill_years=rows),
+        lambda: materialize_counting(source.unknown(records, run.aliases), unmatched=rows),
     )
     writes = (
         lambda pending: merge_statistics(pending, usage, run.now),
         lambda pending: log_unmatched(pending, kind, unknown, run.now),
         lambda pending: append_to_log(pending, LOADED_SURVEY_FILES, kind, inventory, run.now),
     )
-    counts |= {"skill_years": skill_years, "unmatched": unmatched}
+    counts |= usage_counts | unknown_counts
     return PreparedLoad(kind, run.warehouse.market, usage, counts, writes)
 
 

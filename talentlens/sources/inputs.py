@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens import files, scratch
@@ -13,14 +16,26 @@ from talentlens.functions.paths import scanned_path
 from talentlens.operators.sizing import local_frame
 from talentlens.schemas import LANDED_FILES, LATEST_SURVEY_YEAR
 from talentlens.sources.lookups import read_aliases
-from talentlens.sources.surveys import SurveyExport, decode_survey, read_survey_folder
+from talentlens.sources.surveys import ARCHIVE, LATEST, SurveyExport, decode_survey, read_survey_folder
 from talentlens.sources.tables import Tables
 
+_TEXT_KINDS = ("offers", "aliases", "population", "categories")
+
 
 class MissingInput(FileNotFoundError):
     """A load has no usable file to work on."""
 
 
+def _fingerprints(rows: DataFrame) -> dict[str, str]:
+    """Sum up the ``hash`` of each ``kind``'s rows, whatever their order."""
+    total = F.concat_ws(":", F.count("*"), F.sum(F.col("hash").cast("decimal(20)")))
+    return dict(rows.groupBy("kind").agg(total).collect())
+
+
+def _hashed(rows: DataFrame, kind: Column | str, *columns: str) -> DataFrame:
+    return rows.select(kind, F.xxhash64(*columns)).toDF("kind", "hash")
+
+
 class Inputs(Protocol):
     """The raw inputs of the loads."""
 
@@ -40,6 +55,12 @@ class Inputs(Protocol):
     def aliases(self) -> DataFrame:
         """The dictionary in use, as ``alias`` and ``canonical``."""
 
+    def text_files(self) -> DataFrame:
+        """Like ``files``, every landed file but the surveys. One that can't be read is null."""
+
+    def fingerprints(self, kinds: Collection[str]) -> dict[str, str]:
+        """A text that changes with the files or pages of each kind, or with the 'dictionary'."""
+
 
 @dataclass(frozen=True)
 class TableInputs:
@@ -61,6 +82,20 @@ class TableInputs:
     def aliases(self) -> DataFrame:
         return Tables(self.spark, self.data_dir).skill_aliases
 
+    def text_files(self) -> DataFrame:
+        landed = Tables(self.spark, self.data_dir).landed_files
+        return landed.where(~F.col("kind").isin(LATEST, ARCHIVE))
+
+    def fingerprints(self, kinds: Collection[str]) -> dict[str, str]:
+        parts = []
+        if pages := {"listing", "detail"}.intersection(kinds):
+            parts.append(_hashed(self.pages(), "kind", "path", "slug", "html"))
+        if landed := set(kinds) - pages - {"dictionary"}:
+            parts.append(_hashed(self.files(*landed), "kind", "path", "content"))
+        if "dictionary" in kinds:
+            parts.append(_hashed(self.aliases(), F.lit("dictionary"), "alias", "canonical"))
+        return _fingerprints(reduce(DataFrame.union, parts)) if parts else {}
+
 
 @dataclass(frozen=True)
 class FolderInputs:
@@ -93,7 +128,39 @@ class FolderInputs:
         )
 
     def aliases(self) -> DataFrame:
-        aliases = scratch.materialize(read_aliases(self.files("aliases")))
+        aliases = scratch.materialize(read_aliases(self._every_file("aliases")))
         if aliases.isEmpty():
             raise MissingInput(f"No readable alias dictionary in {self.root}/aliases")
         return aliases
+
+    def text_files(self) -> DataFrame:
+        return reduce(DataFrame.union, map(self._every_file, _TEXT_KINDS))
+
+    def fingerprints(self, kinds: Collection[str]) -> dict[str, str]:
+        listed = local_frame(self.spark, [], "kind string, hash bigint")
+        for kind in kinds:
+            folder = f"{self.root}/{'aliases' if kind == 'dictionary' else kind}"
+            if files.exists(self.spark, folder):
+                found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+                listed = listed.union(_hashed(found, F.lit(kind), "path", "length", "modificationTime"))
+        return _fingerprints(listed)
+
+    def _every_file(self, kind: str) -> DataFrame:
+        """Spark's scans pass over empty files, and a lenient one over unreadable files too."""
+        folder, reader = f"{self.root}/{kind}", self.spark.read.option("recursiveFileLookup", True)
+        if not files.exists(self.spark, folder):
+            return self.files()
+
+        def by_path(rows: DataFrame, path: Column | str, *others: str) -> DataFrame:
+            return rows.select(F.regexp_replace(path, "^([^/]+:)///", "$1/").alias("path"), *others)
+
+        filled = reader.load(folder, "binaryFile")
+        lenient = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        listed = local_frame(self.spark, zip(map(unquote, filled.inputFiles())), "path string")
+        content = F.when(F.isnull("length"), "").otherwise(F.col("value")).alias("content")
+        return (
+            by_path(listed, "path")
+            .join(by_path(filled, scanned_path(), "length"), "path", "left")
+            .join(by_path(lenient.text(folder, wholetext=True), scanned_path(), "value"), "path", "left")
+            .select("path", F.lit(kind).alias("kind"), content)
+        )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlens.functions import strict_json
 from talentlens.functions.offers import has_offer_id, offer_text
 from talentlens.operators.ranking import first_per_group
 from talentlens.operators.sizing import spread
@@ -24,16 +25,7 @@ _OFFER_KEYS = {
 OFFER_FIELDS = tuple(_OFFER_KEYS.values())
 _OFFER = ",".join(f"{key}:{RAW_OFFERS.columns[name]}" for key, name in _OFFER_KEYS.items())
 RESPONSE_SCHEMA = f"struct<resultats:array<struct<{_OFFER}>>>"
-
-# Spark stops reading JSON at the end of the first value and overlooks whatever follows. Inside an
-# envelope, anything but exactly one valid document is an error or fails to reach the closing mark.
-_ENVELOPE_START, _ENVELOPE_END = '{"documents":[', '],"closed":true}'
-_ENVELOPE_SCHEMA = f"struct<documents:array<{RESPONSE_SCHEMA}>,closed:boolean,rejected:string>"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_ENVELOPE_SCHEMA = strict_json.envelope_schema(RESPONSE_SCHEMA)
 
 
 def decode_responses(files: DataFrame) -> DataFrame:
@@ -42,16 +34,16 @@ def decode_responses(files: DataFrame) -> DataFrame:
     A file without offers leaves one row with a null ``pos``. ``readable`` is false on that row if
     the file isn't valid JSON as a whole; such a file gives no offers, not even its complete ones.
     """
-    envelope = F.concat(F.lit(_ENVELOPE_START), "content", F.lit(_ENVELOPE_END))
+    envelope = strict_json.envelope("content")
     # One value of an unexpected type makes the typed parser give up on the whole array. Such files
     # are read again without a schema, and then only that value is lost.
     lenient = F.try_variant_get(F.try_parse_json(envelope), "$", _ENVELOPE_SCHEMA)
     typed, parsed = F.col("typed"), F.col("parsed")
-    readable = F.coalesce(parsed["closed"] & (F.size(parsed["documents"]) == 1), F.lit(False))
+    readable = strict_json.is_whole(parsed)
     offers = F.when(readable, F.get(parsed["documents"], 0)["resultats"])
     return (
         spread(files.select("path", "content"))
-        .withColumn("typed", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
+        .withColumn("typed", F.from_json(envelope, _ENVELOPE_SCHEMA, strict_json.OPTIONS))
         .withColumn("parsed", F.when(typed["rejected"].isNull(), typed).otherwise(lenient))
         .select("path", readable.alias("readable"), offers.alias("offers"))
         .select("path", "readable", F.posexplode_outer("offers").alias("pos", "offer"))

@@ -6,10 +6,8 @@ silently mix them up. Both readers here find cells by header name instead, and g
 
 from __future__ import annotations
 
-import csv
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Sequence
-from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,8 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from talentlens import files
 from talentlens.functions.paths import scanned_path, year_in_file_name
 from talentlens.functions.text import empty_as_null, extract
-from talentlens.operators.sizing import local_frame
+from talentlens.operators.ranking import top_per_group
+from talentlens.operators.sizing import local_frame, spread
 from talentlens.schemas import LATEST_SURVEY_YEAR, SKILL_QUESTIONS, answer_column
+from talentlens.scratch import materialize
 
 LATEST, ARCHIVE = "survey_latest", "survey_archive"
 
@@ -42,14 +42,18 @@ _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?:\A\uFEFF)?+(?=[^\r\n])({_CELL}(?:,{_CELL})*+)"
 
+# A header is looked for in this many lines, since quoted names may hold line breaks.
+_HEADER_LINES = 100
+_BYTE_ORDER_MARK_BYTES = 3
+
 
 @dataclass(frozen=True)
 class SurveyExport:
     """A set of survey files.
 
-    ``headers`` has each file's ``path``, ``survey_year`` (null if it can't be told) and ``header``.
-    ``records`` has one row per record of the files with a year: ``path``, ``survey_year`` and the
-    columns of ``HEADERS`` as text, null where the cell is empty or the column absent.
+    ``headers`` has each file's ``path``, ``survey_year`` (null if it can't be told), ``header`` and
+    whether it is ``readable``. ``records`` has one row per record of the readable files with a year:
+    ``path``, ``survey_year`` and the columns of ``HEADERS`` as text, null where empty or absent.
     """
 
     headers: DataFrame
@@ -84,16 +88,11 @@ def with_header(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> Dat
 def explode_records(landed: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by rows of ``record_number`` and ``cells``. 0 is the header.
 
-    Exports are few and large, so a file's records are dealt out before their cells are split.
+    Records are split where they are read. Only a scan of too few splits deals them out first.
     """
     records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
-    return (
-        landed.select("*", records.alias("record_number", "record"))
-        .drop("content")
-        .repartition("path", "record_number")
-        .withColumn("cells", split_cells(F.col("record")))
-        .drop("record")
-    )
+    cut = landed.select("*", records.alias("record_number", "record")).drop("content")
+    return spread(cut).withColumn("cells", split_cells(F.col("record"))).drop("record")
 
 
 def decode_survey(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> SurveyExport:
@@ -110,14 +109,32 @@ def decode_survey(landed: DataFrame, latest_year: int = LATEST_SURVEY_YEAR) -> S
     dated = described.dropna(subset="survey_year").select("path", "survey_year", "content", *places)
     cells = [empty_as_null(unquote(F.get("cells", name))).alias(name) for name in HEADERS]
     records = explode_records(dated).where(F.col("record_number") > 0)
-    headers = described.select("path", "survey_year", "header")
+    headers = described.select("path", "survey_year", "header", F.lit(True).alias("readable"))
     return SurveyExport(headers, records.select("path", "survey_year", *cells))
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    with closing(files.read_lines(spark, path)) as lines:
-        records = csv.reader(line.removeprefix("\ufeff") for line in lines)
-        return tuple(next(filter(None, records), ()))
+def _inspect(spark: SparkSession, pattern: str, kind: str, latest_year: int) -> DataFrame:
+    """Find each file's header, and tell whether it is ``readable`` to its end, all in tasks."""
+    paths = files.glob(spark, pattern)
+    listed = local_frame(spark, zip(paths), "path string").withColumn("kind", F.lit(kind))
+    if not paths:
+        return with_header(listed.withColumns({"content": F.lit(""), "readable": F.lit(True)}))
+    sizes = spark.read.load(pattern, "binaryFile").select(scanned_path().alias("path"), "length")
+    lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    lines = lenient.text(pattern, lineSep="\n").withColumn("path", scanned_path())
+    bytes_read = lines.groupBy("path").agg(F.sum(F.octet_length("value") + 1).alias("read"))
+
+    first_split = lines.where("_metadata.file_block_start = 0")
+    numbered = first_split.withColumn("number", F.monotonically_increasing_id())
+    opening = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "value")))["value"], "\n")
+    openings = (
+        top_per_group(numbered, ["path"], ["number"], _HEADER_LINES)
+        .groupBy("path")
+        .agg(opening.alias("content"))
+    )
+    known = reduce(lambda left, right: left.join(right, "path", "left"), (sizes, bytes_read, openings), listed)
+    readable = F.zeroifnull("read") + _BYTE_ORDER_MARK_BYTES >= F.zeroifnull("length")
+    return with_header(known.withColumn("readable", readable), latest_year)
 
 
 def _read_alike(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
@@ -141,18 +158,15 @@ def read_survey_folder(
     spark: SparkSession, folder: str, kind: str, latest_year: int = LATEST_SURVEY_YEAR
 ) -> SurveyExport:
     """Read a folder's ``*.csv`` files, of any size, with one scan per distinct header."""
-    headers = {path: _read_header(spark, path) for path in files.glob(spark, f"{folder}/*.csv")}
-    layouts = defaultdict(list)
-    for path, header in headers.items():
-        if header:
-            layouts[header].append(path)
+    inspected = _inspect(spark, f"{folder}/*.csv", kind, latest_year)
+    headers = materialize(inspected.select("path", "survey_year", "header", "readable"))
+    layouts = headers.dropna().where("readable").groupBy("header").agg(F.collect_list("path"))
 
     nothing = local_frame(spark, [], ", ".join(f"{name} string" for name in ("path", *HEADERS)))
-    scans = (_read_alike(spark, paths, header) for header, paths in layouts.items())
+    scans = (_read_alike(spark, paths, header) for header, paths in layouts.collect())
     year = survey_year(F.lit(kind), latest_year).alias("survey_year")
-    listed = local_frame(spark, headers.items(), "path string, header array<string>")
     records = reduce(DataFrame.unionByName, scans, nothing).select("path", year, *HEADERS)
-    return SurveyExport(listed.select("path", year, "header"), records.dropna(subset="survey_year"))
+    return SurveyExport(headers, records)
 
 
 def without_no_answers(records: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from talentlens.analytics.surveys import survey_schema_drift
 from talentlens.jobs import all_jobs
 from talentlens.operators.mentions import respondent_skills
+from talentlens.schemas import LANDED_FILES
+from talentlens.sources.inputs import TableInputs
 from talentlens.sources.tables import Tables
-from tests.support import physical_plan
+from tests.support import arrow_table, physical_plan
 
 
 @pytest.fixture
@@ -57,3 +61,15 @@ def test_respondents_are_told_apart_without_shuffling_them(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     plan = physical_plan(respondent_skills(tables.survey_responses, tables.skill_aliases, []))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["canonical"]
+
+
+def test_survey_text_in_many_files_is_never_shuffled(spark, tmp_path):
+    (tmp_path / "landed_files.parquet").mkdir()
+    for number in range(2 * spark.sparkContext.defaultParallelism):
+        export = arrow_table(LANDED_FILES, [(f"s{number:03}_2024", "survey_archive", "Country\nSud")])
+        pq.write_table(export, tmp_path / "landed_files.parquet" / f"{number}.parquet")
+
+    records = TableInputs(spark, str(tmp_path)).survey("survey_archive").records
+    assert "Exchange" not in physical_plan(records)
+    shuffled = re.findall(r"Exchange \w+partitioning.*\n(.*)", physical_plan(survey_schema_drift(spark, str(tmp_path))))
+    assert shuffled and not re.search(r"\b(content|record|cells|header)#", "".join(shuffled))

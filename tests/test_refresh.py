@@ -238,6 +238,23 @@ def test_a_restart_skips_the_sources_that_were_committed(spark, make_data, tmp_p
     assert reports[1].counts["untagged"] == run.warehouse.market.read(UNMATCHED_VALUES).count() == 1
 
 
+def test_a_restart_loads_what_has_landed_since(spark, make_data, tmp_path):
+    def offer_file(name):
+        return name, "offers", f'{{"resultats": [{{"id": "{name}", "intitule": "a"}}]}}'
+
+    def data_with(*files):
+        return make_data(landed_files=files, skill_aliases=[("a", "A")])
+
+    root = str(tmp_path)
+    with pytest.raises(MissingInput):
+        refresh.refresh_warehouse(spark, data_with(offer_file("E1")), warehouse_dir=root)
+
+    exports = [(f"{kind}_2025", kind, "Country\nSud") for kind in ("survey_latest", "survey_archive")]
+    later = data_with(offer_file("E1"), offer_file("E2"), *exports)
+    assert ("offers", "unique", 2) in rows(refresh.load_metrics(spark, later, warehouse_dir=root))
+    assert rows(list_skills(spark, root, stored=True), "name", "job_offer_count") == [("A", 2)]
+
+
 def test_the_stage_and_the_source_choose_the_steps():
     assert refresh.planned_steps() == [*refresh.SOURCES, "summary"]
     assert refresh.planned_steps("extract", "offers") == ["offers"]
