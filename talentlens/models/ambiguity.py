@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from talentlens.functions.offers import offer_prose
 from talentlens.functions.text import WHITE_SPACE_CLASS, same_text
 from talentlens.jobs import job
-from talentlens.operators.sizing import broadcast_if_small, overall
+from talentlens.operators.skew import fits_broadcast, join_in_lanes, join_lookup
 from talentlens.operators.tagging import tag_documents
-from talentlens.scratch import materialize
+from talentlens.scratch import materialize, materialize_measuring
 from talentlens.sources.offers import first_sightings
 from talentlens.sources.tables import Tables
 
@@ -56,16 +56,16 @@ def _words_in_context(prose: DataFrame, terms: DataFrame) -> DataFrame:
         "lowered": F.regexp_extract_all(F.lower("prose"), F.lit(_PIECE), 0),
     }
     shape = F.when(F.get("pieces", "place") == F.col("term"), "lower").otherwise("capital")
-    lookup = broadcast_if_small(terms).withColumnRenamed("term", "listed")
-    return (
+    words = (
         prose.withColumns(pieces)
         .select("*", F.posexplode_outer("lowered").alias("place", "term"))
         .withColumns({clue: neighbour(offset) for clue, offset in _NEIGHBOURS.items()})
         .withColumn("shape", shape)
         .where(~F.col("term").isin(*_MARKS))
         .select("external_id", "term", *_CLUES)
-        .join(lookup, same_text("term", "listed"), "left")
     )
+    lookup = terms.withColumnRenamed("term", "listed")
+    return join_lookup(words, lookup, same_text("term", "listed"), "external_id", "left")
 
 
 def _log_odds(skills: Column, others: Column) -> Column:
@@ -75,24 +75,28 @@ def _log_odds(skills: Column, others: Column) -> Column:
 def score_uses(prose: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give each use of a candidate ``term`` in an offer the ``probability`` that it is a skill."""
     words = _words_in_context(prose, materialize(_candidate_terms(aliases)))
-    counts = materialize(
+    counts, totals = materialize_measuring(
         words.unpivot(["is_alias"], list(_CLUES), "clue", "value")
         .groupBy("clue", "value")
-        .agg(F.count_if("is_alias").alias("skills"), F.count("*").alias("uses"))
+        .agg(F.count_if("is_alias").alias("skills"), F.count("*").alias("members")),
+        rate=(F.sum("skills") + 1) / (F.sum("members") + 2),
     )
-    rate = overall(counts, (F.sum("skills") + 1) / (F.sum("uses") + 2))
-    skills, others = F.col("skills"), F.col("uses") - F.col("skills")
+    rate = F.lit(totals["rate"] or 0.5)
+    skills, others = F.col("skills"), F.col("members") - F.col("skills")
     smoothed = _log_odds(skills + _SMOOTHING * rate, others + _SMOOTHING * (1 - rate))
     prior = _log_odds(rate, 1 - rate)
 
-    uses = words.dropna(subset="skill").withColumn("log_odds", prior)
+    # A few neighbours, such as the comma, stand beside most uses. The counts tell which to split.
+    uses, small = words.dropna(subset="skill").withColumn("log_odds", prior), fits_broadcast(counts)
     for clue in _CLUES:
-        evidence = counts.where(F.col("clue") == clue).select("value", smoothed - prior)
-        uses = (
-            uses.join(evidence.toDF(clue, "evidence"), clue)
-            .withColumn("log_odds", F.col("log_odds") + F.col("evidence"))
-            .drop("evidence")
-        )
+        evidence = counts.where(F.col("clue") == clue).select("value", "members", smoothed - prior)
+        evidence = evidence.toDF(clue, "members", "evidence")
+        if small:
+            uses = uses.join(F.broadcast(evidence), clue)
+        else:
+            uses = join_in_lanes(uses, evidence, clue, "external_id")
+        weighed = uses.withColumn("log_odds", F.col("log_odds") + F.col("evidence"))
+        uses = weighed.drop("members", "evidence")
     return uses.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
 
 
@@ -120,7 +124,7 @@ def judge_ambiguous_terms(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     texts = prose.join(judged, "external_id", "left_semi").select(
         "external_id", F.lower("prose").alias("text")
     )
-    tagged = tag_documents(texts, aliases, ["external_id"]).withColumn("tagged", F.lit(True))
+    tagged = tag_documents(texts, aliases).withColumn("tagged", F.lit(True))
     is_skill = F.col("probability") >= 0.5
     verdict = F.when(F.col("tagged"), F.when(is_skill, "confirmed").otherwise("wrong")).otherwise(
         F.when(is_skill, "missed").otherwise("ignored")

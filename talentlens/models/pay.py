@@ -25,7 +25,6 @@ DEFAULT_TRAINING_END = datetime(2025, 7, 1)
 CREDIBLE_PAY = (1_000, 1_000_000)
 
 _OFFER_PENALTY = 3.0
-_MAX_OFFER_TRAITS = 1024
 
 
 def _trait(kind: str, value: Column | str) -> Column:
@@ -61,7 +60,7 @@ def estimate_salaries(offers: DataFrame, baskets: DataFrame, training_end: datet
         )
     )
     examples = described.where("is_example").withColumn("label", F.log("actual_salary"))
-    model = fit_ridge(examples, _OFFER_PENALTY, _MAX_OFFER_TRAITS)
+    model = fit_ridge(examples, _OFFER_PENALTY)
     others = described.where(~F.col("is_example"))
     predicted = model.predict(others) if model else others.withColumn("prediction", F.lit(None))
     estimate = F.exp("prediction").alias("predicted_salary")

@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlens.jobs import job
+from talentlens.models.encoding import fit_presence_encoder
 from talentlens.operators.mentions import respondent_profiles
 from talentlens.operators.ranking import ranked_list, top_per_group
 from talentlens.operators.sizing import spread
@@ -25,8 +25,7 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add the k-means ``cluster`` of each array of ``skills``, taken as a vector of 0s and 1s."""
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    encoder = CountVectorizer(inputCol="skills", outputCol="features").fit(profiles)
-    vectors = encoder.transform(profiles)
+    vectors = fit_presence_encoder(profiles, "skills").transform(profiles)
     means = KMeans(k=clusters, predictionCol="cluster", maxIter=10, tol=0.01, seed=_SEED)
     return means.fit(vectors).transform(vectors).drop("features")
 

@@ -1,89 +1,82 @@
 """Recommending skills to developers from the skills that they already use.
 
-The model is the linear item-to-item one of Steck (2019): each skill is regressed on all others,
-which has a closed form in the co-occurrence counts. So Spark reads the respondents once, and the
-model's size depends only on the number of skills.
+The model is a table of item-to-item weights: how much likelier a developer is to use one skill for
+using another. Scoring joins it to each developer's skills and sums, so any number of skills works.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlens.jobs import job
 from talentlens.operators.cooccurrence import pair_counts
 from talentlens.operators.mentions import respondent_profiles
+from talentlens.operators.ranking import top_per_group
+from talentlens.operators.sequences import with_running_total
 from talentlens.operators.sizing import spread
+from talentlens.operators.skew import join_lookup
 from talentlens.schemas import LATEST_SURVEY_YEAR
-from talentlens.scratch import materialize, staged
+from talentlens.scratch import materialize
 from talentlens.sources.tables import Tables
 
-# The model knows this many of the most used skills, which keeps its weights under 128 MB.
-_MAX_SKILLS = 4096
+# Each skill is taken to have this many more users, who are like everyone else.
+_PRIOR_USERS = 20
 
-# The ridge penalty is a fixed part, for small surveys, plus a share of the top skill's users.
-_PENALTY_FLOOR, _PENALTY_SHARE = 100.0, 0.05
 
-# Popularity only decides between skills that nothing else tells apart.
-_POPULARITY_WEIGHT = 1e-6
+class Recommender(NamedTuple):
+    """What was learned.
 
+    ``weights`` tells how much a ``used`` skill speaks for another ``skill``, where it does at all.
+    ``popularity`` gives each ``skill`` its ``place`` from 0, which decides between equals.
+    """
 
-@dataclass(frozen=True)
-class Recommender:
-    """``weights[i, j]`` is how much using skill i speaks for skill j."""
-
-    skills: pa.Array
-    weights: np.ndarray
-    popularity: np.ndarray
+    weights: DataFrame
+    popularity: DataFrame
 
 
 def fit_recommender(profiles: DataFrame) -> Recommender:
     """Learn from rows with an array of distinct ``skills``."""
-    item, other = F.col("item"), F.col("other")
-    with staged(pair_counts(profiles.select(F.col("skills").alias("items")))) as counts:
-        known = counts.where(item == other).orderBy(F.desc("count"), item).limit(_MAX_SKILLS)
-        known = known.select("item")
-        among_known = counts.join(known, "item").join(known.toDF("other"), "other").toArrow()
-
-    skills = among_known["item"].unique().sort()
-    rows, columns = (pc.index_in(among_known[end], skills).to_numpy() for end in ("item", "other"))
-    together = np.zeros((len(skills), len(skills)))
-    together[rows, columns] = among_known["count"].to_numpy()
-    most_users = together.max(initial=1)
-    penalty = _PENALTY_FLOOR + _PENALTY_SHARE * most_users
-    # Not linalg.inv: some OpenBLAS builds deadlock in it after a fork, such as the JVM's launch.
-    scales, axes = np.linalg.eigh(together)
-    precision = axes / (scales + penalty) @ axes.T
-    return Recommender(skills, -precision / precision.diagonal(), together.diagonal() / most_users)
+    counts = materialize(pair_counts(profiles.select(F.col("skills").alias("items"))))
+    users = counts.where("item = other").select(F.col("item").alias("skill"), "count")
+    ranked = users.withColumns({"rarity": -F.col("count"), "one": F.lit(1)})
+    ranked = with_running_total(ranked, [], ["rarity", "skill"], "one")
+    popularity = materialize(ranked.select("skill", "count", "before").toDF("skill", "users", "place"))
+
+    by_chance = F.col("users") / F.lit(max(profiles.count(), 1)) * F.col("used_by")
+    weight = (F.col("together") - by_chance) / (F.col("used_by") + _PRIOR_USERS)
+    weights = (
+        counts.toDF("used", "skill", "together")
+        .where("used != skill")
+        .join(users.toDF("used", "used_by"), "used")
+        .join(popularity, "skill")
+        # Decimals add up to the same in any order, so reruns rank alike.
+        .select("used", "skill", "place", weight.cast("decimal(8, 7)").alias("weight"))
+        .where("weight > 0")
+    )
+    return Recommender(materialize(weights), popularity.drop("users"))
 
 
 def recommend(model: Recommender, profiles: DataFrame, limit: int) -> DataFrame:
-    """Replace each row's ``skills`` by rows of the best other ``skill`` and its ``rank``."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = pc.index_in(batch["skills"].flatten(), model.skills)
-            owners = pc.list_parent_indices(batch["skills"]).filter(places.is_valid())
-            used = np.zeros((len(batch), len(model.skills)), dtype=bool)
-            used[owners.to_numpy(), places.drop_null().to_numpy()] = True
-            scores = used @ model.weights + _POPULARITY_WEIGHT * model.popularity
-            best = np.argsort(np.where(used, np.inf, -scores), axis=1, kind="stable")[:, :limit]
-            rows, ranks = np.nonzero(~np.take_along_axis(used, best, axis=1))
-            yield (
-                batch.drop_columns("skills")
-                .take(rows)
-                .append_column("rank", pa.array(ranks + 1, pa.int32()))
-                .append_column("skill", model.skills.take(best[rows, ranks]))
-            )
-
-    schema = f"{profiles.drop('skills').schema.toDDL()}, rank int, skill string"
-    return profiles.mapInArrow(score, schema)
+    """Replace the ``skills`` of each ``row_id`` by rows of the best other ``skill`` and its ``rank``.
+
+    The most popular skills are always candidates too, so that every list can be filled.
+    """
+    used = profiles.select("row_id", F.explode("skills").alias("used"))
+    related = join_lookup(used, model.weights, "used", "row_id").drop("used")
+    places = F.explode(F.sequence(F.lit(0), F.size("skills") + limit)).alias("place")
+    popular = join_lookup(profiles.select("row_id", places), model.popularity, "place", "row_id")
+    scores = (
+        related.unionByName(popular.withColumn("weight", F.lit(0).cast("decimal(8, 7)")))
+        .groupBy("row_id", "skill", "place")
+        .agg(F.sum("weight").alias("score"))
+        .join(profiles, "row_id")
+        .where(~F.array_contains("skills", F.col("skill")))
+    )
+    best = top_per_group(scores, ["row_id"], [F.desc("score"), "place"], limit)
+    return best.select(*profiles.drop("skills").columns, "rank", "skill")
 
 
 def hide_one_skill(profiles: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentlens.models.encoding import fit_presence_encoder
+
 # Up to here Spark solves the normal equations in one pass. Beyond, it has to iterate.
 _MAX_DIRECT_TRAITS = 4096
 
@@ -36,25 +38,20 @@ class TraitModel:
 
 
 def fit_ridge(
-    examples: DataFrame,
-    penalty: float,
-    max_traits: int = 1 << 22,
-    max_direct_traits: int = _MAX_DIRECT_TRAITS,
+    examples: DataFrame, penalty: float, max_direct_traits: int = _MAX_DIRECT_TRAITS
 ) -> TraitModel | None:
     """Minimise the squared errors plus ``penalty`` times the squared weights; None without data.
 
     ``examples`` has a ``label`` and a non-empty array of strings ``traits``, and is read several
-    times. The intercept is unpenalised and nothing is rescaled. The model knows the ``max_traits``
-    most frequent traits.
+    times. The intercept is unpenalised and nothing is rescaled. Every trait gets a weight, and
+    both of Spark's solvers reach the same ones.
     """
     count, lowest, highest, spread = examples.agg(
         F.count("*"), F.min("label"), F.max("label"), F.stddev_pop("label")
     ).first()
     if not count:
         return None
-    encoder = CountVectorizer(
-        inputCol="traits", outputCol="features", binary=True, vocabSize=max_traits
-    ).fit(examples)
+    encoder = fit_presence_encoder(examples, "traits")
 
     # Spark penalises the mean error and divides its penalty by the label's standard deviation: that
     # of the population in the direct solver, that of the sample in the other. This undoes both.

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlens.functions.offers import offer_text
 from talentlens.functions.text import empty_as_null
 from talentlens.jobs import job
+from talentlens.operators.clustering import fit_centres, with_cluster
 from talentlens.operators.ranking import most_frequent, ranked_list, top_per_group
+from talentlens.operators.skew import join_lookup
 from talentlens.operators.tagging import with_skills
-from talentlens.scratch import materialize
+from talentlens.scratch import materialize, materialize_measuring
 from talentlens.sources.offers import first_sightings
 from talentlens.sources.tables import Tables
 
 _WORD = r"\p{L}{3,}"
-_MAX_WORDS = 4096
-_SEED = 1
+
+# One kind of job goes by many titles, so a word counts for less where the title has it.
+_TITLE_WEIGHT = 0.2
 
 # Rarer words are names or typos, and commoner ones are the phrases that every advertisement uses.
 _MIN_WORD_SHARE, _MAX_WORD_SHARE = 0.01, 0.35
@@ -29,30 +29,57 @@ def describe_offers(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     """Reduce each raw offer to its ``title``, its distinct ``words`` and its ``skills``."""
     texts = offers.select("id", empty_as_null("intitule"), offer_text()).toDF("id", "title", "text")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("words")
-    return with_skills(texts, aliases, ["id"]).join(texts.select("id", words), "id")
+    return with_skills(texts, aliases).join(texts.select("id", words), "id")
+
+
+def _telling_words(described: DataFrame) -> tuple[DataFrame, int]:
+    """Number the words that are neither rare nor everywhere, and weigh them by their rarity.
+
+    There are at most as many as an average offer has words, divided by the least share.
+    """
+    share = F.col("count") / F.lit(described.count())
+    counted = described.select(F.explode("words").alias("word")).groupBy("word").count()
+    numbered = counted.where(share.between(_MIN_WORD_SHARE, _MAX_WORD_SHARE)).select(
+        "word",
+        (F.row_number().over(Window.orderBy("word")) - 1).alias("index"),
+        (-F.log(share)).alias("rarity"),
+    )
+    vocabulary, seen = materialize_measuring(numbered, words=F.count("*"))
+    return vocabulary, seen["words"]
+
+
+def _word_vectors(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    title_words = F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0).alias("title_words")
+    words = described.select("id", title_words, "words").withColumn("word", F.explode("words"))
+    emphasis = F.when(F.array_contains("title_words", F.col("word")), _TITLE_WEIGHT).otherwise(1.0)
+    entry = F.struct("index", (F.col("rarity") * emphasis).alias("weight"))
+    length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, x: total + x * x))
+    return (
+        join_lookup(words, vocabulary, "word", "id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .withColumn("length", length)
+        .select(
+            "id",
+            F.xxhash64("entries", "length").alias("key"),
+            F.col("entries.index").alias("indices"),
+            F.transform("entries.weight", lambda x: x / F.col("length")).alias("values"),
+        )
+    )
 
 
 def assign_themes(described: DataFrame, themes: int) -> DataFrame:
-    """Add each offer's ``theme``: its k-means cluster by the TF-IDF of its telling words."""
-    if described.isEmpty():
-        return described.withColumn("theme", F.lit(0))
-    encoder = CountVectorizer(
-        inputCol="words",
-        outputCol="present",
-        vocabSize=_MAX_WORDS,
-        minDF=_MIN_WORD_SHARE,
-        maxDF=_MAX_WORD_SHARE,
-    ).fit(described)
-    if not encoder.vocabulary:
+    """Add each offer's ``theme``: its cluster by the TF-IDF of its telling words, or 0 without any.
+
+    The themes depend only on the offers, not on how they are partitioned.
+    """
+    vocabulary, width = _telling_words(described)
+    if not width:
         return described.withColumn("theme", F.lit(0))
-    stages = [
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=themes, predictionCol="theme", maxIter=10, tol=0.01, seed=_SEED),
-    ]
-    encoded = encoder.transform(described)
-    themed = Pipeline(stages=stages).fit(encoded).transform(encoded)
-    return themed.select(*described.columns, "theme")
+    vectors = materialize(_word_vectors(described, vocabulary))
+    clustered = with_cluster(vectors, fit_centres(vectors, themes, width))
+    themed = described.join(clustered.select("id", F.col("cluster").alias("theme")), "id", "left")
+    return themed.fillna({"theme": 0})
 
 
 def _typical(themed: DataFrame, sizes: DataFrame, terms: str, limit: int) -> DataFrame:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.operators.sizing import has_at_most, local_frame, overall
-from talentlens.scratch import materialize
+from talentlens.operators.skew import join_groups
+from talentlens.scratch import materialize, materialize_measuring
 
-# A graph of up to this many nodes and edges takes a few dozen megabytes as arrays.
-_SMALL_GRAPH_ROWS = 1_000_000
+# PageRank writes its scores down, and measures how far they moved, after this many passes.
+_PASSES_PER_CHECK = 8
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -55,57 +52,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return graph.toDF("node", "component")
 
 
-def _pagerank_with_arrays(
-    nodes: DataFrame, edges: DataFrame, damping: float, passes: int
-) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    table = edges.toArrow()
-    source, target = (np.searchsorted(ids, table[end].to_numpy()) for end in ("source", "target"))
-    weight, size = table["weight"].to_numpy(), len(ids)
-    share = weight / np.bincount(source, weight, size)[source]
-    score = np.full(size, 1 / size)
-    for _ in range(passes):
-        received = damping * np.bincount(target, score[source] * share, size)
-        score = received + (1 - received.sum()) / size
-    rows = zip(ids.tolist(), score.tolist(), strict=True)
-    return local_frame(nodes.sparkSession, rows, "node bigint, score double")
-
-
-def _pagerank_with_joins(
-    nodes: DataFrame, edges: DataFrame, damping: float, passes: int
-) -> DataFrame:
-    size = nodes.count()
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(edges.join(outgoing, "source"))
-    passed_on = damping * F.sum(F.col("score") * F.col("weight") / F.col("outgoing"))
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(passes):
-        received = materialize(
-            shares.join(scores, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(passed_on.alias("received"))
-        )
-        rest = 1 - overall(received, F.coalesce(F.sum("received"), F.lit(0.0)))
-        score = F.coalesce("received", F.lit(0.0)) + rest / size
-        scores = nodes.join(received, "node", "left").select("node", score.alias("score"))
-    return scores
-
-
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_rows: int = _SMALL_GRAPH_ROWS,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
-    """Give each integer ``node`` its weighted PageRank ``score``, within ``tolerance``.
+    """Give each ``node`` its weighted PageRank ``score``, within ``tolerance``.
 
-    ``edges`` has ``source``, ``target`` and ``weight``, and is read more than once. A node without
-    edges passes its score to all nodes evenly. A graph counted to be small is iterated in memory,
-    where a pass takes microseconds; any other takes one join per pass.
+    ``edges`` has ``source``, ``target`` and ``weight``, and is read twice. A node without edges
+    passes its score to all nodes evenly, which is the same as letting it leak and scaling all scores
+    back up at the end. Each pass is one join and one sum. Every pass shrinks the error by at least
+    the factor ``damping``, so how far the scores still move bounds how far they have to go.
     """
-    if nodes.isEmpty():
+    size = nodes.count()
+    if not size:
         return nodes.withColumn("score", F.lit(0.0))
-    passes = math.ceil(math.log(tolerance / 2, damping))
-    small = all(has_at_most(rows, small_graph_rows) for rows in (nodes, edges))
-    return (_pagerank_with_arrays if small else _pagerank_with_joins)(nodes, edges, damping, passes)
+    outgoing = edges.groupBy("source").agg(
+        F.sum("weight").alias("outgoing"), F.count("*").alias("members")
+    )
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = join_groups(edges, materialize(outgoing), "source", "target")
+    shares = materialize(shares.select(F.col("source").alias("node"), "target", share))
+    restart = nodes.select("node", F.lit((1 - damping) / size).alias("score"))
+
+    def one_pass(scores: DataFrame) -> DataFrame:
+        passed_on = shares.join(scores, "node").select("target", F.col("score") * F.col("share"))
+        return restart.union(passed_on).groupBy("node").agg(F.sum("score").alias("score"))
+
+    shrinking = damping**_PASSES_PER_CHECK
+    scores, error = nodes.select("node", F.lit(1 / size).alias("score")), 2.0
+    while True:
+        later = scores
+        for _ in range(_PASSES_PER_CHECK):
+            later = one_pass(later)
+        moved, seen = materialize_measuring(
+            later.join(scores.toDF("node", "earlier"), "node"),
+            total=F.sum("score"),
+            distance=F.sum(F.abs(F.col("score") - F.col("earlier"))),
+        )
+        scores = moved.drop("earlier")
+        error = shrinking * min(error, seen["distance"] / (1 - shrinking))
+        if error <= tolerance * seen["total"]:
+            return scores.withColumn("score", F.col("score") / seen["total"])

@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine among sparse vectors.
 
-The vectors are clustered into cells, and each is compared only with the members of the cells
-nearest to it. How many cells that takes is measured on a sample for which the true neighbours are
-found first. Comparisons are matrix products over tiles of bounded size, so a crowded cell becomes
-many tasks. Similarities are always the true ones.
+All n vectors are clustered into about √n cells, and each is compared only with the members of the
+cells nearest to it. How many cells that takes is measured on a multiple of √n vectors, whose true
+neighbours are found first; that costs no more than the clustering. Comparisons are matrix products
+over tiles of bounded size, so a crowded cell becomes many tasks. Similarities are the true ones.
 
 A vector is a row of a string ``key``, integer ``indices`` from 0 and ``values`` of unit length.
 """
@@ -21,13 +21,11 @@ from pyspark.sql import functions as F
 
 from talentlens.operators.ranking import top_per_group
 from talentlens.operators.sizing import broadcast_if_small
-from talentlens.scratch import materialize, staged
+from talentlens.scratch import materialize, materialize_measuring
 
 _TILE_ROWS = 1024
-_MAX_CELLS = 4096
-_TRAINING_ROWS_PER_CELL = 128
 _TRAINING_PASSES = 2
-_CALIBRATION_ROWS = 400
+_CALIBRATION_ROWS_PER_CELL = 16
 
 
 def _dense(vectors: pa.Table, width: int) -> np.ndarray:
@@ -44,11 +42,12 @@ def _sample(vectors: DataFrame, rows: int, of: int) -> DataFrame:
 
 def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
     """Repeat each vector for its nearest cells, with the ``cell`` and its ``probe`` number."""
+    shared, width = vectors.sparkSession.sparkContext.broadcast(centres.T), centres.shape[1]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tile in pa.table(batch).to_batches(_TILE_ROWS):
-                closeness = _dense(pa.table(tile), centres.shape[1]) @ centres.T
+                closeness = _dense(pa.table(tile), width) @ shared.value
                 nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :probes]
                 yield tile.append_column("cells", pa.array(list(nearest), pa.list_(pa.int64())))
 
@@ -56,23 +55,21 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> D
     return routed.select(*vectors.columns, F.posexplode("cells").alias("probe", "cell"))
 
 
-def _cell_centres(vectors: DataFrame, count: int, width: int) -> np.ndarray:
-    """Start from some of the vectors, and move each to the mean direction of those around it."""
-    cells = min(math.isqrt(count), _MAX_CELLS)
-    with staged(_sample(vectors, cells * _TRAINING_ROWS_PER_CELL, count)) as training:
-        centres = _dense(training.orderBy(F.xxhash64("key")).limit(cells).toArrow(), width)
-        for _ in range(_TRAINING_PASSES):
-            sums = (
-                _in_nearest_cells(training, centres, 1)
-                .select("cell", F.inline(F.arrays_zip("indices", "values")))
-                .groupBy("cell", "indices")
-                .agg(F.sum("values").alias("total"))
-                .toArrow()
-            )
-            centres = np.zeros_like(centres)
-            centres[sums["cell"], sums["indices"]] = sums["total"]
-            centres = centres[centres.any(axis=1)]
-            centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+def _cell_centres(vectors: DataFrame, cells: int, width: int) -> np.ndarray:
+    """Start from some of the vectors, and move each to the mean direction of all those around it."""
+    centres = _dense(vectors.orderBy(F.xxhash64("key")).limit(cells).toArrow(), width)
+    for _ in range(_TRAINING_PASSES):
+        sums = (
+            _in_nearest_cells(vectors, centres, 1)
+            .select("cell", F.inline(F.arrays_zip("indices", "values")))
+            .groupBy("cell", "indices")
+            .agg(F.sum("values").alias("total"))
+            .toArrow()
+        )
+        centres = np.zeros_like(centres)
+        centres[sums["cell"], sums["indices"]] = sums["total"]
+        centres = centres[centres.any(axis=1)]
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     return centres
 
 
@@ -116,29 +113,28 @@ def _search(queries: DataFrame, members: DataFrame, width: int, limit: int) -> D
     return top_per_group(compared, ["key"], [F.desc("similarity"), "probe", "neighbour"], limit)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, limit: int, recall: float = 0.97, exact_rows: int = 16 * _TILE_ROWS
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, limit: int, recall: float = 0.97) -> DataFrame:
     """Give each ``key`` up to ``limit`` others as ``neighbour``, ``rank`` and ``similarity`` > 0.
 
-    About the share ``recall`` of the true neighbours is found. Up to ``exact_rows`` vectors make a
-    single cell, which finds them all.
+    About the share ``recall`` of the true neighbours is found, by the same method at any size.
     """
-    vectors = materialize(vectors.select("key", "indices", "values"))
-    count, last_index = vectors.agg(F.count("*"), F.max(F.array_max("indices"))).first()
-    width = (last_index or 0) + 1
+    vectors, seen = materialize_measuring(
+        vectors.select("key", "indices", "values"),
+        count=F.count("*"),
+        width=F.max(F.array_max("indices")) + 1,
+    )
+    count, width = seen["count"], seen["width"]
+    if not width:
+        schema = "key string, neighbour string, rank int, similarity double"
+        return local_frame(vectors.sparkSession, [], schema)
     # Equal vectors tie as neighbours, so one more of them than fit a list can stand for them all.
     distinct = top_per_group(vectors, ["indices", "values"], ["key"], limit + 1).drop("rank")
-
-    if count <= exact_rows:
-        only_cell = {"probe": F.lit(0), "cell": F.lit(0)}
-        members = materialize(distinct.withColumns(only_cell))
-        queries = vectors.withColumns(only_cell)
-    else:
-        centres = _cell_centres(vectors, count, width)
-        members = materialize(_in_nearest_cells(distinct, centres, 1))
-        trial = _in_nearest_cells(_sample(vectors, _CALIBRATION_ROWS, count), centres, len(centres))
-        truth = _search(materialize(trial), members, width, limit)
-        last_probe = truth.agg(F.percentile_approx("probe", recall)).first()[0] or 0
-        queries = materialize(_in_nearest_cells(vectors, centres, last_probe + 1))
+    distinct, cells = materialize(distinct), math.isqrt(count)
+
+    centres = _cell_centres(distinct, cells, width)
+    members = materialize(_in_nearest_cells(distinct, centres, 1))
+    trial = _sample(vectors, cells * _CALIBRATION_ROWS_PER_CELL, count)
+    truth = _search(materialize(_in_nearest_cells(trial, centres, cells)), members, width, limit)
+    last_probe = truth.agg(F.percentile_approx("probe", recall)).first()[0] or 0
+    queries = materialize(_in_nearest_cells(vectors, centres, last_probe + 1))
     return _search(queries, members, width, limit).select("key", "neighbour", "rank", "similarity")

@@ -183,6 +183,19 @@ def test_only_skills_of_earlier_years_are_recommended(spark, make_data):
     assert rows(recommendations.recommend_next_skills(spark, data_dir)) == [(5, "c", 1, "a")]
 
 
+def test_thousands_of_rare_skills_can_be_recommended(spark):
+    pairs = spark.range(2100).selectExpr("array(concat('a', id), concat('b', id)) AS skills")
+    everything = [f"{side}{number}" for side in "ab" for number in range(2100)]
+    asking = [(1, ["a2099"]), (2, everything[11:]), (3, ["unknown"])]
+    profiles_asking = local_frame(spark, asking, "row_id bigint, skills array<string>")
+
+    found = rows(recommendations.recommend(recommendations.fit_recommender(pairs), profiles_asking, 5))
+
+    assert Counter(row_id for row_id, _, _ in found) == {1: 5, 2: 5, 3: 5}
+    assert (1, 1, "b2099") in found
+    assert {skill for row_id, _, skill in found if row_id == 2} < set(everything[:11])
+
+
 def test_forecasts_beat_each_skills_mean(spark, large_sample_dir):
     counts, history = Counter(), Counter()
     for offer in brute_force.offers_with_skills(large_sample_dir):
@@ -283,6 +296,27 @@ def test_themes_recover_planted_kinds_of_job(spark, make_data):
         assert set(row.typical_words.split(", ")) == {skill.lower(), *kinds[skill].split()}
 
 
+def test_themes_follow_the_work_and_not_the_title_or_the_partitioning(spark, make_data, configured):
+    chance = random.Random(4)
+    words = ["".join(letters) for letters in itertools.product("bdfgk", "aeiou", "lmnr", "aeiou")]
+    chance.shuffle(words)
+    kinds, titles, filler = np.reshape(words[:80], (8, 10)), np.reshape(words[80:128], (8, 3, 2)), words[128:160]
+    texts = [
+        (
+            " ".join(chance.choice(list(titles[kind]))),
+            " ".join([*chance.sample(list(kinds[kind]), 5), *chance.sample(filler, 4)]),
+        )
+        for kind in range(8)
+        for _ in range(30 + 10 * kind)
+    ]
+    data_dir = make_data(raw_offers=sightings(texts))
+
+    found = themes.discover_job_themes(spark, data_dir).collect()
+    assert sorted(row.offer_count for row in found) == [30 + 10 * kind for kind in range(8)]
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert sorted(themes.discover_job_themes(spark, data_dir).collect()) == sorted(found)
+
+
 def test_context_tells_skills_from_everyday_words(spark, make_data):
     names = ["Velmora", "Plizo", "Zindrel"]
     plain = [

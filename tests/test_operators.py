@@ -38,18 +38,16 @@ def random_sets(chance, count, items, largest):
     return [sorted(set(chance.choices(range(items), weights, k=size))) for size in sizes]
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])
-def test_aliases_are_found_as_tokens_or_substrings(spark, chance, configured, broadcast_rows):
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("plan", ["many_partitions", "nothing_fits"], ids=["broadcast", "shuffled"])
+def test_aliases_are_found_as_tokens_or_substrings(spark, chance, request, plan):
+    request.getfixturevalue(plan)
     alphabet = "aabé😀+  .-\u00a0"
     aliases = random_words(chance, alphabet, 300, 5)
     texts = ["", *random_words(chance, alphabet, 150, 30)]
     documents = local_frame(spark, enumerate(texts), "id int, text string")
     dictionary = table_frame(spark, SKILL_ALIASES, [(alias, "any") for alias in aliases])
 
-    found = set(
-        rows(tagging.find_aliases(documents, dictionary, ["id"], broadcast_rows), "id", "alias")
-    )
+    found = set(rows(tagging.find_aliases(documents, dictionary), "id", "alias"))
 
     expected = {
         (number, alias)
@@ -65,7 +63,7 @@ def test_skills_are_distinct_and_found_anywhere_in_a_long_text(spark):
     aliases = [("vlm", "Velmora"), ("velmora", "Velmora"), ("qrx server", "QRX Server")]
     texts = [(1, "vlm (velmora) " + "du texte " * 20_000 + "xqrx serverless"), (2, "velmora: non")]
     documents = local_frame(spark, texts, "id int, text string")
-    tagged = tagging.with_skills(documents, table_frame(spark, SKILL_ALIASES, aliases), ["id"])
+    tagged = tagging.with_skills(documents, table_frame(spark, SKILL_ALIASES, aliases))
     assert dict(rows(tagged, "id", F.sort_array("skills"))) == {1: ["QRX Server", "Velmora"], 2: []}
 
 
@@ -213,15 +211,14 @@ def test_components_span_long_chains_and_wide_stars(spark, chance):
     assert_same_rows(rows(found), [pair for pair in lowest.items() if pair[0] != pair[1]])
 
 
-def test_pagerank_is_the_same_in_memory_and_with_joins(spark):
+def test_pagerank_spreads_the_scores_of_dead_ends(spark):
     nodes = spark.range(5).toDF("node")
     links = [(0, 1, 3), (1, 0, 1), (1, 2, 5), (2, 3, 1)]
     edges = local_frame(spark, links, "source bigint, target bigint, weight bigint")
-    in_memory, joined = (
-        rows(graphs.pagerank(nodes, edges, 0.5, tolerance=0.2, small_graph_rows=limit))
-        for limit in (100, 0)
-    )
-    assert_same_rows(in_memory, joined)
+    passing = np.array([[0, 1, 0, 0, 0], [1 / 6, 0, 5 / 6, 0, 0], [0, 0, 0, 1, 0], *[[0.2] * 5] * 2])
+    expected = np.full(5, 0.1) @ np.linalg.pinv(np.eye(5) - 0.5 * passing)
+    joined = rows(graphs.pagerank(nodes, edges, 0.5))
+    assert_same_rows(joined, list(enumerate(expected.tolist())))
     assert sum(score for _, score in joined) == pytest.approx(1)
 
 
@@ -248,10 +245,7 @@ def test_within_distance_misses_no_pair(spark, chance, distance):
     assert set(rows(found)) == {row for row in measured if row[2] <= distance}
 
 
-@pytest.mark.parametrize(
-    ("exact_rows", "recall"), [(10_000, 1.0), (100, 0.9)], ids=["one cell", "cells"]
-)
-def test_nearest_neighbours_reach_their_recall(spark, exact_rows, recall):
+def test_nearest_neighbours_reach_their_recall(spark):
     generator = np.random.default_rng(5)
     tastes = generator.dirichlet(np.full(60, 0.1), 12)
     counts = np.array([generator.multinomial(15, tastes[row % 12]) for row in range(2400)], float)
@@ -263,9 +257,7 @@ def test_nearest_neighbours_reach_their_recall(spark, exact_rows, recall):
     ]
     frame = local_frame(spark, records, "key string, indices array<int>, values array<double>")
 
-    found = rows(
-        nearest_neighbours(frame, 5, exact_rows=exact_rows), "key", "neighbour", "similarity"
-    )
+    found = rows(nearest_neighbours(frame, 5), "key", "neighbour", "similarity")
 
     cosines = vectors @ vectors.T - 2 * np.eye(len(vectors))
     fifth_best = np.sort(cosines, axis=1)[:, -5]
@@ -273,4 +265,4 @@ def test_nearest_neighbours_reach_their_recall(spark, exact_rows, recall):
     keys, neighbours = keys.astype(int), neighbours.astype(int)
     assert len(set(zip(keys, neighbours))) == len(found)
     assert similarities == pytest.approx(cosines[keys, neighbours])
-    assert np.sum(similarities >= fifth_best[keys] - 1e-9) >= recall * 5 * len(vectors)
+    assert np.sum(similarities >= fifth_best[keys] - 1e-9) >= 0.9 * 5 * len(vectors)
