@@ -14,6 +14,7 @@ from talentlens.operators.links import link_counts, skill_names
 from talentlens.operators.merging import with_parent
 from talentlens.operators.sequences import with_sort_number
 from talentlens.operators.sizing import local_frame
+from talentlens.operators.skew import join_groups
 from talentlens.scratch import materialize, staged
 from talentlens.sources.tables import Tables
 
@@ -56,8 +57,9 @@ def best_trainings(
     )
     needs = materialize(with_items(offers.select("id", "external_id"), offer_links, "job_offer_id"))
     best = materialize(best_overlaps(needs, candidates.select("items", "candidate")))
-    answers = best.join(candidates.select("candidate", "url"), "candidate")
-    return needs.join(answers, "items", "left").select(
+    askers = needs.groupBy("items").agg(F.count("*").alias("members"))
+    answers = best.join(candidates.select("candidate", "url"), "candidate").join(askers, "items")
+    return join_groups(needs, materialize(answers), "items", "id", "left").select(
         "external_id",
         F.col("skill_count").alias("skills_needed"),
         F.col("url").alias("training_url"),
