@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from talentlens.jobs import job
 from talentlens.operators.links import linked_offers, links_to_matching_skills, skill_names
+from talentlens.operators.merging import with_parent
 from talentlens.operators.ranking import top_per_group
+from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most
 from talentlens.reports import EXAMPLE_DEPARTMENT, EXAMPLE_SKILL_PATTERN
 from talentlens.schemas import OFFER_COLUMNS
 from talentlens.sources.tables import Tables
@@ -58,10 +60,14 @@ def top_offers_by_pay(
 ) -> DataFrame:
     """Each skill's offers with the highest lower bound, as stored, ties to the lowest public id."""
     shown = ["external_id", "title", "company", "location", "salary_min", "salary_max"]
-    named = links.join(skill_names(skills), "skill_id")
-    salaried = linked_offers(named, offers.dropna(subset="salary_min"), *shown)
-    ranked = top_per_group(salaried, ["skill_id"], [F.desc("salary_min"), "external_id"], limit)
-    return ranked.select("skill", "rank", *shown)
+    salaried = offers.dropna(subset="salary_min")
+    # Only what decides the rank is shuffled. The few winners then fetch the rest of their offer.
+    narrow = linked_offers(with_parent(links, skills, "skill_id"), salaried, "external_id", "salary_min")
+    ranked = top_per_group(narrow, ["skill_id"], [F.desc("salary_min"), "external_id"], limit)
+    winners = ranked.join(skill_names(skills), "skill_id").select("skill", "rank", "external_id")
+    if has_at_most(skills, BROADCAST_ROWS // max(limit, 1)):
+        winners = F.broadcast(winners)
+    return salaried.join(winners, "external_id").select("skill", "rank", *shown)
 
 
 @job

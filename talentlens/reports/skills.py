@@ -39,7 +39,7 @@ def current_measures(tables: Tables, year: int = LATEST_SURVEY_YEAR) -> DataFram
 def stored_measures(tables: Tables) -> DataFrame:
     """Every skill's row of the stored summary. A skill that came since has counts of 0."""
     summary = skill_names(tables.skills, "category").join(tables.market_summary, "skill_id", "left")
-    return summary.fillna(0, list(SKILL_COUNTS))
+    return summary.withColumn("is_new", F.isnull("job_offer_count")).fillna(0, list(SKILL_COUNTS))
 
 
 def _by_demand(name: str) -> list[Column]:
@@ -107,7 +107,9 @@ def top_by_pay(
 def list_skills(spark: SparkSession, data_dir: str, *, stored: bool = False) -> DataFrame:
     """List every skill with its demand, usage, pay and number of trainings, most demanded first."""
     measures = (stored_measures if stored else current_measures)(Tables(spark, data_dir))
-    return skill_cards(measures).orderBy(*_by_demand("name"))
+    # Skills that the stored summary doesn't know yet come after those known to have no offer.
+    unsummarised = ["is_new"] if stored else []
+    return skill_cards(measures.orderBy(*unsummarised, *_by_demand("skill")))
 
 
 @job
@@ -131,9 +133,10 @@ def market_top_skills(
     tables = Tables(spark, data_dir)
     if stored:
         return top_by_demand(stored_measures(tables), limit)
-    summary = with_top_department(
-        current_measures(tables), tables.job_offer_skills, tables.job_offers, tables.departments
-    )
+    # The leaders are picked first, so that only their links are joined to offers.
+    leaders = current_measures(tables).orderBy(*_by_demand("skill")).limit(limit)
+    links = tables.job_offer_skills.join(leaders.select("skill_id"), "skill_id", "left_semi")
+    summary = with_top_department(leaders, links, tables.job_offers, tables.departments)
     return top_by_demand(summary, limit)
 
 

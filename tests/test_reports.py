@@ -4,7 +4,9 @@ import pytest
 
 from talentlens.reports import offers, places, skills, surveys, trainings
 from talentlens.sources.tables import Tables
-from tests.support import rows
+from talentlens.schemas import MARKET_SUMMARY, SKILLS
+from talentlens.warehouse.layout import Warehouse
+from tests.support import rows, table_frame
 
 
 @pytest.mark.parametrize("limit", [0, 201])
@@ -64,3 +66,11 @@ def test_a_department_is_found_by_its_exact_code(spark, awkward_dir):
 def test_an_empty_population_table_is_warned_of(spark, make_data, caplog):
     assert rows(places.department_population_report(spark, make_data())) == []
     assert "population table is empty" in caplog.text
+
+
+def test_skills_newer_than_the_stored_summary_come_after_true_zeros(spark, tmp_path):
+    with Warehouse.at(spark, str(tmp_path)).market.transaction() as pending:
+        pending.append(SKILLS, table_frame(spark, SKILLS, [(1, "New"), (2, "Unwanted")]))
+        pending.append(MARKET_SUMMARY, table_frame(spark, MARKET_SUMMARY, [(2, 0)]))
+    listed = skills.list_skills(spark, str(tmp_path), stored=True)
+    assert rows(listed, "name", "job_offer_count") == [("Unwanted", 0), ("New", 0)]
