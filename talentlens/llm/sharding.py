@@ -19,7 +19,6 @@ from talentlens import files
 from talentlens.llm.batches import offsets_of
 from talentlens.llm.corpus import keyed, shuffle_partitions, text_or_empty
 from talentlens.operators.sizing import local_frame
-from talentlens.sources.tables import write_table
 
 # One row per slot is collected and broadcast.
 MAX_SLOTS = 1 << 20
@@ -175,4 +174,5 @@ def write_shards(docs: DataFrame, folder: str, shards: int, slots: int = 4096) -
         .withColumn("position", F.col("first") + F.row_number().over(in_slot) - 1)
         .select("row.*", "virtual_slot", "position", "shard")
     )
-    return write_table(placed, f"{folder}/documents", "shards", "shard")
+    placed.write.partitionBy("shard").parquet(f"{folder}/documents")
+    return spark.read.schema(placed.schema).parquet(f"{folder}/documents")
