@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talentlens.operators.sizing import BROADCAST_ROWS, has_at_most, is_small
 
-_BROADCAST_BYTES = 32 << 20
+_BROADCAST_BYTES = 16 << 20
 
 # A crowded key is dealt out to lanes of about this many rows, and to at most this many lanes.
 _LANE_ROWS = 10_000

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +20,9 @@ from talentlens.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that this module has made inside the innermost ``workspace``.
+_MADE: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a local session may go without one."""
@@ -37,12 +41,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/talentlens-{label}-{uuid.uuid4().hex}"
 
 
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.resolve(spark, own_folder)
+    system.deleteOnExit(location)
+    if (made := _MADE.get()) is not None:
+        made.append(own_folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that the ``with`` block makes as soon as it ends."""
+    made: list[str] = []
+    outer = _MADE.set(made)
+    try:
+        yield
+    finally:
+        _MADE.reset(outer)
+        for own_folder in made:
+            system, location = files.resolve(spark, own_folder)
+            system.delete(location, True)
+
+
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder inside the shared one, which is removed when the application ends."""
+    """Make a new folder that lasts until the application, or the current workspace, ends."""
     folder = new_folder(spark, label)
-    system, own_folder = files.resolve(spark, folder)
-    system.mkdirs(own_folder)
-    system.deleteOnExit(own_folder)
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    _remove_later(spark, folder)
     return folder
 
 
@@ -52,11 +77,16 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends."""
-    folder = new_folder(rows.sparkSession, "step")
-    written = _write_and_read(rows, folder)
-    system, own_folder = files.resolve(rows.sparkSession, folder)
-    system.deleteOnExit(own_folder)
+    """Compute ``rows`` once, into a table that lasts until the application or workspace ends."""
+    return keep_only_result(rows.sparkSession, lambda: rows)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediate results that it made."""
+    folder = new_folder(spark, "step")
+    with workspace(spark):
+        written = _write_and_read(compute(), folder)
+    _remove_later(spark, folder)
     return written
 
 

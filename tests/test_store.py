@@ -162,6 +162,19 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not Path(path).parent.exists()
 
 
+def test_only_the_result_outlives_its_computation(spark):
+    earlier, paths = scratch.materialize(spark.range(3)), set()
+
+    def compute():
+        step = scratch.materialize(earlier.where("id > 0"))
+        paths.update(local_paths(step.inputFiles()))
+        return step.where("id > 1")
+
+    assert rows(scratch.keep_only_result(spark, compute)) == [(2,)]
+    assert paths and not any(Path(path).exists() for path in paths)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs://x/y/"})
