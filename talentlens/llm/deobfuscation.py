@@ -26,8 +26,24 @@ from talentlens.llm.corpus import decodable_text
 
 # The letters that a sign is commonly written for. A star hides a vowel.
 LOOKALIKES = {
-    **{"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b"},
-    **{"9": "g", "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "#": "h", "€": "e"},
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "gb",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "il",
+    "|": "li",
+    "+": "t",
+    "(": "c",
+    "#": "h",
+    "€": "e",
     "*": "aeiou",
 }
 # What people put between letters to slip past a word list.
@@ -182,6 +198,15 @@ def _lattice(points: np.ndarray, dropping_costs: np.ndarray) -> tuple[np.ndarray
     return readings, costs
 
 
+def _cheapest_of_each(state: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Find, for each distinct state, the first of its cheapest hypotheses."""
+    order = np.argsort(state, kind="stable")
+    firsts = np.flatnonzero(np.diff(state[order], prepend=-1))
+    lowest = np.minimum.reduceat(cost[order], firsts)
+    best = order[cost[order] == np.repeat(lowest, np.diff(firsts, append=len(order)))]
+    return best[np.diff(state[best], prepend=-1) > 0]
+
+
 def viterbi(
     readings: np.ndarray, channel: np.ndarray, offsets: np.ndarray, model: np.ndarray
 ) -> np.ndarray:
@@ -207,12 +232,7 @@ def viterbi(
         cost[ended] += model[context[ended] * _SYMBOLS]
         context[ended] = 0
 
-        state = position * _CONTEXTS + context
-        order = np.argsort(state, kind="stable")
-        firsts = np.flatnonzero(np.diff(state[order], prepend=-1))
-        cheapest = np.repeat(np.minimum.reduceat(cost[order], firsts), np.diff(firsts, append=len(order)))
-        best = order[cost[order] == cheapest]
-        best = best[np.diff(state[best], prepend=-1) > 0]
+        best = _cheapest_of_each(position * _CONTEXTS + context, cost)
         trail.append((alive[parent[best]], position[best], reading[best]))
         alive = np.flatnonzero(~ended[best])
         position, context, cost = position[best][alive] + 1, context[best][alive], cost[best][alive]
@@ -226,7 +246,7 @@ def viterbi(
 
 
 def _decode(strings: pa.Array, model: np.ndarray) -> pa.Array:
-    """Decode the spans that have a letter and more than one reading. The others stay as they are."""
+    """Decode the spans that have a letter and more than one reading. The others just stay."""
     spans = points, offsets = _to_spans(strings)
     dropping_costs = _dropping_costs(spans)
 
@@ -234,7 +254,8 @@ def _decode(strings: pa.Array, model: np.ndarray) -> pa.Array:
         return np.repeat(np.logical_or.reduceat(marked, offsets[:-1]), np.diff(offsets))
 
     ambiguous = np.isfinite(dropping_costs) | _look_up(_IS_LOOKALIKE, points)
-    places = np.flatnonzero(in_span_with(ambiguous) & in_span_with(_look_up(_SYMBOL_OF, points) > 0))
+    is_letter = _look_up(_SYMBOL_OF, points) > 0
+    places = np.flatnonzero(in_span_with(ambiguous) & in_span_with(is_letter))
     in_span = places - np.repeat(offsets[:-1], np.diff(offsets))[places]
     lattices = np.append(np.flatnonzero(in_span % _LATTICE_LENGTH == 0), len(places))
     restored = points.copy()

@@ -20,7 +20,7 @@ _FUSE_HEADER = "<QQQ"
 
 
 def bloom_cells(hashes: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Give the word, and the bits within it, of each hash in a filter of a power of two of words."""
+    """Give each hash its word and its bits there, in a filter of so many words (a power of 2)."""
     mixed = scramble(hashes)
     bits = np.zeros(len(hashes), np.uint64)
     for field in _BLOOM_FIELDS:

@@ -26,9 +26,10 @@ _UNIT = ["origin", "doc_key"]
 class Recipe:
     """What a mix should hold.
 
-    ``weights`` go by source name, where an unnamed source weighs nothing, or are a list that repeats
-    over the sources in code point order, null last. The mix has ``share`` times the words of the
-    corpus. No source is taken more than ``max_epochs`` times; the others share its excess by weight.
+    ``weights`` go by source name, where an unlisted source weighs nothing, or are a list that
+    repeats over the sources in code point order, null last. The mix has ``share`` times the words
+    of the corpus. No source is taken more than ``max_epochs`` times; the others share its excess by
+    weight.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -60,7 +61,8 @@ def _origin() -> Column:
 def _with_weights(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = local_frame(sources.sparkSession, weights.items(), "source string, weight double")
-        return sources.join(named.select(_origin(), "weight"), "origin", "left").fillna({"weight": 0})
+        weighted = sources.join(named.select(_origin(), "weight"), "origin", "left")
+        return weighted.fillna({"weight": 0})
     ranked = with_running_total(sources.withColumn("one", F.lit(1)), [], ["origin"], "one")
     cycle = F.array(*(F.lit(float(weight)) for weight in weights))
     weight = F.get(cycle, (F.col("before") % len(weights)).cast("int"))
@@ -114,14 +116,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Tell for each row of documents with a ``source`` how many of its words the mix takes.
 
     Returns ``doc_id``, its ``size`` in words, ``source_size``, the source's ``target``, the words
-    ``taken`` with repeats counted, ``source`` and ``weight``. A source's taken words are its target,
-    rounded. A null source is a source of its own, and a text without words is never taken. Repeated
-    rows each count and share their document's words equally, rounded down. Reruns agree.
+    ``taken`` with repeats counted, ``source`` and ``weight``. A source's taken words are its
+    target, rounded. A null source is a source of its own, and a text without words is never taken.
+    Repeated rows each count and share their document's words equally, rounded down. Reruns agree.
     """
     sizes = _measure(docs)
     return sizes.join(_cut(sizes, recipe), [*_UNIT, "size"]).select(
         F.col("doc_key.id").alias("doc_id"),
-        *("size", "source_size", "target", "taken", "origin.source", "weight"),
+        "size",
+        "source_size",
+        "target",
+        "taken",
+        "origin.source",
+        "weight",
     )
 
 

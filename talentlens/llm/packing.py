@@ -86,9 +86,9 @@ def _places(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Encode documents and cut each into whole sequences and at most one shorter piece.
 
-    A piece has ``doc_id``, its ``start`` in the document, its ``length``, the ``doc_tokens`` and its
-    ``ids`` as little-endian unsigned 32-bit integers. Each document ends with ``end_id``, which is
-    all that a null or empty text holds. Repeated rows, such as the epochs of a mix, are all cut.
+    A piece has ``doc_id``, its ``start`` in the document, its ``length``, the ``doc_tokens`` and
+    its ``ids`` as little-endian unsigned 32-bit integers. Each document ends with ``end_id``, which
+    is all that a null or empty text holds. Repeated rows, such as the epochs of a mix, are all cut.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -122,13 +122,16 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Pieces of one
     length are ranked by document and start, so reruns agree however the rows are partitioned. The
-    ranking is a range sort of narrow rows, which splits the crowd of whole sequences over all tasks.
+    ranking is a range sort of narrow rows, which splits the crowd of whole sequences over all
+    tasks.
     """
     spark = pieces.sparkSession
     numbered = materialize(
         pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece"))
     )
-    narrow = numbered.select("row.length", "row.doc_id", "row.start", "piece", F.lit(1).alias("one"))
+    narrow = numbered.select(
+        "row.length", "row.doc_id", "row.start", "piece", F.lit(1).alias("one")
+    )
     histogram = dict(narrow.groupBy("length").count().limit(capacity + 1).collect())
     places = local_frame(spark, _places(shortest_pack_first(histogram, capacity)), _PLACES)
 
@@ -148,7 +151,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """Cut documents into pieces and place them. Other columns are ignored, and no rows give none."""
+    """Cut documents into pieces and place them. Other columns are ignored; no rows give none."""
     return place_pieces(cut_documents(docs, tokenizer, end_id, capacity), capacity)
 
 

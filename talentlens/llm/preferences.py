@@ -56,7 +56,9 @@ def gather_turns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     come last. A conversation is one training example, so it has to fit in a row.
     """
     ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    turns = F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    turns = F.transform(
+        ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))
+    )
     return rows.groupBy(*keys).agg(turns.alias("turns"))
 
 
@@ -64,7 +66,9 @@ def _completed(turns: str, template: ChatTemplate) -> Column:
     def complete(turn: Column) -> Column:
         role = F.coalesce(turn["role"], F.lit(template.missing_role))
         text = F.coalesce(turn["text"], F.lit(""))
-        return F.struct(F.make_valid_utf8(role).alias("role"), F.make_valid_utf8(text).alias("text"))
+        return F.struct(
+            F.make_valid_utf8(role).alias("role"), F.make_valid_utf8(text).alias("text")
+        )
 
     return F.coalesce(F.transform(turns, complete), F.array()).alias(turns)
 
@@ -128,15 +132,17 @@ def format_preferences(
     Returns ``pair_id``, ``status``, ``n_prompt_turns``, the texts ``prompt``, ``chosen`` and
     ``rejected``, their ``*_ids``, and a ``*_mask`` for each completion. This takes no shuffle.
 
-    Every row gives one, repeated or not, and other columns are ignored. ``status`` is ``ok`` if both
-    completions begin with an answer. Otherwise it is ``identical``, ``missing_answer`` if a side has
-    none, or ``different_context``. A null conversation has no turns, a null text is empty, and a
-    null role is the template's ``missing_role``. No text is cut short.
+    Every row gives one, repeated or not, and other columns are ignored. ``status`` is ``ok`` if
+    both completions begin with an answer. Otherwise it is ``identical``, ``missing_answer`` if a
+    side has none, or ``different_context``. A null conversation has no turns, a null text is empty,
+    and a null role is the template's ``missing_role``. No text is cut short.
     """
     split = _split(pairs, template)
     texts = [template.render(f"{part}_turns").alias(part) for part in _PARTS]
     turns = [f"{part}_turns" for part in _PARTS]
-    rendered = split.select("pair_id", _status(template).alias("status"), "n_prompt_turns", *texts, *turns)
+    rendered = split.select(
+        "pair_id", _status(template).alias("status"), "n_prompt_turns", *texts, *turns
+    )
     schema = StructType([*rendered.drop(*turns).schema, *StructType.fromDDL(_TOKEN_COLUMNS)])
     encoder = worker_encoder(pairs.sparkSession, tokenizer, plain_specials=True)
 

@@ -110,7 +110,9 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and describe what is left of each."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     cleaned = line_dedup.drop_common_lines(docs, min_documents=10, min_length=1, keep_first=False)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:

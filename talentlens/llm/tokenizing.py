@@ -57,7 +57,9 @@ def _splits_at_word_ends(config: dict) -> bool:
         and model["type"] == "BPE"
         and not (model["dropout"] or model["continuing_subword_prefix"])
         and all(step in _LOCAL_NORMALIZERS for step in _steps(config["normalizer"], "normalizers"))
-        and not any(t["normalized"] or t["content"].strip().isalpha() for t in config["added_tokens"])
+        and not any(
+            t["normalized"] or t["content"].strip().isalpha() for t in config["added_tokens"]
+        )
     )
 
 

@@ -25,7 +25,9 @@ def test_sample(spark, sample_dir):
     clean, distinct, unlike, mixed, pieces = stage_results(spark, docs, sample_dir)
 
     clean_ids = {row.doc_id for row in clean}
-    stayed = Counter((r["toxic"], r["doc_id"] in clean_ids) for r in read_records(sample_dir, "labels"))
+    stayed = Counter(
+        (r["toxic"], r["doc_id"] in clean_ids) for r in read_records(sample_dir, "labels")
+    )
     assert stayed[0, False] < 0.01 * stayed[0, True] and stayed[1, True] < 0.2 * stayed[1, False]
     assert sorted(row.text for row in distinct) == sorted({row.text for row in clean})
     keepers = [doc_id for doc_id, *_, kept in brute_force(distinct, 5, 80) if kept]

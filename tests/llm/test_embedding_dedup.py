@@ -28,8 +28,15 @@ def test_odd_rows(spark):
         *((20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 1)),
         *((23, [1.0, 1.0, 0.0], 0), (24, [-1.0, -1.0], 0)),
     ]
-    together = [(5, [1.0, 1.0], 0), (5, [1.0, 1.0], 0), (None, [1e300, 1e300], 0), (7, [1e-300] * 2, 0)]
-    expected = [(key, 0, key, True) for key, *_ in alone] + [(key, 3, 5, key == 5) for key, *_ in together]
+    together = [
+        (5, [1.0, 1.0], 0),
+        (5, [1.0, 1.0], 0),
+        (None, [1e300, 1e300], 0),
+        (7, [1e-300] * 2, 0),
+    ]
+    expected = (
+        [(key, 0, key, True) for key, *_ in alone] + [(key, 3, 5, key == 5) for key, *_ in together]
+    )
     assert_same_rows(marked(spark, alone + together), expected)
 
 
@@ -48,7 +55,9 @@ def test_crowds_and_chains(spark, tiny_tiles, nothing_fits):
     links = np.einsum("ik,jk->ij", units, units) >= 0.98
     labels = samples.components(len(units), lambda one, other: links[one, other])
     expected = [(n, int(links[n].sum()) - 1, label, n == label) for n, label in enumerate(labels)]
-    assert_same_rows(marked(spark, [(n, list(vector), 3) for n, vector in enumerate(vectors)]), expected)
+    assert_same_rows(
+        marked(spark, [(n, list(vector), 3) for n, vector in enumerate(vectors)]), expected
+    )
 
 
 def test_no_vectors(spark):

@@ -34,7 +34,9 @@ def test_odd_rows(odd_docs):
 
 
 def test_saturated_filters_and_a_crowded_line(spark, nothing_fits):
-    records = [(key, f"Footer\nown {key}\nten {key // 10}\nnine {key // 9}", None) for key in range(300)]
+    records = [
+        (key, f"Footer\nown {key}\nten {key // 10}\nnine {key // 9}", None) for key in range(300)
+    ]
     docs = samples.documents(spark, records)
     cleaned = drop_common_lines(docs, 10, keep_first=False, max_filter_bytes=8)
     assert_same_rows(rows(cleaned, *COLUMNS), list(brute_force(records, 10)))
@@ -49,9 +51,13 @@ def test_the_first_occurrence_and_short_lines_can_stay(spark):
 
 def test_few_single_lines_are_suspected(spark, configured):
     configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    texts = ["\n".join([f"pair {key // 2}", *(f"{key} {n}" for n in range(100))]) for key in range(200)]
+    texts = [
+        "\n".join([f"pair {key // 2}", *(f"{key} {n}" for n in range(100))]) for key in range(200)
+    ]
     docs = samples.documents(spark, enumerate(texts)).repartition(8)
-    suspects = Counter(key.startswith("pair") for (key,) in rows(suspected_lines(docs, 1, 1 << 20), "key"))
+    suspects = Counter(
+        key.startswith("pair") for (key,) in rows(suspected_lines(docs, 1, 1 << 20), "key")
+    )
     assert suspects[True] == 200 and suspects[False] < 0.03 * 20_000
 
 

@@ -20,7 +20,9 @@ def reshared_targets(records):
     while True:
         free = {source: weight for source, weight in weights.items() if source not in capped}
         level = (sizes.total() - sum(capped.values())) / sum(free.values())
-        over = {source: 3 * sizes[source] for source in free if level * free[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source in free if level * free[source] > 3 * sizes[source]
+        }
         if not over:
             return sizes, capped | {source: level * weight for source, weight in free.items()}
         capped |= over
@@ -32,7 +34,10 @@ def assert_follows_targets(plan, records, slack=0):
     assert_same_rows([(row.doc_id, row["size"], row.source) for row in plan], expected)
     taken = Counter()
     for row in plan:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source],
+            pytest.approx(targets[row.source]),
+        )
         assert 0 <= row.taken <= 3 * row["size"]
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 + slack for source, target in targets.items())
@@ -57,7 +62,9 @@ def test_odd_rows_are_capped_reshared_and_carried_out(odd_docs, nothing_fits):
     for row in plan:
         planned[row.doc_id, row.source] += row.taken
     for doc_id, text, source in rows(mixed, "doc_id", "text", "source"):
-        assert any(key == doc_id and (whole or "").startswith(text) for key, whole, _ in samples.ODD)
+        assert any(
+            key == doc_id and (whole or "").startswith(text) for key, whole, _ in samples.ODD
+        )
         found[doc_id, source] += len(samples.words(text))
     mixed.unpersist()
     assert found == planned

@@ -70,7 +70,9 @@ def test_odd_rows_round_trip_through_sequences(odd_docs, byte_tokenizer, many_pa
 
 def test_places_do_not_depend_on_partitioning(spark, byte_tokenizer):
     docs = samples.documents(spark, [(key, samples.prose(key, key % 9)) for key in range(200)])
-    one, other = (packing.pack_documents(docs.repartition(n), byte_tokenizer, 0, 16) for n in (1, 3))
+    one, other = (
+        packing.pack_documents(docs.repartition(n), byte_tokenizer, 0, 16) for n in (1, 3)
+    )
     assert_same_rows(rows(one), rows(other))
 
 

@@ -33,7 +33,9 @@ PAIRS = {
 
 
 def render(turns):
-    return "".join(f"<|im_start|>{role or 'unknown'}\n{text or ''}<|im_end|>\n" for role, text in turns)
+    return "".join(
+        f"<|im_start|>{role or 'unknown'}\n{text or ''}<|im_end|>\n" for role, text in turns
+    )
 
 
 @pytest.fixture(scope="module")

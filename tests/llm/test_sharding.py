@@ -39,7 +39,9 @@ def test_resizing_moves_about_one_shard(shards):
 
 def test_a_giant_slot_gets_a_shard_and_the_rest_stay_even():
     grown = np.append(SIZES.sum() // 2, SIZES[1:])
-    *others, heaviest = sorted(totals(sharding.balance(grown, 16, sharding.balance(SIZES, 16)), grown))
+    *others, heaviest = sorted(
+        totals(sharding.balance(grown, 16, sharding.balance(SIZES, 16)), grown)
+    )
     assert heaviest == grown[0] and np.ptp(others) < 0.02 * np.mean(others)
 
 
@@ -71,7 +73,9 @@ def test_no_documents(no_docs, tmp_path):
 
 def test_sample_shards_are_even(spark, sample_dir):
     placed = queries.shard_documents(spark, sample_dir).collect()
-    sizes = {r["doc_id"]: len(r["text"].encode()) + 1 for r in read_records(sample_dir, "documents")}
+    sizes = {
+        r["doc_id"]: len(r["text"].encode()) + 1 for r in read_records(sample_dir, "documents")
+    }
     assert_same_rows([(row.doc_id, row["size"]) for row in placed], list(sizes.items()))
     assert_gapless([(row.shard, row.slot) for row in placed])
     loads = Counter()

@@ -8,7 +8,11 @@ from talentlens.llm.tiles import map_tiles
 def tile_counts(spark, size, unsettled):
     """The cells of all tiles of one group, those of its largest tile, and the pairs compared."""
     nodes = spark.range(size).selectExpr(
-        "0L AS group", "id AS node", "1 AS weight", f"id >= {unsettled} AS settled", "array(id) payload"
+        "0L AS group",
+        "id AS node",
+        "1 AS weight",
+        f"id >= {unsettled} AS settled",
+        "array(id) payload",
     )
 
     def everything_matches(left, right):

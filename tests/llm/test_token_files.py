@@ -15,7 +15,9 @@ from tests.llm import samples
 from tests.support import assert_same_rows, physical_plan, read_records, rows
 
 
-def test_odd_rows_round_trip_in_id_order(spark, odd_docs, byte_tokenizer, tmp_path, many_partitions):
+def test_odd_rows_round_trip_in_id_order(
+    spark, odd_docs, byte_tokenizer, tmp_path, many_partitions
+):
     write_tokens(odd_docs, str(tmp_path), byte_tokenizer, 2, metadata=["source", "part"])
     stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
 

@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from talentlens.llm import deobfuscation, queries, toxicity
@@ -80,7 +79,9 @@ def test_words_that_only_accompany_insults_are_explained_away(spark):
 
 
 def test_disguised_insults_are_caught_at_the_end_of_long_texts(spark, model, large_sample_dir):
-    clean_ids = {row["doc_id"] for row in read_records(large_sample_dir, "labels") if not row["toxic"]}
+    clean_ids = {
+        row["doc_id"] for row in read_records(large_sample_dir, "labels") if not row["toxic"]
+    }
     documents = read_records(large_sample_dir, "documents")
     longest = max((row["text"] for row in documents if row["doc_id"] in clean_ids), key=len)
     docs = samples.documents(spark, enumerate(f"{longest} {tail}" for tail in ["", *DISGUISES]))
