@@ -90,10 +90,11 @@ def skill_candidates(
         .where(F.col("respondent_count") >= min_count)
     )
 
-    # The offers' words are counted on each partition first, so the commonest cost a row or two each.
+    # Words are counted on each partition first, so the commonest ones crowd no task.
     texts = materialize(texts)
-    untagged = texts.join(_matches(texts, aliases).select("external_id"), "external_id", "left_anti")
-    both = texts.withColumn("untagged", F.lit(False)).union(untagged.withColumn("untagged", F.lit(True)))
+    tagged = _matches(texts, aliases).select("external_id").distinct()
+    untagged = texts.join(tagged, "external_id", "left_anti").withColumn("untagged", F.lit(True))
+    both = texts.withColumn("untagged", F.lit(False)).union(untagged)
     return (
         both.select("untagged", F.explode(F.array_distinct(tokenize("text"))).alias("token"))
         .where(F.length("token") >= min_length)

@@ -26,15 +26,13 @@ def column_coverage(landed: DataFrame) -> DataFrame:
         .agg(F.min("place").alias("place"))
     )
     # Cells are counted by their place, so that no header travels with the records.
+    answered = ~surveys.unquote(F.col("cell")).isin("", surveys.NO_ANSWER)
     cells = (
         surveys.explode_records(dated.select("path", "content"))
         .where(F.col("record_number") > 0)
         .select("path", F.posexplode_outer("cells").alias("place", "cell"))
         .groupBy("path", "place")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(~surveys.unquote(F.col("cell")).isin("", surveys.NO_ANSWER)).alias("answers"),
-        )
+        .agg(F.count("*").alias("records"), F.count_if(answered).alias("answers"))
     )
     # Every record has a first cell, and every header a first name.
     records = F.max("records").over(Window.partitionBy("path"))

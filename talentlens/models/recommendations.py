@@ -43,7 +43,9 @@ def fit_recommender(profiles: DataFrame) -> Recommender:
     users = counts.where("item = other").select(F.col("item").alias("skill"), "count")
     ranked = users.withColumns({"rarity": -F.col("count"), "one": F.lit(1)})
     ranked = with_running_total(ranked, [], ["rarity", "skill"], "one")
-    popularity = materialize(ranked.select("skill", "count", "before").toDF("skill", "users", "place"))
+    popularity = materialize(
+        ranked.select("skill", "count", "before").toDF("skill", "users", "place")
+    )
 
     by_chance = F.col("users") / F.lit(max(profiles.count(), 1)) * F.col("used_by")
     weight = (F.col("together") - by_chance) / (F.col("used_by") + _PRIOR_USERS)
@@ -60,7 +62,7 @@ def fit_recommender(profiles: DataFrame) -> Recommender:
 
 
 def recommend(model: Recommender, profiles: DataFrame, limit: int) -> DataFrame:
-    """Replace the ``skills`` of each ``row_id`` by rows of the best other ``skill`` and its ``rank``.
+    """Replace the ``skills`` of each ``row_id`` by rows of another ``skill`` and its ``rank``.
 
     The most popular skills are always candidates too, so that every list can be filled.
     """

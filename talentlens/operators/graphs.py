@@ -58,9 +58,9 @@ def pagerank(
     """Give each ``node`` its weighted PageRank ``score``, within ``tolerance``.
 
     ``edges`` has ``source``, ``target`` and ``weight``, and is read twice. A node without edges
-    passes its score to all nodes evenly, which is the same as letting it leak and scaling all scores
-    back up at the end. Each pass is one join and one sum. Every pass shrinks the error by at least
-    the factor ``damping``, so how far the scores still move bounds how far they have to go.
+    passes its score to all nodes evenly, which is the same as letting it leak and scaling all
+    scores back up at the end. Each pass is one join and one sum. Every pass shrinks the error by at
+    least the factor ``damping``, so how far the scores still move bounds how far they have to go.
     """
     size = nodes.count()
     if not size:

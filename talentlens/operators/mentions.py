@@ -80,7 +80,9 @@ def matched_answers(
     items = responses.select(*keep, all_items(questions).alias("_items")).select(
         "*", F.posexplode_outer("_items").alias("_place", "_item")
     )
-    matched = join_lookup(items, lookup, same_text("_item", "alias"), "_items", small=is_small(aliases))
+    matched = join_lookup(
+        items, lookup, same_text("_item", "alias"), "_items", small=is_small(aliases)
+    )
     return matched.select(*keep, "skill", is_first.alias("is_first"))
 
 

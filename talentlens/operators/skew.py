@@ -38,7 +38,8 @@ def join_salted(
 ) -> DataFrame:
     """Shuffle many rows against a far smaller lookup, which is repeated for each lane.
 
-    The rows of every key are dealt out to the lanes by their ``member`` value. They may be a stream.
+    The rows of every key are dealt out to the lanes by their ``member`` value. They may be a
+    stream.
     """
     lanes = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SALTS)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(member), F.lit(lanes)))
@@ -58,7 +59,7 @@ def join_lookup(
     how: str = "inner",
     small: bool | None = None,
 ) -> DataFrame:
-    """Broadcast a lookup that is known or counted to be ``small``; otherwise use ``join_salted``."""
+    """Broadcast a lookup that is known or counted to be ``small``, or use ``join_salted``."""
     if is_small(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), on, how)
     return join_salted(rows, lookup, on, member, how)

@@ -66,8 +66,9 @@ def find_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
     The result has the documents' other columns and the dictionary's. A pair may come more than
     once, and rows with a null ``alias`` come too, so that documents without a match aren't lost.
 
-    A small dictionary is broadcast and nothing is shuffled. With a larger one each token is shuffled
-    with only its surroundings, salted so that common tokens spread. Documents may be a stream.
+    A small dictionary is broadcast and nothing is shuffled. With a larger one each token is
+    shuffled with only its surroundings, salted so that common tokens spread. Documents may be a
+    stream.
     """
     carried = [name for name in documents.columns if name != "text"]
     small = is_small(aliases)
@@ -86,8 +87,9 @@ def find_aliases(documents: DataFrame, aliases: DataFrame) -> DataFrame:
         & F.col("_following").startswith(F.col("_tail"))
     )
     words = aliases.select(F.struct("*").alias("_word"))
-    for lookup, on in (words, same_text("_token", "_word.alias")), (_phrase_seams(aliases), fits_seam):
-        tokens = join_lookup(tokens, lookup, on, F.struct("_document", "_place"), "left", small)
+    place = F.struct("_document", "_place")
+    tokens = join_lookup(tokens, words, same_text("_token", "_word.alias"), place, "left", small)
+    tokens = join_lookup(tokens, _phrase_seams(aliases), fits_seam, place, "left", small)
 
     candidates = tokens.where("_word IS NOT NULL OR _phrase IS NOT NULL OR _place = 0")
     phrase = F.when(F.col("text").contains(F.col("_phrase.alias")), F.col("_phrase"))

@@ -22,8 +22,9 @@ from talentlens.warehouse.layout import Warehouse
 def load_delivery(run: Run, files: DataFrame) -> DataFrame:
     """Load some offer files in one commit, and report on every ``month`` of publication.
 
-    Gives its ``offer_count`` afterwards, the offers ``inserted`` and ``updated``, the ``links_added``,
-    and whether any of its offers or links were ``written``, as the new files themselves show.
+    Gives its ``offer_count`` afterwards, the offers ``inserted`` and ``updated``, the
+    ``links_added``, and whether any of its offers or links were ``written``, as the new files
+    themselves show.
     """
     load = prepare_offers(run, files)
     with load.store.transaction() as pending:

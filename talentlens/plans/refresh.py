@@ -1,7 +1,8 @@
 """The whole refresh: every source in order, each committed on its own, and then the summary.
 
 Each step commits a note of its run, and a fingerprint of its inputs, together with its tables. A
-refresh that finds the last run unfinished skips the steps with such a note whose inputs are the same.
+refresh that finds the last run unfinished skips the steps with such a note whose inputs are the
+same.
 """
 
 from __future__ import annotations

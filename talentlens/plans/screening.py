@@ -32,7 +32,9 @@ def _screen_surveys(export: SurveyExport, kind: str) -> DataFrame:
 
 def _screen_offers(files: DataFrame) -> DataFrame:
     objects = files.withColumn("content", F.when(opens_object("content"), F.col("content")))
-    counted = decode_responses(objects).groupBy("path", "readable").agg(F.count("pos").alias("offers"))
+    counted = decode_responses(objects).groupBy("path", "readable").agg(
+        F.count("pos").alias("offers")
+    )
     problem = F.when(~F.col("readable"), "broken_json")
     return _findings(counted, F.lit("offers"), problem, F.col("offers"))
 
@@ -47,8 +49,8 @@ def screen_files(inputs: Inputs) -> DataFrame:
     """Give each landed file its ``problem``, if any, an ``action`` and its ``record_count``.
 
     The problems are 'no_year', 'unreadable' and 'broken_json'. One lost response or archive file
-    leaves the rest useful, and an outdated dictionary isn't read at all, so those are to 'skip'. Any
-    other problem is a reason to 'stop'. Only files to 'accept' are counted.
+    leaves the rest useful, and an outdated dictionary isn't read at all, so those are to 'skip'.
+    Any other problem is a reason to 'stop'. Only files to 'accept' are counted.
     """
     texts, kind = inputs.text_files(), F.col("kind")
     readable = texts.dropna(subset="content")

@@ -142,7 +142,9 @@ def check_files(inventory: DataFrame, label: str) -> Counts:
             continue
         if not readable:
             if label == LATEST:
-                raise MissingInput(f"The latest survey would be incomplete: {example} can't be read")
+                raise MissingInput(
+                    f"The latest survey would be incomplete: {example} can't be read"
+                )
             log.warning("Skipped %d file(s) that can't be read, such as %s", files, example)
             continue
         if absent:

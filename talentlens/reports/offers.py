@@ -62,7 +62,9 @@ def top_offers_by_pay(
     shown = ["external_id", "title", "company", "location", "salary_min", "salary_max"]
     salaried = offers.dropna(subset="salary_min")
     # Only what decides the rank is shuffled. The few winners then fetch the rest of their offer.
-    narrow = linked_offers(with_parent(links, skills, "skill_id"), salaried, "external_id", "salary_min")
+    narrow = linked_offers(
+        with_parent(links, skills, "skill_id"), salaried, "external_id", "salary_min"
+    )
     ranked = top_per_group(narrow, ["skill_id"], [F.desc("salary_min"), "external_id"], limit)
     winners = ranked.join(skill_names(skills), "skill_id").select("skill", "rank", "external_id")
     if has_at_most(skills, BROADCAST_ROWS // max(limit, 1)):

@@ -36,7 +36,7 @@ class Table:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """Keep the declared columns, in their order and with their types, and the ``extra`` ones."""
+        """Keep the declared columns, in their order and with their types, and any ``extra``."""
         casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
         return rows.selectExpr(*casts, *extra)
 

@@ -90,8 +90,10 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
     return written
 
 
-def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, and take named aggregates on the way instead of in jobs of their own."""
+def materialize_measuring(
+    rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and take named aggregates on the way without jobs of their own."""
     seen = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialize(rows.observe(seen, *named)), seen.get

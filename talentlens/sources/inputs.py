@@ -16,7 +16,13 @@ from talentlens.functions.paths import scanned_path
 from talentlens.operators.sizing import local_frame
 from talentlens.schemas import LANDED_FILES, LATEST_SURVEY_YEAR
 from talentlens.sources.lookups import read_aliases
-from talentlens.sources.surveys import ARCHIVE, LATEST, SurveyExport, decode_survey, read_survey_folder
+from talentlens.sources.surveys import (
+    ARCHIVE,
+    LATEST,
+    SurveyExport,
+    decode_survey,
+    read_survey_folder,
+)
 from talentlens.sources.tables import Tables
 
 _TEXT_KINDS = ("offers", "aliases", "population", "categories")
@@ -142,7 +148,9 @@ class FolderInputs:
             folder = f"{self.root}/{'aliases' if kind == 'dictionary' else kind}"
             if files.exists(self.spark, folder):
                 found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-                listed = listed.union(_hashed(found, F.lit(kind), "path", "length", "modificationTime"))
+                listed = listed.union(
+                    _hashed(found, F.lit(kind), "path", "length", "modificationTime")
+                )
         return _fingerprints(listed)
 
     def _every_file(self, kind: str) -> DataFrame:
@@ -156,11 +164,12 @@ class FolderInputs:
 
         filled = reader.load(folder, "binaryFile")
         lenient = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        texts = lenient.text(folder, wholetext=True)
         listed = local_frame(self.spark, zip(map(unquote, filled.inputFiles())), "path string")
         content = F.when(F.isnull("length"), "").otherwise(F.col("value")).alias("content")
         return (
             by_path(listed, "path")
             .join(by_path(filled, scanned_path(), "length"), "path", "left")
-            .join(by_path(lenient.text(folder, wholetext=True), scanned_path(), "value"), "path", "left")
+            .join(by_path(texts, scanned_path(), "value"), "path", "left")
             .select("path", F.lit(kind).alias("kind"), content)
         )

@@ -52,8 +52,9 @@ class SurveyExport:
     """A set of survey files.
 
     ``headers`` has each file's ``path``, ``survey_year`` (null if it can't be told), ``header`` and
-    whether it is ``readable``. ``records`` has one row per record of the readable files with a year:
-    ``path``, ``survey_year`` and the columns of ``HEADERS`` as text, null where empty or absent.
+    whether it is ``readable``. ``records`` has one row per record of the readable files with a
+    year: ``path``, ``survey_year`` and the columns of ``HEADERS`` as text, null where empty or
+    absent.
     """
 
     headers: DataFrame
@@ -132,7 +133,9 @@ def _inspect(spark: SparkSession, pattern: str, kind: str, latest_year: int) ->
         .groupBy("path")
         .agg(opening.alias("content"))
     )
-    known = reduce(lambda left, right: left.join(right, "path", "left"), (sizes, bytes_read, openings), listed)
+    known = listed
+    for facts in (sizes, bytes_read, openings):
+        known = known.join(facts, "path", "left")
     readable = F.zeroifnull("read") + _BYTE_ORDER_MARK_BYTES >= F.zeroifnull("length")
     return with_header(known.withColumn("readable", readable), latest_year)
 

@@ -114,7 +114,8 @@ def listing_spells_query(feed: DataFrame, store: Store) -> DataStreamWriter:
 
     Without a watermark, Spark's session windows could only re-emit all spells after every batch.
     Here just the offers that a batch touches get a new version of their spells, in which a late row
-    may join two. No day holds a long pause, so a batch is first reduced to one span per offer and day.
+    may join two. No day holds a long pause, so a batch is first reduced to one span per offer and
+    day.
     """
 
     def sink(pending: Transaction, sightings: DataFrame) -> None:
@@ -176,5 +177,7 @@ def stream_offer_listing_spells(
     """Measure from the feed how long each offer stays listed, and when it returns after a pause."""
     store = Warehouse.open(spark, data_dir, warehouse_dir).market
     catch_up(spark, listing_spells_query(backlog_feed(store, data_dir, RAW_OFFERS, batches), store))
-    spells = store.read(LISTING_SPELLS).withColumn("keyword_count", F.size("keywords").cast("bigint"))
+    spells = store.read(LISTING_SPELLS).withColumn(
+        "keyword_count", F.size("keywords").cast("bigint")
+    )
     return spells.drop("keywords", "version")

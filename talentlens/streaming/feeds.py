@@ -89,7 +89,9 @@ def committed_feed(
     purge, the query starts afresh and its ``outputs`` are emptied.
     """
     spark, note = store.spark, f"feeds/{name}"
-    paths = {path.removeprefix(source.store.root): [path] for path in source.paths.get(table.name, [])}
+    paths = {
+        path.removeprefix(source.store.root): [path] for path in source.paths.get(table.name, [])
+    }
     with store.transaction() as pending:
         fed = pending.notes.get(f"{note}/paths")
         if fed is None or not paths.keys() >= set(fed):
@@ -115,8 +117,8 @@ def into_store(
 
     Its checkpoint lies in the store, beside the tables that it describes. Call ``start`` on the
     result to follow a live feed, or hand it to ``catch_up``. Turn ``cache`` off only if the stream
-    has no state and the sink reads its batch once. On a cluster, state is kept in RocksDB unless the
-    session names another provider.
+    has no state and the sink reads its batch once. On a cluster, state is kept in RocksDB unless
+    the session names another provider.
     """
     progress, spark = f"streams/{name}/batch", updates.sparkSession
     if not is_local(spark) and spark.conf.get(_STATE_STORE, None) is None:

@@ -79,7 +79,9 @@ def market_summary_query(
         first, last = links.agg(F.min("job_offer_id"), F.max("job_offer_id")).first()
         nearby = places.where(F.col("job_offer_id").between(F.lit(first), F.lit(last)))
         linked = broadcast_if_small(links.select("job_offer_id"))
-        placed = links.join(nearby.join(linked, "job_offer_id", "left_semi"), "job_offer_id", "left")
+        placed = links.join(
+            nearby.join(linked, "job_offer_id", "left_semi"), "job_offer_id", "left"
+        )
         both = pending.read(LIVE_DEPARTMENT_LINKS).union(placed.select(*group, F.lit(1)))
         counts = pending.overwrite(
             LIVE_DEPARTMENT_LINKS, both.groupBy(*group).agg(F.sum("links").alias("links"))

@@ -166,7 +166,9 @@ class Transaction(Snapshot):
         """Read back all rows that this transaction has written to a table."""
         return self.scan(table, self._written.get(table, []))
 
-    def _write(self, table: Table, rows: DataFrame, kept: Sequence[str], checked: bool) -> DataFrame:
+    def _write(
+        self, table: Table, rows: DataFrame, kept: Sequence[str], checked: bool
+    ) -> DataFrame:
         folder = f"{self.store.folder(table)}/write={self.version}-{uuid.uuid4().hex}"
         if table.cluster_by:
             rows = rows.withColumn(CLUSTER, F.expr(table.cluster_by))

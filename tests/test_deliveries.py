@@ -67,7 +67,11 @@ def test_each_run_reports_its_months(spark, folder, tmp_path):
 
     after = Warehouse.at(spark, str(tmp_path)).market.read(JOB_OFFERS)
     by_key = {row.external_id: row for row in after.collect()}
-    assert (by_key["E2"].id, by_key["E2"].created_at, by_key["E2"].title) == (2, FIRST_STORED, "Chef")
+    assert (by_key["E2"].id, by_key["E2"].created_at, by_key["E2"].title) == (
+        2,
+        FIRST_STORED,
+        "Chef",
+    )
     assert by_key["N1"].id > 900_000
 
 
@@ -88,7 +92,9 @@ def test_loads_and_purges_leave_other_months_alone(spark, folder, tmp_path, monk
     # The last id is now in the commit, so nothing may scan for it.
     monkeypatch.delattr(changes, "overall")
     offers.load_job_offers(spark, folder, warehouse_dir=root)
-    assert all(market.snapshot().paths[name] == loaded[name] for name in ("job_offers", "job_offer_skills"))
+    assert all(
+        market.snapshot().paths[name] == loaded[name] for name in ("job_offers", "job_offer_skills")
+    )
     assert replaced_months(retention.purge_expired_offers) == [{"2025-01", "2025-02"}] * 2
 
 

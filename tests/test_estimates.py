@@ -92,3 +92,7 @@ def test_nine_in_ten_of_the_nearest_employers_are_found_at_any_size(spark, reque
     data_dir = request.getfixturevalue(folder)
     found = rows(employers.similar_employers(spark, data_dir))
     assert share_of_ideal_neighbours(data_dir, found) >= 0.9
+
+
+def test_without_employers_there_are_no_neighbours(spark, make_data):
+    assert rows(employers.similar_employers(spark, make_data()), "company", "rank") == []

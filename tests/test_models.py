@@ -189,7 +189,9 @@ def test_thousands_of_rare_skills_can_be_recommended(spark):
     asking = [(1, ["a2099"]), (2, everything[11:]), (3, ["unknown"])]
     profiles_asking = local_frame(spark, asking, "row_id bigint, skills array<string>")
 
-    found = rows(recommendations.recommend(recommendations.fit_recommender(pairs), profiles_asking, 5))
+    found = rows(
+        recommendations.recommend(recommendations.fit_recommender(pairs), profiles_asking, 5)
+    )
 
     assert Counter(row_id for row_id, _, _ in found) == {1: 5, 2: 5, 3: 5}
     assert (1, 1, "b2099") in found
@@ -300,7 +302,9 @@ def test_themes_follow_the_work_and_not_the_title_or_the_partitioning(spark, mak
     chance = random.Random(4)
     words = ["".join(letters) for letters in itertools.product("bdfgk", "aeiou", "lmnr", "aeiou")]
     chance.shuffle(words)
-    kinds, titles, filler = np.reshape(words[:80], (8, 10)), np.reshape(words[80:128], (8, 3, 2)), words[128:160]
+    kinds, titles, filler = (
+        np.reshape(words[:80], (8, 10)), np.reshape(words[80:128], (8, 3, 2)), words[128:160]
+    )
     texts = [
         (
             " ".join(chance.choice(list(titles[kind]))),

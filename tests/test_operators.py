@@ -215,7 +215,9 @@ def test_pagerank_spreads_the_scores_of_dead_ends(spark):
     nodes = spark.range(5).toDF("node")
     links = [(0, 1, 3), (1, 0, 1), (1, 2, 5), (2, 3, 1)]
     edges = local_frame(spark, links, "source bigint, target bigint, weight bigint")
-    passing = np.array([[0, 1, 0, 0, 0], [1 / 6, 0, 5 / 6, 0, 0], [0, 0, 0, 1, 0], *[[0.2] * 5] * 2])
+    passing = np.array(
+        [[0, 1, 0, 0, 0], [1 / 6, 0, 5 / 6, 0, 0], [0, 0, 0, 1, 0], *[[0.2] * 5] * 2]
+    )
     expected = np.full(5, 0.1) @ np.linalg.pinv(np.eye(5) - 0.5 * passing)
     joined = rows(graphs.pagerank(nodes, edges, 0.5))
     assert_same_rows(joined, list(enumerate(expected.tolist())))

@@ -66,10 +66,15 @@ def test_respondents_are_told_apart_without_shuffling_them(spark, sample_dir):
 def test_survey_text_in_many_files_is_never_shuffled(spark, tmp_path):
     (tmp_path / "landed_files.parquet").mkdir()
     for number in range(2 * spark.sparkContext.defaultParallelism):
-        export = arrow_table(LANDED_FILES, [(f"s{number:03}_2024", "survey_archive", "Country\nSud")])
+        export = arrow_table(
+            LANDED_FILES, [(f"s{number:03}_2024", "survey_archive", "Country\nSud")]
+        )
         pq.write_table(export, tmp_path / "landed_files.parquet" / f"{number}.parquet")
 
     records = TableInputs(spark, str(tmp_path)).survey("survey_archive").records
     assert "Exchange" not in physical_plan(records)
-    shuffled = re.findall(r"Exchange \w+partitioning.*\n(.*)", physical_plan(survey_schema_drift(spark, str(tmp_path))))
+    shuffled = re.findall(
+        r"Exchange \w+partitioning.*\n(.*)",
+        physical_plan(survey_schema_drift(spark, str(tmp_path))),
+    )
     assert shuffled and not re.search(r"\b(content|record|cells|header)#", "".join(shuffled))

@@ -249,7 +249,9 @@ def test_a_restart_loads_what_has_landed_since(spark, make_data, tmp_path):
     with pytest.raises(MissingInput):
         refresh.refresh_warehouse(spark, data_with(offer_file("E1")), warehouse_dir=root)
 
-    exports = [(f"{kind}_2025", kind, "Country\nSud") for kind in ("survey_latest", "survey_archive")]
+    exports = [
+        (f"{kind}_2025", kind, "Country\nSud") for kind in ("survey_latest", "survey_archive")
+    ]
     later = data_with(offer_file("E1"), offer_file("E2"), *exports)
     assert ("offers", "unique", 2) in rows(refresh.load_metrics(spark, later, warehouse_dir=root))
     assert rows(list_skills(spark, root, stored=True), "name", "job_offer_count") == [("A", 2)]

@@ -90,12 +90,16 @@ def test_a_broken_dictionary_is_never_taken_as_empty(spark, make_data, job):
 def test_a_broken_dictionary_stops_a_refresh_before_it_writes(spark, tmp_path):
     landing = land(tmp_path / "landing", {"aliases/1": '{"a": "A"}', "aliases/2": ""})
     with pytest.raises(BrokenDictionary):
-        refresh.refresh(Run(Warehouse.at(spark, f"{tmp_path}/market"), FolderInputs(spark, landing)))
+        refresh.refresh(
+            Run(Warehouse.at(spark, f"{tmp_path}/market"), FolderInputs(spark, landing))
+        )
     assert not (tmp_path / "market").exists()
 
 
 def test_the_archive_loads_without_an_unreadable_file(spark, tmp_path, caplog):
-    exports = {f"survey_archive/s_{year}.csv": "LanguageHaveWorkedWith\na\n" for year in (2021, 2022)}
+    exports = {
+        f"survey_archive/s_{year}.csv": "LanguageHaveWorkedWith\na\n" for year in (2021, 2022)
+    }
     landing = land(tmp_path, {"aliases/1": '{"a": "A"}', **exports})
     run = Run(Warehouse.at(spark, f"{tmp_path}/market"), FolderInputs(spark, landing))
 

@@ -71,7 +71,9 @@ def test_daily_demand_needs_no_broadcast_of_the_dictionary(spark, awkward_dir, n
     assert_same_rows(found, run_plain_sql(name, awkward_dir)[1])
 
 
-def test_the_live_summary_follows_a_warehouse_through_a_load_and_a_purge(spark, awkward_dir, tmp_path):
+def test_the_live_summary_follows_a_warehouse_through_a_load_and_a_purge(
+    spark, awkward_dir, tmp_path
+):
     jobs, root = all_jobs(), str(tmp_path)
     for change in ("init_warehouse", "load_job_offers", "purge_expired_offers"):
         jobs[change](spark, awkward_dir, warehouse_dir=root)

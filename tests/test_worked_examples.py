@@ -33,20 +33,27 @@ def offers(columns, *values):
 
 
 def links(*skill_ids):
-    """Links for offers or trainings 1, 2 and so on, each given as a string of one-digit skill ids."""
+    """Links for offers or trainings 1, 2 and so on, each from a string of one-digit skill ids."""
     return [(number, int(skill)) for number, skills in enumerate(skill_ids, 1) for skill in skills]
 
 
 def sightings(columns, *values):
     defaults = {"fetched_at": START, "keyword": "k"}
     return [
-        {"seq": number, "id": f"E{number}", **defaults, **dict(zip(columns.split(), row, strict=True))}
+        {
+            "seq": number,
+            "id": f"E{number}",
+            **defaults,
+            **dict(zip(columns.split(), row, strict=True)),
+        }
         for number, row in enumerate(values, 1)
     ]
 
 
 def responses(columns, *values):
-    names = columns.replace("skills", "language_have_worked_with").replace("pay", "converted_comp_yearly")
+    names = columns.replace("skills", "language_have_worked_with").replace(
+        "pay", "converted_comp_yearly"
+    )
     return [
         {"row_id": number, "survey_year": 2025, **dict(zip(names.split(), row, strict=True))}
         for number, row in enumerate(values, 1)
@@ -73,12 +80,21 @@ def test_a_repost_after_exactly_720_hours_continues_the_chain(run):
 
 
 def test_a_chain_of_reposts_is_one_vacancy(run):
-    tables = {"job_offers": REPOSTS, "skills": SKILLS, "job_offer_skills": links("12", "1", "1", "1")}
+    tables = {
+        "job_offers": REPOSTS,
+        "skills": SKILLS,
+        "job_offer_skills": links("12", "1", "1", "1"),
+    }
     assert_same_rows(run("vacancy_skill_demand", **tables), [("a", 4, 2, 0.5), ("B", 1, 1, 0.0)])
 
 
 def test_a_return_to_old_values_is_a_new_version(run):
-    seen = [(1, "x", day(0), "A"), (2, "x", day(1), "A"), (3, "x", day(3), "A"), (4, "x", day(2), None)]
+    seen = [
+        (1, "x", day(0), "A"),
+        (2, "x", day(1), "A"),
+        (3, "x", day(3), "A"),
+        (4, "x", day(2), None),
+    ]
     feed = sightings("seq id fetched_at intitule", *seen, seen[0], (5, "", day(0), "A"))
     expected = [
         ("x", 1, "A", None, None, None, day(0), day(2), 2),
@@ -113,10 +129,15 @@ def test_a_sighting_at_midnight_is_in_the_week_that_starts_then(run):
 
 def test_an_offer_counts_once_a_day_for_the_skills_of_all_its_sightings(run):
     feed = sightings(
-        "id fetched_at intitule", ("x", day(0), "a aa"), ("x", day(1) - TICK, "a b"), ("x", day(1), "b")
+        "id fetched_at intitule",
+        ("x", day(0), "a aa"),
+        ("x", day(1) - TICK, "a b"),
+        ("x", day(1), "b"),
     )
     expected = [(date(2025, 1, 6), "A", 1), (date(2025, 1, 6), "B", 1), (date(2025, 1, 7), "B", 1)]
-    assert_same_rows(run("stream_daily_skill_demand", raw_offers=feed, skill_aliases=ALIASES), expected)
+    assert_same_rows(
+        run("stream_daily_skill_demand", raw_offers=feed, skill_aliases=ALIASES), expected
+    )
 
 
 def test_feed_health(run):
@@ -133,7 +154,9 @@ def test_feed_health(run):
 
 def test_the_cube_tells_stored_nulls_from_totals(run):
     stored = offers(
-        "dept_code company salary_min salary_max", ("75", "x", 10_000, 10_001), (None, "X", 9_999, 20_000)
+        "dept_code company salary_min salary_max",
+        ("75", "x", 10_000, 10_001),
+        (None, "X", 9_999, 20_000),
     )
     expected = [
         *((grain, "75", None, None, 1, 1, 1, 10_000.5) for grain in range(4)),
@@ -154,7 +177,10 @@ def test_every_constraint_can_be_broken_once(run):
     # Two equal rows right at the limits, one just over them, and one of nulls.
     tables = {
         table: [
-            *({"id": 1} | {name: "😀" * (most + extra) for name, most in columns.items()} for extra in (0, 0, 1)),
+            *(
+                {"id": 1} | {name: "😀" * (most + extra) for name, most in columns.items()}
+                for extra in (0, 0, 1)
+            ),
             {"id": 1},
         ]
         for table, columns in limits.items()
@@ -178,7 +204,9 @@ def test_every_constraint_can_be_broken_once(run):
         "length": " ".join(f"{table}.{name}" for table in limits for name in limits[table]),
     }
     assert len(found) == 31
-    assert_same_rows(found, [(rule, name, 1) for rule in subjects for name in subjects[rule].split()])
+    assert_same_rows(
+        found, [(rule, name, 1) for rule in subjects for name in subjects[rule].split()]
+    )
 
 
 def test_half_years_end_with_the_newest_month(run):
@@ -190,7 +218,11 @@ def test_half_years_end_with_the_newest_month(run):
         skills=SKILLS,
         job_offer_skills=links(*["13"] * 4, *["23"] * 4, "4", "4"),
     )
-    expected = [("a", 4, 0, sqrt(8), "rising"), ("B", 0, 4, -sqrt(8), "falling"), ("C", 4, 4, None, "steady")]
+    expected = [
+        ("a", 4, 0, sqrt(8), "rising"),
+        ("B", 0, 4, -sqrt(8), "falling"),
+        ("C", 4, 4, None, "steady"),
+    ]
     assert_same_rows(found, expected)
 
 
@@ -236,13 +268,23 @@ def test_the_summary_breaks_ties_and_has_no_runner_up_department(run):
         survey_stats=[(1, 1, 2025, None, 100.0), (2, 2, 2025, 7, 0.0), (3, 2, 2024, 8, 5.0)],
         training_skills=[(99, 2)],
     )
-    assert found == [("B", "", 3, 7, None, 1, None, None, None), ("a", "", 3, 0, 92.0, 0, "2A", "Sud", None)]
+    assert found == [
+        ("B", "", 3, 7, None, 1, None, None, None),
+        ("a", "", 3, 0, 92.0, 0, "2A", "Sud", None),
+    ]
 
 
 def test_departments_are_dropped_only_after_the_twenty_busiest_are_chosen(run):
     codes = [f"{number:02}" for number in range(1, 22)]
-    known = [("01", "Un", 8_000_000), ("02", "Vide", 0), ("20", "Vingt", 1_000_000), ("21", "Hors", 5)]
-    found = run("market_by_department", job_offers=offers("dept_code", *zip(codes)), departments=known)
+    known = [
+        ("01", "Un", 8_000_000),
+        ("02", "Vide", 0),
+        ("20", "Vingt", 1_000_000),
+        ("21", "Hors", 5),
+    ]
+    found = run(
+        "market_by_department", job_offers=offers("dept_code", *zip(codes)), departments=known
+    )
     assert found == [("01", "Un", 8_000_000, 1, 0.12), ("20", "Vingt", 1_000_000, 1, 1.0)]
 
 
@@ -254,15 +296,23 @@ def test_locations_round_halves_up_and_put_nulls_last(run):
         ("75", "VILLE", 4_000_000),
         ("75", "VILLE", None),
     )
-    expected = [("75", "VILLE", 4_000_000, 1, 0.3), ("75", "ville", 4_000_000, 1, 0.3), (None, "x", 0, 1, None)]
+    expected = [
+        ("75", "VILLE", 4_000_000, 1, 0.3),
+        ("75", "ville", 4_000_000, 1, 0.3),
+        (None, "x", 0, 1, None),
+    ]
     assert run("location_density", job_offers=stored) == expected
 
 
 def test_equally_paid_offers_go_by_their_public_id_as_text(run):
     stored = offers("salary_min", *zip([5] * 11 + [None]))
-    found = run("best_paid_offers", job_offers=stored, skills=SKILLS, job_offer_skills=links(*["19"] * 12))
+    found = run(
+        "best_paid_offers", job_offers=stored, skills=SKILLS, job_offer_skills=links(*["19"] * 12)
+    )
     order = [1, 10, 11, 2, 3, 4, 5, 6, 7, 8]
-    assert_same_rows([row[:3] for row in found], [("a", rank, f"E{n}") for rank, n in enumerate(order, 1)])
+    assert_same_rows(
+        [row[:3] for row in found], [("a", rank, f"E{n}") for rank, n in enumerate(order, 1)]
+    )
 
 
 def test_skills_are_ranked_by_their_rounded_pay(run):
@@ -278,9 +328,18 @@ def test_demand_counts_distinct_offers_even_if_they_are_gone(run):
 
 
 def test_unknown_usage_comes_first(run):
-    statistics = [(1, 1, 2025, 5, 2.5), (2, 2, 2025, 5, 0.0), (3, 3, 2025, None, None), (4, 9, 2025, 8, 1.0)]
+    statistics = [
+        (1, 1, 2025, 5, 2.5),
+        (2, 2, 2025, 5, 0.0),
+        (3, 3, 2025, None, None),
+        (4, 9, 2025, 8, 1.0),
+    ]
     found = run("top_survey_skills", skills=SKILLS, survey_stats=statistics)
-    assert found == [("C", None, 2025, None, None), ("B", None, 2025, 5, 0.0), ("a", None, 2025, 5, 3.0)]
+    assert found == [
+        ("C", None, 2025, None, None),
+        ("B", None, 2025, 5, 0.0),
+        ("a", None, 2025, 5, 3.0),
+    ]
 
 
 def test_supply_gaps_compare_shares(run):
@@ -291,7 +350,11 @@ def test_supply_gaps_compare_shares(run):
         training_skills=links("13"),
         survey_stats=[(1, 1, 2025, 1), (2, 2, 2025, 3), (3, 3, 2024, 9)],
     )
-    expected = [("a", 3, 1, 1, 3.0, 1.5, False), ("B", 1, 0, 3, 1 / 3, None, True), ("C", 0, 1, 0, None, 0.0, False)]
+    expected = [
+        ("a", 3, 1, 1, 3.0, 1.5, False),
+        ("B", 1, 0, 3, 1 / 3, None, True),
+        ("C", 0, 1, 0, None, 0.0, False),
+    ]
     assert_same_rows(found, expected)
 
 
@@ -302,7 +365,11 @@ def test_the_alias_audit_finds_redundant_and_unmatchable_entries(run):
         raw_offers=sightings("intitule description", ("A", "bis"), ("a.b", None)),
         survey_responses=responses("skills", ("a.b; A.B",)),
     )
-    expected = [("a", "A", True, 2, 1, 0), ("a b", "A", True, 1, 0, 0), ("a.b", "A", False, 0, 0, 2)]
+    expected = [
+        ("a", "A", True, 2, 1, 0),
+        ("a b", "A", True, 1, 0, 0),
+        ("a.b", "A", False, 0, 0, 2),
+    ]
     assert_same_rows(found, expected)
 
 
@@ -339,15 +406,27 @@ def test_employer_profiles_keep_spellings_apart(run):
         ("ACME", None, None, None),
         (None, "75", "CDI", day(0)),
     )
-    found = run("company_hiring_profile", job_offers=stored, skills=SKILLS, job_offer_skills=links("1", "29"))
-    expected = [("Acme", 2, 1, day(1), day(1), 0.5, 2, "B"), ("ACME", 1, 0, None, None, 0.0, 0, None)]
+    found = run(
+        "company_hiring_profile",
+        job_offers=stored,
+        skills=SKILLS,
+        job_offer_skills=links("1", "29"),
+    )
+    expected = [
+        ("Acme", 2, 1, day(1), day(1), 0.5, 2, "B"),
+        ("ACME", 1, 0, None, None, 0.0, 0, None),
+    ]
     assert_same_rows(found, expected)
 
 
 def test_only_long_company_names_may_differ_by_a_typo(run):
-    united, apart = ["Nord-Data SAS", "norddate", "Norddates"], ["Sudcode", "Sudcoda", "SAS", "sarl"]
+    united, apart = (
+        ["Nord-Data SAS", "norddate", "Norddates"], ["Sudcode", "Sudcoda", "SAS", "sarl"]
+    )
     stored = offers("company", *zip([*united, "norddate", *apart]))
-    expected = [(name, "norddate", 3, 4) for name in united] + [(name, name, 1, 1) for name in apart]
+    expected = (
+        [(name, "norddate", 3, 4) for name in united] + [(name, name, 1, 1) for name in apart]
+    )
     assert_same_rows(run("resolve_company_names", job_offers=stored), expected)
 
 
@@ -363,9 +442,14 @@ def test_specialisation_needs_three_offers(run):
 
 def test_towns_take_their_commonest_label(run):
     places = [("75001", "ville"), ("75001", "Ville"), ("75001", None), ("75002", None), ("", "x")]
-    feed = sightings("lieu_travail", *(({"commune": code, "libelle": label},) for code, label in places))
+    feed = sightings(
+        "lieu_travail", *(({"commune": code, "libelle": label},) for code, label in places)
+    )
     found = run("offers_by_town", raw_offers=feed, departments=[("75", "Centre", 1)])
-    expected = [("75001", "Ville", 2, "75", "Centre", 3, 0.75), ("75002", None, 0, "75", "Centre", 1, 0.25)]
+    expected = [
+        ("75001", "Ville", 2, "75", "Centre", 3, 0.75),
+        ("75002", None, 0, "75", "Centre", 1, 0.25),
+    ]
     assert_same_rows(found, expected)
 
 
@@ -392,7 +476,11 @@ def test_the_cover_plan_stops_when_nothing_is_gained(run):
 
 
 def test_pairs_need_three_shared_offers(run):
-    found = run("skill_cooccurrence", skills=SKILLS, job_offer_skills=links("123", "123", "12", "1", "4", "9"))
+    found = run(
+        "skill_cooccurrence",
+        skills=SKILLS,
+        job_offer_skills=links("123", "123", "12", "1", "4", "9"),
+    )
     assert_same_rows(found, [("B", "a", 3, 4, 3, 1.25, 0.75)])
 
 
@@ -403,13 +491,28 @@ def test_a_tenth_of_the_offers_is_just_enough_for_a_family(run):
 
 
 def test_stacks_need_five_offers(run):
-    found = run("frequent_skill_stacks", skills=SKILLS, job_offer_skills=links(*["1234"] * 4, "123", "12", "9"))
-    expected = [("B;a", 2, 6, 1.0), ("B;C", 2, 5, 5 / 6), ("C;a", 2, 5, 5 / 6), ("B;C;a", 3, 5, 5 / 6)]
+    found = run(
+        "frequent_skill_stacks",
+        skills=SKILLS,
+        job_offer_skills=links(*["1234"] * 4, "123", "12", "9"),
+    )
+    expected = [
+        ("B;a", 2, 6, 1.0),
+        ("B;C", 2, 5, 5 / 6),
+        ("C;a", 2, 5, 5 / 6),
+        ("B;C;a", 3, 5, 5 / 6),
+    ]
     assert_same_rows(found, expected)
 
 
 def test_quartiles_are_interpolated(run):
-    bounds = [(10_000, 10_000), (20_000, 20_000), (10_000, 30_000), (50_000, 50_000), (30_000, 20_000)]
+    bounds = [
+        (10_000, 10_000),
+        (20_000, 20_000),
+        (10_000, 30_000),
+        (50_000, 50_000),
+        (30_000, 20_000),
+    ]
     found = run(
         "skill_salary_benchmark",
         job_offers=offers("salary_min salary_max", *bounds),
@@ -421,21 +524,33 @@ def test_quartiles_are_interpolated(run):
 
 
 def test_experience_bands(run):
-    answers = [("6", "1e1"), ("10", "20"), ("007", "40"), ("9", "130"), ("8", "0"), ("11", "5"), ("6 ans", "5")]
+    answers = [
+        ("6", "1e1"),
+        ("10", "20"),
+        ("007", "40"),
+        ("9", "130"),
+        ("8", "0"),
+        ("11", "5"),
+        ("6 ans", "5"),
+    ]
     table = responses("skills years_code pay", *(("a;aa", *answer) for answer in answers))
     found = run("survey_pay_by_experience", survey_responses=table, skill_aliases=ALIASES)
     assert_same_rows(found, [("A", 2025, "6-10", 4, 30.0, 50.0)])
 
 
 def test_shares_look_back_exactly_one_year(run):
-    table = responses("survey_year skills", (2022, "b"), (2023, "a"), (2024, "a;aa;b"), (2024, None))
+    table = responses(
+        "survey_year skills", (2022, "b"), (2023, "a"), (2024, "a;aa;b"), (2024, None)
+    )
     expected = [
         ("B", 2022, 1, 1, 1.0, None, 1),
         ("A", 2023, 1, 1, 1.0, None, 1),
         ("A", 2024, 2, 1, 0.5, 1.0, 1),
         ("B", 2024, 1, 1, 0.5, None, 1),
     ]
-    assert_same_rows(run("survey_share_trend", survey_responses=table, skill_aliases=ALIASES), expected)
+    assert_same_rows(
+        run("survey_share_trend", survey_responses=table, skill_aliases=ALIASES), expected
+    )
 
 
 def test_mentions_keep_empty_items(run):
@@ -446,8 +561,12 @@ def test_mentions_keep_empty_items(run):
 
 
 def test_resent_responses_point_at_the_first(run):
-    table = responses("survey_year skills", (2025, "a"), (2024, "a"), (2025, "A"), (2025, "a"), (2025, "a"))
-    assert_same_rows(run("resent_survey_responses", survey_responses=table), [(4, 2025, 1), (5, 2025, 1)])
+    table = responses(
+        "survey_year skills", (2025, "a"), (2024, "a"), (2025, "A"), (2025, "a"), (2025, "a")
+    )
+    assert_same_rows(
+        run("resent_survey_responses", survey_responses=table), [(4, 2025, 1), (5, 2025, 1)]
+    )
 
 
 def test_only_the_first_sighting_decides_that_an_offer_is_untagged(run):
@@ -457,8 +576,13 @@ def test_only_the_first_sighting_decides_that_an_offer_is_untagged(run):
 
 def test_the_preview_shows_what_would_be_stored(spark, make_data):
     pay = {"libelle": "Annuel de 41000.9 Euros à 46000.0 Euros"}
-    feed = sightings("salaire lieu_travail date_creation", (pay, {"commune": "2A004"}, "2025-01-06T00:00:00+02:00"))
+    feed = sightings(
+        "salaire lieu_travail date_creation",
+        (pay, {"commune": "2A004"}, "2025-01-06T00:00:00+02:00"),
+    )
     data_dir = make_data(raw_offers=feed, departments=[("2A", "Sud", 7)])
     preview = all_jobs()["preview_offer_fields"](spark, data_dir)
-    found = rows(preview, "title", "salary_min", "salary_max", "dept_code", "dept_population", "published_at")
+    found = rows(
+        preview, "title", "salary_min", "salary_max", "dept_code", "dept_population", "published_at"
+    )
     assert found == [("", 41_000, 46_000, "2A", 7, START)]
