@@ -30,6 +30,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, count in chunk_bounds(pc.binary_length(batch["text"]).to_numpy()):
             yield batch.slice(first, count)
+        # Workers outlive their tasks, and shouldn't sit on the memory of their largest batch.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -27,10 +27,13 @@ _TOKEN_COLUMNS = "part_offset bigint, n_tokens bigint, ids array<int>"
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are stored. Dictionaries suit any vocabulary; deltas suit ids that lie close."""
+    """How ids are stored. Dictionaries suit any vocabulary; deltas suit ids that lie close.
+
+    Spark decodes up to a whole row group at once, into some ten times its size, so they are small.
+    """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
-    row_group_bytes: int = 32 << 20
+    row_group_bytes: int = 4 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
     compression: str = "zstd"
@@ -63,8 +66,8 @@ def write_tokens(
 
     Texts are shuffled once, before they grow into ids. Each document ends with ``end_id``, which is
     all that a null or empty text holds. Repeated rows are all written; equal ids are ordered by a
-    hash of their text, and null ids come last. The ``metadata`` columns are kept in a struct of that
-    name, so they may be called anything. No documents give an empty folder that still reads.
+    hash of their text, and null ids come last. The ``metadata`` columns are kept in a struct of
+    that name, so they may be called anything. No documents give an empty folder that still reads.
     """
     spark = docs.sparkSession
     kept = [F.struct(*metadata).alias("metadata")] if metadata else []
@@ -81,8 +84,8 @@ def write_tokens(
             written += len(ids)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    encoded = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, schema)
-    writer = encoded.withColumn("part", F.spark_partition_id()).write
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = ordered.mapInArrow(encode, schema).withColumn("part", F.spark_partition_id()).write
     writer.options(**layout.writer_options()).parquet(f"{folder}/documents")
 
     # This window has one row per file.
