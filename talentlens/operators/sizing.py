@@ -29,9 +29,9 @@ def is_small(rows: DataFrame) -> bool:
     return _KNOWN_SMALL[rows]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the rows are counted to be few. Otherwise the join shuffles."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def broadcast_if_small(rows: DataFrame, small: bool | None = None) -> DataFrame:
+    """Ask for a broadcast of rows that are known or counted to be ``small``. Others shuffle."""
+    return F.broadcast(rows) if (is_small(rows) if small is None else small) else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:

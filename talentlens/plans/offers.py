@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from talentlens.functions.dates import iso_timestamp
 from talentlens.functions.offers import department_code, has_offer_id, offer_text, poll_date
 from talentlens.functions.salaries import salary_bounds
-from talentlens.functions.text import empty_as_null
+from talentlens.functions.text import digest, empty_as_null
 from talentlens.jobs import job
 from talentlens.operators.ranking import first_per_group
 from talentlens.operators.sizing import local_frame
@@ -149,12 +149,14 @@ def collapse_sightings(
     is tagged once.
     """
     seen = ["first_seen", "last_seen", "sightings"]
-    versions = sightings.groupBy(*OFFER_FIELDS).agg(
+    fields = F.struct(*OFFER_FIELDS)
+    versions = sightings.groupBy(digest(fields)).agg(
+        F.first(fields).alias("offer"),
         F.min(order).alias("first_seen"),
         F.max(order).alias("last_seen"),
         F.count("*").alias("sightings"),
     )
-    flat = with_population(flatten_offers(versions, keep=seen), departments)
+    flat = with_population(flatten_offers(versions.select("offer.*", *seen), seen), departments)
     return (
         with_skills(flat, aliases)
         .select("*", F.posexplode_outer("skills").alias("place", "skill"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from talentlens.functions.dates import months_before, timestamp, utc_now
 from talentlens.jobs import job
 from talentlens.operators.merging import missing_rows
+from talentlens.operators.sizing import BROADCAST_ROWS
 from talentlens.plans.context import Run
 from talentlens.plans.summary import prepare_summary, store_summary, stored_summary, summarize
 from talentlens.schemas import (
@@ -48,26 +49,27 @@ def purge_offers(
 ) -> DataFrame:
     """Delete expired offers with their links, and return those links."""
     expired = is_expired(run_time, months)
-    doomed, seen = materialize_measuring(
+    measures = {"rows": F.count("*"), "files": F.collect_set("_file")}
+    doomed, offers = materialize_measuring(
         pending.look_up(JOB_OFFERS, expired).select(F.col("id").alias("job_offer_id"), "_file"),
-        offers=F.count("*"),
+        **measures,
     )
     ids = doomed.select("job_offer_id")
-    lost_links = materialize(pending.look_up(JOB_OFFER_SKILLS, ids))
-    log.info("Deleting %d expired offers", seen["offers"])
-
-    def delete(table: Table, found: DataFrame, rest: Callable[[DataFrame], DataFrame]) -> None:
-        pending.rewrite(table, pending.part_with(table, found), rest, checked=True)
-
-    if seen["offers"]:
-        # Parquet statistics let the scan skip the files of months that have wholly expired.
-        concurrently(
-            pending.store.spark,
-            lambda: delete(JOB_OFFERS, doomed, lambda offers: offers.where(~expired)),
-            lambda: delete(
-                JOB_OFFER_SKILLS, lost_links, lambda links: missing_rows(links, ids, ids.columns)
-            ),
-        )
+    lost_links, links = materialize_measuring(
+        pending.look_up(JOB_OFFER_SKILLS, ids, offers["rows"] <= BROADCAST_ROWS), **measures
+    )
+    log.info("Deleting %d expired offers", offers["rows"])
+
+    def delete(table: Table, found: dict, rest: Callable[[DataFrame], DataFrame]) -> None:
+        if found["rows"]:
+            pending.rewrite(table, pending.part_with(table, found["files"]), rest, checked=True)
+
+    # Parquet statistics let the scan skip the files of months that have wholly expired.
+    concurrently(
+        pending.store.spark,
+        lambda: delete(JOB_OFFERS, offers, lambda rows: rows.where(~expired)),
+        lambda: delete(JOB_OFFER_SKILLS, links, lambda rows: missing_rows(rows, ids, ids.columns)),
+    )
     return lost_links
 
 

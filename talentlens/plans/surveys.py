@@ -158,7 +158,7 @@ def check_files(inventory: DataFrame, label: str) -> Counts:
 
 def merge_statistics(pending: Transaction, usage: DataFrame, now: datetime) -> None:
     """Register unseen skills, and replace the stored figures of each skill and year in a batch."""
-    batch = usage.join(register_skills(pending, usage, now), "skill").drop("skill")
+    batch = usage.join(register_skills(pending, usage.coalesce(1), now), "skill").drop("skill")
     upsert_rows(pending, SURVEY_STATS, batch, _MEASURES, now)
 
 

@@ -91,7 +91,7 @@ def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
 
 
 def materialize_measuring(
-    rows: DataFrame, **aggregates: Column
+    rows: DataFrame, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and take named aggregates on the way without jobs of their own."""
     seen = Observation()

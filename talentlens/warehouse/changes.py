@@ -8,13 +8,13 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from talentlens.functions.dates import timestamp
 from talentlens.operators.links import skill_names
 from talentlens.operators.merging import missing_rows, upsert, with_new_ids
-from talentlens.operators.sizing import broadcast_if_small, overall
+from talentlens.operators.sizing import broadcast_if_small, is_small, overall
 from talentlens.schemas import MARKET_TABLES, SKILLS, UNKNOWN_CATEGORY, UNMATCHED_VALUES, Table
 from talentlens.scratch import materialize_measuring
 from talentlens.threads import concurrently
@@ -66,6 +66,8 @@ def upsert_rows(
     def complete(rows: DataFrame) -> DataFrame:
         return _as_new_rows(pending, table, rows, now)
 
+    # So few rows are merged without a shuffle.
+    batch = batch.coalesce(1)
     check_batch(table, batch)
     merged = upsert(pending.read(table), batch, table.key, update_columns, complete)
     pending.overwrite(table, merged, checked=True)
@@ -104,22 +106,23 @@ def register_skills(pending: Transaction, names: DataFrame, now: datetime) -> Da
     unseen = missing_rows(named, skills, ["name"])
     if not unseen.isEmpty():
         unclassified = unseen.distinct().withColumn("category", F.lit(UNKNOWN_CATEGORY))
-        added = _as_new_rows(pending, SKILLS, unclassified, now)
-        skills = pending.overwrite(SKILLS, skills.unionByName(added), checked=True)
+        added, seen = _as_new_rows(pending, SKILLS, unclassified.coalesce(1), now), Observation()
+        both = skills.unionByName(added).observe(seen, F.max("id").alias("last"))
+        skills = pending.overwrite(SKILLS, both, checked=True)
+        pending.notes.setdefault(LAST_IDS_NOTE, {})[SKILLS.name] = seen.get["last"]
     return skill_names(skills)
 
 
 def add_links(
-    pending: Transaction, table: Table, links: DataFrame, among: Column | None = None
+    pending: Transaction, table: Table, links: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
     """Append those of the distinct ``links`` that aren't stored yet, and return them.
 
-    ``among`` is a condition that all stored links of these owners meet. It lets the scan skip the
-    row groups of other owners. No link is ever removed, and nothing is written if none is new.
+    The caller may have narrowed the ``stored`` links down to those that matter. No link is ever
+    removed, and nothing is written if none is new.
     """
-    owners = links.select(table.key[0]).distinct()
-    stored = pending.read(table).where(F.lit(True) if among is None else among)
-    stored = stored.join(broadcast_if_small(owners), owners.columns, "left_semi")
+    if stored is None:
+        stored = pending.look_up(table, links.select(*table.key))
     new, seen = materialize_measuring(missing_rows(links, stored, table.key), links=F.count("*"))
     if seen["links"]:
         pending.append(table, new, checked=True)
@@ -165,8 +168,9 @@ def merge_with_skills(
     """
     spark, owner_id = batch.sparkSession, link_table.key[0]
     table = link_table.parents[owner_id]
+    few = is_small(batch)
     if stored is None:
-        stored = pending.look_up(table, batch.select(*table.key))
+        stored = pending.look_up(table, batch.select(*table.key), few)
     is_new, row_id = F.col("action") == "inserted", F.col("id")
     _, (merged, seen) = concurrently(
         spark,
@@ -174,6 +178,7 @@ def merge_with_skills(
         lambda: materialize_measuring(
             _as_merged(pending, table, batch, stored, update_columns, now),
             changed=F.count_if(F.col("action") != "same"),
+            files=F.collect_set(F.when(F.col("action") == "updated", F.col("_file"))),
             last_new=F.max(F.when(is_new, row_id)),
             first_known=F.min(F.when(~is_new, row_id)),
             last_known=F.max(F.when(~is_new, row_id)),
@@ -187,7 +192,7 @@ def merge_with_skills(
         changed = table.conform(merged.where("action != 'same'"))
         pending.rewrite(
             table,
-            pending.part_with(table, updated),
+            pending.part_with(table, seen["files"]),
             lambda rows: missing_rows(rows, updated, ["id"]).unionByName(changed),
             checked=True,
         )
@@ -196,8 +201,11 @@ def merge_with_skills(
         cluster = [F.expr(table.cluster_by).alias(CLUSTER)] if table.cluster_by else []
         named = merged.select(row_id.alias(owner_id), F.explode("skills").alias("skill"), *cluster)
         links = named.join(register_skills(pending, named, now), "skill").drop("skill")
+        # Ids rise with every load, so their range lets the scan skip most row groups.
         known = F.col(owner_id).between(F.lit(seen["first_known"]), F.lit(seen["last_known"]))
-        return add_links(pending, link_table, links, known)
+        owners = broadcast_if_small(merged.where(~is_new).select(row_id.alias(owner_id)), few)
+        linked = pending.read(link_table).where(known).join(owners, owner_id, "left_semi")
+        return add_links(pending, link_table, links, linked)
 
     writes = [write_links, write_rows] if seen["changed"] else [write_links]
     return Merged(merged, concurrently(spark, *writes)[0])

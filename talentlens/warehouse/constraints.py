@@ -60,23 +60,23 @@ def count_violations(frames: Mapping[Table, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def _faulty_keys(table: Table, rows: DataFrame) -> DataFrame:
+    nulls = [F.col(name).isNull() for name in (*table.key, *table.required)]
+    incomplete = F.count_if(reduce(lambda left, right: left | right, nulls))
+    return (
+        rows.groupBy(*table.key)
+        .agg((F.count("*") - 1 + incomplete).alias("faults"))
+        .where(F.col("faults") > 0)
+        .select(F.lit(table.name).alias("table"), "faults")
+    )
+
+
 def count_key_faults(frames: Mapping[Table, DataFrame]) -> dict[str, int]:
     """Count, by table name, the rows that repeat a key or lack a key or required column.
 
     This is the part of the rules that guards writes. Tables without a fault are left out.
     """
-
-    def faults(table: Table, rows: DataFrame) -> DataFrame:
-        nulls = [F.col(name).isNull() for name in (*table.key, *table.required)]
-        incomplete = F.count_if(reduce(lambda left, right: left | right, nulls))
-        return (
-            rows.groupBy(*table.key)
-            .agg((F.count("*") - 1 + incomplete).alias("faults"))
-            .where(F.col("faults") > 0)
-            .select(F.lit(table.name).alias("table"), "faults")
-        )
-
-    parts = [faults(table, rows) for table, rows in frames.items() if table.key]
+    parts = [_faulty_keys(table, rows) for table, rows in frames.items() if table.key]
     if not parts:
         return {}
     return dict(reduce(DataFrame.unionByName, parts).groupBy("table").sum("faults").collect())
@@ -84,5 +84,5 @@ def count_key_faults(frames: Mapping[Table, DataFrame]) -> dict[str, int]:
 
 def check_batch(table: Table, batch: DataFrame) -> None:
     """Refuse a batch with a repeated key or a missing value, before any of it is written."""
-    if count_key_faults({table: batch}):
+    if not _faulty_keys(table, batch).isEmpty():
         raise ConstraintViolation(f"Repeated keys or missing values in a batch for {table.name}")

@@ -83,23 +83,25 @@ class Snapshot:
         """Read a table with its declared schema. One that was never written is empty."""
         return current_versions(self.scan(table, self.paths.get(table.name, [])), table)
 
-    def look_up(self, table: Table, matching: DataFrame | Column) -> DataFrame:
+    def look_up(
+        self, table: Table, matching: DataFrame | Column, few: bool | None = None
+    ) -> DataFrame:
         """Read the rows that meet a condition or have one of some keys, each with its ``_file``.
 
-        A few keys are picked out of the scan, so the table is shuffled only for many.
+        Keys that are known or counted to be ``few`` are picked out of the scan without a shuffle.
         """
         paths = self.paths.get(table.name, [])
         file = scanned_path() if paths else F.lit(None).cast("string")
         rows = self.scan(table, paths).withColumn("_file", file)
         if isinstance(matching, DataFrame):
-            found = rows.join(broadcast_if_small(matching), matching.columns, "left_semi")
+            found = rows.join(broadcast_if_small(matching, few), matching.columns, "left_semi")
         else:
             found = rows.where(matching)
         return current_versions(found, table)
 
-    def part_with(self, table: Table, found: DataFrame) -> Part:
-        """Set apart the files that rows of ``look_up`` came from. Only their folders are listed."""
-        hits = {_location(row[0]) for row in found.select("_file").distinct().collect()}
+    def part_with(self, table: Table, found_in: Iterable[str]) -> Part:
+        """Set apart files that ``look_up`` named. Only the folders that hold them are listed."""
+        hits = set(map(_location, found_in))
         folders = {hit[: slash.start()] for hit in hits for slash in re.finditer("/", hit)}
         part, waiting = Part([], []), list(self.paths.get(table.name, []))
         for path in waiting:
@@ -158,7 +160,8 @@ class Transaction(Snapshot):
         ``change`` gets all their rows and must hand back the ones that it has no business with.
         """
         if not isinstance(matching, Part):
-            matching = self.part_with(table, self.look_up(table, matching))
+            found_in = self.look_up(table, matching).agg(F.collect_set("_file")).first()[0]
+            matching = self.part_with(table, found_in)
         changed = change(self.scan(table, matching.files))
         return self._write(table, changed, matching.other_paths, checked)
 
