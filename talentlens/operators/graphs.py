@@ -12,29 +12,28 @@ from talentlens.scratch import materialize, materialize_measuring
 _PASSES_PER_CHECK = 8
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Tell whether each node has either one edge, to a lower node, or only edges to higher ones."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    nodes = ends.groupBy("node").agg(
-        F.count("*").alias("edges"), F.bool_or(F.col("end") == "high").alias("has_lower")
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """List the nodes that have a ``lowest`` neighbour below them and some other edge too.
+
+    Each comes as ``low``, with the number of edges as ``members``. Without any, all are in stars.
+    """
+    ends = edges.unpivot([F.col("low").alias("other")], ["high", "low"], "end", "node")
+    nodes = ends.groupBy(F.col("node").alias("low")).agg(
+        F.min("other").alias("lowest"), F.count("*").alias("members")
     )
-    return nodes.where(F.col("has_lower") & (F.col("edges") > 1)).isEmpty()
+    return nodes.where("lowest < low AND members > 1")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """Re-attach first each node's higher neighbours, then its lower ones, to its lowest."""
-
-    def lowest_neighbours(graph: DataFrame, node: str) -> DataFrame:
-        return graph.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
-
-    # Spark can split a join on a crowded component's centre only if both sides are plain scans.
-    targets = materialize(lowest_neighbours(edges, "low"))
-    upper = edges.join(targets, "low", "left").select(
+    upper = join_groups(edges, inner, "low", "high", "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    lower = upper.join(lowest_neighbours(upper, "high"), "high")
-    return lower.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    forks = upper.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("members"))
+    lower = join_groups(upper, materialize(forks.where("members > 1")), "high", "low", "left")
+    lowest = F.coalesce("lowest", "low")
+    moved = F.when(F.col("low") == lowest, F.col("high")).otherwise(F.col("low"))
+    return lower.select(moved.alias("high"), lowest.alias("low")).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,14 +41,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one orderable type. A node that is itself the lowest of its
     component gets no row. This is the alternating large-star and small-star method of Kiveris et
-    al. (2014), which needs few passes even for long chains.
+    al. (2014), which needs few passes even for long chains. A huge star's edges are split up.
     """
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     graph = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _is_star_forest(graph):
-        graph = materialize(_contract(graph))
-    return graph.toDF("node", "component")
+    while True:
+        inner, seen = materialize_measuring(_inner_nodes(graph), nodes=F.count("*"))
+        if not seen["nodes"]:
+            return graph.toDF("node", "component")
+        graph = materialize(_contract(graph, inner))
 
 
 def pagerank(
