@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talentlens.functions.numbers import finite_number
 from talentlens.functions.text import normalized_items, same_text
-from talentlens.operators.sizing import broadcast_if_small, is_small
+from talentlens.operators.sizing import is_small
 from talentlens.operators.skew import join_lookup
 from talentlens.schemas import ALL_QUESTIONS, answer_column
 
@@ -24,8 +24,9 @@ def stated_pay() -> Column:
 
 def with_skill(values: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the ``skill`` whose alias equals the whole normalised ``token``; null if none does."""
-    lookup = broadcast_if_small(aliases).select("alias", F.col("canonical").alias("skill"))
-    return values.join(lookup, same_text("token", "alias"), "left").drop("alias")
+    lookup = aliases.select("alias", F.col("canonical").alias("skill"))
+    on = same_text("token", "alias")
+    return join_lookup(values, lookup, on, F.struct("*"), "left", is_small(aliases)).drop("alias")
 
 
 def all_items(questions: Sequence[str] = ALL_QUESTIONS) -> Column:

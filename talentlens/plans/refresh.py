@@ -171,7 +171,7 @@ def unmatched_entries(run: Run) -> DataFrame:
     entries = {
         "offers": offers.untagged_entries(offers.landed_batch(inputs.files("offers"), aliases)),
         **{
-            source.kind: source.unknown(inputs.survey(source.kind).records, aliases)
+            source.kind: source.unknown(source.answers(inputs.survey(source.kind).records), aliases)
             for source in (surveys.LATEST_SOURCE, surveys.ARCHIVE_SOURCE)
         },
         "trainings": trainings.unknown_tag_entries(catalog),

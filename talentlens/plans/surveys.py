@@ -58,18 +58,26 @@ def usage_by_respondent(records: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _all_mentions(records: DataFrame, aliases: DataFrame) -> DataFrame:
-    tokens = records.withColumn("pay", stated_pay()).withColumn("token", F.explode(all_items()))
-    return with_skill(tokens, aliases)
+def tally_answers(records: DataFrame) -> DataFrame:
+    """Sum up the mentions of each ``token`` per year, which is all that the archive needs."""
+    return (
+        records.select("survey_year", stated_pay().alias("pay"), all_items().alias("items"))
+        .withColumn("token", F.explode("items"))
+        .groupBy("survey_year", "token")
+        .agg(
+            F.count("*").alias("mentions"), F.sum("pay").alias("pay"), F.count("pay").alias("paid")
+        )
+    )
 
 
-def usage_by_mention(records: DataFrame, aliases: DataFrame) -> DataFrame:
+def usage_by_mention(tally: DataFrame, aliases: DataFrame) -> DataFrame:
     """Count every mention of each skill per year, with the mean pay over those mentions."""
+    mean_pay = F.try_divide(F.sum("pay"), F.sum("paid"))
     return (
-        _all_mentions(records, aliases)
+        with_skill(tally, aliases)
         .where(F.col("skill").isNotNull())
         .groupBy("skill", F.col("survey_year").alias("year"))
-        .agg(F.count("*").alias("usage_count"), F.avg("pay").alias("avg_salary_usd"))
+        .agg(F.sum("mentions").alias("usage_count"), mean_pay.alias("avg_salary_usd"))
     )
 
 
@@ -79,38 +87,41 @@ def unknown_by_question(records: DataFrame, aliases: DataFrame) -> DataFrame:
     headers = F.lit([SKILL_QUESTIONS[question] for question in LATEST_SURVEY_QUESTIONS])
     first_question = F.min(F.array_position(questions, F.col("question"))).cast("int")
     answers = explode_answers(without_no_answers(records), [], LATEST_SURVEY_QUESTIONS)
-    return (
-        with_skill(answers, aliases)
-        .where(F.col("skill").isNull() & (F.col("token") != ""))
-        .groupBy(F.col("token").alias("value"))
-        .agg(F.element_at(headers, first_question).alias("context"))
-    )
+    distinct = answers.groupBy("token").agg(F.element_at(headers, first_question).alias("context"))
+    unknown = with_skill(distinct, aliases).where(F.col("skill").isNull() & (F.col("token") != ""))
+    return unknown.select(F.col("token").alias("value"), "context")
 
 
-def unknown_by_year(records: DataFrame, aliases: DataFrame) -> DataFrame:
+def unknown_by_year(tally: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each unknown answer once per year, with the year as context. 'na' and '' are among them."""
-    return (
-        _all_mentions(records, aliases)
-        .where(F.col("skill").isNull())
-        .select(F.col("survey_year").cast("string").alias("context"), F.col("token").alias("value"))
-        .distinct()
-    )
+    unknown = with_skill(tally, aliases).where(F.col("skill").isNull())
+    return unknown.select(F.col("survey_year").cast("string"), "token").toDF("context", "value")
 
 
 @dataclass(frozen=True)
 class SurveySource:
-    """How one kind of survey files is counted. Both functions take records and aliases."""
+    """How one kind of survey files is counted.
+
+    ``usage`` and ``unknown`` take the records, or their ``tally`` if there is one, and the aliases.
+    """
 
     kind: str
     questions: Sequence[str]
     usage: Callable[[DataFrame, DataFrame], DataFrame]
     unknown: Callable[[DataFrame, DataFrame], DataFrame]
+    tally: Callable[[DataFrame], DataFrame] | None = None
+
+    def answers(self, records: DataFrame) -> DataFrame:
+        """What both counts start from."""
+        return materialize(self.tally(records)) if self.tally else records
 
 
 LATEST_SOURCE = SurveySource(
     LATEST, LATEST_SURVEY_QUESTIONS, usage_by_respondent, unknown_by_question
 )
-ARCHIVE_SOURCE = SurveySource(ARCHIVE, ALL_QUESTIONS, usage_by_mention, unknown_by_year)
+ARCHIVE_SOURCE = SurveySource(
+    ARCHIVE, ALL_QUESTIONS, usage_by_mention, unknown_by_year, tally_answers
+)
 
 
 def file_inventory(headers: DataFrame, records: DataFrame, questions: Sequence[str]) -> DataFrame:
@@ -165,7 +176,7 @@ def merge_statistics(pending: Transaction, usage: DataFrame, now: datetime) -> N
 def _prepare_survey(run: Run, source: SurveySource) -> PreparedLoad:
     export, kind = run.inputs.survey(source.kind), source.kind
     records = materialize(export.records)
-    rows = F.count("*")
+    answers, rows = source.answers(records), F.count("*")
 
     def checked_inventory() -> tuple[DataFrame, Counts]:
         inventory = materialize(file_inventory(export.headers, records, source.questions))
@@ -174,8 +185,8 @@ def _prepare_survey(run: Run, source: SurveySource) -> PreparedLoad:
     (inventory, counts), (usage, usage_counts), (unknown, unknown_counts) = concurrently(
         run.spark,
         checked_inventory,
-        lambda: materialize_counting(source.usage(records, run.aliases), skill_years=rows),
-        lambda: materialize_counting(source.unknown(records, run.aliases), unmatched=rows),
+        lambda: materialize_counting(source.usage(answers, run.aliases), skill_years=rows),
+        lambda: materialize_counting(source.unknown(answers, run.aliases), unmatched=rows),
     )
     writes = (
         lambda pending: merge_statistics(pending, usage, run.now),
