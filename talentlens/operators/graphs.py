@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlens.operators.skew import join_groups
-from talentlens.scratch import materialize, materialize_measuring
+from talentlens.scratch import gathered, materialize, materialize_measuring, materialize_narrow
 
 # PageRank writes its scores down, and measures how far they moved, after this many passes.
 _PASSES_PER_CHECK = 8
@@ -30,7 +30,8 @@ def _contract(edges: DataFrame, inner: DataFrame) -> DataFrame:
         "high", F.coalesce("lowest", "low").alias("low")
     )
     forks = upper.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("members"))
-    lower = join_groups(upper, materialize(forks.where("members > 1")), "high", "low", "left")
+    forks = materialize_narrow(forks.where("members > 1"))
+    lower = join_groups(upper, forks, "high", "low", "left")
     lowest = F.coalesce("lowest", "low")
     moved = F.when(F.col("low") == lowest, F.col("high")).otherwise(F.col("low"))
     return lower.select(moved.alias("high"), lowest.alias("low")).distinct()
@@ -45,12 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    graph = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    graph = materialize_narrow(ordered.where(F.col("high") != F.col("low")).distinct())
     while True:
-        inner, seen = materialize_measuring(_inner_nodes(graph), nodes=F.count("*"))
+        inner, seen = materialize_measuring(gathered(_inner_nodes(graph)), nodes=F.count("*"))
         if not seen["nodes"]:
             return graph.toDF("node", "component")
-        graph = materialize(_contract(graph, inner))
+        graph = materialize_narrow(_contract(graph, inner))
 
 
 def pagerank(

@@ -81,6 +81,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return keep_only_result(rows.sparkSession, lambda: rows)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Deal narrow rows, such as ids, to one partition per core.
+
+    Shuffle partitions are sized for the widest table, and would make a swarm of tiny files.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows that come out of a shuffle, in one file per core."""
+    return materialize(gathered(rows))
+
+
 def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the intermediate results that it made."""
     folder = new_folder(spark, "step")
