@@ -130,7 +130,7 @@ def prepare_offers(run: Run, files: DataFrame | None = None) -> PreparedLoad:
         unreadable_files=F.sum("unreadable_files"),
     )
     if unreadable := counts.pop("unreadable_files"):
-        log.warning("Skipped %d offer file(s) that aren't valid JSON", unreadable)
+        log.warning("Skipped %d offer file(s) that can't be read as JSON", unreadable)
     offers = batch.where(known)
     writes = (
         lambda pending: merge_offers(pending, offers, run.now),

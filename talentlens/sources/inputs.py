@@ -119,7 +119,10 @@ class FolderInputs:
         landed = local_frame(self.spark, [], LANDED_FILES.ddl)
         for kind in kinds:
             folder = f"{self.root}/{kind}"
-            if files.exists(self.spark, folder):
+            if kind == "offers":
+                # One response that can't be read must not keep the others from loading.
+                landed = landed.union(self._every_file(kind))
+            elif files.exists(self.spark, folder):
                 texts = self.spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
                 landed = landed.union(texts.select(scanned_path(), F.lit(kind), "value"))
         return landed
@@ -164,12 +167,13 @@ class FolderInputs:
 
         filled = reader.load(folder, "binaryFile")
         lenient = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        texts = lenient.text(folder, wholetext=True)
+        texts = by_path(lenient.text(folder, wholetext=True), scanned_path(), "value")
         listed = local_frame(self.spark, zip(map(unquote, filled.inputFiles())), "path string")
-        content = F.when(F.isnull("length"), "").otherwise(F.col("value")).alias("content")
-        return (
+        passed_over = (
             by_path(listed, "path")
+            .join(texts.select("path"), "path", "left_anti")
             .join(by_path(filled, scanned_path(), "length"), "path", "left")
-            .join(by_path(texts, scanned_path(), "value"), "path", "left")
-            .select("path", F.lit(kind).alias("kind"), content)
+            .select("path", F.when(F.isnull("length"), ""))
         )
+        every_file = texts.union(passed_over).select("path", F.lit(kind), "value")
+        return every_file.toDF(*LANDED_FILES.columns)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from talentlens.analytics.dictionary import retag_after_dictionary_change
-from talentlens.plans import refresh, surveys
+from talentlens.plans import offers, refresh, surveys
 from talentlens.plans.context import Run
 from talentlens.plans.lookups import import_alias_dictionary
 from talentlens.plans.screening import screen_landed_files
@@ -96,6 +96,15 @@ def test_a_broken_dictionary_stops_a_refresh_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "market").exists()
 
 
+def test_offers_load_without_an_unreadable_response(spark, tmp_path, caplog):
+    responses = {f"offers/{name}": f'{{"resultats": [{{"id": "{name}"}}]}}' for name in "xy"}
+    landing = land(tmp_path, {"aliases/1": '{"a": "A"}', **responses})
+    make_unreadable(tmp_path / "offers/x")
+    run = Run(Warehouse.at(spark, f"{tmp_path}/market"), FolderInputs(spark, landing))
+    assert rows(offers.prepare_offers(run).batch, "external_id") == [("y",)]
+    assert "Skipped 1 offer file" in caplog.text
+
+
 def test_the_archive_loads_without_an_unreadable_file(spark, tmp_path, caplog):
     exports = {
         f"survey_archive/s_{year}.csv": "LanguageHaveWorkedWith\na\n" for year in (2021, 2022)
