@@ -2,13 +2,12 @@
 
 A snapshot holds distinct texts in buckets by digest, and a static binary fuse filter per bucket. A
 new batch sends only digests to the filters. Texts are shuffled, and stored buckets opened, only for
-digests that a filter suspects or that repeat within the batch. Equality is then decided on the bytes.
+digests that a filter suspects or that repeat within the batch. The bytes then decide equality.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,13 +21,14 @@ from talentlens import files
 from talentlens.llm import corpus
 from talentlens.llm.filters import FuseFilter
 from talentlens.operators.sizing import local_frame
-from talentlens.operators.skew import hinted, join_groups
-from talentlens.scratch import materialize, temporary_folder
+from talentlens.operators.skew import hinted, join_groups, join_in_lanes
+from talentlens.scratch import keep_only_result, materialize, temporary_folder
 
 _STORED = f"digest binary, {corpus.DOCUMENT_KEY_DDL}, text string"
 _FILTERS = "bucket int, filter binary"
 
-_BUCKET_BYTES = 256 << 20
+# There is a bucket per shuffle partition, unless that would put their size outside these bounds.
+_MIN_BUCKET_BYTES, _MAX_BUCKET_BYTES = 1 << 20, 256 << 20
 _ROW_OVERHEAD_BYTES = 128
 _PROBES_PER_GROUP = 1 << 20
 
@@ -73,17 +73,20 @@ class Snapshot:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Snapshot:
         """Read a finished snapshot's description."""
-        return cls(folder, **json.loads("".join(files.read_lines(spark, f"{folder}/snapshot.json"))))
+        description = "".join(files.read_lines(spark, f"{folder}/snapshot.json"))
+        return cls(folder, **json.loads(description))
 
     @classmethod
     def write(cls, docs: DataFrame, folder: str, text_bytes: int) -> Snapshot:
         """Store distinct documents, of about ``text_bytes`` in all, in a new folder."""
         spark = docs.sparkSession
-        buckets = max(math.ceil(text_bytes / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+        fewest, most = (1 + text_bytes // size for size in (_MAX_BUCKET_BYTES, _MIN_BUCKET_BYTES))
+        buckets = min(max(corpus.shuffle_partitions(spark), fewest), most)
         texts = _with_bucket(_digested(docs), buckets).repartitionById(buckets, "bucket")
         texts.write.partitionBy("bucket").parquet(f"{folder}/texts")
         keys = spark.read.schema("key bigint, bucket int").parquet(f"{folder}/texts")
-        keys.groupBy("bucket").applyInArrow(_build_filter, _FILTERS).write.parquet(f"{folder}/filters")
+        filters = keys.groupBy("bucket").applyInArrow(_build_filter, _FILTERS)
+        filters.write.parquet(f"{folder}/filters")
         files.publish_text(spark, f"{folder}/snapshot.json", json.dumps({"buckets": buckets}))
         return cls(folder, buckets)
 
@@ -101,7 +104,7 @@ class Snapshot:
         return met.applyInArrow(_probe_filter, "digest binary, members bigint, bucket int")
 
     def fetch(self, positives: DataFrame) -> DataFrame:
-        """Read the stored rows that have one of the screened digests, opening only their buckets."""
+        """Read the stored rows with one of the screened digests, opening only their buckets."""
         spark = positives.sparkSession
         buckets = positives.select("bucket").distinct().collect()
         if not buckets:
@@ -144,8 +147,10 @@ def _decide(batch: DataFrame, counts: DataFrame, snapshots: Sequence[Snapshot])
     text = F.when(F.isnotnull("members"), F.col("text")).alias("text")
     rows = materialize(rows.select("digest", "doc_key", text))
     contested = rows.where(F.isnotnull("text"))
-    checked = join_groups(contested, materialize(_keepers(contested, stored)), "text", "doc_key")
-    unique = rows.where(F.isnull("text")).withColumns({"keeper": F.col("doc_key"), "known": F.lit(False)})
+    checked = join_in_lanes(contested, materialize(_keepers(contested, stored)), "text", "doc_key")
+    unique = rows.where(F.isnull("text")).withColumns(
+        {"keeper": F.col("doc_key"), "known": F.lit(False)}
+    )
     return materialize(unique.unionByName(checked.drop("members")).drop("text"))
 
 
@@ -165,9 +170,9 @@ def _with_group_size(decisions: DataFrame) -> DataFrame:
     return sized.fillna({"members": 1}).withColumn("kept", kept)
 
 
-def _kept_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    marks = _with_group_size(decisions).where("members > 1 OR known").select("doc_key", "kept")
-    return corpus.keep_marked(docs, materialize(marks.distinct()))
+def _marks(decisions: DataFrame) -> DataFrame:
+    grouped = _with_group_size(decisions).where("members > 1 OR known")
+    return grouped.select("doc_key", "kept").distinct()
 
 
 def ingest(
@@ -176,7 +181,9 @@ def ingest(
     """Run ``find_copies``, and store the texts that were new as a snapshot in a new folder."""
     counts = _digest_counts(batch)
     decisions = _decide(batch, counts, snapshots)
-    new_documents = _kept_rows(batch.select("doc_id", "text"), decisions)
+    new_documents = corpus.keep_marked(
+        batch.select("doc_id", "text"), materialize(_marks(decisions))
+    )
     text_bytes = counts.agg(F.sum("size")).first()[0] or 0
     return decisions, Snapshot.write(new_documents, folder, text_bytes)
 
@@ -205,7 +212,8 @@ def mark_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     ingested in; more batches need less shuffle space at a time. Null and empty texts are equal.
     Repeated rows each count in ``group_size`` and are all marked alike. Other columns are ignored.
     """
-    return _with_group_size(_ingest_corpus(docs, batches)).select(
+    decisions = keep_only_result(docs.sparkSession, lambda: _ingest_corpus(docs, batches))
+    return _with_group_size(decisions).select(
         F.col("doc_key.id").alias("doc_id"),
         F.col("keeper.id").alias("keep_id"),
         F.col("members").alias("group_size"),
@@ -216,4 +224,5 @@ def mark_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 def drop_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """Keep exactly one row of each text, the one that ``mark_copies`` marks, with all columns."""
-    return _kept_rows(docs, _ingest_corpus(docs, batches))
+    marks = keep_only_result(docs.sparkSession, lambda: _marks(_ingest_corpus(docs, batches)))
+    return corpus.keep_marked(docs, marks)

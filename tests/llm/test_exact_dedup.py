@@ -47,6 +47,7 @@ def test_bytes_decide_when_digests_collide(spark, monkeypatch, nothing_fits):
 
 def test_a_later_batch_is_screened_against_a_stored_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_PROBES_PER_GROUP", 50)
+    monkeypatch.setattr(exact_dedup, "_MIN_BUCKET_BYTES", 1000)
     archive = samples.documents(spark, [(key, f"text {key}") for key in range(500)])
     exact_dedup.ingest(archive, [], str(tmp_path))
     snapshot = exact_dedup.Snapshot.open(spark, str(tmp_path))
