@@ -1,8 +1,9 @@
 """Scoring toxicity on texts whose disguises have been undone.
 
-A few abusive words make a text toxic however long the rest is, so the classifier is a noisy-OR: each
-*cue*, a word or the beginning of one, independently makes a text toxic with its own chance. Fitting
-it explains away the harmless words that merely occur beside real cues, as in copies of one text.
+A few abusive words make a text toxic however long the rest is, so the classifier is a noisy-OR:
+each *cue*, a word or the beginning of one, independently makes a text toxic with its own chance.
+Fitting it explains away the harmless words that merely occur beside real cues, as in copies of one
+text.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from talentlens.llm import deobfuscation
 from talentlens.llm.batches import offsets_of, sorted_distinct, text_chunks, text_slices, to_lists
 from talentlens.llm.corpus import decodable_text
 from talentlens.operators.skew import hinted
-from talentlens.scratch import materialize
+from talentlens.scratch import materialize, workspace
 
 _STEM_LENGTHS = range(4, 9)
 # The odds against any feature being a cue, before its counts are seen and at the very least after.
 _PRIOR_DOUBT, _LEAST_DOUBT = 1000.0, 0.002
 _EM_STEPS = 300
+# Cues fire only this often while fitting, so that those which come together are all learned.
+_FITTING_STRENGTH = 0.5
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class ToxicityModel:
 
 
 def _features(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.ListArray, pa.Array]:
-    """List each text's distinct words and stems, as codes into ``cues`` or else into all of them."""
+    """List each text's distinct words and stems, as codes into ``cues`` or into all of them."""
     tokens = pc.ascii_split_whitespace(restored)
     distinct = tokens.flatten().dictionary_encode()
     split = pc.split_pattern_regex(distinct.dictionary, r"[^\pL\pM]+")
@@ -124,12 +127,13 @@ def _fit_noisy_or(toxic: pa.ListArray, uses: np.ndarray, examples: int) -> tuple
     Clean examples enter only through ``uses``, as no cue fired in them.
     """
     rows, codes = toxic.value_parent_indices().to_numpy(), toxic.flatten().to_numpy()
-    doubts = _doubts(np.bincount(codes, minlength=len(uses)), uses, len(toxic) / (examples + 1))
+    hits = np.bincount(codes, minlength=len(uses))
+    trials = uses + _doubts(hits, uses, len(toxic) / (examples + 1))
     chances, leak = np.full(len(uses), 1e-3), 1e-3
     for _ in range(_EM_STEPS):
-        explained = _scores(rows, np.log1p(-chances)[codes], leak, len(toxic))
+        explained = _scores(rows, np.log1p(-_FITTING_STRENGTH * chances)[codes], leak, len(toxic))
         fired = chances * np.bincount(codes, (1 / explained)[rows], len(uses))
-        chances = fired / (uses + doubts)
+        chances = np.minimum(fired, hits) / trials
         leak = leak * (1 / explained).sum() / (examples + 1)
     return chances, float(leak)
 
@@ -156,13 +160,14 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", "text").join(hinted(materialize(sample)), "doc_id")
-    examples = materialize(labelled.select(restored_text(characters).alias("text"), "toxic"))
-    count, base_rate = examples.agg(F.count("*"), F.zeroifnull(F.avg("toxic"))).first()
+    with workspace(docs.sparkSession):
+        labelled = docs.select("doc_id", "text").join(hinted(materialize(sample)), "doc_id")
+        examples = materialize(labelled.select(restored_text(characters).alias("text"), "toxic"))
+        count, base_rate = examples.agg(F.count("*"), F.zeroifnull(F.avg("toxic"))).first()
+        candidates = _candidate_cues(examples, base_rate, max_cues)
+        cues = candidates["cue"].combine_chunks()
+        toxic = _cue_lists(examples.where("toxic > 0"), cues)
 
-    candidates = _candidate_cues(examples, base_rate, max_cues)
-    cues = candidates["cue"].combine_chunks()
-    toxic = _cue_lists(examples.where("toxic > 0"), cues)
     chances, leak = _fit_noisy_or(toxic, candidates["uses"].to_numpy(), count)
     # Rounding hides the order in which floating-point sums happened to be taken.
     chances = chances.round(6).clip(max=1 - 1e-6)
