@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. Its result is written as Parquet and read again, so a lost executor costs at most part of one
-stage. All but the last return the columns that they were given, whatever those are called. A null
-text is an empty one, and no documents give no rows.
+folder. Its result is written as Parquet and read again, so a lost executor costs at most part of
+one stage. All but the last return the columns that they were given, whatever those are called. A
+null text is an empty one, and no documents give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -11,6 +11,7 @@ text is an empty one, and no documents give no rows.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from talentlens.llm import exact_dedup, mixing, near_dedup, packing, queries, toxicity
 from talentlens.llm.tokenizing import read_definition
 from talentlens.operators.sizing import spread
-from talentlens.scratch import materialize
+from talentlens.scratch import keep_only_result
 from talentlens.session import build_session
 
 
@@ -48,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every row's pieces of token ids, each with its checksum and its place in a sequence."""
+    """Return every row's pieces of token ids, with their checksums and places in sequences."""
     tokenizer = read_definition(queries.PACKING_TOKENIZER)
     placed = packing.pack_documents(
         spread(docs), tokenizer, queries.PACKING_END_ID, queries.SEQUENCE_TOKENS
@@ -69,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the data folder's ``documents``, and return the packed pieces."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
