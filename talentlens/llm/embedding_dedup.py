@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.llm.tiles import Tile, group_sizes, link_components, map_tiles, shared_lists
+from talentlens.llm.batches import to_lists
+from talentlens.llm.tiles import (
+    Tile,
+    as_groups,
+    group_sizes,
+    link_components,
+    map_tiles,
+    shared_lists,
+)
 from talentlens.operators.skew import join_groups
 from talentlens.scratch import materialize
 
@@ -48,41 +56,48 @@ def _dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
+def _divided(vector: Column, by: Column) -> Column:
+    """Divide by a positive number, or give null. The outer lambda evaluates it only once."""
+    once = F.array(by)
+    return F.transform(once, lambda n: F.when(n > 0, F.transform(vector, lambda x: x / n)))[0]
+
+
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
     """Number the rows, and scale each vector to length 1. One that can't be linked becomes null."""
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     largest = F.when(finite, F.array_max(F.transform(values, lambda x: F.abs(x))))
 
-    def divided(vector: Column, by: Column) -> Column:
-        """Divide by a positive number, which the outer lambda evaluates only once."""
-        once = F.transform(F.array(by), lambda n: F.when(n > 0, F.transform(vector, lambda x: x / n)))
-        return once[0]
-
-    scaled = F.when(F.isnotnull("label"), divided(values, largest)).alias("scaled")
+    scaled = F.when(F.isnotnull("label"), _divided(values, largest)).alias("scaled")
     return vectors.select(F.col("vec_id").cast("bigint"), "label", scaled).select(
         F.monotonically_increasing_id().alias("node"),
         "vec_id",
         "label",
-        divided(F.col("scaled"), F.sqrt(_dot("scaled", "scaled"))).alias("payload"),
+        _divided(F.col("scaled"), F.sqrt(_dot("scaled", "scaled"))).alias("payload"),
     )
 
 
+def _sign_codes(vectors: np.ndarray, planes: np.ndarray, hashing: Hashing) -> pa.ListArray:
+    """Give each vector one number per table, whose bits are the sides of that table's planes."""
+    above = (vectors @ planes > 0).reshape(-1, hashing.bits)
+    codes = above @ (1 << np.arange(hashing.bits))
+    return to_lists(codes, hashing.tables * np.arange(len(vectors) + 1))
+
+
 def _bucket_members(units: DataFrame, hashing: Hashing, seed: int) -> DataFrame:
     """List the vectors of each bucket that holds several. Equal buckets are listed once."""
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, bits = hashing
         for batch in batches:
             for width in batch["weight"].unique().to_pylist():
-                planes = np.random.default_rng([seed, width]).standard_normal((width, tables * bits))
+                generator = np.random.default_rng([seed, width])
+                planes = generator.standard_normal((width, hashing.tables * hashing.bits))
                 alike = batch.filter(batch["weight"].to_numpy() == width)
                 for first in range(0, len(alike), _VECTORS_PER_PRODUCT):
                     part = alike.slice(first, _VECTORS_PER_PRODUCT)
-                    above = part["payload"].flatten().to_numpy().reshape(-1, width) @ planes > 0
-                    codes = above.reshape(-1, bits) @ (1 << np.arange(bits))
-                    lists = pa.FixedSizeListArray.from_arrays(codes, tables).cast(pa.list_(pa.int64()))
-                    yield part.drop_columns("payload").append_column("codes", lists)
+                    vectors = part["payload"].flatten().to_numpy().reshape(-1, width)
+                    codes = _sign_codes(vectors, planes, hashing)
+                    yield part.drop_columns("payload").append_column("codes", codes)
 
     weight = F.size("payload").alias("weight")
     scoped = units.select("node", F.xxhash64("label", weight).alias("scope"), weight, "payload")
@@ -127,8 +142,8 @@ def _settle_cores(members: DataFrame, threshold: float) -> DataFrame:
 
 def _describe_components(units: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """Give each linked ``node`` its ``n_links`` and ``component_id``."""
-    grouped = links.union(links.select("component", "component").distinct()).toDF("node", "group")
-    vectors = materialize(units.join(grouped, "node").withColumn("weight", F.size("payload")))
+    linked = units.join(as_groups(links), "node")
+    vectors = materialize(linked.withColumn("weight", F.size("payload")))
     members = _settle_cores(vectors, threshold)
     reach = partial(_cosines_reach, threshold=threshold)
     counted = map_tiles(members, vectors.select("node", "payload"), reach, _degrees)

@@ -6,7 +6,8 @@
    boilerplate therefore form no lists, and no list has to be capped.
 3. Within a list, the sketch of each pair's union estimates their similarity. Pairs that could be
    similar enough are joined into clusters.
-4. Only the texts in a cluster are read again, and linked by the Jaccard similarity of their full sets.
+4. Only the texts in a cluster are read again, and linked by the Jaccard similarity of their full
+   sets. A crowded cluster is first split along the rarest lists of those sets.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ from talentlens.llm.batches import (
     text_chunks,
     to_lists,
 )
-from talentlens.llm.tiles import link_components, shared_lists
-from talentlens.scratch import materialize
+from talentlens.llm.tiles import as_groups, group_sizes, link_components, shared_lists
+from talentlens.operators.graphs import connected_components
+from talentlens.operators.skew import hinted, join_groups
+from talentlens.scratch import keep_only_result, materialize, materialize_narrow
 
 _SETS = f"{corpus.DOCUMENT_KEY_DDL}, set_digest binary, n_shingles bigint, payload array<bigint>"
 _MATRIX_CELLS = 1 << 22
@@ -131,7 +134,9 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return overlaps
 
 
-def _sketches_agree(left: list[np.ndarray], right: list[np.ndarray], size: int, least: int):
+def _sketches_agree(
+    left: list[np.ndarray], right: list[np.ndarray], size: int, least: int
+) -> np.ndarray:
     """Estimate on the union's values up to the highest one for which both sketches are complete."""
 
     def sampled(sketches: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
@@ -143,76 +148,101 @@ def _sketches_agree(left: list[np.ndarray], right: list[np.ndarray], size: int,
     return both * size >= least * union
 
 
-def _sets_agree(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction):
+def _sets_agree(left: list[np.ndarray], right: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     both = _overlaps(left, right)
     union = _sizes(left)[:, None] + _sizes(right) - both
     return both * threshold.denominator >= threshold.numerator * union
 
 
-def _rarest_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enter each sketch in just so many lists that it meets every sketch it may agree with.
+def _rarest_lists(sets: DataFrame, least_share: Fraction) -> DataFrame:
+    """Enter each set in just enough lists to meet all that have ``least_share`` of its values.
 
-    If two sketches share n values, the rarest of those is outside the n - 1 commonest of either.
+    If two sets share n values, the rarest of those is outside the n - 1 commonest of either.
     """
-    postings = sketches.select(
-        "node", F.size("payload").alias("weight"), F.explode("payload").alias("value")
-    )
+    weight = F.size("payload").cast("bigint").alias("weight")
+    postings = sets.select("node", weight, F.explode("payload").alias("value"))
     lists = F.sort_array(F.collect_list(F.struct("members", "group")))["group"].alias("lists")
-    needed = F.ceil(F.col("weight") * similarity.least_overlap / similarity.sketch_size)
+    needed = F.ceil(F.col("weight") * least_share.numerator / least_share.denominator)
     spare = F.greatest(F.size("lists") - needed + 1, F.lit(0)).cast("int")
     group = F.explode(F.array_distinct(F.slice("lists", 1, spare))).alias("group")
-    by_sketch = shared_lists(postings).groupBy("node", "weight").agg(lists)
-    return by_sketch.select(group, "node", "weight")
+    by_set = shared_lists(postings).groupBy("node", "weight").agg(lists)
+    return by_set.select(group, "node", "weight")
 
 
-def _candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidate_clusters(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """List each ``node`` whose sketch agrees with another, with its cluster as ``group``."""
-    sketches = sets.select("node", "payload")
-    agree = partial(_sketches_agree, size=similarity.sketch_size, least=similarity.least_overlap)
-    links = link_components(_rarest_lists(sketches, similarity), sketches, agree)
-    lowest = links.select("component", "component").distinct()
-    return links.union(lowest).toDF("node", "group")
+    size, least = similarity.sketch_size, similarity.least_overlap
+    agree = partial(_sketches_agree, size=size, least=least)
+    lists = _rarest_lists(sketches, Fraction(least, size))
+    return as_groups(link_components(lists, sketches, agree))
+
 
+def _split_crowds(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Break up crowded clusters along the rarest lists of their full sets, which loses no link.
 
-def _verified_components(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    described = sets.select("node", "doc_key", F.col("n_shingles").alias("weight"))
-    candidates = materialize(_candidate_clusters(sets, similarity).join(described, "node"))
-    nodes = corpus.hinted(candidates.select("doc_key", "node"))
-    wanted = texts.join(nodes, "doc_key", "left_semi")
-    full_sets = _hashed_sets(wanted, similarity.shingle_words, None).join(nodes, "doc_key")
-    payloads = full_sets.select("node", "payload").dropDuplicates(["node"])
-    agree = partial(_sets_agree, threshold=Fraction(similarity.threshold).limit_denominator(10**6))
-    return link_components(candidates.drop("doc_key"), payloads, agree)
+    Sketches can't tell pages of one template from near copies. This does, without comparing any:
+    a page whose rarest shingles are all its own leaves its cluster.
+    """
+    crowds = materialize_narrow(group_sizes(members).where("crowded"))
+    if crowds.isEmpty():
+        return members
+    marked = materialize(join_groups(members, crowds, "group", "node", "left"))
+    crowded = marked.where("crowded").select("node", "weight")
+    crowded_sets = sets.join(hinted(crowded), "node", "left_semi")
+    lists = materialize_narrow(_rarest_lists(crowded_sets, threshold))
+    hubs = lists.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
+    ties = join_groups(lists, materialize_narrow(hubs), "group", "node").select("node", "hub")
+    parts = as_groups(connected_components(ties)).join(crowded, "node")
+    return marked.where(F.isnull("crowded")).select(*members.columns).unionByName(parts)
+
+
+def _verified_components(
+    texts: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Read the candidates' texts again, and link those whose full sets are similar enough."""
+    nodes = hinted(candidates.select("doc_key", "node"))
+    wanted = texts.join(nodes, "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    sets = _hashed_sets(wanted, similarity.shingle_words, None).join(nodes, "doc_key")
+    sets = materialize(sets.select("node", "payload"))
+    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+    clusters = candidates.select("group", "node", F.col("n_shingles").alias("weight"))
+    members = _split_crowds(clusters, sets, threshold)
+    return link_components(members, sets, partial(_sets_agree, threshold=threshold))
 
 
 def _group_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each row's ``doc_key`` its ``n_shingles`` and, if it has copies, their ``keeper``."""
     texts = docs.select(corpus.document_key(), corpus.text_or_empty().alias("text"))
-    rows = materialize(_hashed_sets(texts, similarity.shingle_words, similarity.sketch_size))
+    sketched = _hashed_sets(texts, similarity.shingle_words, similarity.sketch_size)
+    rows = materialize(sketched.withColumn("node", F.monotonically_increasing_id()))
 
-    # Texts with the same set are one node from here on.
-    sets = materialize(
-        rows.where("n_shingles > 0")
-        .groupBy("set_digest", "n_shingles")
-        .agg(
+    # One row stands for all that have the same set.
+    worded = rows.where("n_shingles > 0")
+    sets = materialize_narrow(
+        worded.groupBy("set_digest", "n_shingles").agg(
             corpus.lowest_key().alias("doc_key"),
             F.count("*").alias("members"),
-            F.first("payload").alias("payload"),
+            F.min("node").alias("node"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _verified_components(texts, sets, similarity)
-    labelled = sets.select("node", "set_digest", "doc_key", "members").join(links, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    repeated = sets.where("members > 1").select(
+        "set_digest", "members", F.col("node").alias("first")
+    )
+    sketches = join_groups(worded, repeated, "set_digest", "node", "left")
+    sketches = sketches.where("first IS NULL OR first = node").select("node", "payload")
+
+    candidates = materialize_narrow(_candidate_clusters(sketches, similarity).join(sets, "node"))
+    labelled = sets.join(_verified_components(texts, candidates, similarity), "node", "left")
+    labelled = materialize_narrow(labelled.withColumn("component", F.coalesce("component", "node")))
     groups = labelled.groupBy("component").agg(
         corpus.lowest_key().alias("keeper"), F.sum("members").alias("members")
     )
-    keepers = corpus.join_groups(
-        labelled.withColumnRenamed("members", "copies"),
-        materialize(groups.where("members > 1")),
-        *("component", "node"),
-    ).select("set_digest", "keeper", F.col("copies").alias("members"))
-    return corpus.join_groups(rows.drop("payload"), materialize(keepers), "set_digest", "doc_key", "left")
+    copies = labelled.withColumnRenamed("members", "copies")
+    groups = materialize_narrow(groups.where("members > 1"))
+    keepers = join_groups(copies, groups, "component", "node")
+    keepers = keepers.select("set_digest", "keeper", F.col("copies").alias("members"))
+    grouped = join_groups(rows, materialize(keepers), "set_digest", "node", "left")
+    return grouped.select("doc_key", "n_shingles", "keeper")
 
 
 def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -220,11 +250,12 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words
     than a shingle is one shingle; one without words, or null, has none and is linked with nothing.
-    A component is named after its lowest id, and that document is kept. Repeated rows are all marked
-    alike, and other columns are ignored.
+    A component is named after its lowest id, and that document is kept. Repeated rows are all
+    marked alike, and other columns are ignored.
     """
     keeper = F.coalesce("keeper", "doc_key")
-    return _group_documents(docs, similarity).select(
+    grouped = keep_only_result(docs.sparkSession, partial(_group_documents, docs, similarity))
+    return grouped.select(
         F.col("doc_key.id").alias("doc_id"),
         "n_shingles",
         keeper["id"].alias("component_id"),
@@ -234,6 +265,6 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, with all its columns. Rows without words all stay."""
-    grouped = _group_documents(docs, similarity).where(F.isnotnull("keeper"))
-    marks = grouped.select("doc_key", (F.col("keeper") == F.col("doc_key")).alias("kept"))
+    grouped = keep_only_result(docs.sparkSession, partial(_group_documents, docs, similarity))
+    marks = grouped.dropna().select("doc_key", (F.col("keeper") == F.col("doc_key")).alias("kept"))
     return corpus.keep_marked(docs, materialize(marks.distinct()))

@@ -1,12 +1,12 @@
 """Comparing the members of candidate groups without turning their pairs into rows.
 
 A group is cut into blocks of bounded size, and a task compares two blocks at a time as a matrix: a
-*tile*. It reports at most one row per member. Members that are already known to belong together are
+*tile*. It reports a row or two per member. Members that are already known to belong together are
 *settled*, and tiles between them are never formed, so a huge group of copies costs in proportion to
 its size. Whatever isn't settled is compared in full; no group is cut short.
 
 ``members`` are rows of ``group``, ``node`` and ``weight``, the length of the node's payload.
-``payloads`` are rows of ``node`` and ``payload``, an array of numbers.
+``payloads`` is a written table of ``node`` and ``payload``, an array of numbers.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentlens.llm.corpus import hinted, join_groups
 from talentlens.operators.graphs import connected_components
-from talentlens.scratch import materialize
+from talentlens.operators.skew import hinted, join_groups, join_in_lanes
+from talentlens.scratch import materialize, materialize_narrow
 
 # A block has about this many numbers, and about this many members, at most.
 _BLOCK_WEIGHT = 1 << 19
@@ -37,7 +37,7 @@ Matcher = Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]
 
 
 class Tile(NamedTuple):
-    """Which ``left`` nodes match which ``right`` ones. Within one block, both are the same array."""
+    """Which ``left`` nodes match which ``right`` ones. Within a block, both are one array."""
 
     left: np.ndarray
     right: np.ndarray
@@ -47,23 +47,25 @@ class Tile(NamedTuple):
 def shared_lists(postings: DataFrame) -> DataFrame:
     """Keep the distinct ``(value, node)`` rows whose value some other node has too.
 
-    Adds the number of ``members`` of the value's inverted list, and a ``group`` that depends only on
-    who they are. Copies share many values, and all those lists become one group.
+    Adds the number of ``members`` of the value's inverted list, and a ``group`` that depends only
+    on who they are. Copies share many values, and all those lists become one group.
     """
     lists = postings.groupBy("value").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("group")
     )
-    return join_groups(postings, materialize(lists.where("members > 1")), "value", "node")
+    return join_in_lanes(postings, materialize_narrow(lists.where("members > 1")), "value", "node")
 
 
 def _blocks(counted: Column | None = None) -> Column:
     """Aggregate members, or only the ``counted`` ones, into the number of blocks that they fill."""
-    share = F.least(F.greatest(F.col("weight") / _BLOCK_WEIGHT, F.lit(1 / _BLOCK_MEMBERS)), F.lit(1))
+    share = F.least(
+        F.greatest(F.col("weight") / _BLOCK_WEIGHT, F.lit(1 / _BLOCK_MEMBERS)), F.lit(1)
+    )
     return F.ceil(F.sum(share if counted is None else share * counted.cast("int")))
 
 
 def group_sizes(members: DataFrame) -> DataFrame:
-    """Give each ``group`` its number of ``members``, and tell if it is ``crowded``: over a block."""
+    """Give each ``group`` its number of ``members``, and call it ``crowded`` if over a block."""
     crowded = (_blocks() > 1).alias("crowded")
     return members.groupBy("group").agg(F.count("*").alias("members"), crowded)
 
@@ -77,26 +79,29 @@ def _dealt_to_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
         _blocks(~settled).alias("open_blocks"),
         _blocks(settled).alias("settled_blocks"),
     )
-    planned = join_groups(
-        members.select("group", "node", "settled"),
-        materialize(plans.where("crowded")),
-        *("group", "node", "left"),
-    ).fillna({"open_blocks": 1, "settled_blocks": 0})
+    marked = members.select("group", "node", "settled")
+    crowds = materialize_narrow(plans.where("crowded"))
+    planned = join_groups(marked, crowds, "group", "node", "left")
+    planned = planned.fillna({"open_blocks": 1, "settled_blocks": 0})
 
     draw, opened, closed = F.xxhash64("node"), F.col("open_blocks"), F.col("settled_blocks")
     apart = settled & (closed > 0)
     block = F.when(apart, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
     partners = F.when(apart, opened).otherwise(opened + closed)
+    placed = planned.where(opened > 0).select(
+        "group", "node", "settled", block.alias("block"), partners.alias("partners")
+    )
     return (
-        planned.where(opened > 0)
-        .select("group", "node", "settled", block.alias("block"), partners.alias("partners"))
-        .join(payloads, "node")
+        payloads.join(hinted(materialize(placed)), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select(
             "group",
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
-            *("block", "node", "settled", "payload"),
+            "block",
+            "node",
+            "settled",
+            "payload",
         )
     )
 
@@ -162,7 +167,7 @@ def _spanning_links(tile: Tile) -> Iterator[tuple[int, int]]:
 def _settle_majorities(members: DataFrame, components: DataFrame) -> DataFrame:
     """Settle the members of each group's largest component, and leave out unanimous groups."""
     labelled = members.join(components, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = materialize_narrow(labelled.withColumn("component", F.coalesce("component", "node")))
     majorities = (
         labelled.groupBy("group", "component")
         .count()
@@ -170,7 +175,7 @@ def _settle_majorities(members: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("members"))
         .where("most.count < members")
     )
-    divided = join_groups(labelled, materialize(majorities), "group", "node")
+    divided = join_groups(labelled, materialize_narrow(majorities), "group", "node")
     settled = (F.col("component") == F.col("most.component")).alias("settled")
     return divided.select("group", "node", "weight", settled)
 
@@ -182,10 +187,9 @@ def link_components(members: DataFrame, payloads: DataFrame, matcher: Matcher) -
     crowded ones, a few pilots first gather their copies; only the members outside the largest
     component found so far are then compared with everyone.
     """
-    members = materialize(members)
-    sizes = materialize(group_sizes(members).where("members > 1"))
+    members = materialize_narrow(members)
+    sizes = materialize_narrow(group_sizes(members).where("members > 1"))
     members = materialize(join_groups(members, sizes, "group", "node"))
-    payloads = materialize(payloads.join(hinted(members.select("node")), "node", "left_semi"))
 
     is_pilot = F.pmod(F.xxhash64("group", "node"), F.ceil(F.col("members") / _PILOTS)) == 0
     piloted = members.withColumn("settled", F.col("crowded") & ~is_pilot)
@@ -198,3 +202,9 @@ def link_components(members: DataFrame, payloads: DataFrame, matcher: Matcher) -
         return components
     links = map_tiles(divided, payloads, matcher, _spanning_links)
     return connected_components(links.union(components))
+
+
+def as_groups(components: DataFrame) -> DataFrame:
+    """List every ``node`` of each component, its lowest too, with the component as ``group``."""
+    lowest = components.select("component", "component").distinct()
+    return components.union(lowest).toDF("node", "group")

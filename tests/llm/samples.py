@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
@@ -81,6 +82,34 @@ def lowest_id(ids):
     return min((value for value in ids if value is not None), default=None)
 
 
+def near_copies(records, width, percent):
+    """The marks of near copies, from comparing all pairs of full sets."""
+    sets = []
+    for _, text, *_ in records:
+        found = words(ascii_lower(text))
+        starts = range(max(len(found) - width + 1, bool(found)))
+        sets.append({tuple(found[start : start + width]) for start in starts})
+
+    def linked(one, other):
+        ours, theirs = sets[one], sets[other]
+        return ours and 100 * len(ours & theirs) >= percent * len(ours | theirs)
+
+    labels = components(len(records), linked)
+    for (doc_id, *_), shingles, label in zip(records, sets, labels):
+        lowest = lowest_id(row[0] for row, other in zip(records, labels) if other == label)
+        yield doc_id, len(shingles), lowest, doc_id == lowest
+
+
+def sequence_fill(places, capacity):
+    """Check rows of sequence, offset and length, and return how full the sequences are."""
+    filled = defaultdict(int)
+    for sequence, offset, length in sorted(places):
+        assert offset == filled[sequence]
+        filled[sequence] += length
+    assert list(filled) == list(range(len(filled))) and max(filled.values()) <= capacity
+    return sum(filled.values()) / (len(filled) * capacity)
+
+
 def assert_equals_sql(query, spark, data_dir):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings"):

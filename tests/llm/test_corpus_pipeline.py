@@ -6,8 +6,6 @@ import corpus_pipeline
 from talentlens.llm import queries
 from talentlens.scratch import materialize
 from tests.llm import samples
-from tests.llm.test_near_dedup import brute_force
-from tests.llm.test_packing import assert_gapless
 from tests.support import read_records
 
 
@@ -33,7 +31,7 @@ def test_sample(spark, sample_dir):
     accepted = queries.score_toxicity(spark, sample_dir).where("predicted = 0").collect()
     assert clean_ids == {row.doc_id for row in accepted}
     assert sorted(row.text for row in distinct) == sorted({row.text for row in clean})
-    keepers = [doc_id for doc_id, *_, kept in brute_force(distinct, 5, 80) if kept]
+    keepers = [doc_id for doc_id, *_, kept in samples.near_copies(distinct, 5, 80) if kept]
     assert sorted(row.doc_id for row in unlike) == sorted(keepers) and len(unlike) < len(distinct)
 
     before, after = (sum(len(samples.words(row.text)) for row in side) for side in (unlike, mixed))
@@ -41,7 +39,8 @@ def test_sample(spark, sample_dir):
     assert abs(after - before) <= 10 and max(copies.values()) > 1 and set(copies) < set(keepers)
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
-    assert assert_gapless([(p.sequence_id, p.offset, p.length) for p in pieces], 1024) > 0.97
+    places = [(piece.sequence_id, piece.offset, piece.length) for piece in pieces]
+    assert samples.sequence_fill(places, 1024) > 0.97
 
 
 def test_odd_rows(spark, odd_docs, sample_dir):

@@ -4,29 +4,12 @@ import random
 
 import pytest
 
-from talentlens.llm import queries
+from talentlens.llm import near_dedup, queries
 from talentlens.llm.near_dedup import Similarity, drop_near_copies, mark_near_copies
 from tests.llm import samples
 from tests.support import assert_same_rows, rows
 
 
-def brute_force(records, width, percent):
-    sets = []
-    for _, text, *_ in records:
-        words = samples.words(samples.ascii_lower(text))
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
-
-    def linked(one, other):
-        ours, theirs = sets[one], sets[other]
-        return ours and 100 * len(ours & theirs) >= percent * len(ours | theirs)
-
-    labels = samples.components(len(records), linked)
-    for (doc_id, *_), shingles, label in zip(records, sets, labels):
-        lowest = samples.lowest_id(row[0] for row, other in zip(records, labels) if other == label)
-        yield doc_id, len(shingles), lowest, doc_id == lowest
-
-
 def edited(text, edits, chooser):
     words = text.split()
     for _ in range(edits):
@@ -39,7 +22,9 @@ def test_sample_equals_sql(spark, sample_dir):
 
 
 def test_odd_rows(odd_docs):
-    assert_same_rows(rows(mark_near_copies(odd_docs)), list(brute_force(samples.ODD, 5, 80)))
+    assert_same_rows(
+        rows(mark_near_copies(odd_docs)), list(samples.near_copies(samples.ODD, 5, 80))
+    )
 
 
 def test_one_row_of_each_component_stays(odd_docs):
@@ -62,12 +47,27 @@ def test_crowds_chains_boilerplate_and_the_exact_threshold(spark, tiny_tiles, no
         *(" ".join(f"b{n}" for n in range(length)) for length in (86, 101)),
     ]
     records = list(zip(chooser.sample(range(1000), len(texts)), texts))
-    expected = list(brute_force(records, 3, 85))
+    expected = list(samples.near_copies(records, 3, 85))
     assert expected[-4][2] == expected[-3][2] and expected[-2][2] != expected[-1][2]
     marked = mark_near_copies(samples.documents(spark, records), Similarity(3, 0.85))
     assert_same_rows(rows(marked), expected)
 
 
+def test_pages_of_one_template_are_never_compared_in_full(spark, tiny_tiles, monkeypatch):
+    listed = []
+
+    def count_members(members, *rest, link=near_dedup.link_components):
+        listed.append(members.select("node").distinct().count())
+        return link(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "link_components", count_members)
+    pages = [f"{samples.prose('template', 160)} {samples.prose(n, 40)}" for n in range(60)]
+    docs = samples.documents(spark, enumerate([*pages, f"{pages[0]} more"]))
+    marked = mark_near_copies(docs, Similarity(3, 0.85))
+    assert rows(marked.where("NOT kept"), "doc_id", "component_id") == [(60, 0)]
+    assert listed == [61, 2]
+
+
 def test_no_documents(no_docs):
     assert rows(mark_near_copies(no_docs), "component_id") == []
 

@@ -1,7 +1,7 @@
 """Packing loses no token, overfills no sequence and pads little."""
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,16 +14,6 @@ from tests.llm import samples
 from tests.support import assert_same_rows, read_records, rows
 
 
-def assert_gapless(places, capacity):
-    """Check rows of sequence, offset and length, and return how full the sequences are."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(places):
-        assert offset == filled[sequence]
-        filled[sequence] += length
-    assert list(filled) == list(range(len(filled))) and max(filled.values()) <= capacity
-    return sum(filled.values()) / (len(filled) * capacity)
-
-
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 def test_patterns_equal_placing_pieces_one_by_one(histogram):
@@ -54,7 +44,7 @@ def test_a_piece_over_capacity_is_refused():
 
 def test_odd_rows_round_trip_through_sequences(odd_docs, byte_tokenizer, many_partitions):
     placed = packing.pack_documents(odd_docs, byte_tokenizer, 0, 64)
-    assert_gapless(rows(placed, "sequence_id", "offset", "length"), 64)
+    assert samples.sequence_fill(rows(placed, "sequence_id", "offset", "length"), 64) > 0.99
 
     found = []
     for sequence in packing.assemble_sequences(placed, 64, pad_id=70_000).collect():
@@ -83,7 +73,8 @@ def test_no_documents(no_docs, byte_tokenizer):
 
 def test_sample_is_packed_tightly(spark, sample_dir, byte_tokenizer):
     pieces = queries.pack_sequences(spark, sample_dir).collect()
-    assert assert_gapless([(p.sequence_id, p.offset, p.length) for p in pieces], 1024) > 0.99
+    places = [(piece.sequence_id, piece.offset, piece.length) for piece in pieces]
+    assert samples.sequence_fill(places, 1024) > 0.99
     encode = Tokenizer.from_str(byte_tokenizer).encode
     expected = []
     for row in read_records(sample_dir, "documents"):
