@@ -132,6 +132,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     narrow = numbered.select(
         "row.length", "row.doc_id", "row.start", "piece", F.lit(1).alias("one")
     )
+    # More lengths than the capacity would include one that is refused, so no more are fetched.
     histogram = dict(narrow.groupBy("length").count().limit(capacity + 1).collect())
     places = local_frame(spark, _places(shortest_pack_first(histogram, capacity)), _PLACES)
 
