@@ -1,6 +1,7 @@
 """Streams give the same tables however they are cut, ordered, stopped and restarted."""
 
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from talentlens import files
 from talentlens.jobs import all_jobs
-from talentlens.streaming.activity import LISTING_SPELLS
+from talentlens.schemas import RAW_OFFERS, SKILL_ALIASES
+from talentlens.streaming import feeds
+from talentlens.streaming.activity import DAILY_SKILL_DEMAND, LISTING_SPELLS, daily_demand_query
 from talentlens.streaming.offers import FEED_POSITIONS
 from talentlens.warehouse.layout import Warehouse
-from tests.support import assert_same_rows, rows, run_plain_sql
+from tests.support import arrow_table, assert_same_rows, rows, run_plain_sql, table_frame
 
 FEEDS = {
     "stream_offer_upserts": "raw_offers",
@@ -71,6 +74,60 @@ def test_daily_demand_needs_no_broadcast_of_the_dictionary(spark, awkward_dir, n
     assert_same_rows(found, run_plain_sql(name, awkward_dir)[1])
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+MORNING, DAY = datetime(2025, 3, 1, 6), date(2025, 3, 1)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, monkeypatch):
+    """A function that feeds sightings to the daily demand, with state kept as on a cluster.
+
+    It gives the stored counts, and the progress of the batch's state operators by name.
+    """
+    monkeypatch.setattr(feeds, "is_local", lambda session: False)
+    store, folder = Warehouse.at(spark, str(tmp_path)).market, tmp_path / "feed"
+    folder.mkdir()
+    aliases = table_frame(spark, SKILL_ALIASES, [("vlm", "V"), ("velmora", "V"), ("qrx db", "Q")])
+
+    def run(sightings):
+        pq.write_table(arrow_table(RAW_OFFERS, sightings), folder / f"{sightings[0][0]}.parquet")
+        feed = feeds.read_feed(spark, str(folder), RAW_OFFERS, 1)
+        running = daily_demand_query(feed, aliases, store).trigger(availableNow=True).start()
+        running.awaitTermination()
+        states = {state.operatorName: state for state in running.lastProgress.stateOperators}
+        return rows(store.read(DAILY_SKILL_DEMAND)), states
+
+    yield run
+    spark.conf.unset(STATE_STORE)
+    spark.conf.unset(COUNT_STATE_ROWS)
+
+
+def test_a_batch_updates_each_running_count_once(deliver):
+    counts, states = deliver([(1, MORNING, "data", "A", "vlm", "qrx db")])
+    assert states["stateStoreSave"].numRowsUpdated == len(counts) == 2
+
+
+def test_state_rows_are_counted_only_on_request(spark, deliver):
+    _, states = deliver([(1, MORNING, "data", "A", "vlm")])
+    assert states["dedupe"].numRowsTotal <= 0
+
+    spark.conf.set(COUNT_STATE_ROWS, "true")
+    counts, _ = deliver([(2, MORNING, "data", "A", "vlm"), (3, MORNING, "data", "B", "vlm")])
+    assert spark.conf.get(COUNT_STATE_ROWS) == "true"
+    assert counts == [(DAY, "V", 2)]
+
+
+def test_untidy_sightings_count_once_across_restarts(deliver):
+    first = (1, MORNING, "data", "A", "VLM", None)
+    without_id = [(2, MORNING, "data", None, "vlm"), (3, MORNING, "data", "", "vlm")]
+    deliver([first, first, *without_id, (4, MORNING, "data", "B", None, None)])
+    later = [(5, MORNING, "web", "A", "velmora", "qrx db"), (6, MORNING, "data", "a", None, "vlm")]
+    deliver([*later, first])
+    counts, _ = deliver([(7, MORNING, "data", "C", "", "")])
+    assert_same_rows(counts, [(DAY, "V", 2), (DAY, "Q", 1)])
+
+
 def test_the_live_summary_follows_a_warehouse_through_a_load_and_a_purge(
     spark, awkward_dir, tmp_path
 ):
