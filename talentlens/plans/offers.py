@@ -17,7 +17,7 @@ from talentlens.functions.salaries import salary_bounds
 from talentlens.functions.text import digest, empty_as_null
 from talentlens.jobs import job
 from talentlens.operators.ranking import first_per_group
-from talentlens.operators.sizing import local_frame
+from talentlens.operators.sizing import is_small, local_frame
 from talentlens.operators.tagging import with_skills
 from talentlens.plans.context import PreparedLoad, Run, materialize_counting
 from talentlens.schemas import DEPARTMENTS, JOB_OFFER_SKILLS, JOB_OFFERS, OFFER_COLUMNS
@@ -140,26 +140,28 @@ def prepare_offers(run: Run, files: DataFrame | None = None) -> PreparedLoad:
 
 
 def collapse_sightings(
-    sightings: DataFrame, order: Column, aliases: DataFrame, departments: DataFrame
+    sightings: DataFrame, order: Column, aliases: DataFrame | None, departments: DataFrame
 ) -> DataFrame:
     """Reduce each offer's sightings to the one row that loading them in ``order`` would leave.
 
     Settled columns come from the first and refreshed ones from the last. ``skills`` are those of
     any. ``first_seen`` and ``last_seen`` are values of ``order``. A text that was seen many times
-    is tagged once.
+    is tagged once. Without ``aliases``, the sightings must bring their ``skills`` with them.
     """
     seen = ["first_seen", "last_seen", "sightings"]
-    fields = F.struct(*OFFER_FIELDS)
-    versions = sightings.groupBy(digest(fields)).agg(
+    brought = ["skills"] if aliases is None else []
+    fields = F.struct(*OFFER_FIELDS[1:], *brought)
+    versions = sightings.groupBy("id", digest(fields)).agg(
         F.first(fields).alias("offer"),
         F.min(order).alias("first_seen"),
         F.max(order).alias("last_seen"),
         F.count("*").alias("sightings"),
     )
-    flat = with_population(flatten_offers(versions.select("offer.*", *seen), seen), departments)
+    offers = flatten_offers(versions.select("id", "offer.*", *seen), [*seen, *brought])
+    flat = with_population(offers, departments)
+    tagged = flat if aliases is None else with_skills(flat, aliases)
     return (
-        with_skills(flat, aliases)
-        .select("*", F.posexplode_outer("skills").alias("place", "skill"))
+        tagged.select("*", F.posexplode_outer("skills").alias("place", "skill"))
         .groupBy("external_id")
         .agg(
             F.min_by(F.struct(*SETTLED_COLUMNS, "first_seen"), "first_seen").alias("first"),
@@ -172,9 +174,41 @@ def collapse_sightings(
 
 
 def backlog_batch(raw_offers: DataFrame, aliases: DataFrame, departments: DataFrame) -> DataFrame:
-    """Collapse daily polls, in each of which only an offer's earliest sighting counts."""
-    counted = first_per_group(raw_offers.where(has_offer_id()), ["id", poll_date()], ["seq"])
-    return collapse_sightings(counted, poll_date(), aliases, departments)
+    """Collapse daily polls, in each of which only an offer's earliest sighting counts.
+
+    Descriptions are most of a backlog and only matter for their skills, so they are tagged where
+    they are read and never shuffled. With a dictionary too large to broadcast, tagging itself
+    shuffles every token; repeated texts are then dropped first.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, ["id", "run"], ["seq"]).drop("seq")
+
+    # In a struct, a missing date is a join key like any other.
+    sightings = raw_offers.where(has_offer_id()).withColumn("run", F.struct(poll_date()))
+    if not is_small(aliases):
+        return collapse_sightings(counted(sightings), poll_date(), aliases, departments)
+
+    skills = with_skills(sightings.select("id", "run", "seq", offer_text().alias("text")), aliases)
+    fields = sightings.withColumn("description", F.lit(""))
+    tagged = counted(fields).join(counted(skills), ["id", "run"], "left")
+    # An offer is down to a row a day by now, so one shuffle by id can serve all remaining steps.
+    return collapse_sightings(tagged.repartition("id"), poll_date(), None, departments)
+
+
+def with_run_count(offers: DataFrame, batch: DataFrame, merged: DataFrame) -> DataFrame:
+    """Add the ``run_count`` of a backlog's batch to stored offers that are partitioned by ``id``.
+
+    The counts take their ids from the batch as it was ``merged``, so the offers stay in place.
+    """
+    runs = batch.select("external_id", F.col("sightings").alias("run_count"))
+    by_id = runs.join(merged.select("external_id", "id").distinct(), "external_id")
+    by_id = by_id.withColumnsRenamed({"id": "_id", "external_id": "_seen"})
+    # Unlike an equals sign, the range test doesn't become part of the key and move the offers.
+    same_offer = F.expr("id = _id AND external_id BETWEEN _seen AND _seen")
+    numbered = offers.where("id IS NOT NULL").join(by_id, same_offer, "left").drop("_id", "_seen")
+    unnumbered = offers.where("id IS NULL").join(runs, "external_id", "left")
+    return numbered.unionByName(unnumbered).fillna(0, "run_count")
 
 
 @job
@@ -198,10 +232,7 @@ def backfill_offer_runs(
     departments = available_departments(run.warehouse)
     batch = materialize(backlog_batch(Tables(spark, data_dir).raw_offers, run.aliases, departments))
     with run.warehouse.market.transaction() as pending:
-        merge_offers(pending, batch, run.now)
-    run_count = F.coalesce("sightings", F.lit(0)).alias("run_count")
-    return (
-        with_skill_count(pending, JOB_OFFER_SKILLS)
-        .join(batch.select("external_id", "sightings"), "external_id", "left")
-        .select(*OFFER_COLUMNS, run_count, "skill_count")
-    )
+        merged = merge_offers(pending, batch, run.now)
+    offers = with_skill_count(pending, JOB_OFFER_SKILLS, keep_id=True)
+    counted = with_run_count(offers, batch, merged.rows)
+    return counted.select(*OFFER_COLUMNS, "run_count", "skill_count")

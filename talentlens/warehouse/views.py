@@ -13,7 +13,7 @@ from talentlens.schemas import SKILLS, Table
 from talentlens.warehouse.store import Snapshot
 
 
-def with_skill_count(state: Snapshot, link_table: Table) -> DataFrame:
+def with_skill_count(state: Snapshot, link_table: Table, keep_id: bool = False) -> DataFrame:
     """All offers, or all trainings, with the number of existing skills linked to each."""
     owner_id = link_table.key[0]
     counts = (
@@ -22,7 +22,8 @@ def with_skill_count(state: Snapshot, link_table: Table) -> DataFrame:
         .agg(F.size(F.collect_set("skill_id")).cast("bigint").alias("skill_count"))
     )
     owners = state.read(link_table.parents[owner_id])
-    return owners.join(counts, "id", "left").fillna(0, "skill_count").drop("id", "created_at")
+    counted = owners.join(counts, "id", "left").fillna(0, "skill_count").drop("created_at")
+    return counted if keep_id else counted.drop("id")
 
 
 def row_counts(frames: Mapping[Table, DataFrame], column: str = "row_count") -> DataFrame:

@@ -76,6 +76,25 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles(frame):
+    """Run a DataFrame, and give the schema and the number of rows of each shuffle in it."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            moved = node.metrics().apply("shuffleRecordsWritten").value()
+            yield StructType.fromJson(json.loads(node.schema().json())), moved
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def _sort_key(row):
     return [f"{value:.6e}" if isinstance(value, float) else repr(value) for value in row]
 
