Shuffle skill sets less often and narrower in match_offers_to_trainings

Symptom: match_offers_to_trainings wrote 119 MB of shuffle and read 120 MB for 14 MB of input.
Evidence: Each skill set went whole to the group of each of its skills and back (29 and 24 MB), links were gathered into two sets per offer (16 MB), and the distinct sets were worked out twice and joined again.
Fix: Move less of each set: gather one set of narrow skill numbers, count and sort the distinct sets once, send a group only the skills it compares, and take back a number in place of the set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 354 -> 402 s, shuffle 1.03 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 243 -> 185 MB; at 6 GB of input CPU 1032 -> 901 s, shuffle 5.92 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 740 MB; with hot keys, at 1 GB of input CPU 431 -> 351 s, shuffle 1.06 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 243 -> 202 MB.

@@ -15,14 +15,35 @@ from talentlens.operators.merging import with_parent
 from talentlens.operators.sequences import with_sort_number
 from talentlens.operators.sizing import local_frame
 from talentlens.operators.skew import join_groups
-from talentlens.scratch import materialize, staged
+from talentlens.scratch import materialize, materialize_measuring, staged
 from talentlens.sources.tables import Tables
 
+_MAX_SMALLINT = 32_767
+
 
 def _preferred_first() -> list[Column]:
     return [F.asc_nulls_last("duration_months"), F.asc("url")]
 
 
+def _skill_items(skills: DataFrame, training_links: DataFrame) -> DataFrame:
+    """Number the skills as ``item``: the least taught first, and negative if nothing teaches them.
+
+    The numbers fill every set that is shuffled, so they are as narrow as their count allows.
+    ``is_repeat`` marks the further rows of a ``skill_id`` that is listed more than once.
+    """
+    least_taught = Window.orderBy("taught", "skill_id")
+    number = F.row_number().over(least_taught)
+    counted = skill_names(skills).join(link_counts(training_links, "taught"), "skill_id", "left")
+    numbered = counted.select(
+        "skill_id",
+        F.when(F.col("taught").isNull(), -number).otherwise(number).alias("item"),
+        (F.lag("skill_id").over(least_taught) == F.col("skill_id")).alias("is_repeat"),
+    )
+    items, seen = materialize_measuring(numbered, skills=F.count("*"))
+    kind = "smallint" if seen["skills"] <= _MAX_SMALLINT else "int"
+    return items.withColumn("item", F.col("item").cast(kind))
+
+
 def best_trainings(
     offers: DataFrame,
     offer_links: DataFrame,
@@ -31,22 +52,17 @@ def best_trainings(
     skills: DataFrame,
 ) -> DataFrame:
     """Give each offer with a skill the training that teaches most of its skills, if any does."""
-    # Skills that a training teaches are renumbered, the least taught first.
-    taught = F.col("taught")
-    rarity = F.when(taught.isNotNull(), F.row_number().over(Window.orderBy(taught, "skill_id")))
-    items = materialize(
-        skill_names(skills)
-        .join(link_counts(training_links, "taught"), "skill_id", "left")
-        .select("skill_id", rarity.alias("item"))
-    )
+    items = _skill_items(skills, training_links)
 
     def with_items(owners: DataFrame, links: DataFrame, owner_id: str) -> DataFrame:
+        linked = F.collect_set("item")
+        repeats = F.collect_set(F.when(F.col("is_repeat"), F.col("item")))
         sets = (
             links.join(items, "skill_id")
             .groupBy(F.col(owner_id).alias("id"))
             .agg(
-                F.sort_array(F.collect_set("item")).alias("items"),
-                F.size(F.collect_set("skill_id")).cast("bigint").alias("skill_count"),
+                F.sort_array(F.filter(linked, lambda item: item > 0)).alias("items"),
+                (F.size(linked) - F.size(repeats)).cast("bigint").alias("skill_count"),
             )
         )
         return owners.join(sets, "id")
@@ -56,9 +72,9 @@ def best_trainings(
         with_items(listed, training_links, "training_id"), _preferred_first(), "candidate"
     )
     needs = materialize(with_items(offers.select("id", "external_id"), offer_links, "job_offer_id"))
-    best = materialize(best_overlaps(needs, candidates.select("items", "candidate")))
     askers = needs.groupBy("items").agg(F.count("*").alias("members"))
-    answers = best.join(candidates.select("candidate", "url"), "candidate").join(askers, "items")
+    best = best_overlaps(askers, candidates.select("items", "candidate"))
+    answers = best.join(candidates.select("candidate", "url"), "candidate")
     return join_groups(needs, materialize(answers), "items", "id", "left").select(
         "external_id",
         F.col("skill_count").alias("skills_needed"),
